@@ -71,7 +71,7 @@ def read_by_header(files: DataFrame, required: str = "end_time") -> DataFrame:
         "width",
         F.posexplode_outer(F.when(F.isnull("fault"), csv_text.data_records(content))),
     )
-    written = records.withColumn("fields", csv_text.split_fields(F.col("col")))
+    written = records.dropna("all", subset=["fault", "col"]).withColumn("fields", csv_text.split_fields(F.col("col")))
     return written.select(
         *carried,
         (F.col("pos") + 1).cast("bigint").alias("record_number"),

@@ -1,7 +1,7 @@
-"""What each query should return, stated a second time in plain DuckDB SQL.
+"""What each query should return, stated a second time in plain, brute-force DuckDB SQL.
 
-``sql/<query>.sql`` reads the snapshot's tables by name. Steps that several queries share lie in
-``sql/shared``; a file lists those it needs in a line ``-- uses: a, b``.
+``sql/<query>.sql`` reads the snapshot's tables by name. Pieces that several statements need lie
+in ``sql/shared``: ``@name(a, b)`` stands for that file, with ``$1`` and ``$2`` replaced.
 """
 
 from __future__ import annotations
@@ -18,17 +18,14 @@ def names() -> list[str]:
 
 
 def sql(name: str) -> str:
-    """The query's statement, complete with the shared steps that it uses."""
-    body = (_FOLDER / f"{name}.sql").read_text("utf-8")
-    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in _shared_steps(body).items())
-    return f"WITH {steps}\nSELECT * FROM (\n{body})" if steps else body
-
-
-def _shared_steps(text: str) -> dict[str, str]:
-    """The steps that a text uses, each after those that it uses in turn."""
-    steps: dict[str, str] = {}
-    for listed in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
-        for step in listed.split(", "):
-            step_text = (_FOLDER / "shared" / f"{step}.sql").read_text("utf-8")
-            steps |= _shared_steps(step_text) | {step: step_text}
-    return steps
+    """The query's statement with its shared pieces written out."""
+    return _expand((_FOLDER / f"{name}.sql").read_text("utf-8"))
+
+
+def _expand(text: str) -> str:
+    def piece(use: re.Match) -> str:
+        arguments = use[2].split(", ")
+        body = (_FOLDER / "shared" / f"{use[1]}.sql").read_text("utf-8")
+        return "(\n" + _expand(re.sub(r"\$(\d)", lambda slot: arguments[int(slot[1]) - 1], body)) + ")"
+
+    return re.sub(r"@(\w+)\(([\w., ]*)\)", piece, text)

@@ -34,7 +34,7 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collision_free_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys for each athlete's newest loadable export that tell repeated exercises apart."""
-    loadable = Snapshot(spark, data_dir).read("landing_files").where(exports.is_loadable())
+    loadable = files.present_exports(Snapshot(spark, data_dir).read("landing_files")).where(exports.is_loadable())
     return quality.collision_free_keys(exports.read_by_position(files.newest_exports(loadable)))
 
 
