@@ -2,8 +2,8 @@
 
 Spark's CSV reader accepts a file that ends inside quotes, does not number records and can only
 fail a whole job. A load must name the one bad file and go on with everyone else's, so files are
-checked and split by regular expressions. All quantifiers are possessive: matching takes linear
-time and constant stack, however long a file or a field is.
+checked and cut into records by regular expressions, and only then handed to ``from_csv``. All
+quantifiers are possessive: matching takes linear time and constant stack, however long a file is.
 """
 
 from __future__ import annotations
@@ -13,7 +13,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from liftlake.functions.keys import any_of
+from liftlake.schemas import Columns, ddl
+
 NULL_TEXT = "\\N"
+# How Spark must be set to read an export's fields: quotes are doubled inside quotes, and the null
+# marker is not the empty text, which keeps "" apart from an empty field.
+FIELD_OPTIONS = {"quote": '"', "escape": '"', "nullValue": NULL_TEXT}
+# The characters that Spark's parser takes for signals of its own rather than for text.
+_RESERVED = ("\N{NULL}", "\N{BYTE ORDER MARK}", chr(0xFFFF))
 
 _BOM = r"\x{FEFF}"
 _LINE_END = r"(?:\r?+\n)"
@@ -34,35 +42,31 @@ def is_well_formed(content: Column, width: int) -> Column:
     return content.rlike(rf"\A{_BOM}?+{_LINE_END}*+{header}(?:{_LINE_END}++{record})*+{_LINE_END}*+\z")
 
 
-def header_record(content: Column) -> Column:
-    """The text of a well-quoted file's first record; null if it has none."""
-    return F.regexp_substr(content, F.lit(_RECORD))
-
-
 def data_records(content: Column) -> Column:
     """The texts of a well-quoted file's records after the header. Empty lines are no records."""
     return F.slice(F.regexp_extract_all(content, F.lit(_RECORD), 0), 2, F.octet_length(content))
 
 
-def split_fields(record: Column) -> Column:
-    """A record's fields as written, quotes included."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-
+def header_names(content: Column) -> Column:
+    """The column names in a well-quoted file's first record; null if it has none."""
+    return F.transform(_written_fields(F.regexp_substr(content, F.lit(_RECORD))), _unquote)
 
-def unquote(field: Column) -> Column:
-    """The text that a written field stands for."""
-    inside = F.substring(field.cast("binary"), 2, F.octet_length(field) - 2).cast("string")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
+def record_values(record: Column, columns: Columns) -> Column:
+    """A record's values as an array. An unquoted empty field and ``NULL_TEXT`` are null.
 
-def field_value(field: Column) -> Column:
-    """As ``unquote``, but null for an unquoted empty field and for ``NULL_TEXT``, quoted or not."""
-    return F.when(~field.isin("", NULL_TEXT, f'"{NULL_TEXT}"'), unquote(field))
+    The record is read under the declared all-text ``columns``. The rare one that has another width
+    or holds a reserved character is split by pattern instead, which is exact but ten times slower.
+    """
+    options = {**FIELD_OPTIONS, "columnNameOfCorruptRecord": "_misfit"}
+    reserved = any_of(record.contains(character) for character in _RESERVED)
+    parsed = F.when(~reserved, F.from_csv(record, ddl({**columns, "_misfit": "string"}), options))
 
+    def as_array(row: Column) -> Column:
+        return F.when(row.isNotNull() & row["_misfit"].isNull(), F.array(*[row[name] for name in columns]))
 
-def header_names(content: Column) -> Column:
-    """The column names in a well-quoted file's first record; null if it has none."""
-    return F.transform(split_fields(header_record(content)), unquote)
+    # Passing the parsed row through a lambda parses it once rather than once per field.
+    return F.coalesce(F.transform(F.array(parsed), as_array)[0], F.transform(_written_fields(record), _value))
 
 
 def position_of(names: Column, name: str | Column) -> Column:
@@ -76,3 +80,16 @@ def render_record(names: Iterable[str]) -> Column:
     quote = F.lit('"')
     quoted = (F.concat(quote, F.replace(name, quote, F.lit('""')), quote) for name in names)
     return F.concat_ws(",", *[F.coalesce(field, F.lit("")) for field in quoted])
+
+
+def _written_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _value(field: Column) -> Column:
+    return F.when(~field.isin("", NULL_TEXT, f'"{NULL_TEXT}"'), _unquote(field))

@@ -17,9 +17,10 @@ def surrogate_key(first: str | Column, *others: str | Column) -> Column:
 
 
 def fingerprint(names: Iterable[str]) -> Column:
-    """A 64-bit hash for comparing two versions of one row without shuffling both.
+    """A 64-bit hash that tells apart the versions of one set or workout without shuffling their texts.
 
-    Spark's hash passes over nulls, so each value is preceded by whether it is null.
+    It is never used as a key across a table, where 64 bits would be too few. Spark's hash
+    passes over nulls, so each value is preceded by whether it is null.
     """
     return F.xxhash64(*[part for name in names for part in (F.isnull(name), F.col(name))])
 

@@ -97,7 +97,7 @@ def sync(tx: Transaction) -> DataFrame:
     """
     stored, raw = tx.read(BRONZE_SETS), tx.read(RAW_SETS)
     newest = newest_loads(raw)
-    exporting = Lookup(newest.table.select("athlete_id"), ATHLETE)
+    exporting = Lookup(newest.table.select("athlete_id"), ATHLETE, size=newest.size)
     changes = _changes(current_sets(newest.keep(raw), decimals_of(stored)), exporting.keep(stored), deletes=True)
     _apply(tx, changes)
     return changes

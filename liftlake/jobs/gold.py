@@ -62,7 +62,7 @@ def refresh_sessions(tx: Transaction, moved: DataFrame) -> None:
 
 def touched_weeks(moved: DataFrame, time: str = "start_time") -> Lookup:
     """The athletes' weeks in which the ``moved`` rows start."""
-    return Lookup(materialize(gold.with_week(moved, time).select(*WEEK).distinct()), WEEK, null_safe=True)
+    return Lookup.of(gold.with_week(moved, time).select(*WEEK).distinct(), WEEK, null_safe=True)
 
 
 def refresh_weeks(tx: Transaction, touched: Lookup) -> DataFrame:

@@ -75,7 +75,7 @@ def restore_exports(
         .join(earlier, RUN, "left")
         .select(*LOAD, F.greatest(F.ceil(F.col("count") / rows_per_file), "earlier_parts").alias("parts"))
     )
-    rendered = exports.render(loads.keep(dated), Lookup(loads.table.drop("_loaded_at"), RUN))
+    rendered = exports.render(loads.keep(dated), Lookup(loads.table.drop("_loaded_at"), RUN, size=loads.size))
     stamps = {"modified_at": time_literal(run_time), "upload_id": F.lit(None).cast("bigint")}
     return _store(tx, rendered.withColumns(stamps))
 

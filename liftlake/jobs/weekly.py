@@ -20,7 +20,7 @@ from liftlake.jobs import bronze, control, gold, land, load
 from liftlake.operators.joins import Lookup, within
 from liftlake.plans import files, marks
 from liftlake.schemas import ATHLETE
-from liftlake.sources.scratch import materialize
+from liftlake.sources.scratch import materialize_counted
 from liftlake.sources.warehouse import Warehouse
 from liftlake.tables import BRONZE_SETS, KEYLESS_SETS, LANDED_FILES, LOAD_CONTROL, RAW_SETS
 
@@ -42,9 +42,10 @@ class _Progress:
     """Each athlete's gate decision and the stage they failed at, if any. The rest are ``running``."""
 
     def __init__(self, runs: DataFrame):
-        self.runs = materialize(runs)
-        self.unharmed = self.runs.where((F.col("decision") == marks.RUN) & F.isnull("failed_stage"))
-        self.running = Lookup(self.unharmed.select("athlete_id"), ATHLETE)
+        goes_on = (F.col("decision") == marks.RUN) & F.isnull("failed_stage")
+        self.runs, size = materialize_counted(runs, goes_on)
+        self.unharmed = self.runs.where(goes_on)
+        self.running = Lookup(self.unharmed.select("athlete_id"), ATHLETE, size=size)
 
     @classmethod
     def from_gate(cls, decisions: DataFrame) -> _Progress:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.operators.joins import join_null_safe
-from liftlake.sources.scratch import materialize
+from liftlake.sources.scratch import materialize, materialize_counted
 
 
 def star_edges(members: DataFrame, group: Sequence[str], node: str, having: Column | None = None) -> DataFrame:
@@ -34,10 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes, the same one in every run.
     """
     moves: list[DataFrame] = []
-    edges = _simple(edges)
-    while not edges.isEmpty():
+    edges, remaining = _simple(edges)
+    while remaining:
         moves.append(materialize(_least_neighbours(edges, seed=len(moves))))
-        edges = _simple(_follow(_follow(edges, "a", moves[-1]), "b", moves[-1]))
+        edges, remaining = _simple(_follow(_follow(edges, "a", moves[-1]), "b", moves[-1]))
     # Composing from the last pass backwards joins the small tables first.
     labels = moves.pop() if moves else edges.toDF("node", "component")
     for earlier in reversed(moves):
@@ -45,10 +45,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats, written out so that no pass depends on the one before."""
+def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, and their number. Writing them cuts the lineage."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialize_counted(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.functions.keys import all_of
+from liftlake.sources.scratch import materialize_counted
 
 BROADCAST_ROWS_SETTING = "spark.liftlake.lookup.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -21,18 +21,20 @@ class Lookup:
     It grows with the data, so it is counted once: up to ``BROADCAST_ROWS_SETTING`` rows it is
     broadcast and the large side is not shuffled at all. Beyond that the join is salted, which
     spreads each key over ``SALTS`` partitions, and Spark splits those that are still too large.
-    Pass a written table, so that counting it computes nothing twice.
+    The constructor is for written tables; ``Lookup.of`` is for rows that are yet to be computed.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str], null_safe: bool = False):
+    def __init__(self, table: DataFrame, key: Sequence[str], null_safe: bool = False, size: int | None = None):
         self.table = table
         self.key = list(key)
+        self.size = table.count() if size is None else size
         self._join = join_null_safe if null_safe else DataFrame.join
 
-    @cached_property
-    def size(self) -> int:
-        """The number of rows."""
-        return self.table.count()
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str], null_safe: bool = False) -> Lookup:
+        """Compute the rows once, into scratch space, and look them up there."""
+        table, size = materialize_counted(rows)
+        return cls(table, key, null_safe, size)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` on the left to the table on the right."""

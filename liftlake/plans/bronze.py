@@ -64,4 +64,14 @@ def best_version(typed: DataFrame, per: Sequence[str] = (), last_resort: Sequenc
 
 def current_sets(raw: DataFrame, decimals: int = 0) -> DataFrame:
     """The typed row that stands for each key among the raw rows. Rows without a key are left out."""
-    return best_version(type_sets(raw.where(has_key()), decimals))
+    return best_version(type_sets(_newest_copies(raw.where(has_key())), decimals))
+
+
+def _newest_copies(raw: DataFrame) -> DataFrame:
+    """Each different raw row under its newest load, so that a set is not parsed once per export.
+
+    Among copies loaded equally many days after their run date, the latest load time and the latest
+    run date are the same row's. Two plain maxima then do, and the grouping needs no sort.
+    """
+    copies = raw.groupBy("athlete_id", *FIELDS, F.datediff("_loaded_at", "dt").alias("delay"))
+    return copies.agg(F.max("dt").alias("dt"), F.max("_loaded_at").alias("_loaded_at")).drop("delay")

@@ -32,21 +32,18 @@ def verdict() -> Column:
     )
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per data record of well-quoted files: its ``record_number`` and its ``fields``."""
-    carried = [name for name in files.columns if name != "content"]
-    records = files.select(*carried, F.posexplode(csv_text.data_records(F.col("content"))))
-    return records.select(
-        *carried,
-        (F.col("pos") + 1).cast("bigint").alias("record_number"),
-        csv_text.split_fields(F.col("col")).alias("fields"),
-    )
+def values_of(record: Column) -> Column:
+    """A record's values, in file order."""
+    return csv_text.record_values(record, EXPORT)
 
 
 def read_by_position(files: DataFrame) -> DataFrame:
     """The data records of loadable files under the declared all-text schema, whatever the header says."""
-    values = {name: csv_text.field_value(F.get("fields", place)) for place, name in enumerate(EXPORT)}
-    return split_records(files).withColumns(values).drop("fields")
+    carried = _without_content(files)
+    records = files.select(*carried, F.posexplode(csv_text.data_records(F.col("content"))).alias("place", "record"))
+    return records.withColumn("values", values_of(F.col("record"))).select(
+        *carried, _record_number(), *[F.get("values", place).alias(name) for place, name in enumerate(EXPORT)]
+    )
 
 
 def read_by_header(files: DataFrame, required: str = "end_time") -> DataFrame:
@@ -55,28 +52,26 @@ def read_by_header(files: DataFrame, required: str = "end_time") -> DataFrame:
     ``left_out`` is null for a record that could be read. Otherwise it gives the reason, and a
     file that cannot be read at all gives one such row, without a record number.
     """
-    content = F.col("content")
-    headed = files.withColumns({"sound": csv_text.is_well_quoted(content), "names": csv_text.header_names(content)})
-    file_fault = F.when(~F.coalesce("sound", F.lit(False)), "bad_quoting").when(
-        csv_text.position_of(F.col("names"), required).isNull(), f"no_{required}"
-    )
-    places = F.transform(F.lit(FIELDS), lambda name: csv_text.position_of(F.col("names"), name))
-    carried = [name for name in files.columns if name != "content"]
-    records = headed.select(
-        *carried, "content", file_fault.alias("fault"), places.alias("places"), F.size("names").alias("width")
-    ).select(
-        *carried,
-        "fault",
-        "places",
-        "width",
-        F.posexplode_outer(F.when(F.isnull("fault"), csv_text.data_records(content))),
+    content, names, carried = F.col("content"), F.col("names"), _without_content(files)
+    sound = F.coalesce(csv_text.is_well_quoted(content), F.lit(False))
+    layouts = files.withColumn("names", csv_text.header_names(content)).withColumns(
+        {
+            "fault": F.when(~sound, "bad_quoting").when(csv_text.position_of(names, required).isNull(), f"no_{required}"),
+            "places": F.transform(F.lit(FIELDS), lambda name: csv_text.position_of(names, name)),
+            "width": F.size(names),
+        }
     )
-    written = records.dropna("all", subset=["fault", "col"]).withColumn("fields", csv_text.split_fields(F.col("col")))
-    return written.select(
-        *carried,
-        (F.col("pos") + 1).cast("bigint").alias("record_number"),
-        *[csv_text.field_value(F.get("fields", F.get("places", i))).alias(name) for i, name in enumerate(FIELDS)],
-        F.coalesce("fault", F.when(F.size("fields") != F.col("width"), "bad_width")).alias("left_out"),
+    texts = F.when(F.isnull("fault"), csv_text.data_records(content))
+    return (
+        layouts.select("*", F.posexplode_outer(texts).alias("place", "record"))
+        .dropna("all", subset=["fault", "record"])
+        .withColumn("values", values_of(F.col("record")))
+        .select(
+            *carried,
+            _record_number(),
+            *[F.get("values", F.get("places", place)).alias(name) for place, name in enumerate(FIELDS)],
+            F.coalesce("fault", F.when(F.size("values") != F.col("width"), "bad_width")).alias("left_out"),
+        )
     )
 
 
@@ -93,7 +88,7 @@ def validate(files: DataFrame) -> DataFrame:
     )
     # Only the rare file with a record of the wrong width is split into fields.
     suspects = F.when(F.col("verdict") == OK, F.array()).otherwise(F.col("texts"))
-    wrong = F.transform(suspects, lambda record: F.size(csv_text.split_fields(record)) != len(EXPORT))
+    wrong = F.transform(suspects, lambda record: F.size(values_of(record)) != len(EXPORT))
     header = (
         F.when(F.isnull("names"), "missing")
         .when(F.col("names") == F.lit(FIELDS), "expected")
@@ -101,7 +96,7 @@ def validate(files: DataFrame) -> DataFrame:
         .otherwise("different")
     )
     return split.withColumn("wrong", wrong).select(
-        *[name for name in files.columns if name != "content"],
+        *_without_content(files),
         "verdict",
         F.when(readable, header).alias("header"),
         F.array_size("texts").cast("bigint").alias("records"),
@@ -146,3 +141,11 @@ def render(rows: DataFrame, parts: Lookup) -> DataFrame:
 def part_number(path: Column) -> Column:
     """Which of a run date's files ``render`` gave this path to, from 0."""
     return F.coalesce(F.regexp_extract(path, r"\Apart=([0-9]+)/", 1).try_cast("bigint"), F.lit(0))
+
+
+def _without_content(files: DataFrame) -> list[str]:
+    return [name for name in files.columns if name != "content"]
+
+
+def _record_number() -> Column:
+    return (F.col("place") + 1).cast("bigint").alias("record_number")

@@ -15,7 +15,6 @@ from liftlake.functions.casts import safe_timestamp
 from liftlake.operators.joins import Lookup
 from liftlake.operators.ranking import first_per_group
 from liftlake.schemas import ATHLETE, LOAD
-from liftlake.sources.scratch import materialize
 
 
 def newest_load_first() -> list[Column]:
@@ -51,7 +50,7 @@ def numbered_loads(raw: DataFrame) -> Lookup:
 
 def load_lookup(loads: DataFrame) -> Lookup:
     """A table with one row per load, ready to be joined onto raw rows."""
-    return Lookup(materialize(loads), LOAD, null_safe=True)
+    return Lookup.of(loads, LOAD, null_safe=True)
 
 
 def workout_ends(raw: DataFrame) -> DataFrame:

@@ -91,10 +91,9 @@ def gate(newest: DataFrame, marks: Marks) -> DataFrame:
     )
     per_file = ["athlete_id", "path", "mark", "loadable"]
     workouts = (
-        records.groupBy(*per_file, F.get(csv_text.split_fields(F.col("record")), "place").alias("field"))
+        records.groupBy(*per_file, F.get(exports.values_of(F.col("record")), "place").alias("end_time"))
         .agg(F.count("record").alias("rows"))
-        .withColumn("text", csv_text.field_value(F.col("field")))
-        .withColumn("end_time", safe_timestamp(F.col("text")))
+        .withColumn("end_time", safe_timestamp(F.col("end_time")))
     )
     all_read = F.bool_and(F.col("end_time").isNotNull() | (F.col("rows") == 0))
     probed = workouts.groupBy(*per_file).agg(*_probe(), (F.col("loadable") & all_read).alias("sound"))

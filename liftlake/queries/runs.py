@@ -15,7 +15,6 @@ from liftlake.plans import runs
 from liftlake.queries.snapshot import RUN_TIME, WAREHOUSE_TABLES, Snapshot
 from liftlake.reports import audits
 from liftlake.schemas import ATHLETE, EVENTS, TYPED_SETS
-from liftlake.sources.scratch import materialize
 from liftlake.sources.warehouse import Warehouse
 from liftlake.tables import KEYLESS_SETS, LOAD_CONTROL, PERSONAL_RECORDS, WEEKLY_TOTALS, Table
 
@@ -53,7 +52,7 @@ def manual_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     """Run only the athletes whose newest export was placed by hand: the sets that this brought in."""
     snapshot = Snapshot(spark, data_dir)
     uploads = snapshot.read("landing_files")
-    chosen = Lookup(materialize(runs.awaiting_backfill(uploads, snapshot.read("task_runs"))), ATHLETE)
+    chosen = Lookup.of(runs.awaiting_backfill(uploads, snapshot.read("task_runs")), ATHLETE)
     run = weekly.run(snapshot.warehouse(*WAREHOUSE_TABLES), uploads, run_time, chosen)
     return run.successes.keep(run.merge.actions()).select(*TYPED_SETS, "action")
 

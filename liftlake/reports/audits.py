@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.functions.casts import safe_timestamp
+from liftlake.functions.keys import fingerprint
 from liftlake.functions.times import time_literal
 from liftlake.operators.changes import INSERT, UNCHANGED, UPDATE, label_changes
 from liftlake.operators.ranking import first_per_group
@@ -20,7 +21,9 @@ from liftlake.schemas import ATHLETE, FIELDS, LOAD, SET_KEY, WEEK
 
 def load_audit(raw: DataFrame) -> DataFrame:
     """Each load beside the one before it, to catch exports that are not the full history."""
-    different_rows = raw.groupBy(*LOAD, *FIELDS).count().withColumn("end", safe_timestamp(F.col("end_time")))
+    different_rows = (
+        raw.groupBy(*LOAD, "end_time", fingerprint(FIELDS)).count().withColumn("end", safe_timestamp(F.col("end_time")))
+    )
     loads = different_rows.groupBy(*LOAD).agg(
         F.sum("count").alias("row_count"),
         F.sum(F.col("count") - 1).alias("repeated_rows"),

@@ -20,7 +20,8 @@ def compacted(raw: DataFrame) -> DataFrame:
     """One row per different raw row of an athlete, with how often and when it was loaded."""
     return raw.groupBy("athlete_id", *FIELDS).agg(
         F.count("*").alias("copies"),
-        F.count_distinct(F.struct("dt", "_loaded_at")).alias("loads"),
+        # An athlete has about one load a week. A distinct count would shuffle all the text twice.
+        F.size(F.collect_set(F.struct("dt", "_loaded_at"))).cast("bigint").alias("loads"),
         F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"),
         F.max("_loaded_at").alias("last_loaded_at"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlake.functions.keys import any_of, surrogate_key
+from liftlake.functions.keys import any_of, fingerprint, surrogate_key
 from liftlake.operators.intervals import merge_overlaps
 from liftlake.plans import gold
 from liftlake.plans.bronze import has_key, set_key
@@ -47,7 +47,7 @@ def session_conflicts(sets: DataFrame) -> DataFrame:
 
 def key_collisions(raw: DataFrame) -> DataFrame:
     """The keys that occur more than once within a load, as mere repeats or as different sets."""
-    variants = raw.where(has_key()).groupBy(*LOAD, *FIELDS).count()
+    variants = raw.where(has_key()).groupBy(*LOAD, *KEY_FIELDS, fingerprint(FIELDS)).count()
     return (
         variants.groupBy(*LOAD, set_key())
         .agg(
@@ -70,10 +70,12 @@ def collision_free_keys(records: DataFrame) -> DataFrame:
     exercise = Window.partitionBy("athlete_id", "start_time", "exercise_title").orderBy("record_number")
     opens_block = ~F.col("exercise_title").eqNullSafe(F.lag("exercise_title").over(workout))
     numbered_key = surrogate_key(*KEY_FIELDS, F.col("occurrence").cast("string"))
+    # Drops the records without a key. A filter would be pushed down and parse each record four times.
+    key_if_any = F.explode(F.when(has_key(), F.array(set_key())))
     return (
-        records.where(has_key())
+        records.select("athlete_id", "record_number", *KEY_FIELDS, key_if_any.alias("set_pk"))
         .withColumn("opens_block", opens_block)
-        .withColumns({"occurrence": F.count_if("opens_block").over(exercise).cast("int"), "set_pk": set_key()})
+        .withColumn("occurrence", F.count_if("opens_block").over(exercise).cast("int"))
         .select(
             "athlete_id",
             "record_number",

@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw text compresses about thirtyfold, so even a small split is worth a core.
     "spark.sql.files.openCostInBytes": "256k",
+    # The JVM interprets longer methods, and typing a row in a single one comes close.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams drop no row as late, so their state only grows and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +39,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config(map=dict(settings or {}))
     )
     if master:

@@ -14,23 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftlake import schemas
-from liftlake.functions.csv_text import NULL_TEXT
+from liftlake.functions.csv_text import FIELD_OPTIONS
 from liftlake.functions.paths import EXPORT_NAME
 from liftlake.session import task_count
 from liftlake.sources import file_tasks
 from liftlake.sources.location import Location
 
-# How Spark's own reader must be set to read an export: doubled quotes, line breaks inside quotes,
-# and a null marker other than the empty text, which keeps "" apart from an empty field.
-CSV_OPTIONS = {
-    "header": "true",
-    "encoding": "UTF-8",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "nullValue": NULL_TEXT,
-    "mode": "FAILFAST",
-}
+CSV_OPTIONS = {**FIELD_OPTIONS, "header": "true", "encoding": "UTF-8", "multiLine": "true", "mode": "FAILFAST"}
 
 
 class LandingArea:

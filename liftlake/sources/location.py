@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -11,8 +13,7 @@ class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
 
@@ -20,7 +21,7 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return self._on_same_file_system(self._path.suffix(f"/{name}"))
 
     @property
     def uri(self) -> str:
@@ -29,7 +30,7 @@ class Location:
 
     @property
     def parent(self) -> Location:
-        return Location(self._spark, self._path.getParent().toString())
+        return self._on_same_file_system(self._path.getParent())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -63,3 +64,8 @@ class Location:
         finally:
             stream.close()
         return not self.exists() and self._fs.rename(draft._path, self._path)
+
+    def _on_same_file_system(self, path: JavaObject) -> Location:
+        other = copy.copy(self)
+        other._path = path
+        return other

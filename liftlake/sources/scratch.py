@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from liftlake.sources.location import Location
 
@@ -31,3 +32,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """As ``materialize``, also counting the rows, or those that meet a condition, while they are written."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, F.count_if(F.lit(True) if condition is None else condition).alias("rows")))
+    return written, seen.get["rows"]

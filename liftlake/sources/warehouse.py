@@ -104,7 +104,7 @@ class Transaction:
         """The table with this transaction's writes; empty if it was never written."""
         entry = self._entry(table)
         if parts := [self._scan(entry, base, paths) for base, paths in entry["paths"].items()]:
-            return reduce(DataFrame.union, parts).drop("_file")
+            return reduce(DataFrame.union, parts)
         nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in entry["columns"].items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
@@ -151,8 +151,9 @@ class Transaction:
         parts = {base: self._scan(entry, base, paths) for base, paths in entry["paths"].items()}
         if not parts:
             return
-        matches = join_null_safe(reduce(DataFrame.union, parts.values()), where, where.columns, "left_semi")
-        touched = {_plain(row["_file"]) for row in matches.select("_file").distinct().collect()}
+        keys = reduce(DataFrame.union, [part.select(*where.columns, "_metadata.file_path") for part in parts.values()])
+        matches = join_null_safe(keys, where, where.columns, "left_semi")
+        touched = {_plain(uri) for (uri,) in matches.select("file_path").distinct().collect()}
         stale = []
         for base, part in parts.items():
             files = {_plain(uri) for uri in part.inputFiles()}
@@ -186,16 +187,14 @@ class Transaction:
         base = str(self._folder(table))
         folder = f"{base}/write=w{uuid4().hex}"
         rows.write.partitionBy(list(table.partition_by)).parquet(folder)
-        return folder, self._scan(entry, base, [folder]).drop("_file")
+        return folder, self._scan(entry, base, [folder])
 
     def _add(self, table: Table, folder: str) -> None:
         entry = self._state.setdefault(_name(table), self._entry(table))
         entry["paths"].setdefault(str(self._folder(table)), []).append(folder)
 
     def _scan(self, entry: dict, base: str, paths: list[str]) -> DataFrame:
-        """The rows under these paths, each with the ``_file`` it lies in."""
-        rows = self.spark.read.schema(ddl(entry["columns"])).option("basePath", base).parquet(*paths)
-        return rows.selectExpr(*[f"`{name}`" for name in entry["columns"]], "_metadata.file_path AS _file")
+        return self.spark.read.schema(ddl(entry["columns"])).option("basePath", base).parquet(*paths)
 
 
 def _name(table: Table) -> str:
