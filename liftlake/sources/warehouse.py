@@ -194,7 +194,8 @@ class Transaction:
         entry["paths"].setdefault(str(self._folder(table)), []).append(folder)
 
     def _scan(self, entry: dict, base: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(ddl(entry["columns"])).option("basePath", base).parquet(*paths)
+        rows = self.spark.read.schema(ddl(entry["columns"])).option("basePath", base).parquet(*paths)
+        return rows.select(*entry["columns"])
 
 
 def _name(table: Table) -> str:
