@@ -2,8 +2,8 @@
 
 Spark's CSV reader accepts a file that ends inside quotes, does not number records and can only
 fail a whole job. A load must name the one bad file and go on with everyone else's, so files are
-checked and cut into records by regular expressions, and only then handed to ``from_csv``. All
-quantifiers are possessive: matching takes linear time and constant stack, however long a file is.
+checked and cut into records by regular expressions, and only then handed to ``from_csv``. Groups
+repeat possessively: matching takes linear time and constant stack, however long a file is.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ _RESERVED = ("\N{NULL}", "\N{BYTE ORDER MARK}", chr(0xFFFF))
 _BOM = r"\x{FEFF}"
 _LINE_END = r"(?:\r?+\n)"
 # A doubled quote reads as two quoted runs side by side.
-_FIELD = r'(?>(?:"[^"]*+")++|[^",\r\n]*+)'
-_RECORD = rf'(?!\A{_BOM})(?:"[^"]*+"|[^"\r\n]++)++'
+_QUOTED = r'"[^"]*"'
+_FIELD = rf'(?>(?:{_QUOTED})++|[^",\r\n]*)'
+_RECORD = rf'(?!\A{_BOM})(?=[^\r\n])[^"\r\n]*(?:{_QUOTED}[^"\r\n]*)*+'
 
 
 def is_well_quoted(content: Column) -> Column:
@@ -52,27 +53,41 @@ def header_names(content: Column) -> Column:
     return F.transform(_written_fields(F.regexp_substr(content, F.lit(_RECORD))), _unquote)
 
 
-def record_values(record: Column, columns: Columns) -> Column:
-    """A record's values as an array. An unquoted empty field and ``NULL_TEXT`` are null.
+def position_of(names: Column, name: str | Column) -> Column:
+    """The index, from 0, of the last column with this name; null if there is none."""
+    from_end = F.array_position(F.reverse(names), name).cast("int")
+    return F.when(from_end > 0, F.size(names) - from_end)
 
-    The record is read under the declared all-text ``columns``. The rare one that has another width
-    or holds a reserved character is split by pattern instead, which is exact but ten times slower.
-    """
-    options = {**FIELD_OPTIONS, "columnNameOfCorruptRecord": "_misfit"}
-    reserved = any_of(record.contains(character) for character in _RESERVED)
-    parsed = F.when(~reserved, F.from_csv(record, ddl({**columns, "_misfit": "string"}), options))
 
-    def as_array(row: Column) -> Column:
-        return F.when(row.isNotNull() & row["_misfit"].isNull(), F.array(*[row[name] for name in columns]))
+def record_values(record: Column) -> Column:
+    """A record's values as an array, however many there are."""
+    return F.transform(_written_fields(record), field_value)
 
-    # Passing the parsed row through a lambda parses it once rather than once per field.
-    return F.coalesce(F.transform(F.array(parsed), as_array)[0], F.transform(_written_fields(record), _value))
 
+def written_field(record: Column, place: Column) -> Column:
+    """One field as written, counted from 0. The rest of the record is not looked at."""
+    pattern = F.concat(F.lit(rf"\A(?:{_FIELD},){{"), place.cast("string"), F.lit(rf"}}+({_FIELD})"))
+    return F.call_function("regexp_extract", record, pattern, F.lit(1))
 
-def position_of(names: Column, name: str | Column) -> Column:
-    """The index, from 0, of the last column with this name; null if there is none."""
-    from_end = F.array_position(F.reverse(names), name).cast("int")
-    return F.when(from_end > 0, F.size(names) - from_end)
+
+def field_value(field: Column) -> Column:
+    """What a written field stands for. An unquoted empty one and ``NULL_TEXT`` are null."""
+    return F.when(~field.isin("", NULL_TEXT, f'"{NULL_TEXT}"'), _unquote(field))
+
+
+def parse_record(record: Column, columns: Columns) -> Column:
+    """A record as a struct of the declared all-text ``columns``, whose number it must match.
+
+    The rare record with a reserved character is split by pattern, which is exact but slower.
+    """
+
+    def as_struct(values: Column) -> Column:
+        return F.struct(*[F.get(values, place).alias(name) for place, name in enumerate(columns)])
+
+    # Passing the values through a lambda splits the record once rather than once per field.
+    by_pattern = F.transform(F.array(record_values(record)), as_struct)[0]
+    reserved = any_of(record.contains(character) for character in _RESERVED)
+    return F.when(reserved, by_pattern).otherwise(F.from_csv(record, ddl(columns), FIELD_OPTIONS))
 
 
 def render_record(names: Iterable[str]) -> Column:
@@ -87,9 +102,5 @@ def _written_fields(record: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
+    inside = F.substring(field.cast("binary"), 2, F.octet_length(field) - 2).cast("string")
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", NULL_TEXT, f'"{NULL_TEXT}"'), _unquote(field))

@@ -41,10 +41,10 @@ class Merge:
 def refresh(tx: Transaction, decimals: int = 0) -> Merge:
     """Replace the table with one row per key from all raw loads. No mark applies."""
     before, raw = tx.read(BRONZE_SETS), tx.read(RAW_SETS)
-    # Later merges mostly hit recent workouts. In order of time, those lie in few files.
-    sets = current_sets(raw, decimals).orderBy("start_time", "athlete_id", "set_pk")
     written, keyless = concurrently(
-        tx.spark, lambda: tx.replace(BRONZE_SETS, sets), lambda: tx.replace(KEYLESS_SETS, raw.where(~has_key()))
+        tx.spark,
+        lambda: tx.replace(BRONZE_SETS, current_sets(raw, decimals)),
+        lambda: tx.replace(KEYLESS_SETS, raw.where(~has_key())),
     )
     return Merge(before, written, keyless)
 
@@ -65,11 +65,11 @@ def merge(
     before, raw = tx.read(BRONZE_SETS), tx.read(RAW_SETS)
     if raw_since:
         raw = raw.where(F.isnull("dt") | (F.col("dt") >= F.lit(raw_since)))
-    admitted = Marks(tx.read(LOAD_CONTROL)).admit(within(athletes, raw), lookback)
+    admitted = Marks(tx.read(LOAD_CONTROL), athletes).admit(raw, lookback)
     written, keyless = concurrently(
         tx.spark,
         lambda: tx.upsert(BRONZE_SETS, current_sets(admitted, decimals_of(before))),
-        lambda: tx.replace(KEYLESS_SETS, admitted.where(~has_key()), athletes and athletes.table),
+        lambda: tx.replace(KEYLESS_SETS, admitted.where(~has_key()), athletes),
     )
     return Merge(before, written, keyless)
 
@@ -97,17 +97,16 @@ def sync(tx: Transaction) -> DataFrame:
     """
     stored, raw = tx.read(BRONZE_SETS), tx.read(RAW_SETS)
     newest = newest_loads(raw)
-    exporting = Lookup(newest.table.select("athlete_id"), ATHLETE, size=newest.size)
-    changes = _changes(current_sets(newest.keep(raw), decimals_of(stored)), exporting.keep(stored), deletes=True)
+    exported = current_sets(newest.keep(raw), decimals_of(stored), repeats=False)
+    changes = _changes(exported, newest.by(ATHLETE).keep(stored), deletes=True)
     _apply(tx, changes)
     return changes
 
 
 def check(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
     """Run the table's data tests per athlete, and record and return the results."""
-    sets = within(athletes, tx.read(BRONZE_SETS).select("athlete_id", *{c.column: None for c in BRONZE_CHECKS}))
-    results = run_checks({BRONZE_SETS.label: sets}, BRONZE_CHECKS, ATHLETE)
-    return tx.replace(BRONZE_RESULTS, results, athletes and athletes.table)
+    results = run_checks({BRONZE_SETS.label: within(athletes, tx.read(BRONZE_SETS))}, BRONZE_CHECKS, ATHLETE)
+    return tx.replace(BRONZE_RESULTS, results, athletes)
 
 
 def _changes(batch: DataFrame, stored: DataFrame, deletes: bool = False) -> DataFrame:

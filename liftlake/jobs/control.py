@@ -34,18 +34,21 @@ def set_up(warehouse: Warehouse, newcomers: DataFrame | None = None) -> DataFram
 
 
 def commit_marks(tx: Transaction, successes: DataFrame, run_time: datetime) -> DataFrame:
-    """Write mark, run time and row count of successful runs, and return the rows written.
+    """Write mark, run time and row count of successful runs, and return the control table.
 
     ``successes`` has one row per athlete, with ``max_end_time`` and ``new_rows``. A mark only moves
     forward, so committing the same runs again changes nothing.
     """
-    compared = marks.control_rows(successes.select(*ATHLETE, "max_end_time", "new_rows"), tx.read(LOAD_CONTROL))
-    forward = compared.where(F.col("max_end_time") > F.col("last_watermark_ts"))
-    return tx.upsert(LOAD_CONTROL, marks.advanced_rows(forward, run_time))
+    return tx.replace(LOAD_CONTROL, marks.advance(tx.read(LOAD_CONTROL), successes, run_time))
 
 
 def commit_passed_runs(tx: Transaction, attempts: DataFrame, run_time: datetime) -> DataFrame:
-    """Commit for registered athletes from the run log of a scheduler that runs the stages itself."""
-    control = tx.read(LOAD_CONTROL)
-    passed = runs.passed_runs(attempts).join(control.select("athlete_id"), ATHLETE)
-    return commit_marks(tx, marks.runs_to_commit(tx.read(RAW_SETS), marks.Marks(control), passed), run_time)
+    """Commit for registered athletes from the run log of a scheduler that runs the stages itself.
+
+    Returns the control table, with ``advanced`` set on the rows that changed.
+    """
+    before = tx.read(LOAD_CONTROL)
+    passed = runs.passed_runs(attempts).join(before.select("athlete_id"), ATHLETE)
+    after = commit_marks(tx, marks.runs_to_commit(tx.read(RAW_SETS), marks.Marks(before), passed), run_time)
+    compared = after.join(before.select("athlete_id", F.col("last_watermark_ts").alias("old_mark")), ATHLETE)
+    return compared.withColumn("advanced", F.col("last_watermark_ts") > F.col("old_mark")).drop("old_mark")

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from liftlake.operators.checks import run_checks
-from liftlake.operators.joins import Lookup, join_null_safe, within
+from liftlake.operators.joins import Lookup, within
 from liftlake.plans import gold
 from liftlake.schemas import ATHLETE, SESSION, WEEK
 from liftlake.session import concurrently
-from liftlake.sources.scratch import materialize
 from liftlake.sources.warehouse import Transaction
 from liftlake.tables import (
     BRONZE_SETS,
@@ -24,18 +23,18 @@ from liftlake.tables import (
 def build_sessions(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
     """Replace the session table, or the given athletes' part of it, from bronze."""
     sessions = gold.session_volume(within(athletes, tx.read(BRONZE_SETS)))
-    return tx.replace(SESSION_VOLUME, sessions, athletes and athletes.table)
+    return tx.replace(SESSION_VOLUME, sessions, athletes)
 
 
 def build_records(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
     """Replace the records table, or the given athletes' part of it, from bronze."""
     records = gold.personal_records(within(athletes, tx.read(BRONZE_SETS)))
-    return tx.replace(PERSONAL_RECORDS, records, athletes and athletes.table)
+    return tx.replace(PERSONAL_RECORDS, records, athletes)
 
 
 def build_weeks(tx: Transaction, sessions: DataFrame, athletes: Lookup | None = None) -> DataFrame:
     """Replace the weekly table, or the given athletes' part of it, by rolling up their sessions."""
-    return tx.replace(WEEKLY_TOTALS, _in_order(gold.weekly_totals(sessions)), athletes and athletes.table)
+    return tx.replace(WEEKLY_TOTALS, _in_order(gold.weekly_totals(sessions)), athletes)
 
 
 def build(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
@@ -47,7 +46,7 @@ def build(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
 
     (sessions, weeks), records = concurrently(tx.spark, sessions_then_weeks, lambda: build_records(tx, athletes))
     built = {SESSION_VOLUME.label: sessions, PERSONAL_RECORDS.label: records, WEEKLY_TOTALS.label: weeks}
-    return tx.replace(GOLD_RESULTS, run_checks(built, GOLD_CHECKS, ATHLETE), athletes and athletes.table)
+    return tx.replace(GOLD_RESULTS, run_checks(built, GOLD_CHECKS, ATHLETE), athletes)
 
 
 def refresh_sessions(tx: Transaction, moved: DataFrame) -> None:
@@ -55,8 +54,8 @@ def refresh_sessions(tx: Transaction, moved: DataFrame) -> None:
     if not tx.exists(SESSION_VOLUME):
         build_sessions(tx)
         return
-    touched = materialize(gold.with_session(moved).select(*SESSION).distinct())
-    sets = join_null_safe(gold.with_session(tx.read(BRONZE_SETS)), touched, SESSION, "left_semi")
+    touched = Lookup.of(gold.with_session(moved).select(*SESSION).distinct(), SESSION, null_safe=True)
+    sets = touched.keep(gold.with_session(tx.read(BRONZE_SETS)))
     tx.replace(SESSION_VOLUME, gold.session_volume(sets), touched)
 
 
@@ -75,7 +74,7 @@ def refresh_weeks(tx: Transaction, touched: Lookup) -> DataFrame:
 
 def replace_weeks(tx: Transaction, sessions: DataFrame, touched: Lookup) -> DataFrame:
     """Put the totals of ``sessions``, all those of the touched weeks, in place of these weeks."""
-    return tx.replace(WEEKLY_TOTALS, _in_order(gold.weekly_totals(sessions)), touched.table)
+    return tx.replace(WEEKLY_TOTALS, _in_order(gold.weekly_totals(sessions)), touched)
 
 
 def _in_order(weeks: DataFrame) -> DataFrame:

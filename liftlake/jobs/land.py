@@ -17,10 +17,10 @@ from liftlake.functions.times import now, time_literal
 from liftlake.operators.joins import Lookup
 from liftlake.operators.ranking import first_per_group
 from liftlake.plans import exports, files
-from liftlake.plans.loads import load_lookup, newest_load_first
+from liftlake.plans.loads import newest_load_first
 from liftlake.schemas import FIELDS, FILE, LOAD, RUN, UPLOADS
 from liftlake.sources.warehouse import Transaction
-from liftlake.tables import LANDED_FILES
+from liftlake.tables import LANDED_FILES, RAW_SETS
 
 ROWS_PER_FILE = 10_000
 
@@ -56,26 +56,34 @@ def register_placed_files(tx: Transaction, athlete_ids: Sequence[int] | None = N
 
 
 def restore_exports(
-    tx: Transaction, raw: DataFrame, run_time: datetime, rows_per_file: int = ROWS_PER_FILE
+    tx: Transaction, run_time: datetime, run_dates: Sequence[date] | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """Write the last load of each athlete and run date out as exports again; return the receipts.
+    """Write the last raw load of each athlete and run date out as exports again; return the receipts.
 
     A load of more than ``rows_per_file`` rows is spread over several files, so that no task holds
     a whole one. A date is never spread over fewer files than before, so each of its earlier files
-    is replaced. Other dates are not touched.
+    is replaced. Dates that raw or ``run_dates`` lacks are not touched.
     """
-    dated = raw.where(F.col("dt").isNotNull()).select(*LOAD, *FIELDS)
+    wanted = F.col("dt").isNotNull() if run_dates is None else F.col("dt").isin(list(run_dates))
+    raw = tx.read(RAW_SETS).where(wanted).select(*LOAD, *FIELDS)
     earlier = (
         files.with_run_date(tx.read(LANDED_FILES))
         .groupBy(*RUN)
         .agg((F.max(exports.part_number(F.col("path"))) + 1).alias("earlier_parts"))
     )
-    loads = load_lookup(
-        first_per_group(dated.groupBy(*LOAD).count(), RUN, newest_load_first())
+    loads = Lookup.of(
+        first_per_group(raw.groupBy(*LOAD).count(), RUN, newest_load_first())
         .join(earlier, RUN, "left")
-        .select(*LOAD, F.greatest(F.ceil(F.col("count") / rows_per_file), "earlier_parts").alias("parts"))
+        .select(*LOAD, F.greatest(F.ceil(F.col("count") / rows_per_file), "earlier_parts").alias("parts")),
+        LOAD,
+    )
+    # Dealing by position spreads even equal rows evenly. Straight on a file scan, a task that is
+    # run again gives each row the same position.
+    dealt = loads.join(raw.withColumn("position", F.monotonically_increasing_id()))
+    rendered = exports.render(
+        dealt.withColumn("part", F.pmod(F.xxhash64("position"), "parts")),
+        loads.table.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))),
     )
-    rendered = exports.render(loads.keep(dated), Lookup(loads.table.drop("_loaded_at"), RUN, size=loads.size))
     stamps = {"modified_at": time_literal(run_time), "upload_id": F.lit(None).cast("bigint")}
     return _store(tx, rendered.withColumns(stamps))
 

@@ -35,8 +35,8 @@ def load_pending(tx: Transaction, run_time: datetime, athletes: Lookup | None =
     landed = files.only_exports(within(athletes, tx.read(LANDED_FILES)))
     pending = judge(tx.landing.read(files.not_yet_loaded(landed, tx.read(LOAD_HISTORY))))
     rejected = pending.where(F.col("reason") != exports.OK)
-    aborted = Lookup(rejected.select("athlete_id").distinct(), ATHLETE)
-    return append_files(tx, aborted.join(pending, "left_anti"), rejected, run_time)
+    aborted = Lookup.stored(rejected.select("athlete_id"), ATHLETE)
+    return append_files(tx, aborted.exclude(pending), rejected, run_time)
 
 
 def judge(candidates: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def salvage(tx: Transaction, candidates: DataFrame) -> DataFrame:
 
     The files and records that cannot are listed, with the reason, in ``raw.unread_records``.
     """
-    records = materialize(exports.read_by_header(candidates))
+    records = exports.read_by_header(candidates)
     tx.replace(UNREAD_RECORDS, records.where(F.col("left_out").isNotNull()))
     return records.where(F.isnull("left_out")).drop("left_out")
 

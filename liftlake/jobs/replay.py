@@ -40,7 +40,7 @@ def replay_until(tx: Transaction, until: datetime | None) -> None:
     if until:
         raw = raw.where(F.col("_loaded_at") <= time_literal(until))
     loads = load_lookup(plan.remaining_loads(raw, tx.read(REPLAY_LOG)))
-    if loads.size == 0:
+    if loads.is_empty:
         return
     tx.delete(BRONZE_SETS, loads.table.where(F.isnull("rows_before") & (F.col("step") == 1)).select("athlete_id"))
     before = tx.read(BRONZE_SETS)

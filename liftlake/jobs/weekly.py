@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from liftlake.functions.times import now
 from liftlake.jobs import bronze, control, gold, land, load
-from liftlake.operators.joins import Lookup, within
+from liftlake.operators.joins import Lookup, row_bytes, within
 from liftlake.plans import files, marks
 from liftlake.schemas import ATHLETE
-from liftlake.sources.scratch import materialize_counted
+from liftlake.sources.scratch import materialize_measured
 from liftlake.sources.warehouse import Warehouse
 from liftlake.tables import BRONZE_SETS, KEYLESS_SETS, LANDED_FILES, LOAD_CONTROL, RAW_SETS
 
@@ -43,17 +43,17 @@ class _Progress:
 
     def __init__(self, runs: DataFrame):
         goes_on = (F.col("decision") == marks.RUN) & F.isnull("failed_stage")
-        self.runs, size = materialize_counted(runs, goes_on)
+        self.runs, size_bytes = materialize_measured(runs, F.sum(F.when(goes_on, row_bytes(runs.select(*ATHLETE)))))
         self.unharmed = self.runs.where(goes_on)
-        self.running = Lookup(self.unharmed.select("athlete_id"), ATHLETE, size=size)
+        self.running = Lookup(self.unharmed.select(*ATHLETE), ATHLETE, size_bytes or 0)
 
     @classmethod
     def from_gate(cls, decisions: DataFrame) -> _Progress:
         return cls(decisions.withColumn("failed_stage", F.when(F.col("decision") == marks.ERROR, "gate")))
 
     def reaches(self, stage: str) -> bool:
-        log.info("%s: %d athletes", stage, self.running.size)
-        return self.running.size > 0
+        log.info("stage %s: %s", stage, "skipped, nobody is left" if self.running.is_empty else "starting")
+        return not self.running.is_empty
 
     def fail(self, stage: str, athletes: DataFrame) -> _Progress:
         failed = athletes.select("athlete_id", F.lit(stage).alias("stage")).distinct()
@@ -90,7 +90,7 @@ def backfill(warehouse: Warehouse, athlete_ids: Sequence[int], run_time: datetim
     with warehouse.transaction() as tx:
         land.register_placed_files(tx, athlete_ids)
     chosen = warehouse.spark.createDataFrame([(i,) for i in set(athlete_ids)], "athlete_id bigint")
-    return run(warehouse, run_time=run_time, athletes=Lookup(chosen, ATHLETE))
+    return run(warehouse, run_time=run_time, athletes=Lookup.of(chosen, ATHLETE))
 
 
 def restart(warehouse: Warehouse, run_time: datetime | None = None) -> Run:

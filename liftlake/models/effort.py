@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from liftlake.functions.times import time_literal
 from liftlake.operators.joins import Lookup
 from liftlake.schemas import ATHLETE
-from liftlake.sources.scratch import materialize
 
 LOWEST, HIGHEST = 1, 10
 SET_TYPES = ["warmup", "normal", "dropset", "failure"]
@@ -51,7 +50,7 @@ def estimate_effort(sets: DataFrame, test_from: datetime) -> DataFrame:
     )
     estimate = cell_mean + F.coalesce("offset", F.lit(0.0))
     return (
-        Lookup(materialize(offsets), ATHLETE)
+        Lookup.of(offsets, ATHLETE)
         .join(rows, "left")
         .select("athlete_id", "set_pk", "rpe", "split", _clamp(estimate, LOWEST, HIGHEST).alias("estimated_rpe"))
     )

@@ -40,7 +40,8 @@ def forecast_volume(sets: DataFrame, cutoff: datetime) -> DataFrame:
     return (
         outlooks.where(F.col("cutoff") == 0)
         .join(shares, "idle_weeks", "left")
-        .select("athlete_id", "previous_lbs", "actual_lbs", (level * F.coalesce("share", unlearned)).alias("forecast_lbs"))
+        .withColumn("forecast_lbs", level * F.coalesce("share", unlearned))
+        .select("athlete_id", "previous_lbs", "actual_lbs", "forecast_lbs")
     )
 
 

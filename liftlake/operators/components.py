@@ -13,19 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftlake.operators.joins import join_null_safe
-from liftlake.sources.scratch import materialize, materialize_counted
+from liftlake.operators.joins import Lookup
+from liftlake.sources.scratch import materialize, materialize_measured
 
 
 def star_edges(members: DataFrame, group: Sequence[str], node: str, having: Column | None = None) -> DataFrame:
     """Edges (``a``, ``b``) that connect each group's nodes through its least one, not pair by pair.
 
-    ``having`` is an aggregate condition that a group must meet to count.
+    ``having`` is an aggregate condition that a group must meet to count. ``members`` is read twice.
     """
     counts = F.count("*") > 1 if having is None else having
     hubs = members.groupBy(*group).agg(F.min(node).alias("a"), counts.alias("_counts")).where("_counts")
-    spokes = join_null_safe(members, hubs, group, "inner").select("a", F.col(node).alias("b"))
-    return spokes.where(F.col("a") != F.col("b"))
+    spokes = Lookup.of(hubs.drop("_counts"), group, null_safe=True).join(members)
+    return spokes.select("a", F.col(node).alias("b"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simple(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges without loops and repeats, and their number. Writing them cuts the lineage."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_counted(ordered.where(F.col("a") != F.col("b")).distinct())
+    return materialize_measured(ordered.where(F.col("a") != F.col("b")).distinct(), F.count("*"))
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -3,53 +3,90 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from liftlake.functions.keys import all_of
-from liftlake.sources.scratch import materialize_counted
+from liftlake.sources.scratch import materialize_measured
 
-BROADCAST_ROWS_SETTING = "spark.liftlake.lookup.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES_SETTING = "spark.liftlake.lookup.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 SALTS = 32
 
+# What a row and a value take in memory at most, apart from text.
+_ROW_BYTES = _VALUE_BYTES = 24
 
+
+@dataclass(frozen=True)
 class Lookup:
-    """A table of ids, dates and times with one row per key, to be joined onto skewed rows.
+    """A written table of measured size, to be joined onto rows in which a key may be hot.
 
-    It grows with the data, so it is counted once: up to ``BROADCAST_ROWS_SETTING`` rows it is
-    broadcast and the large side is not shuffled at all. Beyond that the join is salted, which
-    spreads each key over ``SALTS`` partitions, and Spark splits those that are still too large.
-    The constructor is for written tables; ``Lookup.of`` is for rows that are yet to be computed.
+    Up to ``BROADCAST_BYTES_SETTING`` the table is broadcast, and the rows are not shuffled at all.
+    Beyond that both sides are shuffled and adaptive execution splits the hot partitions. It does
+    so only if neither side is already partitioned by the key, as the result of a ``groupBy`` is,
+    which is why the table must be a written one. Without adaptive execution the join is salted.
     """
 
-    def __init__(self, table: DataFrame, key: Sequence[str], null_safe: bool = False, size: int | None = None):
-        self.table = table
-        self.key = list(key)
-        self.size = table.count() if size is None else size
-        self._join = join_null_safe if null_safe else DataFrame.join
+    table: DataFrame
+    key: Sequence[str]
+    size_bytes: int
+    null_safe: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], null_safe: bool = False) -> Lookup:
-        """Compute the rows once, into scratch space, and look them up there."""
-        table, size = materialize_counted(rows)
-        return cls(table, key, null_safe, size)
+        """Compute the rows once, into scratch space, and measure them on the way."""
+        table, size_bytes = materialize_measured(rows, F.sum(row_bytes(rows)))
+        return cls(table, key, size_bytes or 0, null_safe)
+
+    @classmethod
+    def stored(cls, table: DataFrame, key: Sequence[str]) -> Lookup:
+        """Measure a table that is already written."""
+        return cls(table, key, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
+
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
+
+    def by(self, key: Sequence[str]) -> Lookup:
+        """A lookup of just these columns, which is no larger than this one."""
+        return replace(self, table=self.table.select(*key), key=key)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` on the left to the table on the right."""
-        limit = int(self.table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-        if self.size <= limit:
-            return self._join(rows, F.broadcast(self.table), self.key, how)
-        # The salt comes from the row itself, so a task that is run again salts it the same way.
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
+        settings, key = self.table.sparkSession.conf, list(self.key)
+        join = join_null_safe if self.null_safe else DataFrame.join
+        if self.size_bytes <= int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+            return join(rows, F.broadcast(self.table), key, how)
+        if not rows.isStreaming and settings.get("spark.sql.adaptive.enabled") == "true":
+            return join(rows, self.table.hint("merge"), key, how)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return self._join(salted, copies.hint("merge"), [*self.key, "_salt"], how).drop("_salt")
+        return join(salted, copies.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
         return self.join(rows, "left_semi")
 
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the table."""
+        return self.join(rows, "left_anti")
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """An upper bound on the memory that each row takes in a broadcast."""
+
+    def value_bytes(value: Column, data_type: object) -> Column:
+        if isinstance(data_type, StructType):
+            return sum((value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(_ROW_BYTES))
+        if isinstance(data_type, StringType):
+            return _VALUE_BYTES + F.zeroifnull(F.octet_length(value))
+        return F.lit(_VALUE_BYTES)
+
+    return value_bytes(F.struct(*rows.columns), rows.schema)
+
 
 def within(scope: Lookup | None, rows: DataFrame) -> DataFrame:
     """The rows whose key is in ``scope``; all of them without one."""

@@ -11,7 +11,7 @@ from liftlake.functions.casts import blank_to_null, safe_decimal, safe_double, s
 from liftlake.functions.keys import none_null, surrogate_key
 from liftlake.operators.ranking import first_per_group
 from liftlake.plans.loads import newest_load_first
-from liftlake.schemas import FIELD_TYPES, FIELDS, KEY_FIELDS, TIME, WHOLE
+from liftlake.schemas import FIELD_TYPES, FIELDS, KEY_FIELDS, LOAD, TIME, WHOLE
 
 # Free text that the export leaves empty when there is none.
 OPTIONAL_TEXT = ("description", "superset_id", "exercise_notes")
@@ -62,9 +62,14 @@ def best_version(typed: DataFrame, per: Sequence[str] = (), last_resort: Sequenc
     return first_per_group(typed, ["set_pk", "athlete_id", *per], order)
 
 
-def current_sets(raw: DataFrame, decimals: int = 0) -> DataFrame:
-    """The typed row that stands for each key among the raw rows. Rows without a key are left out."""
-    return best_version(type_sets(_newest_copies(raw.where(has_key())), decimals))
+def current_sets(raw: DataFrame, decimals: int = 0, repeats: bool = True) -> DataFrame:
+    """The typed row that stands for each key among the raw rows. Rows without a key are left out.
+
+    ``repeats`` says that most rows come in several loads, so that dropping the copies before they
+    are parsed is worth a shuffle. The result is the same either way.
+    """
+    keyed = raw.where(has_key())
+    return best_version(type_sets(_newest_copies(keyed) if repeats else keyed.select(*LOAD, *FIELDS), decimals))
 
 
 def _newest_copies(raw: DataFrame) -> DataFrame:

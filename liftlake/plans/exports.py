@@ -11,17 +11,23 @@ from pyspark.sql import functions as F
 
 from liftlake.functions import csv_text
 from liftlake.functions.paths import export_path
-from liftlake.operators.joins import Lookup
 from liftlake.schemas import EXPORT, FIELDS, RUN
 
 OK = "ok"
 
+_RECORD = ("place", "record")
+
 
 def is_loadable() -> Column:
     """Whether ``content`` is there, well quoted and of the declared width in every data record."""
     return F.coalesce(csv_text.is_well_formed(F.col("content"), len(EXPORT)), F.lit(False))
 
 
+def has_expected_header() -> Column:
+    """Whether the first record of ``content`` names the declared fields in order."""
+    return csv_text.header_names(F.col("content")).eqNullSafe(F.lit(FIELDS))
+
+
 def verdict() -> Column:
     """``OK`` for loadable ``content``, else what is wrong with it."""
     return (
@@ -32,55 +38,48 @@ def verdict() -> Column:
     )
 
 
-def values_of(record: Column) -> Column:
-    """A record's values, in file order."""
-    return csv_text.record_values(record, EXPORT)
-
-
 def read_by_position(files: DataFrame) -> DataFrame:
     """The data records of loadable files under the declared all-text schema, whatever the header says."""
     carried = _without_content(files)
-    records = files.select(*carried, F.posexplode(csv_text.data_records(F.col("content"))).alias("place", "record"))
-    return records.withColumn("values", values_of(F.col("record"))).select(
-        *carried, _record_number(), *[F.get("values", place).alias(name) for place, name in enumerate(EXPORT)]
+    return (
+        files.select(*carried, F.posexplode(csv_text.data_records(F.col("content"))).alias(*_RECORD))
+        .withColumn("fields", csv_text.parse_record(F.col("record"), EXPORT))
+        .select(*carried, _record_number(), "fields.*")
     )
 
 
-def read_by_header(files: DataFrame, required: str = "end_time") -> DataFrame:
+def read_by_header(files: DataFrame) -> DataFrame:
     """The data records with each field taken from the column of its name, null if there is none.
 
     ``left_out`` is null for a record that could be read. Otherwise it gives the reason, and a
     file that cannot be read at all gives one such row, without a record number.
     """
-    content, names, carried = F.col("content"), F.col("names"), _without_content(files)
-    sound = F.coalesce(csv_text.is_well_quoted(content), F.lit(False))
-    layouts = files.withColumn("names", csv_text.header_names(content)).withColumns(
-        {
-            "fault": F.when(~sound, "bad_quoting").when(csv_text.position_of(names, required).isNull(), f"no_{required}"),
-            "places": F.transform(F.lit(FIELDS), lambda name: csv_text.position_of(names, name)),
-            "width": F.size(names),
-        }
+    content, names, record, usual = (F.col(name) for name in ("content", "names", "record", "usual"))
+    fault = (
+        F.when(usual, None)
+        .when(~F.coalesce(csv_text.is_well_quoted(content), F.lit(False)), "bad_quoting")
+        .when(csv_text.position_of(names, "end_time").isNull(), "no_end_time")
     )
-    texts = F.when(F.isnull("fault"), csv_text.data_records(content))
+    places = F.transform(F.lit(FIELDS), lambda name: csv_text.position_of(names, name))
+    by_name = F.struct(*[F.get("values", F.get("places", place)).alias(name) for place, name in enumerate(FIELDS)])
+    left_out = F.coalesce("fault", F.when(F.array_size("values") != F.col("width"), "bad_width"))
+    # In the usual file names and positions agree, so its records take the faster parser.
     return (
-        layouts.select("*", F.posexplode_outer(texts).alias("place", "record"))
+        files.withColumns({"names": csv_text.header_names(content), "usual": is_loadable() & has_expected_header()})
+        .withColumns({"fault": fault, "places": places, "width": F.array_size(names)})
+        .select("*", F.posexplode_outer(F.when(F.isnull("fault"), csv_text.data_records(content))).alias(*_RECORD))
         .dropna("all", subset=["fault", "record"])
-        .withColumn("values", values_of(F.col("record")))
-        .select(
-            *carried,
-            _record_number(),
-            *[F.get("values", F.get("places", place)).alias(name) for place, name in enumerate(FIELDS)],
-            F.coalesce("fault", F.when(F.size("values") != F.col("width"), "bad_width")).alias("left_out"),
-        )
+        .withColumn("values", F.when(~usual, csv_text.record_values(record)))
+        .withColumn("fields", F.when(usual, csv_text.parse_record(record, EXPORT)).otherwise(by_name))
+        .select(*_without_content(files), _record_number(), "fields.*", left_out.alias("left_out"))
     )
 
 
 def validate(files: DataFrame) -> DataFrame:
     """Per file, what would abort its load and whether its header would bind wrongly by position."""
     content = F.col("content")
-    judged = files.withColumn("verdict", verdict())
     readable = F.col("verdict").isin(OK, "bad_width")
-    split = judged.withColumns(
+    split = files.withColumn("verdict", verdict()).withColumns(
         {
             "names": F.when(readable, csv_text.header_names(content)),
             "texts": F.when(readable, csv_text.data_records(content)),
@@ -88,7 +87,7 @@ def validate(files: DataFrame) -> DataFrame:
     )
     # Only the rare file with a record of the wrong width is split into fields.
     suspects = F.when(F.col("verdict") == OK, F.array()).otherwise(F.col("texts"))
-    wrong = F.transform(suspects, lambda record: F.size(values_of(record)) != len(EXPORT))
+    wrong = F.transform(suspects, lambda record: F.size(csv_text.record_values(record)) != len(EXPORT))
     header = (
         F.when(F.isnull("names"), "missing")
         .when(F.col("names") == F.lit(FIELDS), "expected")
@@ -105,30 +104,18 @@ def validate(files: DataFrame) -> DataFrame:
     )
 
 
-def render(rows: DataFrame, parts: Lookup) -> DataFrame:
-    """Rows of text fields as export files: ``athlete_id``, ``path`` and ``content``.
+def render(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """One export file, as ``athlete_id``, ``path`` and ``content``, for each row of ``parts``.
 
-    ``parts`` says, in a column of that name, how many files each athlete's run date is spread
-    over. The first is the usual export; the others lie under ``part=<n>/``, where a load finds
-    them too. Equal rows are counted first and then dealt out in turn, so that a row repeated very
-    often cannot swell one file.
+    Both tables say which ``part`` of an athlete's run date they mean, and the caller keeps each part
+    small. Part 0 is the usual export; the others lie under ``part=<n>/``, where a load finds them
+    too. Records are sorted, so that a task that is run again writes the same bytes.
     """
-    distinct = rows.groupBy(*RUN, csv_text.render_record(FIELDS).alias("record")).count()
-    turn, count, n_parts = F.col("turn"), F.col("count"), F.col("parts")
-    dealt = (
-        parts.join(distinct)
-        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.least(count, n_parts) - 1)))
-        .select(
-            *RUN,
-            F.pmod(F.hash("record") + turn, n_parts).alias("part"),
-            F.repeat(F.concat("record", F.lit("\n")), F.ceil((count - turn) / n_parts).cast("int")).alias("text"),
-        )
-    )
-    every_part = parts.table.select(*RUN, F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"))
+    lines = rows.select(*RUN, "part", F.concat(csv_text.render_record(FIELDS), F.lit("\n")).alias("line"))
     bodies = (
-        dealt.unionByName(every_part, allowMissingColumns=True)
+        lines.unionByName(parts.select(*RUN, "part"), allowMissingColumns=True)
         .groupBy(*RUN, "part")
-        .agg(F.array_join(F.sort_array(F.collect_list("text")), "").alias("body"))
+        .agg(F.array_join(F.sort_array(F.collect_list("line")), "").alias("body"))
     )
     folder = F.when(F.col("part") > 0, F.format_string("part=%d/", "part")).otherwise("")
     return bodies.select(

@@ -53,7 +53,6 @@ def load_lookup(loads: DataFrame) -> Lookup:
     return Lookup.of(loads, LOAD, null_safe=True)
 
 
-def workout_ends(raw: DataFrame) -> DataFrame:
-    """The number of ``rows`` per load and end text, with the text parsed once rather than per set."""
-    counted = raw.groupBy(*LOAD, "end_time").agg(F.count("*").alias("rows"))
-    return counted.withColumn("end_time", safe_timestamp(F.col("end_time")))
+def end_times(raw: DataFrame) -> DataFrame:
+    """Each raw row's load and its ``end_time``, null unless readable."""
+    return raw.select(*LOAD, safe_timestamp(F.col("end_time")).alias("end_time"))

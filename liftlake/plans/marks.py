@@ -13,8 +13,8 @@ from liftlake.functions.times import time_literal
 from liftlake.operators.joins import Lookup
 from liftlake.operators.ranking import first_per_group
 from liftlake.plans import exports
-from liftlake.plans.loads import newest_load_first, workout_ends
-from liftlake.schemas import ATHLETE, LOAD
+from liftlake.plans.loads import end_times, newest_load_first
+from liftlake.schemas import ATHLETE, LOAD, MARK_STATE
 
 # The mark of an athlete who has never had a successful run: early enough to admit everything.
 INITIAL_MARK = datetime(1900, 1, 1)
@@ -33,14 +33,22 @@ def ends_after(mark: Column) -> Column:
 
 
 class Marks:
-    """The marks in a control table, ready to be joined onto any number of rows."""
+    """The marks in a control table, ready to be joined onto any number of rows.
 
-    def __init__(self, control: DataFrame):
-        self._lookup = Lookup(control.select("athlete_id", F.col("last_watermark_ts").alias("mark")), ATHLETE)
+    With ``athletes``, the same join also drops everyone else's rows.
+    """
+
+    def __init__(self, control: DataFrame, athletes: Lookup | None = None):
+        columns = ["athlete_id", F.col("last_watermark_ts").alias("mark")]
+        if athletes is None:
+            self._lookup, self._how = Lookup.stored(control.select(*columns), ATHLETE), "left"
+        else:
+            chosen = control_rows(athletes.table.select("athlete_id").distinct(), control)
+            self._lookup, self._how = Lookup.of(chosen.select(*columns), ATHLETE), "inner"
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the ``mark`` of each row's athlete."""
-        return self._lookup.join(rows, "left").withColumn("mark", _or_initial("mark"))
+        return self._lookup.join(rows, self._how).withColumn("mark", _or_initial("mark"))
 
     def admit(self, raw: DataFrame, lookback: timedelta = timedelta(0)) -> DataFrame:
         """The raw rows that end strictly after the mark less ``lookback``."""
@@ -57,13 +65,18 @@ def control_rows(athletes: DataFrame, control: DataFrame) -> DataFrame:
     )
 
 
-def advanced_rows(runs: DataFrame, run_time: datetime) -> DataFrame:
-    """The control rows that commit runs with a ``max_end_time`` and a count of ``new_rows``."""
-    return runs.select(
-        "athlete_id",
-        F.col("max_end_time").alias("last_watermark_ts"),
-        time_literal(run_time).alias("last_run_ts"),
-        F.col("new_rows").alias("rows_loaded_last_run"),
+def advance(control: DataFrame, runs: DataFrame, run_time: datetime) -> DataFrame:
+    """The control table after committing runs that have a ``max_end_time`` and a count of ``new_rows``.
+
+    A row's three values change together, and only if that moves the mark forward.
+    """
+    forward = F.col("max_end_time") > _or_initial("last_watermark_ts")
+    committed = dict(zip(MARK_STATE, [F.col("max_end_time"), time_literal(run_time), F.col("new_rows")]))
+    return (
+        control.join(runs.select("athlete_id", "max_end_time", "new_rows"), ATHLETE, "full")
+        .where(forward | F.col("last_watermark_ts").isNotNull())
+        .withColumns({name: F.when(forward, value).otherwise(F.col(name)) for name, value in committed.items()})
+        .select(*control.columns)
     )
 
 
@@ -73,43 +86,41 @@ def gate(newest: DataFrame, marks: Marks) -> DataFrame:
     The end time is found by header name. A malformed file, or a record without a readable end,
     is an error: a mark taken from such a file could pass over rows that were never loaded.
     """
-    content = F.col("content")
-    files = newest.select(
-        "athlete_id",
-        "path",
-        "content",
-        exports.is_loadable().alias("loadable"),
-        csv_text.header_names(content).alias("names"),
-    ).withColumn("place", csv_text.position_of(F.col("names"), "end_time"))
-    records = marks.attach(files).select(
-        "athlete_id",
-        "path",
-        "mark",
-        "loadable",
-        "place",
-        F.explode_outer(F.when(F.col("loadable"), csv_text.data_records(content))).alias("record"),
+    content, per_file = F.col("content"), ["athlete_id", "path", "loadable"]
+    files = newest.withColumns(
+        {"loadable": exports.is_loadable(), "place": csv_text.position_of(csv_text.header_names(content), "end_time")}
     )
-    per_file = ["athlete_id", "path", "mark", "loadable"]
     workouts = (
-        records.groupBy(*per_file, F.get(exports.values_of(F.col("record")), "place").alias("end_time"))
+        files.withColumn("record", F.explode_outer(F.when(F.col("loadable"), csv_text.data_records(content))))
+        .groupBy(*per_file, csv_text.written_field(F.col("record"), F.col("place")).alias("written"))
         .agg(F.count("record").alias("rows"))
-        .withColumn("end_time", safe_timestamp(F.col("end_time")))
+        .withColumn("end_time", safe_timestamp(csv_text.field_value(F.col("written"))))
+    )
+    end, rows, sound = F.col("end_time"), F.col("rows"), F.col("sound")
+    probed = (
+        marks.attach(workouts)
+        .groupBy(*per_file, "mark")
+        .agg(
+            F.max(end).alias("max_end_time"),
+            F.sum(F.when(end > F.col("mark"), rows).otherwise(0)).alias("new_rows"),
+            (F.col("loadable") & F.bool_and(end.isNotNull() | (rows == 0))).alias("sound"),
+        )
     )
-    all_read = F.bool_and(F.col("end_time").isNotNull() | (F.col("rows") == 0))
-    probed = workouts.groupBy(*per_file).agg(*_probe(), (F.col("loadable") & all_read).alias("sound"))
     return probed.select(
         "athlete_id",
         "path",
         "mark",
-        F.when(F.col("sound"), F.col("max_end_time")).alias("max_end_time"),
-        F.when(F.col("sound"), F.col("new_rows")).alias("new_rows"),
-        F.when(~F.col("sound"), ERROR).when(F.col("new_rows") > 0, RUN).otherwise(SKIPPED).alias("decision"),
+        F.when(sound, F.col("max_end_time")).alias("max_end_time"),
+        F.when(sound, F.col("new_rows")).alias("new_rows"),
+        F.when(~sound, ERROR).when(F.col("new_rows") > 0, RUN).otherwise(SKIPPED).alias("decision"),
     )
 
 
 def probe_loads(raw: DataFrame, marks: Marks) -> DataFrame:
     """What the gate finds in a file, for each load that is already in the raw table."""
-    return marks.attach(workout_ends(raw)).groupBy(*LOAD).agg(*_probe())
+    loads = marks.attach(end_times(raw)).groupBy(*LOAD)
+    end = F.col("end_time")
+    return loads.agg(F.max(end).alias("max_end_time"), F.count_if(end > F.col("mark")).alias("new_rows"))
 
 
 def uncommitted_runs(raw: DataFrame, marks: Marks) -> DataFrame:
@@ -130,9 +141,3 @@ def runs_to_commit(raw: DataFrame, marks: Marks, passed: DataFrame) -> DataFrame
     """Each athlete's newest load among the ``passed`` runs, if it would move their mark forward."""
     loads = probe_loads(raw, marks).join(passed, ["athlete_id", "dt"], "left_semi")
     return first_per_group(loads, ATHLETE, newest_load_first()).where(F.col("new_rows") > 0)
-
-
-def _probe() -> list[Column]:
-    """The next mark and the number of rows past the present one, from row counts per end time."""
-    past = F.when(F.col("end_time") > F.col("mark"), F.col("rows")).otherwise(0)
-    return [F.max("end_time").alias("max_end_time"), F.sum(past).alias("new_rows")]

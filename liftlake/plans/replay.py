@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from liftlake.functions.times import time_literal
 from liftlake.operators.joins import join_null_safe
-from liftlake.plans.loads import in_load_order, workout_ends
+from liftlake.plans.loads import end_times, in_load_order
 from liftlake.plans.marks import INITIAL_MARK
 from liftlake.schemas import ATHLETE, LOAD, SET_KEY
 
@@ -24,7 +24,7 @@ def remaining_loads(raw: DataFrame, replayed: DataFrame) -> DataFrame:
     resume = replayed.groupBy("athlete_id").agg(
         F.max("mark_after").alias("resume_mark"), F.max("bronze_rows").alias("rows_before")
     )
-    loads = workout_ends(raw).groupBy(*LOAD).agg(F.max("end_time").alias("last_end"))
+    loads = end_times(raw).groupBy(*LOAD).agg(F.max("end_time").alias("last_end"))
     remaining = join_null_safe(loads, replayed.select(*LOAD, "status"), LOAD, "left").where(F.isnull("status"))
     earlier_end = F.max("last_end").over(in_load_order().rowsBetween(Window.unboundedPreceding, -1))
     mark_before = F.greatest(earlier_end, "resume_mark", time_literal(INITIAL_MARK))

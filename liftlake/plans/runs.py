@@ -34,21 +34,23 @@ def run_status(attempts: DataFrame) -> DataFrame:
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
     )
-    open_tasks = [
-        F.when(F.isnull(task) | ~F.col(task).isin(*DONE), F.struct(F.lit(task).alias("task"), F.col(task).alias("state")))
-        for task in TASKS
-    ]
     status = (
         F.when(F.col("open.state").isin(*FAILED), "failed")
         .when(F.col("open").isNotNull(), "unfinished")
         .when(any_of(F.col(task) == "skipped" for task in TASKS), "skipped")
         .otherwise("succeeded")
     )
-    return runs.withColumn("open", F.coalesce(*open_tasks)).select(
+    return runs.withColumn("open", F.coalesce(*map(_unless_done, TASKS))).select(
         *RUN, status.alias("status"), F.col("open.task").alias("resume_at"), "retries", "started_at", "ended_at"
     )
 
 
+def _unless_done(task: str) -> Column:
+    """The task's name and state; null if it is done."""
+    state = F.col(task)
+    return F.when(state.isNull() | ~state.isin(*DONE), F.struct(F.lit(task).alias("task"), state.alias("state")))
+
+
 def passed_runs(attempts: DataFrame) -> DataFrame:
     """The runs whose load, bronze and gold tasks all truly succeeded, not merely by hand."""
     tasks = ("load", "bronze", "gold")

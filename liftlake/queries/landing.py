@@ -58,9 +58,8 @@ def exports_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_csv_write(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Restore a landing area from the raw table: the rows that a load reads back from its files."""
-    snapshot = Snapshot(spark, data_dir)
-    with snapshot.warehouse().transaction() as tx:
-        written = tx.landing.read(land.restore_exports(tx, snapshot.read("raw_sets"), run_time))
+    with Snapshot(spark, data_dir).warehouse("raw_sets").transaction() as tx:
+        written = tx.landing.read(land.restore_exports(tx, run_time))
     return exports.read_by_position(files.with_run_date(written)).select(*RUN, *FIELDS)
 
 

@@ -16,7 +16,7 @@ from liftlake.queries.snapshot import RUN_TIME, WAREHOUSE_TABLES, Snapshot
 from liftlake.reports import audits
 from liftlake.schemas import ATHLETE, EVENTS, TYPED_SETS
 from liftlake.sources.warehouse import Warehouse
-from liftlake.tables import KEYLESS_SETS, LOAD_CONTROL, PERSONAL_RECORDS, WEEKLY_TOTALS, Table
+from liftlake.tables import KEYLESS_SETS, PERSONAL_RECORDS, WEEKLY_TOTALS, Table
 
 LATEST_EVENTS = Feed(
     Table("bronze", "latest_events", EVENTS, key=["user_id", "event_type"]),
@@ -30,7 +30,7 @@ def weekly_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse(*WAREHOUSE_TABLES)
     run = weekly.run(warehouse, snapshot.read("landing_files"), run_time)
-    return run.outcomes.drop("last_run_ts").join(run.successes.keep(_table_sizes(warehouse)), ATHLETE, "left")
+    return run.outcomes.drop("last_run_ts").join(_table_sizes(warehouse, run.successes), ATHLETE, "left")
 
 
 def restart_after_stop(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -42,10 +42,9 @@ def restart_after_stop(spark: SparkSession, data_dir: str, run_time: datetime =
         run.merge.actions()
         .groupBy("athlete_id")
         .agg(F.count_if(action == INSERT).alias("inserted"), F.count_if(action == UPDATE).alias("replaced"))
-        .join(_table_sizes(warehouse).select("athlete_id", "bronze_rows", "total_volume_lbs"), ATHLETE)
+        .join(_table_sizes(warehouse, run.successes).select("athlete_id", "bronze_rows", "total_volume_lbs"), ATHLETE)
     )
-    outcomes = run.outcomes.select("athlete_id", "status", "last_watermark_ts")
-    return outcomes.join(run.successes.keep(merged), ATHLETE, "left")
+    return run.outcomes.select("athlete_id", "status", "last_watermark_ts").join(merged, ATHLETE, "left")
 
 
 def manual_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -82,9 +81,7 @@ def control_advance(spark: SparkSession, data_dir: str, run_time: datetime = RUN
     """Commit the runs that the run log shows as passed: the control table, and which rows advanced."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse("raw_sets", "load_control").transaction() as tx:
-        written = control.commit_passed_runs(tx, snapshot.read("task_runs"), run_time)
-        advanced = written.select("athlete_id", F.lit(True).alias("advanced"))
-        return tx.read(LOAD_CONTROL).join(advanced, ATHLETE, "left").fillna({"advanced": False})
+        return control.commit_passed_runs(tx, snapshot.read("task_runs"), run_time)
 
 
 def run_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,18 +104,22 @@ def events_incremental_merge(spark: SparkSession, data_dir: str, mark: datetime
     return warehouse.read(LATEST_EVENTS.table).join(actions, key, "left").fillna({"action": "keep"})
 
 
-def _table_sizes(warehouse: Warehouse) -> DataFrame:
-    """Per athlete in gold, their rows in bronze and in each gold table, and their volume."""
+def _table_sizes(warehouse: Warehouse, athletes: Lookup) -> DataFrame:
+    """The athletes' rows in bronze and in each gold table, and their volume, all read off gold."""
     weeks = warehouse.read(WEEKLY_TOTALS).withColumn("is_week", F.lit(True))
     records = warehouse.read(PERSONAL_RECORDS).select("athlete_id", F.lit(False).alias("is_week"))
-    return (
+    counts = {
+        "bronze_rows": F.sum("total_sets"),
+        "sessions": F.sum("num_workouts"),
+        "records": F.count_if(~F.col("is_week")),
+        "weeks": F.count_if("is_week"),
+    }
+    sizes = (
         weeks.unionByName(records, allowMissingColumns=True)
         .groupBy("athlete_id")
         .agg(
-            F.sum("total_sets").alias("bronze_rows"),
-            F.sum("num_workouts").alias("sessions"),
-            F.count_if(~F.col("is_week")).alias("records"),
-            F.count_if("is_week").alias("weeks"),
+            *[count.alias(name) for name, count in counts.items()],
             F.try_sum("total_volume_lbs").alias("total_volume_lbs"),
         )
     )
+    return athletes.table.join(sizes, ATHLETE, "left").fillna(0, list(counts))

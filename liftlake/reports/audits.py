@@ -14,7 +14,7 @@ from liftlake.operators.changes import INSERT, UNCHANGED, UPDATE, label_changes
 from liftlake.operators.ranking import first_per_group
 from liftlake.plans import gold
 from liftlake.plans.bronze import current_sets, decimals_of, has_key, set_key, type_sets
-from liftlake.plans.loads import in_load_order, newest_load_first, newest_loads, workout_ends
+from liftlake.plans.loads import end_times, in_load_order, newest_load_first, newest_loads
 from liftlake.plans.marks import Marks
 from liftlake.schemas import ATHLETE, FIELDS, LOAD, SET_KEY, WEEK
 
@@ -42,7 +42,7 @@ def load_audit(raw: DataFrame) -> DataFrame:
 
 def mark_health(raw: DataFrame, control: DataFrame, checked_at: datetime) -> DataFrame:
     """Each mark against the greatest end time of the newest load, to find feeds that are stuck."""
-    load_ends = workout_ends(raw).groupBy(*LOAD).agg(F.max("end_time").alias("newest_end"))
+    load_ends = end_times(raw).groupBy(*LOAD).agg(F.max("end_time").alias("newest_end"))
     mark, newest_end = F.col("last_watermark_ts"), F.col("newest_end")
     state = (
         F.when(mark.isNull(), "unregistered")

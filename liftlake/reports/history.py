@@ -17,14 +17,30 @@ FIGURES = ["weight_lbs", "reps", "distance_miles", "duration_seconds", "rpe"]
 
 
 def compacted(raw: DataFrame) -> DataFrame:
-    """One row per different raw row of an athlete, with how often and when it was loaded."""
-    return raw.groupBy("athlete_id", *FIELDS).agg(
-        F.count("*").alias("copies"),
-        # An athlete has about one load a week. A distinct count would shuffle all the text twice.
-        F.size(F.collect_set(F.struct("dt", "_loaded_at"))).cast("bigint").alias("loads"),
-        F.min("dt").alias("first_dt"),
-        F.max("dt").alias("last_dt"),
-        F.max("_loaded_at").alias("last_loaded_at"),
+    """One row per different raw row of an athlete, with how often and when it was loaded.
+
+    The loads that hold a row are the bits of a word, one word per 64 loads. Unlike a distinct
+    count, that lets the first shuffle merge the weekly copies.
+    """
+    number = F.col("load_number")
+    words = (
+        numbered_loads(raw)
+        .join(raw)
+        .groupBy("athlete_id", *FIELDS, F.floor(number / 64))
+        .agg(
+            F.count("*").alias("copies"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 64)).alias("word"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+            F.max("_loaded_at").alias("last_loaded_at"),
+        )
+    )
+    return words.groupBy("athlete_id", *FIELDS).agg(
+        F.sum("copies").alias("copies"),
+        F.sum(F.bit_count("word")).alias("loads"),
+        F.min("first_dt").alias("first_dt"),
+        F.max("last_dt").alias("last_dt"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
     )
 
 

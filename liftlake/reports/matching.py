@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from liftlake.functions.keys import none_null
 from liftlake.functions.titles import plain_form
 from liftlake.operators.components import connected_components, star_edges
-from liftlake.operators.joins import join_null_safe
+from liftlake.operators.joins import Lookup
 from liftlake.operators.spelling import least_within_one_edit
 from liftlake.plans import gold
 from liftlake.plans.loads import numbered_loads
@@ -29,24 +29,24 @@ def rename_chains(raw: DataFrame) -> DataFrame:
     """
     titled = raw.where(F.col("exercise_title").isNotNull()).select(*LOAD, "exercise_title", *_SAME_SET)
     presence = materialize(_title_presence(titled))
-    turning = presence.where(F.col("leaves") | F.col("arrives"))
+    turning = Lookup.of(presence.where(F.col("leaves") | F.col("arrives")), [*LOAD, "exercise_title"], null_safe=True)
     # A turn is named by the later of its two loads.
     turns = F.array(
         F.when(F.col("leaves"), F.struct((F.col("load_number") + 1).alias("turn"), F.lit(False).alias("is_new"))),
         F.when(F.col("arrives"), F.struct(F.col("load_number").alias("turn"), F.lit(True).alias("is_new"))),
     )
-    sets = join_null_safe(titled.where(F.col("start_time").isNotNull()), turning, [*LOAD, "exercise_title"], "inner")
+    sets = materialize(turning.join(titled.where(F.col("start_time").isNotNull())))
     members = sets.select("athlete_id", *_SAME_SET, F.struct(*EXERCISE).alias("node"), F.inline(F.array_compact(turns)))
     both_sides = F.min("is_new") != F.max("is_new")
     edges = star_edges(members, ["athlete_id", "turn", *_SAME_SET], "node", both_sides)
 
     last_seen = presence.groupBy(*EXERCISE).agg(F.max("load_number").alias("last_load"))
-    linked = connected_components(edges).select("node.*", "component").join(last_seen, EXERCISE)
+    linked = materialize(connected_components(edges).select("node.*", "component").join(last_seen, EXERCISE))
     chains = linked.groupBy("component").agg(
         F.min_by("exercise_title", F.struct(-F.col("last_load"), "exercise_title")).alias("current_title"),
         F.count("*").alias("titles"),
     )
-    return linked.join(chains, "component").select(*EXERCISE, "current_title", "titles")
+    return Lookup.of(chains, ["component"]).join(linked).select(*EXERCISE, "current_title", "titles")
 
 
 def _title_presence(titled: DataFrame) -> DataFrame:
@@ -61,15 +61,17 @@ def _title_presence(titled: DataFrame) -> DataFrame:
                 "leaves": (F.lead(number, default=0).over(order) != number + 1) & F.col("next_loaded_at").isNotNull(),
             }
         )
+        .drop("next_dt", "next_loaded_at")
     )
 
 
 def linked_accounts(sets: DataFrame) -> DataFrame:
     """Every athlete with the group of accounts that share copied workouts with theirs."""
-    sessions = gold.session_volume(sets).where(none_null(["session_start_time", "session_end_time", "total_volume_lbs"]))
+    comparable = none_null(["session_start_time", "session_end_time", "total_volume_lbs"])
+    sessions = materialize(gold.session_volume(sets).where(comparable).select("athlete_id", *_SAME_WORKOUT))
     linked = connected_components(star_edges(sessions, _SAME_WORKOUT, "athlete_id"))
     groups = linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    members = linked.join(groups, "component").withColumnRenamed("node", "athlete_id")
+    members = Lookup.of(groups, ["component"]).join(linked).withColumnRenamed("node", "athlete_id")
     return (
         sets.select("athlete_id")
         .distinct()

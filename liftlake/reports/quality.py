@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftlake.functions.keys import any_of, fingerprint, surrogate_key
 from liftlake.operators.intervals import merge_overlaps
+from liftlake.operators.joins import Lookup
 from liftlake.plans import gold
 from liftlake.plans.bronze import has_key, set_key
 from liftlake.schemas import ATHLETE, EXERCISE, FIELDS, KEY_FIELDS, LOAD, SET_KEY
@@ -24,7 +25,8 @@ def flag_failures(sets: DataFrame) -> DataFrame:
         "null_end": F.isnull("end_time"),
         "repeated_key": F.col("count").isNotNull(),
     }
-    return sets.join(repeated, SET_KEY, "left").withColumns({**flags, "fails": any_of(flags.values())}).drop("count")
+    counted = Lookup.of(repeated, SET_KEY).join(sets, "left")
+    return counted.withColumns({**flags, "fails": any_of(flags.values())}).drop("count")
 
 
 def session_conflicts(sets: DataFrame) -> DataFrame:
@@ -47,15 +49,17 @@ def session_conflicts(sets: DataFrame) -> DataFrame:
 
 def key_collisions(raw: DataFrame) -> DataFrame:
     """The keys that occur more than once within a load, as mere repeats or as different sets."""
-    variants = raw.where(has_key()).groupBy(*LOAD, *KEY_FIELDS, fingerprint(FIELDS)).count()
+    rows = raw.where(has_key()).select(*LOAD, set_key(), "exercise_title", fingerprint(FIELDS).alias("variant"))
+    key = [*LOAD, "set_pk"]
+    repeated = Lookup.of(rows.groupBy(*key).count().where(F.col("count") > 1), key, null_safe=True)
     return (
-        variants.groupBy(*LOAD, set_key())
+        repeated.keep(rows)
+        .groupBy(*key)
         .agg(
             F.min("exercise_title").alias("exercise_title"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("variants"),
+            F.count("*").alias("copies"),
+            F.count_distinct("variant").alias("variants"),
         )
-        .where(F.col("copies") > 1)
         .withColumn("kind", F.when(F.col("variants") == 1, "repeat").otherwise("collision"))
     )
 
@@ -119,6 +123,5 @@ def weight_outliers(sets: DataFrame, factor: float) -> DataFrame:
         )
         .where((F.col("sets") >= MIN_SETS_FOR_MEDIAN) & (weight > factor * F.col("median_lbs")))
     )
-    return lifts.join(suspicious, [*EXERCISE, "weight_lbs"]).select(
-        *EXERCISE, "set_pk", "end_time", "weight_lbs", "median_lbs", "is_record"
-    )
+    outliers = Lookup.of(suspicious, [*EXERCISE, "weight_lbs"]).join(lifts)
+    return outliers.select(*EXERCISE, "set_pk", "end_time", "weight_lbs", "median_lbs", "is_record")

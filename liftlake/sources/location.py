@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -41,13 +43,21 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> Location:
+    def folder_until_exit(self, prefix: str) -> Location:
         """Make a new folder in this one that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid4().hex}"
-        folder.make_folder()
+        folder = self._new_folder(prefix)
         self._fs.deleteOnExit(folder._path)
         return folder
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[Location]:
+        """Make a new folder in this one that is removed when the block ends."""
+        folder = self._new_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(folder._path, True)
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -65,6 +75,11 @@ class Location:
             stream.close()
         return not self.exists() and self._fs.rename(draft._path, self._path)
 
+    def _new_folder(self, prefix: str) -> Location:
+        folder = self / f"{prefix}-{uuid4().hex}"
+        folder.make_folder()
+        return folder
+
     def _on_same_file_system(self, path: JavaObject) -> Location:
         other = copy.copy(self)
         other._path = path

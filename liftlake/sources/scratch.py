@@ -3,23 +3,37 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from liftlake.sources.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach and that lasts until the application ends."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        shared = f"file:{tempfile.gettempdir()}"
-    return str(Location(spark, shared).make_temporary_folder(f"liftlake-{purpose}"))
+    """A new folder that every executor can reach. It lasts until the application or the scope ends."""
+    if scope := _scope.get():
+        return f"{scope}/{purpose}-{uuid4().hex}"
+    return str(_shared_folder(spark).folder_until_exit(f"liftlake-{purpose}"))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the block's scratch space at its end, as a job that never ends has to."""
+    with _shared_folder(spark).temporary_folder("liftlake-scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,8 +48,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """As ``materialize``, also counting the rows, or those that meet a condition, while they are written."""
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """As ``materialize``, also taking an aggregate of the rows while they are written."""
     seen = Observation()
-    written = materialize(rows.observe(seen, F.count_if(F.lit(True) if condition is None else condition).alias("rows")))
-    return written, seen.get["rows"]
+    written = materialize(rows.observe(seen, measure.alias("measure")))
+    return written, seen.get["measure"]
+
+
+def _shared_folder(spark: SparkSession) -> Location:
+    if shared := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return Location(spark, shared)
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Location(spark, f"file:{tempfile.gettempdir()}")

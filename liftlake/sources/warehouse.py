@@ -15,26 +15,38 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
+from typing import Any, TypedDict
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlake.operators.joins import join_null_safe
+from liftlake.operators.joins import Lookup, join_null_safe
 from liftlake.schemas import ddl
 from liftlake.sources.landing import LandingArea
 from liftlake.sources.location import Location
 from liftlake.tables import Table
 
 _PUBLISHING = threading.Lock()
+_STREAM_PREFIX = "stream:"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the same table first. Nothing was published; run the job again."""
 
 
+class _Entry(TypedDict):
+    """A table's column types, and its paths under each folder that partitions are named from."""
+
+    columns: dict[str, str]
+    paths: dict[str, list[str]]
+
+
 class Warehouse:
-    """The raw, bronze and gold tables under ``root``, and the landing area that feeds them."""
+    """The raw, bronze and gold tables under ``root``, and the landing area that feeds them.
+
+    Any number of applications may read it, but only one at a time may write.
+    """
 
     def __init__(self, spark: SparkSession, root: str, landing_root: str | None = None):
         self.spark = spark
@@ -46,12 +58,23 @@ class Warehouse:
         """The table as last published; empty if it was never written."""
         return Transaction(self, self._latest()[1]).read(table)
 
+    def tables(self) -> list[Table]:
+        """The published tables, with the column types that they were written with."""
+        state = self._latest()[1]
+        names = sorted(name for name in state if not name.startswith(_STREAM_PREFIX))
+        return [Table(*name.split(".", 1), columns=state[name]["columns"]) for name in names]
+
     def find(self, layer: str, name: str) -> DataFrame:
         """A published table by layer and name."""
-        state = self._latest()[1]
-        if f"{layer}.{name}" not in state:
-            raise KeyError(f"no table {layer}.{name} under {self.root}")
-        return Transaction(self, state).read(Table(layer, name, {}))
+        for table in self.tables():
+            if (table.layer, table.name) == (layer, name):
+                return self.read(table)
+        raise KeyError(f"no table {layer}.{name} under {self.root}")
+
+    def create_views(self) -> None:
+        """Make the tables, as they are now, available to Spark SQL as ``<layer>_<name>``."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table.label)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -72,7 +95,7 @@ class Warehouse:
     def _version_file(self, version: int) -> Location:
         return self.root / f"_versions/{version:010d}.json"
 
-    def _latest(self) -> tuple[int, dict]:
+    def _latest(self) -> tuple[int, dict[str, Any]]:
         """The newest version and its state. Versions have no gaps, so doubling steps find it."""
         version, step = self._known_version, 1
         while step:
@@ -91,14 +114,14 @@ class Transaction:
     them again. Different tables may be written from different threads.
     """
 
-    def __init__(self, warehouse: Warehouse, state: dict):
+    def __init__(self, warehouse: Warehouse, state: dict[str, Any]):
         self.spark = warehouse.spark
         self.landing = warehouse.landing
         self._root = warehouse.root
         self._state = state
 
     def exists(self, table: Table) -> bool:
-        return _name(table) in self._state
+        return table.full_name in self._state
 
     def read(self, table: Table) -> DataFrame:
         """The table with this transaction's writes; empty if it was never written."""
@@ -111,15 +134,15 @@ class Transaction:
     def create(self, table: Table) -> None:
         """Create the table empty, with its declared columns, unless it exists."""
         self._folder(table).make_folder()
-        self._state[_name(table)] = self._entry(table)
+        self._state[table.full_name] = self._entry(table)
 
     def attach(self, table: Table, path: str) -> None:
         """Start the table from Parquet data that lies elsewhere, without copying or changing it."""
         if self._entry(table)["paths"]:
-            raise ValueError(f"{_name(table)} already holds data")
+            raise ValueError(f"{table.full_name} already holds data")
         source = Location(self.spark, path)
         base = source.parent if source.is_file() else source
-        self._state[_name(table)] = {"columns": dict(table.columns), "paths": {str(base): [str(source)]}}
+        self._state[table.full_name] = _Entry(columns=dict(table.columns), paths={str(base): [str(source)]})
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, which must have the table's column types."""
@@ -127,12 +150,12 @@ class Transaction:
         self._add(table, folder)
         return written
 
-    def replace(self, table: Table, rows: DataFrame, where: DataFrame | None = None) -> DataFrame:
-        """Put rows in place of the whole table, types included, or of the part that ``where`` matches."""
-        if where is None or not self._entry(table)["paths"]:
-            self._state[_name(table)] = {"columns": dict(rows.select(*table.columns).dtypes), "paths": {}}
+    def replace(self, table: Table, rows: DataFrame, scope: Lookup | None = None) -> DataFrame:
+        """Put rows in place of the whole table, types included, or of the part that lies in ``scope``."""
+        if scope is None or not self._entry(table)["paths"]:
+            self._state[table.full_name] = _Entry(columns=dict(rows.select(*table.columns).dtypes), paths={})
         else:
-            self.delete(table, where)
+            self.delete(table, scope.table.select(*scope.key))
         return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -142,17 +165,18 @@ class Transaction:
         self._add(table, folder)
         return written
 
-    def delete(self, table: Table, where: DataFrame) -> None:
-        """Drop the rows that equal a row of ``where`` in all of its columns, null equal to null.
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Drop the rows that equal a row of ``keys`` in all of its columns, null equal to null.
 
         A scan of those columns finds the files that hold a match, and only they are written anew.
+        Nothing but the names of those files is collected.
         """
         entry = self._entry(table)
         parts = {base: self._scan(entry, base, paths) for base, paths in entry["paths"].items()}
         if not parts:
             return
-        keys = reduce(DataFrame.union, [part.select(*where.columns, "_metadata.file_path") for part in parts.values()])
-        matches = join_null_safe(keys, where, where.columns, "left_semi")
+        located = [part.select(*keys.columns, "_metadata.file_path") for part in parts.values()]
+        matches = join_null_safe(reduce(DataFrame.union, located), keys, keys.columns, "left_semi")
         touched = {_plain(uri) for (uri,) in matches.select("file_path").distinct().collect()}
         stale = []
         for base, part in parts.items():
@@ -162,11 +186,11 @@ class Transaction:
                 entry["paths"][base] = sorted(files - touched)
         if stale:
             entry["paths"] = {base: paths for base, paths in entry["paths"].items() if paths}
-            self.append(table, join_null_safe(reduce(DataFrame.union, stale), where, where.columns, "left_anti"))
+            self.append(table, join_null_safe(reduce(DataFrame.union, stale), keys, keys.columns, "left_anti"))
 
     def claim_batch(self, stream_id: str, batch_id: int) -> bool:
         """Record that this transaction applies a stream's batch; False if one already has."""
-        name = f"stream {stream_id}"
+        name = _STREAM_PREFIX + stream_id
         if self._state.get(name, -1) >= batch_id:
             return False
         self._state[name] = batch_id
@@ -175,31 +199,26 @@ class Transaction:
     def _folder(self, table: Table) -> Location:
         return self._root / f"{table.layer}/{table.name}"
 
-    def _entry(self, table: Table) -> dict:
-        """The table's column types, and its paths under each folder that partitions are named from."""
-        return self._state.get(_name(table), {"columns": dict(table.columns), "paths": {}})
+    def _entry(self, table: Table) -> _Entry:
+        return self._state.get(table.full_name, _Entry(columns=dict(table.columns), paths={}))
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         entry = self._entry(table)
         rows = rows.select(*entry["columns"])
         if dict(rows.dtypes) != entry["columns"]:
-            raise TypeError(f"{_name(table)} holds {entry['columns']}, not {dict(rows.dtypes)}")
+            raise TypeError(f"{table.full_name} holds {entry['columns']}, not {dict(rows.dtypes)}")
         base = str(self._folder(table))
         folder = f"{base}/write=w{uuid4().hex}"
         rows.write.partitionBy(list(table.partition_by)).parquet(folder)
         return folder, self._scan(entry, base, [folder])
 
     def _add(self, table: Table, folder: str) -> None:
-        entry = self._state.setdefault(_name(table), self._entry(table))
+        entry = self._state.setdefault(table.full_name, self._entry(table))
         entry["paths"].setdefault(str(self._folder(table)), []).append(folder)
 
-    def _scan(self, entry: dict, base: str, paths: list[str]) -> DataFrame:
+    def _scan(self, entry: _Entry, base: str, paths: list[str]) -> DataFrame:
         rows = self.spark.read.schema(ddl(entry["columns"])).option("basePath", base).parquet(*paths)
-        return rows.select(*entry["columns"])
-
-
-def _name(table: Table) -> str:
-    return f"{table.layer}.{table.name}"
+        return rows.selectExpr(*[f"`{name}`" for name in entry["columns"]])
 
 
 def _plain(uri: str) -> str:

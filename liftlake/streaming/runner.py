@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftlake.schemas import Columns, ddl
 from liftlake.sources.location import Location
+from liftlake.sources.scratch import scratch_scope
 from liftlake.sources.warehouse import Transaction, Warehouse
 
 # Bounds the work that a stop can lose. Whatever does not fit waits for the next batch.
@@ -43,7 +44,7 @@ def start(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with warehouse.transaction() as tx:
+        with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
             if tx.claim_batch(f"{name} {stream_id}", batch_id):
                 apply(tx, batch)
             else:

@@ -22,9 +22,13 @@ class Table:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.layer}.{self.name}"
+
     @property
     def label(self) -> str:
-        """The name under which reports refer to the table."""
+        """The name under which reports and SQL refer to the table."""
         return f"{self.layer}_{self.name}"
 
 

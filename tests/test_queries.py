@@ -2,7 +2,7 @@
 
 import pytest
 
-from liftlake.operators.joins import BROADCAST_ROWS_SETTING
+from liftlake.operators.joins import BROADCAST_BYTES_SETTING
 from liftlake.queries import expected
 from liftlake.queries.catalog import all_queries
 from tests.compare import assert_same, connect
@@ -19,7 +19,7 @@ def awkward_session(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(BROADCAST_ROWS_SETTING, "0")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
     return session
 
 
