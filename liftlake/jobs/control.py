@@ -8,8 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftlake.functions.times import time_literal
 from liftlake.plans import marks, runs
 from liftlake.schemas import ATHLETE
+from liftlake.sources.scratch import materialize
 from liftlake.sources.warehouse import Transaction, Warehouse
 from liftlake.tables import BRONZE_SETS, LANDED_FILES, LAYERS, LOAD_CONTROL, LOAD_HISTORY, RAW_SETS
 
@@ -52,3 +54,29 @@ def commit_passed_runs(tx: Transaction, attempts: DataFrame, run_time: datetime)
     after = commit_marks(tx, marks.runs_to_commit(tx.read(RAW_SETS), marks.Marks(before), passed), run_time)
     compared = after.join(before.select("athlete_id", F.col("last_watermark_ts").alias("old_mark")), ATHLETE)
     return compared.withColumn("advanced", F.col("last_watermark_ts") > F.col("old_mark")).drop("old_mark")
+
+
+def repair_future_marks(tx: Transaction, checked_at: datetime) -> DataFrame:
+    """Pull each mark that lies after ``checked_at`` back to the athlete's last stored end that does not.
+
+    One workout dated next year hides every real one until then. This is the only job that lowers a
+    mark; the next run then merges what was hidden. Returns each ``old_mark`` and ``new_mark``.
+    """
+    control, limit = tx.read(LOAD_CONTROL), time_literal(checked_at)
+    future = control.where(F.col("last_watermark_ts") > limit)
+    plausible = (
+        tx.read(BRONZE_SETS)
+        .where(F.col("end_time") <= limit)
+        .groupBy("athlete_id")
+        .agg(F.max("end_time").alias("last_end"))
+    )
+    repairs = materialize(
+        future.join(plausible, ATHLETE, "left").select(
+            "athlete_id",
+            F.col("last_watermark_ts").alias("old_mark"),
+            F.greatest("last_end", time_literal(marks.INITIAL_MARK)).alias("new_mark"),
+        )
+    )
+    repaired = control.join(repairs, ATHLETE, "left")
+    tx.replace(LOAD_CONTROL, repaired.withColumn("last_watermark_ts", F.coalesce("new_mark", "last_watermark_ts")))
+    return repairs

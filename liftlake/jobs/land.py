@@ -46,6 +46,21 @@ def land_exports(tx: Transaction, uploads: DataFrame, run_date: date | None = No
     return land_uploads(tx, uploads.withColumn("path", export_path(dt)))
 
 
+def land_file(tx: Transaction, athlete_id: int, path: str, run_date: date | None = None) -> DataFrame:
+    """Land the file at ``path``, byte for byte, as the athlete's export of ``run_date`` or of today."""
+    upload = (
+        tx.spark.read.format("binaryFile")
+        .load(path)
+        .select(
+            F.lit(None).cast("bigint").alias("upload_id"),
+            F.lit(athlete_id).cast("bigint").alias("athlete_id"),
+            time_literal(now()).alias("modified_at"),
+            F.col("content").cast("string"),
+        )
+    )
+    return land_exports(tx, upload, run_date)
+
+
 def register_placed_files(tx: Transaction, athlete_ids: Sequence[int] | None = None) -> DataFrame:
     """Take note of files that someone else put into the athletes' folders, or changed there."""
     unknown = tx.landing.list(athlete_ids).join(

@@ -1,4 +1,4 @@
-"""Side tables derived from raw and bronze. Their sources stay as they are."""
+"""Side tables derived from raw and bronze, and housekeeping. No row of either table is changed."""
 
 from __future__ import annotations
 
@@ -30,3 +30,13 @@ def quarantine(tx: Transaction) -> DataFrame:
         lambda: tx.replace(PASSING_SETS, flagged.where(~F.col("fails"))),
     )
     return failing
+
+
+def recluster_bronze(tx: Transaction) -> None:
+    """Rewrite bronze in order of workout time, merging the small files that many runs leave.
+
+    Merges mostly hit recent workouts, which then lie in few files. And a workout's sets lie side
+    by side, so a gold build sums them before it shuffles.
+    """
+    if tx.exists(BRONZE_SETS):
+        tx.replace(BRONZE_SETS, tx.read(BRONZE_SETS).orderBy("start_time", "athlete_id", "set_pk"))

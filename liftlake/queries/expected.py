@@ -18,14 +18,16 @@ def names() -> list[str]:
 
 
 def sql(name: str) -> str:
-    """The query's statement with its shared pieces written out."""
-    return _expand((_FOLDER / f"{name}.sql").read_text("utf-8"))
+    """The query's whole statement."""
+    return expand((_FOLDER / f"{name}.sql").read_text("utf-8"))
 
 
-def _expand(text: str) -> str:
+def expand(text: str) -> str:
+    """The SQL text with its shared pieces written out."""
+
     def piece(use: re.Match) -> str:
         arguments = use[2].split(", ")
         body = (_FOLDER / "shared" / f"{use[1]}.sql").read_text("utf-8")
-        return "(\n" + _expand(re.sub(r"\$(\d)", lambda slot: arguments[int(slot[1]) - 1], body)) + ")"
+        return "(\n" + expand(re.sub(r"\$(\d)", lambda slot: arguments[int(slot[1]) - 1], body)) + ")"
 
     return re.sub(r"@(\w+)\(([\w., ]*)\)", piece, text)

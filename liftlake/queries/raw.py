@@ -44,3 +44,8 @@ def set_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of each set's figures with its period of validity."""
     with Snapshot(spark, data_dir).warehouse("raw_sets").transaction() as tx:
         return upkeep.write_set_versions(tx)
+
+
+def expirable_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which loads a full refresh no longer needs, because newer ones repeat all their sets."""
+    return history.expirable_loads(Snapshot(spark, data_dir).read("raw_sets"))

@@ -13,7 +13,7 @@ from liftlake.operators.changes import INSERT, UPDATE
 from liftlake.operators.joins import Lookup
 from liftlake.plans import runs
 from liftlake.queries.snapshot import RUN_TIME, WAREHOUSE_TABLES, Snapshot
-from liftlake.reports import audits
+from liftlake.reports import audits, schedule
 from liftlake.schemas import ATHLETE, EVENTS, TYPED_SETS
 from liftlake.sources.warehouse import Warehouse
 from liftlake.tables import KEYLESS_SETS, PERSONAL_RECORDS, WEEKLY_TOTALS, Table
@@ -95,6 +95,22 @@ def mark_health(spark: SparkSession, data_dir: str, checked_at: datetime = RUN_T
     return audits.mark_health(snapshot.read("raw_sets"), snapshot.read("load_control"), checked_at)
 
 
+def mark_repair(spark: SparkSession, data_dir: str, checked_at: datetime = RUN_TIME) -> DataFrame:
+    """Pull back the marks that a wrongly dated workout pushed into the future: old and new mark."""
+    with Snapshot(spark, data_dir).warehouse("stored_sets", "load_control").transaction() as tx:
+        return control.repair_future_marks(tx, checked_at)
+
+
+def missed_runs(spark: SparkSession, data_dir: str, checked_at: datetime = RUN_TIME) -> DataFrame:
+    """The stretches of weeks in which an athlete's run was due but never started."""
+    return schedule.missed_runs(Snapshot(spark, data_dir).read("task_runs"), checked_at.date())
+
+
+def task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run date and task, how often it failed or was retried and how long it took."""
+    return schedule.task_durations(Snapshot(spark, data_dir).read("task_runs"))
+
+
 def events_incremental_merge(spark: SparkSession, data_dir: str, mark: datetime = datetime(2024, 1, 24)) -> DataFrame:
     """Build each user's latest event per type up to ``mark``, then merge the rest in a second run."""
     snapshot = Snapshot(spark, data_dir)

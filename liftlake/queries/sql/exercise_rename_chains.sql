@@ -11,6 +11,7 @@ links AS (
       AND NOT EXISTS (FROM present p WHERE p.athlete_id = x.athlete_id AND p.n = x.n AND p.name = y.name)),
 pairs AS (FROM links UNION SELECT athlete_id, b, a FROM links),
 reach AS (
-    FROM pairs UNION SELECT r.athlete_id, r.a, p.b FROM reach r JOIN pairs p ON r.athlete_id = p.athlete_id AND r.b = p.a)
+    FROM pairs
+    UNION SELECT r.athlete_id, r.a, p.b FROM reach r JOIN pairs p ON r.athlete_id = p.athlete_id AND r.b = p.a)
 SELECT r.athlete_id, a AS exercise_title, first(b ORDER BY n DESC, b) AS current_title, count(DISTINCT b) AS titles
 FROM reach r JOIN present p ON p.athlete_id = r.athlete_id AND p.name = r.b GROUP BY ALL

@@ -10,10 +10,7 @@ cells AS (
 compared AS (
     SELECT athlete_id, n, set_pk,
         CASE WHEN earlier.v IS NULL THEN 'added' WHEN later.v IS NULL THEN 'removed' ELSE 'edited' END AS change,
-        list_filter(
-            ['title', 'start_time', 'end_time', 'description', 'exercise_title', 'superset_id', 'exercise_notes',
-             'set_index', 'set_type', 'weight_lbs', 'reps', 'distance_miles', 'duration_seconds', 'rpe'],
-            lambda name, i: earlier.v[i] IS DISTINCT FROM later.v[i]) AS differing
+        list_filter(@field_names(), lambda name, i: earlier.v[i] IS DISTINCT FROM later.v[i]) AS differing
     FROM cells later FULL JOIN (SELECT * REPLACE (n + 1 AS n) FROM cells) earlier USING (athlete_id, set_pk, n))
 SELECT athlete_id, dt, _loaded_at, set_pk, change,
     if(change = 'edited', array_to_string(differing, ','), NULL) AS changed_fields

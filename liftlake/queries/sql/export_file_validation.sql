@@ -1,7 +1,5 @@
 WITH files AS (
-    SELECT *, if(sound, [len(record) <> 14 FOR record IN records], NULL) AS wrong,
-        ['title', 'start_time', 'end_time', 'description', 'exercise_title', 'superset_id', 'exercise_notes',
-         'set_index', 'set_type', 'weight_lbs', 'reps', 'distance_miles', 'duration_seconds', 'rpe'] AS fields
+    SELECT *, if(sound, [len(record) <> 14 FOR record IN records], NULL) AS wrong, @field_names() AS fields
     FROM @exports())
 SELECT athlete_id, path,
     CASE WHEN NOT sound THEN 'bad_quoting' WHEN malformed THEN 'bad_width' ELSE 'ok' END AS verdict,

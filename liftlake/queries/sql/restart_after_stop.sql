@@ -2,7 +2,8 @@ WITH admitted AS @past_mark(raw_sets),
 batch AS @kept(admitted),
 bronze AS @merged(batch),
 athletes AS (SELECT DISTINCT athlete_id FROM raw_sets),
-started AS (SELECT athlete_id, max(end_time) AS next_mark, count(*) = count(set_pk) AS keyed FROM admitted GROUP BY ALL),
+started AS (
+    SELECT athlete_id, max(end_time) AS next_mark, count(*) = count(set_pk) AS keyed FROM admitted GROUP BY ALL),
 written AS (
     SELECT athlete_id, count(*) FILTER (action = 'insert') AS inserted, count(*) FILTER (action <> 'insert') AS replaced
     FROM @compared(batch) GROUP BY ALL),

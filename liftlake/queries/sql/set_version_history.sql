@@ -3,7 +3,8 @@ loads AS @loads(raw_sets),
 seen AS (
     SELECT athlete_id, set_pk, weight_lbs, reps, distance_miles, duration_seconds, rpe, n,
         n - row_number() OVER (
-            PARTITION BY athlete_id, set_pk, weight_lbs, reps, distance_miles, duration_seconds, rpe ORDER BY n) AS island
+            PARTITION BY athlete_id, set_pk, weight_lbs, reps, distance_miles, duration_seconds, rpe
+            ORDER BY n) AS island
     FROM @best_in_load(typed) JOIN loads USING (athlete_id, dt, _loaded_at)),
 versions AS (SELECT * EXCLUDE (n), min(n) AS first_n, max(n) AS last_n FROM seen GROUP BY ALL)
 SELECT v.athlete_id, v.set_pk,

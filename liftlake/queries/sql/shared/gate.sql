@@ -1,6 +1,8 @@
 -- The decision on each athlete's newest export.
 WITH newest AS @newest_upload($1, athlete_id),
-ends AS (SELECT athlete_id, @time_of(t) AS ended FROM (SELECT athlete_id, @by_name(end_time) AS t FROM @records(newest))),
+ends AS (
+    SELECT athlete_id, @time_of(t) AS ended
+    FROM (SELECT athlete_id, @by_name(end_time) AS t FROM @records(newest))),
 probed AS (
     SELECT athlete_id, path, mark, malformed OR count(ended) < any_value(len(records)) AS bad,
         max(ended) AS latest, count(*) FILTER (ended > mark) AS later

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from liftlake.plans.gold import personal_records
 from liftlake.queries.snapshot import Snapshot
-from liftlake.reports import population, records, trends
+from liftlake.reports import matching, population, records, trends
 
 
 def new_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,17 @@ def records_by_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.by_reps(_sets(spark, data_dir))
 
 
+def estimated_max_lifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heaviest single lift that each athlete's sets suggest, so that 5 x 200 can beat 1 x 210."""
+    return records.estimated_maxima(_sets(spark, data_dir))
+
+
+def records_across_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal records with variant spellings of an exercise counted as its most used one."""
+    sets = _sets(spark, data_dir)
+    return records.under_suggested_titles(personal_records(sets), matching.title_suggestions(sets))
+
+
 def cardio_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The farthest, longest and fastest set per athlete and cardio exercise."""
     return records.cardio(_sets(spark, data_dir))

@@ -6,12 +6,15 @@ gap in the numbers shows that it was absent. No load is ever joined to another.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from liftlake.plans.bronze import best_version, has_key, type_sets
+from liftlake.functions.times import time_literal
+from liftlake.plans.bronze import best_version, has_key, set_key, type_sets
 from liftlake.plans.loads import numbered_loads
-from liftlake.schemas import FIELDS, SET_KEY
+from liftlake.schemas import FIELDS, LOAD, SET_KEY
 
 FIGURES = ["weight_lbs", "reps", "distance_miles", "duration_seconds", "rpe"]
 
@@ -107,6 +110,32 @@ def set_versions(raw: DataFrame) -> DataFrame:
     )
 
 
+def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
+    """The ``set_versions`` that each athlete's last load up to that moment held."""
+    at = time_literal(moment)
+    return versions.where((F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at)))
+
+
+def expirable_loads(raw: DataFrame) -> DataFrame:
+    """Per load, the number of sets whose newest copy it holds, and whether it can be let go.
+
+    Dropping all ``expirable`` loads changes neither a full refresh nor an athlete's newest load.
+    """
+    loads = numbered_loads(raw)
+    newest_copies = (
+        loads.join(raw.where(has_key()).select(*LOAD, set_key()))
+        .groupBy(*SET_KEY)
+        .agg(F.max("load_number").alias("load_number"))
+        .groupBy("athlete_id", "load_number")
+        .count()
+    )
+    return loads.table.join(newest_copies, ["athlete_id", "load_number"], "left").select(
+        *LOAD,
+        F.zeroifnull("count").alias("newest_copies"),
+        (F.isnull("count") & F.col("next_loaded_at").isNotNull()).alias("expirable"),
+    )
+
+
 def _sightings(raw: DataFrame) -> DataFrame:
     """One typed row per key and load, with the load's number and the stamp of the next."""
     return best_version(numbered_loads(raw).join(type_sets(raw.where(has_key()))), per=["load_number"])

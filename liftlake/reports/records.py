@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftlake.functions.keys import none_null
+from liftlake.operators.joins import Lookup
 from liftlake.operators.ranking import first_per_group, top_per_group
 from liftlake.plans import gold
 from liftlake.plans.bronze import current_sets, decimals_of
 from liftlake.plans.marks import Marks
 from liftlake.schemas import EXERCISE
 
+# Longer sets measure endurance and say little about a single lift.
+MAX_ESTIMATE_REPS = 12
+
 
 def new_records(raw: DataFrame, stored: DataFrame, marks: Marks) -> DataFrame:
     """The records that the raw rows past the mark set, against each athlete's best up to the mark."""
@@ -71,6 +75,31 @@ def by_reps(sets: DataFrame) -> DataFrame:
     )
 
 
+def estimated_maxima(sets: DataFrame) -> DataFrame:
+    """Per athlete and exercise, the set that suggests the heaviest single lift, and that weight.
+
+    Epley's formula adds a thirtieth of the weight per repetition; a single stands for itself.
+    Ties go to the earliest set, then to the heavier one.
+    """
+    weight, reps = F.col("weight_lbs"), F.col("reps")
+    estimate = weight.cast("double") * F.when(reps == 1, 30).otherwise(30 + reps.cast("int")) / 30
+    lifts = sets.where(F.col("exercise_title").isNotNull() & (weight > 0) & reps.between(1, MAX_ESTIMATE_REPS)).select(
+        *EXERCISE, estimate.alias("estimated_max_lbs"), weight, reps, F.col("end_time").alias("achieved_at")
+    )
+    order = [F.desc("estimated_max_lbs"), F.asc_nulls_last("achieved_at"), weight.desc()]
+    return first_per_group(lifts, EXERCISE, order)
+
+
+def under_suggested_titles(records: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """Personal records with the variant spellings of an exercise taken together.
+
+    The best of the records per spelling is the record over all of them, so no set is read again.
+    """
+    titles = Lookup.of(suggestions.select("exercise_title", "suggested_title"), ["exercise_title"])
+    renamed = titles.join(records).withColumn("exercise_title", F.col("suggested_title"))
+    return gold.best_records(renamed.select(*records.columns))
+
+
 def cardio(sets: DataFrame) -> DataFrame:
     """The farthest, longest and fastest set per athlete and cardio exercise."""
     distance = F.col("distance_miles")

@@ -40,7 +40,10 @@ LOAD_TIMES = [
     datetime(2026, 11, 1, 1, 30),
 ]
 EXERCISES = ["Squat", "Row", "Press", "Run", "Curl", "Dip"]
-TEXTS = [None, "", " ", "a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "\\N", "\\", " pad ", "\N{FIRE}", "\N{FULLWIDTH TILDE}"]
+TEXTS = [
+    *(None, "", " ", "a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", "\\N", "\\", " pad "),
+    *("\N{FIRE}", "\N{FULLWIDTH TILDE}"),
+]
 TITLES = [
     *(None, "", " ", "squat", "Squat ", "Sqat", "Squats", "Sqaut", "S  quat", "Row|1", "R\N{FIRE}w", "x", "y"),
     *("D\N{LATIN SMALL LETTER E WITH ACUTE}p", "De\N{COMBINING ACUTE ACCENT}p", "\tDip\x0b"),
@@ -181,7 +184,8 @@ class _Maker(random.Random):
             cut = text[: self.randrange(len(text))]
             text = self.choice(["", "\n\n", cut, text + "a,b\n", text + " \n", text + 'x"y\n', '"a"b\n' + text])
         start = self.choice(["", "", "\N{BYTE ORDER MARK}", "\n", "\N{BYTE ORDER MARK}\r\n"])
-        return start + (text.rstrip("\r\n") if self.chance(0.3) else text).replace('"5"', "5").replace('"\\N",,', "\\N,,")
+        body = text.rstrip("\r\n") if self.chance(0.3) else text
+        return start + body.replace('"5"', "5").replace('"\\N",,', "\\N,,")
 
     def add_attempts(self) -> None:
         for run_date in RUN_DATES:
