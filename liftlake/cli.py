@@ -64,7 +64,7 @@ def _run(spark: SparkSession, args: Namespace) -> int:
     """The weekly run: gate, load, bronze, gold and commit for every athlete with an export."""
     uploads = spark.read.schema(schemas.ddl(schemas.UPLOADS)).parquet(args.uploads) if args.uploads else None
     lookback = timedelta(days=args.lookback_days)
-    return _report(weekly.run(_warehouse(spark, args), uploads, lookback=lookback, raw_since=args.raw_since), args)
+    return _report(weekly.run(_warehouse(spark, args), uploads, lookback=lookback), args)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> int:
@@ -109,6 +109,11 @@ def _recluster(spark: SparkSession, args: Namespace) -> None:
         upkeep.recluster_bronze(tx)
 
 
+def _unused_files(spark: SparkSession, args: Namespace) -> None:
+    """List the data files that no table needs any more. Nothing is deleted."""
+    _emit(_warehouse(spark, args).unused_files(timedelta(days=args.older_than_days)), args)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the Parquet files that appear in a folder."""
     start, columns = STREAMS[args.job]
@@ -122,7 +127,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a report, or try a job, on a snapshot folder, which is only read."""
+    """Run a report, or try a job, on a warehouse or snapshot folder, which is only read."""
     _emit(all_queries()[args.name](spark, args.snapshot), args)
 
 
@@ -134,7 +139,7 @@ def _emit(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(truncate=40)
+        rows.show(truncate=200)
 
 
 def _report(run: weekly.Run, args: Namespace) -> int:
@@ -173,7 +178,6 @@ def _parser() -> argparse.ArgumentParser:
     options = add("run", _run)
     options.add_argument("--uploads", metavar="PARQUET", help="a table of uploads to land first")
     options.add_argument("--lookback-days", type=int, default=0, metavar="N", help="merge from before the mark on")
-    options.add_argument("--raw-since", type=date.fromisoformat, metavar="DATE", help="skip earlier run dates in raw")
 
     add("backfill", _backfill).add_argument("athletes", type=int, nargs="+", help="the athletes' ids")
     add("restart", _restart)
@@ -187,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
     add("repair-marks", _repair_marks)
     add("recluster", _recluster, emits=False)
 
+    options = add("unused-files", _unused_files)
+    options.add_argument("--older-than-days", type=int, default=7, metavar="N", help="default: %(default)s")
+
     options = add("stream", _stream, emits=False)
     options.add_argument("job", choices=STREAMS)
     options.add_argument("source", help="the folder to watch")
@@ -196,5 +203,5 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add("query", _query, on_warehouse=False)
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    options.add_argument("snapshot", help="a folder of <table>.parquet")
+    options.add_argument("snapshot", help="a warehouse folder, or a folder of <table>.parquet")
     return parser

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from liftlake.operators.checks import run_checks
 from liftlake.operators.joins import Lookup, within
 from liftlake.plans.bronze import current_sets, decimals_of, has_key
 from liftlake.plans.loads import newest_loads
-from liftlake.plans.marks import Marks
+from liftlake.plans.marks import Marks, once_past_mark
 from liftlake.schemas import ATHLETE, FIELDS, SET_KEY
 from liftlake.session import concurrently
 from liftlake.sources.scratch import materialize
@@ -23,19 +23,19 @@ from liftlake.tables import BRONZE_CHECKS, BRONZE_RESULTS, BRONZE_SETS, KEYLESS_
 
 @dataclass(frozen=True)
 class Merge:
-    """The bronze table before a job, the rows it wrote, and the raw rows it set aside for want of a key."""
+    """The rows that a job wrote, those they replaced, and the raw rows it set aside for want of a key."""
 
-    before: DataFrame
     written: DataFrame
+    replaced: DataFrame
     keyless: DataFrame
 
     def actions(self) -> DataFrame:
         """The written rows, each with the ``action`` insert or update."""
-        return label_upserts(self.written, self.before, SET_KEY)
+        return label_upserts(self.written, self.replaced, SET_KEY)
 
     def moved(self) -> DataFrame:
         """The rows that came or went, which decide the gold rows that are now out of date."""
-        return self.written.unionByName(self.before.join(self.written.select(*SET_KEY), SET_KEY, "left_semi"))
+        return self.written.unionByName(self.replaced)
 
 
 def refresh(tx: Transaction, decimals: int = 0) -> Merge:
@@ -46,32 +46,29 @@ def refresh(tx: Transaction, decimals: int = 0) -> Merge:
         lambda: tx.replace(BRONZE_SETS, current_sets(raw, decimals)),
         lambda: tx.replace(KEYLESS_SETS, raw.where(~has_key())),
     )
-    return Merge(before, written, keyless)
+    return Merge(written, before, keyless)
 
 
 def merge(
-    tx: Transaction,
-    athletes: Lookup | None = None,
-    lookback: timedelta = timedelta(0),
-    raw_since: date | None = None,
+    tx: Transaction, athletes: Lookup | None = None, lookback: timedelta = timedelta(0), rescan: bool = False
 ) -> Merge:
     """Upsert the raw rows past each athlete's mark, or build the table in full if there is none.
 
-    Raw gains a whole history every week. ``raw_since`` skips the folders of earlier run dates,
-    which loses nothing as long as the later exports are complete.
+    Raw gains a whole history every week, but only the folders of rows that were past the mark when
+    loaded are read. A ``lookback`` reads the others too, and so does ``rescan``, which is for marks
+    that have been lowered since.
     """
     if not tx.exists(BRONZE_SETS):
         return refresh(tx)
-    before, raw = tx.read(BRONZE_SETS), tx.read(RAW_SETS)
-    if raw_since:
-        raw = raw.where(F.isnull("dt") | (F.col("dt") >= F.lit(raw_since)))
-    admitted = Marks(tx.read(LOAD_CONTROL), athletes).admit(raw, lookback)
-    written, keyless = concurrently(
+    raw, decimals = tx.read(RAW_SETS), decimals_of(tx.read(BRONZE_SETS))
+    candidates = raw if lookback or rescan else once_past_mark(raw)
+    admitted = Marks(tx.read(LOAD_CONTROL), athletes).admit(candidates, lookback)
+    (written, replaced), keyless = concurrently(
         tx.spark,
-        lambda: tx.upsert(BRONZE_SETS, current_sets(admitted, decimals_of(before))),
+        lambda: tx.upsert(BRONZE_SETS, current_sets(admitted, decimals)),
         lambda: tx.replace(KEYLESS_SETS, admitted.where(~has_key()), athletes),
     )
-    return Merge(before, written, keyless)
+    return Merge(written, replaced, keyless)
 
 
 def merge_changes(tx: Transaction, lookback: timedelta) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.functions.times import time_literal
+from liftlake.jobs import bronze
+from liftlake.operators.joins import Lookup
 from liftlake.plans import marks, runs
 from liftlake.schemas import ATHLETE
-from liftlake.sources.scratch import materialize
 from liftlake.sources.warehouse import Transaction, Warehouse
 from liftlake.tables import BRONZE_SETS, LANDED_FILES, LAYERS, LOAD_CONTROL, LOAD_HISTORY, RAW_SETS
 
@@ -59,8 +60,8 @@ def commit_passed_runs(tx: Transaction, attempts: DataFrame, run_time: datetime)
 def repair_future_marks(tx: Transaction, checked_at: datetime) -> DataFrame:
     """Pull each mark that lies after ``checked_at`` back to the athlete's last stored end that does not.
 
-    One workout dated next year hides every real one until then. This is the only job that lowers a
-    mark; the next run then merges what was hidden. Returns each ``old_mark`` and ``new_mark``.
+    One workout dated next year hides every real one until then. Those already in raw are merged
+    here, and the next run takes the rest. Returns each ``old_mark`` and ``new_mark``.
     """
     control, limit = tx.read(LOAD_CONTROL), time_literal(checked_at)
     future = control.where(F.col("last_watermark_ts") > limit)
@@ -70,13 +71,16 @@ def repair_future_marks(tx: Transaction, checked_at: datetime) -> DataFrame:
         .groupBy("athlete_id")
         .agg(F.max("end_time").alias("last_end"))
     )
-    repairs = materialize(
+    repairs = Lookup.of(
         future.join(plausible, ATHLETE, "left").select(
             "athlete_id",
             F.col("last_watermark_ts").alias("old_mark"),
             F.greatest("last_end", time_literal(marks.INITIAL_MARK)).alias("new_mark"),
-        )
+        ),
+        ATHLETE,
     )
-    repaired = control.join(repairs, ATHLETE, "left")
+    repaired = control.join(repairs.table, ATHLETE, "left")
     tx.replace(LOAD_CONTROL, repaired.withColumn("last_watermark_ts", F.coalesce("new_mark", "last_watermark_ts")))
-    return repairs
+    if tx.exists(RAW_SETS) and tx.exists(BRONZE_SETS) and not repairs.is_empty:
+        bronze.merge(tx, repairs.by(ATHLETE), rescan=True)
+    return repairs.table

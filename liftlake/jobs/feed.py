@@ -43,13 +43,13 @@ def run_feed(
     if until:
         rows = rows.where(time <= time_literal(until))
     with warehouse.transaction() as tx:
-        before, control, this_feed = tx.read(table), tx.read(FEED_CONTROL), F.col("feed") == table.label
+        control, this_feed = tx.read(FEED_CONTROL), F.col("feed") == table.label
         if state := control.where(this_feed).first():
             rows = rows.where(time > time_literal(state["last_watermark_ts"]))
         latest_first = [F.desc_nulls_last(name) for name in (feed.mark_column, *feed.tie_breakers)]
-        written = tx.upsert(table, first_per_group(rows, table.key, latest_first))
+        written, replaced = tx.upsert(table, first_per_group(rows, table.key, latest_first))
         mark, count = written.agg(F.max(time), F.count("*")).first()
         if count:
             values = [F.lit(table.label), time_literal(mark), time_literal(run_time), F.lit(count)]
             tx.replace(FEED_CONTROL, control.where(~this_feed).union(tx.spark.range(0, 1, 1, 1).select(*values)))
-    return label_upserts(written, before, table.key)
+    return label_upserts(written, replaced, table.key)

@@ -67,7 +67,7 @@ def register_placed_files(tx: Transaction, athlete_ids: Sequence[int] | None = N
         tx.read(LANDED_FILES), ["location", "size_bytes", "written_ms"], "left_anti"
     )
     blanks = {"upload_id": F.lit(None).cast("bigint"), "content_md5": F.lit(None).cast("string")}
-    return tx.upsert(LANDED_FILES, files.present_files(unknown.withColumns(blanks)))
+    return tx.upsert(LANDED_FILES, files.present_files(unknown.withColumns(blanks))).written
 
 
 def restore_exports(
@@ -104,5 +104,5 @@ def restore_exports(
 
 
 def _store(tx: Transaction, new_files: DataFrame) -> DataFrame:
-    receipts = tx.upsert(LANDED_FILES, tx.landing.write(new_files))
+    receipts = tx.upsert(LANDED_FILES, tx.landing.write(new_files)).written
     return receipts.withColumn("uri", F.concat(F.lit(f"{tx.landing.root}/"), "location"))

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from liftlake.functions.times import time_literal
 from liftlake.operators.joins import Lookup, within
 from liftlake.plans import exports, files
+from liftlake.plans.marks import Marks, ends_after
 from liftlake.schemas import ATHLETE
 from liftlake.session import concurrently
 from liftlake.sources.scratch import materialize
 from liftlake.sources.warehouse import Transaction
-from liftlake.tables import LANDED_FILES, LOAD_HISTORY, RAW_SETS, REJECTED_FILES, UNREAD_RECORDS
+from liftlake.tables import LANDED_FILES, LOAD_CONTROL, LOAD_HISTORY, RAW_SETS, REJECTED_FILES, UNREAD_RECORDS
 
 
 @dataclass(frozen=True)
@@ -33,13 +34,14 @@ def load_pending(tx: Transaction, run_time: datetime, athletes: Lookup | None =
     files are pending again once it has been replaced. Other athletes are not held up.
     """
     landed = files.only_exports(within(athletes, tx.read(LANDED_FILES)))
-    pending = judge(tx.landing.read(files.not_yet_loaded(landed, tx.read(LOAD_HISTORY))))
+    unloaded = Marks(tx.read(LOAD_CONTROL)).attach(files.not_yet_loaded(landed, tx.read(LOAD_HISTORY)))
+    pending = with_verdict(tx.landing.read(unloaded))
     rejected = pending.where(F.col("reason") != exports.OK)
     aborted = Lookup.stored(rejected.select("athlete_id"), ATHLETE)
     return append_files(tx, aborted.exclude(pending), rejected, run_time)
 
 
-def judge(candidates: DataFrame) -> DataFrame:
+def with_verdict(candidates: DataFrame) -> DataFrame:
     """A fixed copy of the files with the verdict on each, so that what was checked is what loads."""
     return materialize(candidates.withColumn("reason", exports.verdict()))
 
@@ -47,16 +49,20 @@ def judge(candidates: DataFrame) -> DataFrame:
 def append_files(
     tx: Transaction, accepted: DataFrame, rejected: DataFrame, run_time: datetime, streamed: bool = False
 ) -> Load:
-    """Append the accepted files' records and their history, and list the rejected files."""
+    """Append the accepted files' records and their history, and list the rejected files.
+
+    Each accepted file comes with its athlete's ``mark``, which decides its records' folder.
+    """
     loaded_at = time_literal(_after_earlier_loads(tx, run_time))
-    records = exports.read_by_position(files.with_run_date(accepted).select("athlete_id", "upload_id", "dt", "content"))
+    dated = files.with_run_date(accepted).select("athlete_id", "upload_id", "dt", "mark", "content")
+    records = exports.read_by_position(dated).withColumn("past_mark", ends_after(F.col("mark")))
     rows, _, listed = concurrently(
         tx.spark,
         lambda: tx.append(RAW_SETS, records.withColumn("_loaded_at", loaded_at)),
         lambda: tx.append(LOAD_HISTORY, accepted.withColumns({"loaded_at": loaded_at, "streamed": F.lit(streamed)})),
         lambda: tx.upsert(REJECTED_FILES, rejected),
     )
-    return Load(rows, listed)
+    return Load(rows, listed.written)
 
 
 def salvage(tx: Transaction, candidates: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +67,10 @@ def run(
     run_time: datetime | None = None,
     athletes: Lookup | None = None,
     lookback: timedelta = timedelta(0),
-    raw_since: date | None = None,
 ) -> Run:
     """Land the ``uploads``, if any, and run every athlete with an export, or only ``athletes``.
 
-    ``lookback`` and ``raw_since`` are those of ``bronze.merge``.
+    With a ``lookback``, the merge starts that long before the mark.
     """
     run_time = run_time or now()
     if uploads is not None:
@@ -82,7 +81,7 @@ def run(
         with warehouse.transaction() as tx:
             loaded = load.load_pending(tx, run_time, progress.running)
         progress = progress.fail("load", loaded.rejected)
-    return _finish(warehouse, progress, run_time, lookback, raw_since)
+    return _finish(warehouse, progress, run_time, lookback)
 
 
 def backfill(warehouse: Warehouse, athlete_ids: Sequence[int], run_time: datetime | None = None) -> Run:
@@ -95,7 +94,8 @@ def backfill(warehouse: Warehouse, athlete_ids: Sequence[int], run_time: datetim
 
 def restart(warehouse: Warehouse, run_time: datetime | None = None) -> Run:
     """Finish the runs whose raw rows are loaded but not committed. No file is read."""
-    decisions = marks.uncommitted_runs(warehouse.read(RAW_SETS), marks.Marks(warehouse.read(LOAD_CONTROL)))
+    raw = marks.once_past_mark(warehouse.read(RAW_SETS))
+    decisions = marks.uncommitted_runs(raw, marks.Marks(warehouse.read(LOAD_CONTROL)))
     return _finish(warehouse, _Progress.from_gate(decisions), run_time or now())
 
 
@@ -105,23 +105,17 @@ def check_new_rows(warehouse: Warehouse, athletes: Lookup | None = None) -> Data
     return marks.gate(warehouse.landing.read(newest), marks.Marks(warehouse.read(LOAD_CONTROL)))
 
 
-def _finish(
-    warehouse: Warehouse,
-    progress: _Progress,
-    run_time: datetime,
-    lookback: timedelta = timedelta(0),
-    raw_since: date | None = None,
-) -> Run:
+def _finish(warehouse: Warehouse, progress: _Progress, run_time: datetime, lookback: timedelta = timedelta(0)) -> Run:
     """The stages after the load. Each is skipped when nobody is left for it."""
     if progress.reaches("bronze"):
         with warehouse.transaction() as tx:
-            merge = bronze.merge(tx, progress.running, lookback, raw_since)
+            merge = bronze.merge(tx, progress.running, lookback)
             results = bronze.check(tx, progress.running)
         set_aside = progress.running.keep(merge.keyless.select("athlete_id"))
         progress = progress.fail("bronze", _failing(results).union(set_aside))
     else:
-        sets = warehouse.read(BRONZE_SETS)
-        merge = bronze.Merge(sets, sets.limit(0), warehouse.read(KEYLESS_SETS).limit(0))
+        no_sets = warehouse.read(BRONZE_SETS).limit(0)
+        merge = bronze.Merge(no_sets, no_sets, warehouse.read(KEYLESS_SETS).limit(0))
     if progress.reaches("gold"):
         with warehouse.transaction() as tx:
             results = gold.build(tx, progress.running)

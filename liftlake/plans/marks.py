@@ -32,6 +32,14 @@ def ends_after(mark: Column) -> Column:
     return F.coalesce(safe_timestamp(F.col("end_time")) > mark, F.lit(False))
 
 
+def once_past_mark(raw: DataFrame) -> DataFrame:
+    """The raw table without the folders of rows that were not past the mark even when loaded.
+
+    Marks only rise, so those rows never will be. Of adopted rows nothing is known, and they stay.
+    """
+    return raw.where(F.isnull("past_mark") | F.col("past_mark"))
+
+
 class Marks:
     """The marks in a control table, ready to be joined onto any number of rows.
 

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlake.jobs import land, load
-from liftlake.plans import exports, files, marks
+from liftlake.jobs import land, load, weekly
+from liftlake.plans import exports, files
 from liftlake.queries.snapshot import RUN_TIME, Snapshot
 from liftlake.schemas import FIELDS, FILE, RAW_SETS, RUN
 
@@ -31,9 +31,12 @@ def landing_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_rows_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each athlete's newest export holds anything past their mark, and the next mark."""
+    """Land each athlete's newest export: whether it holds anything past their mark, and the next mark."""
     snapshot = Snapshot(spark, data_dir)
-    return marks.gate(files.newest_exports(snapshot.read("landing_files")), snapshot.marks())
+    warehouse = snapshot.warehouse("load_control")
+    with warehouse.transaction() as tx:
+        land.land_uploads(tx, files.newest_exports(snapshot.read("landing_files")))
+    return weekly.check_new_rows(warehouse)
 
 
 def raw_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

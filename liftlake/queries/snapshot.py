@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from liftlake import schemas, tables
 from liftlake.plans.marks import Marks
@@ -34,13 +35,24 @@ WAREHOUSE_TABLES = {
 
 
 class Snapshot:
-    """A folder with a Parquet file or folder for each name in ``COLUMNS``."""
+    """A folder with a Parquet file or folder for each name in ``COLUMNS``, or a live warehouse's root.
+
+    A warehouse supplies the tables it has, as last published, and its landed files as the uploads.
+    The run log and the events, which it does not keep, are still looked for as Parquet in the folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
         self.folder = folder
+        warehouse = Warehouse(spark, folder)
+        self._live = warehouse.view() if warehouse.tables() else None
 
     def read(self, name: str) -> DataFrame:
+        if self._live and name in WAREHOUSE_TABLES:
+            return self._live.read(WAREHOUSE_TABLES[name]).select(*COLUMNS[name])
+        if self._live and name == "landing_files":
+            landed = self._live.landing.read(self._live.read(tables.LANDED_FILES))
+            return landed.where(F.col("content").isNotNull()).select(*COLUMNS[name])
         return self.spark.read.schema(schemas.ddl(COLUMNS[name])).parquet(self._path(name))
 
     def stream(self, name: str) -> DataFrame:
@@ -54,7 +66,8 @@ class Snapshot:
         warehouse = Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"))
         with warehouse.transaction() as tx:
             for name in names:
-                tx.attach(WAREHOUSE_TABLES[name], self._path(name))
+                if not self._live or self._live.exists(WAREHOUSE_TABLES[name]):
+                    tx.attach(WAREHOUSE_TABLES[name], self._live or self._path(name))
         return warehouse
 
     def _path(self, name: str) -> str:

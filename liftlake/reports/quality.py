@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlake.functions.keys import any_of, fingerprint, surrogate_key
+from liftlake.functions.keys import any_of, surrogate_key
 from liftlake.operators.intervals import merge_overlaps
 from liftlake.operators.joins import Lookup
 from liftlake.plans import gold
@@ -48,17 +48,21 @@ def session_conflicts(sets: DataFrame) -> DataFrame:
 
 
 def key_collisions(raw: DataFrame) -> DataFrame:
-    """The keys that occur more than once within a load, as mere repeats or as different sets."""
-    rows = raw.where(has_key()).select(*LOAD, set_key(), "exercise_title", fingerprint(FIELDS).alias("variant"))
-    key = [*LOAD, "set_pk"]
+    """The keys that occur more than once within a load, as mere repeats or as different sets.
+
+    The keys alone are counted first, so that only the few repeated ones bring their texts along.
+    """
+    rows, key = raw.where(has_key()).select(*LOAD, set_key(), *FIELDS), [*LOAD, "set_pk"]
     repeated = Lookup.of(rows.groupBy(*key).count().where(F.col("count") > 1), key, null_safe=True)
     return (
         repeated.keep(rows)
+        .groupBy(*key, *FIELDS)
+        .count()
         .groupBy(*key)
         .agg(
             F.min("exercise_title").alias("exercise_title"),
-            F.count("*").alias("copies"),
-            F.count_distinct("variant").alias("variants"),
+            F.sum("count").alias("copies"),
+            F.count("*").alias("variants"),
         )
         .withColumn("kind", F.when(F.col("variants") == 1, "repeat").otherwise("collision"))
     )

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from liftlake import schemas
-from liftlake.functions.csv_text import FIELD_OPTIONS
 from liftlake.functions.paths import EXPORT_NAME
+from liftlake.plans import exports
 from liftlake.session import task_count
 from liftlake.sources import file_tasks
 from liftlake.sources.location import Location
 
-CSV_OPTIONS = {**FIELD_OPTIONS, "header": "true", "encoding": "UTF-8", "multiLine": "true", "mode": "FAILFAST"}
-
 
 class LandingArea:
     """The folder that exports are delivered to."""
@@ -76,16 +74,20 @@ class LandingArea:
     def scan(self, check_header: bool = True) -> DataFrame:
         """All dated exports as one external table, for looking at them without loading them.
 
-        Filters on ``athlete_id`` and ``dt`` prune folders. A record of the wrong width fails the
-        read, and with ``check_header`` so does a header that does not name the fields in order.
+        Filters on ``athlete_id`` and ``dt`` prune folders. Files are parsed as a load parses them.
+        A malformed one fails the read by name, and with ``check_header`` so does one whose header
+        does not name the fields in order.
         """
-        columns = {"athlete_id": "bigint", "dt": "date", **schemas.EXPORT}
-        return (
-            self.spark.read.schema(schemas.ddl(columns))
-            .options(**CSV_OPTIONS, enforceSchema=not check_header, basePath=str(self.root))
-            .csv(f"{self.root}/athlete_id=*/dt=????-??-??/{EXPORT_NAME}")
-            .select(*columns)
+        files = (
+            self.spark.read.schema("content string, athlete_id bigint, dt date")
+            .options(wholetext=True, basePath=str(self.root))
+            .format("text")
+            .load(f"{self.root}/athlete_id=*/dt=????-??-??/{EXPORT_NAME}")
         )
+        readable = exports.is_loadable() & exports.has_expected_header() if check_header else exports.is_loadable()
+        refusal = F.raise_error(F.format_string("%s does not have the declared fields", "_metadata.file_path"))
+        checked = files.withColumn("content", F.when(readable, F.col("content")).otherwise(refusal))
+        return exports.read_by_position(checked).select(*schemas.RUN, *schemas.FIELDS)
 
 
 def _location(athlete_id: Column, path: Column) -> Column:

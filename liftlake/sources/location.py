@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -27,8 +28,8 @@ class Location:
 
     @property
     def uri(self) -> str:
-        """The location with special characters percent-encoded."""
-        return self._path.toUri().toASCIIString()
+        """The location as other libraries spell it: percent-encoded, and ``s3`` for Hadoop's ``s3a``."""
+        return re.sub(r"^s3a:", "s3:", self._path.toUri().toASCIIString())
 
     @property
     def parent(self) -> Location:

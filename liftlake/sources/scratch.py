@@ -48,11 +48,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """As ``materialize``, also taking an aggregate of the rows while they are written."""
-    seen = Observation()
-    written = materialize(rows.observe(seen, measure.alias("measure")))
-    return written, seen.get["measure"]
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """As ``materialize``, also returning aggregates of the rows, taken while they are written."""
+    seen, named = Observation(), {f"measure_{place}": measure for place, measure in enumerate(measures)}
+    written = materialize(rows.observe(seen, *[measure.alias(name) for name, measure in named.items()]))
+    values = seen.get
+    return written, *[values[name] for name in named]
 
 
 def _shared_folder(spark: SparkSession) -> Location:

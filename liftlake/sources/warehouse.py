@@ -14,27 +14,38 @@ import json
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from functools import reduce
-from typing import Any, TypedDict
+from typing import Any, NamedTuple, TypedDict
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from liftlake.operators.joins import Lookup, join_null_safe
+from liftlake.operators.joins import Lookup, join_null_safe, row_bytes
 from liftlake.schemas import ddl
 from liftlake.sources.landing import LandingArea
 from liftlake.sources.location import Location
-from liftlake.tables import Table
+from liftlake.sources.scratch import materialize_measured
+from liftlake.tables import LAYERS, Table
 
 _PUBLISHING = threading.Lock()
 _STREAM_PREFIX = "stream:"
+_WRITE_FOLDER = "/write=w"
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the same table first. Nothing was published; run the job again."""
 
 
+class Upsert(NamedTuple):
+    """The rows that an upsert wrote, and the stored rows that they took the place of."""
+
+    written: DataFrame
+    replaced: DataFrame
+
+
 class _Entry(TypedDict):
     """A table's column types, and its paths under each folder that partitions are named from."""
 
@@ -56,7 +67,11 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as last published; empty if it was never written."""
-        return Transaction(self, self._latest()[1]).read(table)
+        return self.view().read(table)
+
+    def view(self) -> Transaction:
+        """All tables as last published, for reading several that must agree. Later writes do not show."""
+        return Transaction(self, self._latest()[1])
 
     def tables(self) -> list[Table]:
         """The published tables, with the column types that they were written with."""
@@ -73,8 +88,26 @@ class Warehouse:
 
     def create_views(self) -> None:
         """Make the tables, as they are now, available to Spark SQL as ``<layer>_<name>``."""
+        view = self.view()
         for table in self.tables():
-            self.read(table).createOrReplaceTempView(table.label)
+            view.read(table).createOrReplaceTempView(table.label)
+
+    def unused_files(self, older_than: timedelta) -> DataFrame:
+        """The ``path`` and ``size_bytes`` of data files that no published table needs any more.
+
+        They are left for the owner of the storage to delete, once no reader has them open.
+        ``older_than`` must exceed the longest job, whose files are not published yet.
+        """
+        view = self.view()
+        in_use = [(_plain(uri),) for table in self.tables() for uri in view.read(table).inputFiles()]
+        return (
+            self.spark.read.format("binaryFile")
+            .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+            .load([str(self.root / layer) for layer in LAYERS if (self.root / layer).exists()])
+            .where(F.col("path").contains(_WRITE_FOLDER) & (F.col("modificationTime") < F.now() - F.lit(older_than)))
+            .join(self.spark.createDataFrame(in_use, "path string"), "path", "left_anti")
+            .select("path", F.col("length").alias("size_bytes"))
+        )
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -126,23 +159,23 @@ class Transaction:
     def read(self, table: Table) -> DataFrame:
         """The table with this transaction's writes; empty if it was never written."""
         entry = self._entry(table)
-        if parts := [self._scan(entry, base, paths) for base, paths in entry["paths"].items()]:
-            return reduce(DataFrame.union, parts)
-        nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in entry["columns"].items()]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self._union(entry, [self._scan(entry, base, paths) for base, paths in entry["paths"].items()])
 
     def create(self, table: Table) -> None:
         """Create the table empty, with its declared columns, unless it exists."""
         self._folder(table).make_folder()
         self._state[table.full_name] = self._entry(table)
 
-    def attach(self, table: Table, path: str) -> None:
-        """Start the table from Parquet data that lies elsewhere, without copying or changing it."""
+    def attach(self, table: Table, source: str | Transaction) -> None:
+        """Start the table from a Parquet path or another warehouse's view, without copying or changing it."""
         if self._entry(table)["paths"]:
             raise ValueError(f"{table.full_name} already holds data")
-        source = Location(self.spark, path)
-        base = source.parent if source.is_file() else source
-        self._state[table.full_name] = _Entry(columns=dict(table.columns), paths={str(base): [str(source)]})
+        if isinstance(source, Transaction):
+            self._state[table.full_name] = copy.deepcopy(source._entry(table))
+        else:
+            path = Location(self.spark, source)
+            base = path.parent if path.is_file() else path
+            self._state[table.full_name] = _Entry(columns=dict(table.columns), paths={str(base): [str(path)]})
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, which must have the table's column types."""
@@ -158,35 +191,42 @@ class Transaction:
             self.delete(table, scope.table.select(*scope.key))
         return self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame) -> Upsert:
         """Put each row in place of all stored rows with its key, or add it if there is none."""
         folder, written = self._write(table, rows)
-        self.delete(table, written.select(*table.key))
+        replaced = self.delete(table, written.select(*table.key))
         self._add(table, folder)
-        return written
+        return Upsert(written, replaced)
 
-    def delete(self, table: Table, keys: DataFrame) -> None:
-        """Drop the rows that equal a row of ``keys`` in all of its columns, null equal to null.
+    def delete(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Drop and return the rows that equal a row of ``keys`` in all of its columns, null equal to null.
 
-        A scan of those columns finds the files that hold a match, and only they are written anew.
-        Nothing but the names of those files is collected.
+        A scan of just those columns finds the keys that are stored and the files that hold them.
+        Only these files are written anew, and only their names are collected. A batch mostly has
+        new keys, so the matched ones are usually few enough to spare the kept rows a shuffle.
         """
-        entry = self._entry(table)
+        entry, key = self._entry(table), keys.columns
         parts = {base: self._scan(entry, base, paths) for base, paths in entry["paths"].items()}
         if not parts:
-            return
-        located = [part.select(*keys.columns, "_metadata.file_path") for part in parts.values()]
-        matches = join_null_safe(reduce(DataFrame.union, located), keys, keys.columns, "left_semi")
-        touched = {_plain(uri) for (uri,) in matches.select("file_path").distinct().collect()}
-        stale = []
+            return self.read(table)
+        located = reduce(DataFrame.union, [part.select(*key, "_metadata.file_path") for part in parts.values()])
+        matches, size_bytes, uris = materialize_measured(
+            join_null_safe(located, keys, key, "left_semi").distinct(),
+            F.sum(row_bytes(keys)),
+            F.collect_set("file_path"),
+        )
+        if not uris:
+            return self._union(entry, [])
+        touched, stale = set(map(_plain, uris)), []
         for base, part in parts.items():
-            files = {_plain(uri) for uri in part.inputFiles()}
+            files = set(map(_plain, part.inputFiles()))
             if files & touched:
                 stale.append(self._scan(entry, base, sorted(files & touched)))
                 entry["paths"][base] = sorted(files - touched)
-        if stale:
-            entry["paths"] = {base: paths for base, paths in entry["paths"].items() if paths}
-            self.append(table, join_null_safe(reduce(DataFrame.union, stale), keys, keys.columns, "left_anti"))
+        entry["paths"] = {base: paths for base, paths in entry["paths"].items() if paths}
+        matched, rows = Lookup(matches.select(*key), key, size_bytes, null_safe=True), self._union(entry, stale)
+        self.append(table, matched.exclude(rows))
+        return matched.keep(rows)
 
     def claim_batch(self, stream_id: str, batch_id: int) -> bool:
         """Record that this transaction applies a stream's batch; False if one already has."""
@@ -208,7 +248,7 @@ class Transaction:
         if dict(rows.dtypes) != entry["columns"]:
             raise TypeError(f"{table.full_name} holds {entry['columns']}, not {dict(rows.dtypes)}")
         base = str(self._folder(table))
-        folder = f"{base}/write=w{uuid4().hex}"
+        folder = f"{base}{_WRITE_FOLDER}{uuid4().hex}"
         rows.write.partitionBy(list(table.partition_by)).parquet(folder)
         return folder, self._scan(entry, base, [folder])
 
@@ -220,6 +260,12 @@ class Transaction:
         rows = self.spark.read.schema(ddl(entry["columns"])).option("basePath", base).parquet(*paths)
         return rows.selectExpr(*[f"`{name}`" for name in entry["columns"]])
 
+    def _union(self, entry: _Entry, parts: list[DataFrame]) -> DataFrame:
+        if parts:
+            return reduce(DataFrame.union, parts)
+        nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in entry["columns"].items()]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
 
 def _plain(uri: str) -> str:
     """A file's URI in the one spelling that readers take."""

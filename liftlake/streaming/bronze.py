@@ -15,7 +15,7 @@ from liftlake.plans.bronze import best_version, current_sets, decimals_of, has_k
 from liftlake.schemas import KEY_FIELDS, SET_KEY
 from liftlake.session import concurrently
 from liftlake.sources.scratch import materialize
-from liftlake.sources.warehouse import Transaction, Warehouse
+from liftlake.sources.warehouse import Transaction, Upsert, Warehouse
 from liftlake.streaming.runner import start
 from liftlake.tables import BRONZE_SETS, KEYLESS_SETS, NEW_SETS
 
@@ -33,7 +33,7 @@ def upsert_batch(tx: Transaction, raw: DataFrame) -> Merge:
     """
     before = tx.read(BRONZE_SETS)
 
-    def upsert_winners() -> DataFrame:
+    def upsert_winners() -> Upsert:
         arrivals = current_sets(raw, decimals_of(before)).select(*before.columns)
         defenders = before.where(F.col("_loaded_at").isNotNull())
         if defenders.isEmpty():
@@ -43,8 +43,8 @@ def upsert_batch(tx: Transaction, raw: DataFrame) -> Merge:
         contest = arrivals.withColumn("stored", F.lit(False)).unionByName(challenged.withColumn("stored", F.lit(True)))
         return tx.upsert(BRONZE_SETS, best_version(contest, last_resort=[F.desc("stored")]).where(~F.col("stored")))
 
-    written, keyless = concurrently(tx.spark, upsert_winners, lambda: tx.append(KEYLESS_SETS, raw.where(~has_key())))
-    return Merge(before, written, keyless)
+    upsert, keyless = concurrently(tx.spark, upsert_winners, lambda: tx.append(KEYLESS_SETS, raw.where(~has_key())))
+    return Merge(upsert.written, upsert.replaced, keyless)
 
 
 def announce_new_sets(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -40,7 +40,7 @@ def total_weeks(warehouse: Warehouse, sets: DataFrame, every: str | None = None)
     """
 
     def apply(tx: Transaction, changed_sessions: DataFrame) -> None:
-        touched = touched_weeks(tx.upsert(SESSION_VOLUME, changed_sessions), "session_start_time")
+        touched = touched_weeks(tx.upsert(SESSION_VOLUME, changed_sessions).written, "session_start_time")
         replace_weeks(tx, touched.keep(gold.with_week(tx.read(SESSION_VOLUME), "session_start_time")), touched)
 
     return start(warehouse, "total_weeks", gold.session_volume(sets), apply, every)

@@ -27,9 +27,9 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame, every: str | None = N
         # The checkpoint keeps this stream from repeating itself. Its own history must not count
         # too, or one of two uploads with the same path, size and time could hide the other.
         history = tx.read(LOAD_HISTORY).where(~F.col("streamed").eqNullSafe(True))
-        judged = load.judge(files.not_yet_loaded(batch, history))
+        checked = load.with_verdict(Marks(tx.read(LOAD_CONTROL)).attach(files.not_yet_loaded(batch, history)))
         sound = F.col("reason") == exports.OK
-        load.append_files(tx, judged.where(sound), judged.where(~sound), now(), streamed=True)
+        load.append_files(tx, checked.where(sound), checked.where(~sound), now(), streamed=True)
 
     return start(warehouse, "load_uploads", files.with_size(files.only_exports(uploads)), apply, every)
 

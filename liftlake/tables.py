@@ -55,7 +55,10 @@ LANDED_FILES = Table(
     },
     key=schemas.FILE,
 )
-RAW_SETS = Table("raw", "sets", {**schemas.RAW_SETS, "upload_id": "bigint"}, partition_by=["dt"])
+# An export is mostly old history. Its few rows past the mark lie in a folder of their own, for merges to read.
+RAW_SETS = Table(
+    "raw", "sets", {**schemas.RAW_SETS, "upload_id": "bigint", "past_mark": "boolean"}, partition_by=["dt", "past_mark"]
+)
 LOAD_HISTORY = Table("raw", "load_history", {**schemas.LOAD_HISTORY, "streamed": "boolean"})
 REJECTED_FILES = Table(
     "raw",
