@@ -9,12 +9,10 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
 from liftlake.plans.runs import TASKS
 from liftlake.queries.snapshot import COLUMNS
 from liftlake.schemas import FIELDS, KEY_FIELDS
-from tests.samples import arrow_table, export_text, time_text
+from tests.samples import export_text, time_text, write_snapshot
 
 ATHLETES = 120
 STARTS = [
@@ -86,10 +84,9 @@ def write_messy_snapshot(folder: Path, seed: int) -> str:
     maker = _Maker(seed)
     for athlete_id in range(-2, ATHLETES):
         maker.add_athlete(athlete_id)
-    for name, rows in maker.tables.items():
+    for rows in maker.tables.values():
         maker.shuffle(rows)
-        pq.write_table(arrow_table(COLUMNS[name], rows), folder / f"{name}.parquet")
-    return str(folder)
+    return write_snapshot(folder, **maker.tables)
 
 
 class _Maker(random.Random):

@@ -2,10 +2,14 @@
 
 from datetime import date, datetime, time
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 
-from liftlake import schemas
+from liftlake import Warehouse, schemas
+from liftlake.queries.snapshot import COLUMNS
+from liftlake.tables import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -43,7 +47,7 @@ def logged_set(day: date, index: int = 0, **changes) -> dict:
     record = dict.fromkeys(schemas.FIELDS) | {
         "title": "Legs",
         "start_time": time_text(datetime.combine(day, time(18))),
-        "end_time": time_text(datetime.combine(day, time(19))),
+        "end_time": time_text(end_of(day)),
         "exercise_title": "Squat",
         "set_index": str(index),
         "set_type": "normal",
@@ -66,7 +70,7 @@ def typed_set(athlete_id: int, day: date, index: int = 0, **changes) -> dict:
         "set_pk": f"{day}-{index}",
         "title": "Legs",
         "start_time": datetime.combine(day, time(18)),
-        "end_time": datetime.combine(day, time(19)),
+        "end_time": end_of(day),
         "exercise_title": "Squat",
         "set_index": Decimal(index),
         "set_type": "normal",
@@ -94,3 +98,29 @@ def upload(athlete_id: int, run_date: date, content: list[dict] | str, hour: int
         "modified_at": datetime.combine(run_date, time(hour)),
         "content": content if isinstance(content, str) else export_text(content),
     }
+
+
+def uploads(spark, *files: dict):
+    return frame(spark, schemas.UPLOADS, list(files))
+
+
+def fill(warehouse: Warehouse, table: Table, rows: list[dict]) -> None:
+    """Append rows to a table, as one file."""
+    with warehouse.transaction() as tx:
+        tx.append(table, frame(warehouse.spark, table.columns, rows).coalesce(1))
+
+
+def mark_at(athlete_id: int, day: date) -> dict:
+    """A control row whose mark is the end of the usual workout on that day."""
+    return {"athlete_id": athlete_id, "last_watermark_ts": end_of(day), "rows_loaded_last_run": 1}
+
+
+def end_of(day: date) -> datetime:
+    return datetime.combine(day, time(19))
+
+
+def write_snapshot(folder: Path, **tables: list[dict]) -> str:
+    """A snapshot folder with these rows; the tables not named are empty."""
+    for name, columns in COLUMNS.items():
+        pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)

@@ -1,33 +1,39 @@
 """Every query that has an exact result, against its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from liftlake.operators.joins import BROADCAST_BYTES_SETTING
 from liftlake.queries import expected
 from liftlake.queries.catalog import all_queries
 from tests.compare import assert_same, connect
+from tests.samples import write_snapshot
+
+AT_ONCE = 6
 
 
-def check(spark, name: str, data_dir) -> None:
+def compare(name: str, spark, data_dir) -> None:
     with connect(data_dir) as database:
         assert_same(all_queries()[name](spark, str(data_dir)), database.sql(expected.sql(name)))
 
 
 @pytest.fixture(scope="module")
-def awkward_session(spark):
-    """A session with daylight saving time, in which every table counts as too large to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(BROADCAST_BYTES_SETTING, "0")
-    return session
-
-
-@pytest.mark.parametrize("name", expected.names())
-def test_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
+def comparisons(request, spark, awkward_session, data_root, messy_dir, tmp_path_factory):
+    """The selected comparisons, started side by side: one alone leaves most cores idle."""
+    setups = {
+        "sample": (spark, data_root / "sf0.01"),
+        "messy": (awkward_session, messy_dir),
+        "empty": (spark, write_snapshot(tmp_path_factory.mktemp("empty"))),
+    }
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(AT_ONCE)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compare, case["name"], *setups[case["tables"]]) for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", expected.names())
-def test_messy_tables_in_an_awkward_session(awkward_session, messy_dir, name):
-    check(awkward_session, name, messy_dir)
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
+def test_query_returns_what_its_sql_states(comparisons, name, tables):
+    comparisons[name, tables].result()
