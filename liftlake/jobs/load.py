@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.functions.times import time_literal
-from liftlake.operators.joins import Lookup, within
+from liftlake.operators.joins import Lookup, row_bytes, within
 from liftlake.plans import exports, files
-from liftlake.plans.marks import Marks, ends_after
+from liftlake.plans.marks import ends_after, with_mark
 from liftlake.schemas import ATHLETE
 from liftlake.session import concurrently
-from liftlake.sources.scratch import materialize
+from liftlake.sources.scratch import materialize_measured
 from liftlake.sources.warehouse import Transaction
 from liftlake.tables import LANDED_FILES, LOAD_CONTROL, LOAD_HISTORY, RAW_SETS, REJECTED_FILES, UNREAD_RECORDS
 
@@ -34,35 +34,20 @@ def load_pending(tx: Transaction, run_time: datetime, athletes: Lookup | None =
     files are pending again once it has been replaced. Other athletes are not held up.
     """
     landed = files.only_exports(within(athletes, tx.read(LANDED_FILES)))
-    unloaded = Marks(tx.read(LOAD_CONTROL)).attach(files.not_yet_loaded(landed, tx.read(LOAD_HISTORY)))
-    pending = with_verdict(tx.landing.read(unloaded))
-    rejected = pending.where(F.col("reason") != exports.OK)
-    aborted = Lookup.stored(rejected.select("athlete_id"), ATHLETE)
-    return append_files(tx, aborted.exclude(pending), rejected, run_time)
+    pending = with_mark(files.not_yet_loaded(landed, tx.read(LOAD_HISTORY)), tx.read(LOAD_CONTROL))
+    return _load(tx, tx.landing.read(pending), run_time, streamed=False)
 
 
-def with_verdict(candidates: DataFrame) -> DataFrame:
-    """A fixed copy of the files with the verdict on each, so that what was checked is what loads."""
-    return materialize(candidates.withColumn("reason", exports.verdict()))
+def load_streamed(tx: Transaction, uploads: DataFrame, run_time: datetime) -> Load:
+    """Load the exports among a stream's uploads, unless a weekly load already has.
 
-
-def append_files(
-    tx: Transaction, accepted: DataFrame, rejected: DataFrame, run_time: datetime, streamed: bool = False
-) -> Load:
-    """Append the accepted files' records and their history, and list the rejected files.
-
-    Each accepted file comes with its athlete's ``mark``, which decides its records' folder.
+    Each upload stands alone: a bad one is refused and blocks no other.
     """
-    loaded_at = time_literal(_after_earlier_loads(tx, run_time))
-    dated = files.with_run_date(accepted).select("athlete_id", "upload_id", "dt", "mark", "content")
-    records = exports.read_by_position(dated).withColumn("past_mark", ends_after(F.col("mark")))
-    rows, _, listed = concurrently(
-        tx.spark,
-        lambda: tx.append(RAW_SETS, records.withColumn("_loaded_at", loaded_at)),
-        lambda: tx.append(LOAD_HISTORY, accepted.withColumns({"loaded_at": loaded_at, "streamed": F.lit(streamed)})),
-        lambda: tx.upsert(REJECTED_FILES, rejected),
-    )
-    return Load(rows, listed.written)
+    # Its checkpoint keeps a stream from repeating itself. Its own history must not count too, or
+    # one of two uploads with the same path, size and time could hide the other.
+    history = tx.read(LOAD_HISTORY).where(~F.col("streamed").eqNullSafe(True))
+    pending = files.not_yet_loaded(files.with_size(files.only_exports(uploads)), history)
+    return _load(tx, with_mark(pending, tx.read(LOAD_CONTROL)), run_time, streamed=True)
 
 
 def salvage(tx: Transaction, candidates: DataFrame) -> DataFrame:
@@ -75,6 +60,30 @@ def salvage(tx: Transaction, candidates: DataFrame) -> DataFrame:
     return records.where(F.isnull("left_out")).drop("left_out")
 
 
+def _load(tx: Transaction, pending: DataFrame, run_time: datetime, streamed: bool) -> Load:
+    """Check files that come with ``content`` and ``mark``; append their records and history, or list them."""
+    refused = F.col("reason") != exports.OK
+    refused_bytes = F.sum(F.when(refused, row_bytes(pending.select(*ATHLETE))))
+    # The files are copied along with their verdicts, so that what was checked is what loads.
+    (checked, size_bytes), load_time = concurrently(
+        tx.spark,
+        lambda: materialize_measured(pending.withColumn("reason", exports.verdict()), refused_bytes),
+        lambda: _after_earlier_loads(tx, run_time),
+    )
+    rejected, loaded_at = checked.where(refused), time_literal(load_time)
+    aborted = Lookup(rejected.select(*ATHLETE), ATHLETE, size_bytes or 0)
+    accepted = checked.where(~refused) if streamed else aborted.exclude(checked)
+    dated = files.with_run_date(accepted).select("athlete_id", "upload_id", "dt", "mark", "content")
+    stamps = {"_loaded_at": loaded_at, "past_mark": ends_after(F.col("mark"))}
+    rows, _, listed = concurrently(
+        tx.spark,
+        lambda: tx.append(RAW_SETS, exports.read_by_position(dated).withColumns(stamps)),
+        lambda: tx.append(LOAD_HISTORY, accepted.withColumns({"loaded_at": loaded_at, "streamed": F.lit(streamed)})),
+        lambda: tx.upsert(REJECTED_FILES, rejected),
+    )
+    return Load(rows, listed.written)
+
+
 def _after_earlier_loads(tx: Transaction, run_time: datetime) -> datetime:
     """The run time, moved just past any load stamped as late, so that new files rank newest."""
     later = tx.read(RAW_SETS).where(F.col("_loaded_at") >= time_literal(run_time))

@@ -102,7 +102,7 @@ def restart(warehouse: Warehouse, run_time: datetime | None = None) -> Run:
 def check_new_rows(warehouse: Warehouse, athletes: Lookup | None = None) -> DataFrame:
     """The gate's decision on each athlete's newest landed export. Nothing is written."""
     newest = files.newest_exports(within(athletes, warehouse.read(LANDED_FILES)))
-    return marks.gate(warehouse.landing.read(newest), marks.Marks(warehouse.read(LOAD_CONTROL)))
+    return marks.gate(warehouse.landing.read(marks.with_mark(newest, warehouse.read(LOAD_CONTROL))))
 
 
 def _finish(warehouse: Warehouse, progress: _Progress, run_time: datetime, lookback: timedelta = timedelta(0)) -> Run:

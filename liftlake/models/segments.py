@@ -39,14 +39,12 @@ def _centres(athletes: DataFrame, segments: int) -> list[list[float]]:
     K-means draws its start per partition. The different mixes are therefore laid out by value
     first, which makes every run draw the same.
     """
-    if athletes.isEmpty():
-        return [[0.0] * len(SHARES)]
-    mixes = (
-        athletes.groupBy(*SHARES)
-        .count()
-        .repartition(task_count(athletes.sparkSession), *SHARES)
-        .sortWithinPartitions(*SHARES)
-    )
-    points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(mixes)
-    model = KMeans(k=segments, seed=SEED, weightCol="count", tol=1e-3).fit(points)
+    mixes = athletes.groupBy(*SHARES).count()
+    # K-means fails unless it can start from as many different points as it has centres.
+    few = mixes.select(*SHARES).take(segments + 1)
+    if len(few) <= segments:
+        return sorted(map(list, few)) or [[0.0] * len(SHARES)]
+    laid_out = mixes.repartition(task_count(athletes.sparkSession), *SHARES).sortWithinPartitions(*SHARES)
+    points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(laid_out)
+    model = KMeans(k=segments, initSteps=segments, seed=SEED, weightCol="count", tol=1e-3).fit(points)
     return sorted(centre.round(9).tolist() for centre in model.clusterCenters())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,13 @@ def cast_field(name: str, text: Column, decimals: int = 0) -> Column:
 def type_sets(raw: DataFrame, decimals: int = 0) -> DataFrame:
     """Key and type raw rows in one projection, passing on the columns that are not export fields."""
     others = [name for name in raw.columns if name not in FIELDS]
-    return raw.select(*others, set_key(), *[cast_field(name, F.col(name), decimals).alias(name) for name in FIELDS])
+    return raw.select(*others, *_typed_columns(decimals))
+
+
+@cache
+def _typed_columns(decimals: int) -> tuple[Column, ...]:
+    """Kept once built: that takes a thousand calls into the JVM, and a stream needs them in every batch."""
+    return set_key(), *[cast_field(name, F.col(name), decimals).alias(name) for name in FIELDS]
 
 
 def decimals_of(bronze: DataFrame) -> int:

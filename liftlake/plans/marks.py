@@ -26,6 +26,10 @@ def _or_initial(mark: str) -> Column:
     return F.coalesce(mark, time_literal(INITIAL_MARK))
 
 
+def _marks_in(control: DataFrame) -> DataFrame:
+    return control.select("athlete_id", F.col("last_watermark_ts").alias("mark"))
+
+
 def ends_after(mark: Column) -> Column:
     """Whether a raw row ends strictly after the mark. One with an unreadable end never does."""
     # Left bare, the comparison would be paired with a null test that parses the time again.
@@ -40,6 +44,11 @@ def once_past_mark(raw: DataFrame) -> DataFrame:
     return raw.where(F.isnull("past_mark") | F.col("past_mark"))
 
 
+def with_mark(files: DataFrame, control: DataFrame) -> DataFrame:
+    """Add the athlete's ``mark`` to a table with a row per file or athlete. For sets there is ``Marks``."""
+    return files.join(_marks_in(control), ATHLETE, "left").withColumn("mark", _or_initial("mark"))
+
+
 class Marks:
     """The marks in a control table, ready to be joined onto any number of rows.
 
@@ -47,12 +56,11 @@ class Marks:
     """
 
     def __init__(self, control: DataFrame, athletes: Lookup | None = None):
-        columns = ["athlete_id", F.col("last_watermark_ts").alias("mark")]
         if athletes is None:
-            self._lookup, self._how = Lookup.stored(control.select(*columns), ATHLETE), "left"
+            self._lookup, self._how = Lookup.stored(_marks_in(control), ATHLETE), "left"
         else:
-            chosen = control_rows(athletes.table.select("athlete_id").distinct(), control)
-            self._lookup, self._how = Lookup.of(chosen.select(*columns), ATHLETE), "inner"
+            chosen = with_mark(athletes.table.select("athlete_id").distinct(), control)
+            self._lookup, self._how = Lookup.of(chosen, ATHLETE), "inner"
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the ``mark`` of each row's athlete."""
@@ -88,30 +96,26 @@ def advance(control: DataFrame, runs: DataFrame, run_time: datetime) -> DataFram
     )
 
 
-def gate(newest: DataFrame, marks: Marks) -> DataFrame:
-    """Decide from each athlete's one newest export whether their run has anything to do.
+def gate(newest: DataFrame) -> DataFrame:
+    """Decide from each athlete's one newest export and their ``mark`` whether the run has anything to do.
 
     The end time is found by header name. A malformed file, or a record without a readable end,
     is an error: a mark taken from such a file could pass over rows that were never loaded.
     """
-    content, per_file = F.col("content"), ["athlete_id", "path", "loadable"]
+    content, end, sound = F.col("content"), F.col("end_time"), F.col("sound")
     files = newest.withColumns(
         {"loadable": exports.is_loadable(), "place": csv_text.position_of(csv_text.header_names(content), "end_time")}
     )
-    workouts = (
-        files.withColumn("record", F.explode_outer(F.when(F.col("loadable"), csv_text.data_records(content))))
-        .groupBy(*per_file, csv_text.written_field(F.col("record"), F.col("place")).alias("written"))
-        .agg(F.count("record").alias("rows"))
-        .withColumn("end_time", safe_timestamp(csv_text.field_value(F.col("written"))))
-    )
-    end, rows, sound = F.col("end_time"), F.col("rows"), F.col("sound")
     probed = (
-        marks.attach(workouts)
-        .groupBy(*per_file, "mark")
+        files.withColumn("record", F.explode_outer(F.when(F.col("loadable"), csv_text.data_records(content))))
+        .withColumn("field", csv_text.written_field(F.col("record"), F.col("place")))
+        .withColumn("text", csv_text.field_value(F.col("field")))
+        .withColumn("end_time", safe_timestamp(F.col("text")))
+        .groupBy("athlete_id", "path", "mark", "loadable")
         .agg(
             F.max(end).alias("max_end_time"),
-            F.sum(F.when(end > F.col("mark"), rows).otherwise(0)).alias("new_rows"),
-            (F.col("loadable") & F.bool_and(end.isNotNull() | (rows == 0))).alias("sound"),
+            F.count_if(end > F.col("mark")).alias("new_rows"),
+            (F.col("loadable") & (F.count(end) == F.count("record"))).alias("sound"),
         )
     )
     return probed.select(

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from liftlake.operators.joins import Lookup, join_null_safe, row_bytes
 from liftlake.schemas import ddl
+from liftlake.session import concurrently
 from liftlake.sources.landing import LandingArea
 from liftlake.sources.location import Location
 from liftlake.sources.scratch import materialize_measured
@@ -187,9 +188,12 @@ class Transaction:
         """Put rows in place of the whole table, types included, or of the part that lies in ``scope``."""
         if scope is None or not self._entry(table)["paths"]:
             self._state[table.full_name] = _Entry(columns=dict(rows.select(*table.columns).dtypes), paths={})
-        else:
-            self.delete(table, scope.table.select(*scope.key))
-        return self.append(table, rows)
+            return self.append(table, rows)
+        (folder, written), _ = concurrently(
+            self.spark, lambda: self._write(table, rows), lambda: self.delete(table, scope.table.select(*scope.key))
+        )
+        self._add(table, folder)
+        return written
 
     def upsert(self, table: Table, rows: DataFrame) -> Upsert:
         """Put each row in place of all stored rows with its key, or add it if there is none."""

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from liftlake.functions.casts import safe_timestamp
 from liftlake.functions.times import now
 from liftlake.jobs import load
-from liftlake.plans import exports, files
 from liftlake.plans.bronze import has_key
 from liftlake.plans.marks import Marks
-from liftlake.sources.warehouse import Transaction, Warehouse
+from liftlake.sources.warehouse import Warehouse
 from liftlake.streaming.runner import start
 from liftlake.tables import LOAD_CONTROL, LOAD_HISTORY, LOAD_MONITOR
 
@@ -22,16 +21,7 @@ def load_uploads(warehouse: Warehouse, uploads: DataFrame, every: str | None = N
 
     Each upload stands alone: a malformed one goes to ``raw.rejected_files`` and blocks no other.
     """
-
-    def apply(tx: Transaction, batch: DataFrame) -> None:
-        # The checkpoint keeps this stream from repeating itself. Its own history must not count
-        # too, or one of two uploads with the same path, size and time could hide the other.
-        history = tx.read(LOAD_HISTORY).where(~F.col("streamed").eqNullSafe(True))
-        checked = load.with_verdict(Marks(tx.read(LOAD_CONTROL)).attach(files.not_yet_loaded(batch, history)))
-        sound = F.col("reason") == exports.OK
-        load.append_files(tx, checked.where(sound), checked.where(~sound), now(), streamed=True)
-
-    return start(warehouse, "load_uploads", files.with_size(files.only_exports(uploads)), apply, every)
+    return start(warehouse, "load_uploads", uploads, lambda tx, batch: load.load_streamed(tx, batch, now()), every)
 
 
 def monitor_loading(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
