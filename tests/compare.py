@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of DuckDB SQL."""
+"""Comparing a DataFrame with another, or with the result of DuckDB SQL."""
 
 import math
 
@@ -21,7 +21,16 @@ def assert_same(actual, expected: duckdb.DuckDBPyRelation) -> None:
     """Same columns, types and rows, repeats included. Doubles may differ by rounding."""
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types))
-    got, wanted = sorted(map(tuple, actual.collect()), key=_order), sorted(expected.fetchall(), key=_order)
+    _assert_same_tuples(actual, expected.fetchall())
+
+
+def assert_same_rows(actual, expected) -> None:
+    """Two DataFrames have the same rows, repeats included, in the columns of the first."""
+    _assert_same_tuples(actual, expected.select(*actual.columns).collect())
+
+
+def _assert_same_tuples(actual, expected: list[tuple]) -> None:
+    got, wanted = sorted(map(tuple, actual.collect()), key=_order), sorted(map(tuple, expected), key=_order)
     for row, other in zip(got, wanted):
         assert row == other or all(map(_close, row, other)), f"\n{actual.columns}\n got    {row}\n wanted {other}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
