@@ -52,16 +52,14 @@ def safe_timestamp(text: Column) -> Column:
 
 def safe_decimal(text: Column, decimals: int = 0) -> Column:
     """The exact number, rounded half away from zero; null if it needs more than 38 digits."""
-    sql_type = f"decimal(38,{decimals})"
     magnitude = F.abs(text.try_cast("double"))
     # An exponent can stand for millions of digits, so only those within range are expanded.
-    with_exponent = F.when(magnitude < 1e-39, F.lit(0).cast(sql_type)).when(
-        magnitude < 1e39, text.try_cast(sql_type)
-    )
-    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(sql_type)).when(text.rlike(_NUMBER), with_exponent)
+    within_range = F.when(magnitude < 1e-39, "0").when(magnitude < 1e39, text)
+    readable = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), within_range)
+    return readable.try_cast(f"decimal(38,{decimals})")
 
 
 def safe_double(text: Column) -> Column:
     """The nearest double; null if the number is too large for one."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+    value = F.when(text.rlike(_NUMBER), text).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)

@@ -39,7 +39,8 @@ def forecast_volume(sets: DataFrame, cutoff: datetime) -> DataFrame:
     unlearned = F.when(F.col("idle_weeks") < HORIZON_WEEKS, 1.0).otherwise(0.0)
     return (
         outlooks.where(F.col("cutoff") == 0)
-        .join(shares, "idle_weeks", "left")
+        # There is one share per number of idle weeks, so no more than LONGEST_IDLE_WEEKS + 1.
+        .join(F.broadcast(shares), "idle_weeks", "left")
         .withColumn("forecast_lbs", level * F.coalesce("share", unlearned))
         .select("athlete_id", "previous_lbs", "actual_lbs", "forecast_lbs")
     )

@@ -50,9 +50,9 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
-    def by(self, key: Sequence[str]) -> Lookup:
-        """A lookup of just these columns, which is no larger than this one."""
-        return replace(self, table=self.table.select(*key), key=key)
+    def by(self, key: Sequence[str], *values: str) -> Lookup:
+        """A lookup of just these columns under another key, which is no larger than this one."""
+        return replace(self, table=self.table.select(*key, *values), key=key)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` on the left to the table on the right."""

@@ -57,16 +57,19 @@ def decimals_of(bronze: DataFrame) -> int:
     return bronze.schema[FRACTIONAL[0]].dataType.scale
 
 
-def best_version(typed: DataFrame, per: Sequence[str] = (), last_resort: Sequence[Column] = ()) -> DataFrame:
-    """One row per key, or per key and value of ``per``.
+def tie_order() -> list[Column]:
+    """How a load's rows with one key rank: the latest end, then the smallest of the other fields."""
+    return [F.desc_nulls_last("end_time"), *[F.asc_nulls_last(name) for name in FIELDS if name != "end_time"]]
 
-    The newest load wins, then the latest end, then the smallest of the other fields. The order is
-    total, so neither repeating a load nor reordering rows changes the result.
+
+def best_version(typed: DataFrame, *last_resort: Column) -> DataFrame:
+    """One row per key: that of the newest load which comes first in ``tie_order``.
+
+    The order is total, so neither repeating a load nor reordering rows changes the result.
     """
-    other_fields = [F.asc_nulls_last(name) for name in FIELDS if name != "end_time"]
-    order = [*newest_load_first(), F.desc_nulls_last("end_time"), *other_fields, *last_resort]
+    order = [*newest_load_first(), *tie_order(), *last_resort]
     # The hash leads because Spark sorts on a prefix of the first column, and ids would all tie.
-    return first_per_group(typed, ["set_pk", "athlete_id", *per], order)
+    return first_per_group(typed, ["set_pk", "athlete_id"], order)
 
 
 def current_sets(raw: DataFrame, decimals: int = 0, repeats: bool = True) -> DataFrame:

@@ -33,19 +33,10 @@ def newest_loads(raw: DataFrame, per: Sequence[str] = ATHLETE) -> Lookup:
 
 
 def numbered_loads(raw: DataFrame) -> Lookup:
-    """Each load's ``load_number`` within its athlete, from 1, and the stamp of the load after it."""
+    """Each load's ``load_number`` within its athlete, from 1, and whether it ``is_newest``."""
     order = in_load_order()
-    return load_lookup(
-        raw.select(*LOAD)
-        .distinct()
-        .withColumns(
-            {
-                "load_number": F.row_number().over(order),
-                "next_dt": F.lead("dt").over(order),
-                "next_loaded_at": F.lead("_loaded_at").over(order),
-            }
-        )
-    )
+    places = {"load_number": F.row_number().over(order), "is_newest": F.lead("_loaded_at").over(order).isNull()}
+    return load_lookup(raw.select(*LOAD).distinct().withColumns(places))
 
 
 def load_lookup(loads: DataFrame) -> Lookup:
@@ -54,5 +45,8 @@ def load_lookup(loads: DataFrame) -> Lookup:
 
 
 def end_times(raw: DataFrame) -> DataFrame:
-    """Each raw row's load and its ``end_time``, null unless readable."""
-    return raw.select(*LOAD, safe_timestamp(F.col("end_time")).alias("end_time"))
+    """The ``count`` of each load's rows per ``end_time``, which is null unless readable.
+
+    A workout's sets share their end, so counting first leaves far fewer rows to parse and to join.
+    """
+    return raw.groupBy(*LOAD, "end_time").count().withColumn("end_time", safe_timestamp(F.col("end_time")))

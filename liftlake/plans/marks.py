@@ -103,8 +103,8 @@ def gate(newest: DataFrame) -> DataFrame:
     is an error: a mark taken from such a file could pass over rows that were never loaded.
     """
     content, end, sound = F.col("content"), F.col("end_time"), F.col("sound")
-    files = newest.withColumns(
-        {"loadable": exports.is_loadable(), "place": csv_text.position_of(csv_text.header_names(content), "end_time")}
+    files = newest.withColumn("names", csv_text.header_names(content)).withColumns(
+        {"loadable": exports.is_loadable(), "place": csv_text.position_of(F.col("names"), "end_time")}
     )
     probed = (
         files.withColumn("record", F.explode_outer(F.when(F.col("loadable"), csv_text.data_records(content))))
@@ -132,7 +132,8 @@ def probe_loads(raw: DataFrame, marks: Marks) -> DataFrame:
     """What the gate finds in a file, for each load that is already in the raw table."""
     loads = marks.attach(end_times(raw)).groupBy(*LOAD)
     end = F.col("end_time")
-    return loads.agg(F.max(end).alias("max_end_time"), F.count_if(end > F.col("mark")).alias("new_rows"))
+    new_rows = F.sum(F.when(end > F.col("mark"), F.col("count")).otherwise(0))
+    return loads.agg(F.max(end).alias("max_end_time"), new_rows.alias("new_rows"))
 
 
 def uncommitted_runs(raw: DataFrame, marks: Marks) -> DataFrame:

@@ -1,18 +1,22 @@
 """What successive full exports say about how each set changed.
 
-Loads are numbered once. Each set is then followed through its own few rows, one per load, and a
-gap in the numbers shows that it was absent. No load is ever joined to another.
+The first shuffle merges a row's weekly copies and notes the numbers of the loads that hold it.
+Everything after it, typing included, costs the same however many weeks raw keeps. No load is ever
+joined to another: a gap in the numbers shows that a set was absent.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftlake.functions.times import time_literal
-from liftlake.plans.bronze import best_version, has_key, set_key, type_sets
+from liftlake.operators.bitmaps import page_of, unbroken_runs, word_of
+from liftlake.operators.joins import Lookup
+from liftlake.operators.ranking import first_per_group
+from liftlake.plans.bronze import has_key, set_key, tie_order, type_sets
 from liftlake.plans.loads import numbered_loads
 from liftlake.schemas import FIELDS, LOAD, SET_KEY
 
@@ -20,25 +24,16 @@ FIGURES = ["weight_lbs", "reps", "distance_miles", "duration_seconds", "rpe"]
 
 
 def compacted(raw: DataFrame) -> DataFrame:
-    """One row per different raw row of an athlete, with how often and when it was loaded.
-
-    The loads that hold a row are the bits of a word, one word per 64 loads. Unlike a distinct
-    count, that lets the first shuffle merge the weekly copies.
-    """
-    number = F.col("load_number")
-    words = (
-        numbered_loads(raw)
-        .join(raw)
-        .groupBy("athlete_id", *FIELDS, F.floor(number / 64))
-        .agg(
-            F.count("*").alias("copies"),
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 64)).alias("word"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
-            F.max("_loaded_at").alias("last_loaded_at"),
-        )
+    """One row per different raw row of an athlete, with how often and when it was loaded."""
+    pages = _different_rows(
+        raw,
+        numbered_loads(raw),
+        F.count("*").alias("copies"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+        F.max("_loaded_at").alias("last_loaded_at"),
     )
-    return words.groupBy("athlete_id", *FIELDS).agg(
+    return pages.groupBy("athlete_id", *FIELDS).agg(
         F.sum("copies").alias("copies"),
         F.sum(F.bit_count("word")).alias("loads"),
         F.min("first_dt").alias("first_dt"),
@@ -49,65 +44,55 @@ def compacted(raw: DataFrame) -> DataFrame:
 
 def change_feed(raw: DataFrame) -> DataFrame:
     """The sets that each load added, removed or edited against the athlete's load before it."""
-    number = F.col("load_number")
+    loads, first = numbered_loads(raw), F.col("first")
     differing = [F.when(~F.col(name).eqNullSafe(F.col(f"earlier.{name}")), name) for name in FIELDS]
-    sightings = (
-        _sightings(raw)
-        .withColumns(
-            {
-                "earlier": F.lag(F.struct(*FIELDS)).over(_through_loads()),
-                "in_previous": F.lag(number, default=0).over(_through_loads()) == number - 1,
-                "in_next": F.lead(number, default=0).over(_through_loads()) == number + 1,
-            }
-        )
-        .withColumn("edits", F.when(F.col("in_previous") & (number > 1), F.concat_ws(",", *differing)))
+    stays = (
+        _stays(raw, loads)
+        .withColumn("earlier", F.lag(F.struct(*FIELDS)).over(_through_loads()))
+        .withColumn("edits", F.when(F.col("held_before"), F.concat_ws(",", *differing)))
     )
     on_arrival = F.struct(
-        "dt",
-        "_loaded_at",
-        "set_pk",
-        F.when(~F.col("in_previous"), "added").when(F.col("edits") != "", "edited").alias("change"),
+        first.alias("load_number"),
+        F.when(~F.col("held_before") & (first > 1), "added").when(F.col("edits") != "", "edited").alias("change"),
         F.col("edits").alias("changed_fields"),
     )
     on_leaving = F.struct(
-        F.col("next_dt").alias("dt"),
-        F.col("next_loaded_at").alias("_loaded_at"),
-        "set_pk",
-        F.when(~F.col("in_next") & F.col("next_loaded_at").isNotNull(), "removed").alias("change"),
+        (F.col("last") + 1).alias("load_number"),
+        F.when(~F.col("held_after"), "removed").alias("change"),
         F.lit(None).cast("string").alias("changed_fields"),
     )
-    return sightings.select("athlete_id", F.inline(F.array(on_arrival, on_leaving))).where(F.col("change").isNotNull())
+    changes = stays.select(*SET_KEY, F.inline(F.array(on_arrival, on_leaving))).where(F.col("change").isNotNull())
+    # The join drops the removals after an athlete's newest load, since no load has that number.
+    dated = loads.by(["athlete_id", "load_number"], "dt", "_loaded_at").join(changes)
+    return dated.select(*LOAD, "set_pk", "change", "changed_fields")
 
 
 def set_versions(raw: DataFrame) -> DataFrame:
     """One row per run of consecutive loads that hold a set with the same figures."""
-    number, figures, order = F.col("load_number"), F.struct(*FIGURES), _through_loads()
-    in_previous = F.lag(number, default=-1).over(order) == number - 1
-    in_next = F.lead(number, default=-1).over(order) == number + 1
+    loads, figures, order = numbered_loads(raw), F.struct(*FIGURES), _through_loads()
     edges = (
-        _sightings(raw)
+        _stays(raw, loads)
         .withColumns(
             {
-                "opens": ~(in_previous & figures.eqNullSafe(F.lag(figures).over(order))),
-                "closes": ~(in_next & figures.eqNullSafe(F.lead(figures).over(order))),
-                "ended_by": F.when(in_next, "edit").when(F.col("next_loaded_at").isNotNull(), "removal"),
+                "opens": ~(F.col("held_before") & figures.eqNullSafe(F.lag(figures).over(order))),
+                "closes": ~(F.col("held_after") & figures.eqNullSafe(F.lead(figures).over(order))),
             }
         )
         .where(F.col("opens") | F.col("closes"))
     )
     # With the middle of each version gone, it closes on its opening row or on the next.
-    ending = F.struct(F.col("next_loaded_at").alias("valid_to"), "ended_by")
-    return (
+    ending = F.struct("last", "held_after")
+    versions = (
         edges.withColumn("ending", F.when(F.col("closes"), ending).otherwise(F.lead(ending).over(order)))
         .where(F.col("opens"))
-        .select(
-            *SET_KEY,
-            F.row_number().over(order).alias("version"),
-            *FIGURES,
-            F.col("_loaded_at").alias("valid_from"),
-            "ending.*",
-        )
+        .select(*SET_KEY, F.row_number().over(order).alias("version"), *FIGURES, "first", "ending.*")
     )
+    load_times = loads.by(["athlete_id", "load_number"], "_loaded_at")
+    for name, number in {"valid_from": F.col("first"), "valid_to": F.col("last") + 1}.items():
+        timed = load_times.join(versions.withColumn("load_number", number), "left")
+        versions = timed.withColumnRenamed("_loaded_at", name)
+    ended_by = F.when(F.col("held_after"), "edit").when(F.col("valid_to").isNotNull(), "removal")
+    return versions.select(*SET_KEY, "version", *FIGURES, "valid_from", "valid_to", ended_by.alias("ended_by"))
 
 
 def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
@@ -132,14 +117,35 @@ def expirable_loads(raw: DataFrame) -> DataFrame:
     return loads.table.join(newest_copies, ["athlete_id", "load_number"], "left").select(
         *LOAD,
         F.zeroifnull("count").alias("newest_copies"),
-        (F.isnull("count") & F.col("next_loaded_at").isNotNull()).alias("expirable"),
+        (F.isnull("count") & ~F.col("is_newest")).alias("expirable"),
     )
 
 
-def _sightings(raw: DataFrame) -> DataFrame:
-    """One typed row per key and load, with the load's number and the stamp of the next."""
-    return best_version(numbered_loads(raw).join(type_sets(raw.where(has_key()))), per=["load_number"])
+def _different_rows(raw: DataFrame, loads: Lookup, *totals: Column) -> DataFrame:
+    """An athlete's different raw rows, each with the ``page`` and ``word`` of the loads that hold it."""
+    number = F.col("load_number")
+    return loads.join(raw).groupBy("athlete_id", *FIELDS, page_of(number)).agg(word_of(number), *totals)
+
+
+def _stays(raw: DataFrame, loads: Lookup) -> DataFrame:
+    """Each typed row with a run of loads, numbered ``first`` to ``last``, in which it stands for its key.
+
+    ``held_before`` and ``held_after`` say whether the loads on either side hold the key too.
+    """
+    key, order = ["set_pk", "athlete_id"], _through_loads()
+    typed = type_sets(_different_rows(raw.where(has_key()), loads))
+    # Of the rows that occur in the very same loads only the best can stand, which keeps a key's rows few.
+    rivals = first_per_group(typed, [*key, "page", "word"], tie_order()).repartition(*key)
+    better = Window.partitionBy(*key, "page").orderBy(*tie_order()).rowsBetween(Window.unboundedPreceding, -1)
+    won = F.col("word").bitwiseAND(F.bitwise_not(F.zeroifnull("taken")))
+    standing = rivals.withColumn("taken", F.bit_or("word").over(better)).withColumn("word", won).drop("taken")
+    return unbroken_runs(standing).withColumns(
+        {
+            "held_before": F.lag("last").over(order).eqNullSafe(F.col("first") - 1),
+            "held_after": F.lead("first").over(order).eqNullSafe(F.col("last") + 1),
+        }
+    )
 
 
 def _through_loads() -> WindowSpec:
-    return Window.partitionBy("set_pk", "athlete_id").orderBy("load_number")
+    return Window.partitionBy("set_pk", "athlete_id").orderBy("first")

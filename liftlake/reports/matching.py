@@ -58,10 +58,10 @@ def _title_presence(titled: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "arrives": F.lag(number, default=0).over(order) != number - 1,
-                "leaves": (F.lead(number, default=0).over(order) != number + 1) & F.col("next_loaded_at").isNotNull(),
+                "leaves": (F.lead(number, default=0).over(order) != number + 1) & ~F.col("is_newest"),
             }
         )
-        .drop("next_dt", "next_loaded_at")
+        .drop("is_newest")
     )
 
 

@@ -14,7 +14,7 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw text compresses about thirtyfold, so even a small split is worth a core.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
     # The JVM interprets longer methods, and typing a row in a single one comes close.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams drop no row as late, so their state only grows and belongs on disk.
@@ -24,10 +24,27 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings that take effect only when the application starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Beyond 2,000 partitions Spark reports average block sizes, which would hide a hot key from the skew join.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording a call site for every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run compiles several hundred classes, and a stream needs the same ones in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set those of ``DEFAULT_SETTINGS`` that the session leaves unset."""
-    for name, value in DEFAULT_SETTINGS.items():
+    """Set those of ``DEFAULT_SETTINGS`` that the session leaves unset, and fit a local one to its cores."""
+    defaults = dict(DEFAULT_SETTINGS)
+    if is_local(spark):
+        cores = spark.sparkContext.defaultParallelism
+        # Several splits per core, because the loads that a job wants lie side by side in a few of them.
+        defaults |= {"spark.sql.shuffle.partitions": str(cores), "spark.sql.files.minPartitionNum": str(4 * cores)}
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
@@ -35,19 +52,17 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides."""
-    builder = (
-        SparkSession.builder.appName("liftlake")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("liftlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's shuffle partitions where it sets them, and at least one task per core."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))

@@ -20,6 +20,8 @@ from liftlake.session import task_count
 from liftlake.sources import file_tasks
 from liftlake.sources.location import Location
 
+LONGEST_NAME = 255
+
 
 class LandingArea:
     """The folder that exports are delivered to."""
@@ -94,10 +96,12 @@ def _location(athlete_id: Column, path: Column) -> Column:
     """Where an export path is stored.
 
     Paths come from uploads, so the folders before the file name are percent-encoded into a single
-    name. That leaves ``dt=2026-08-16`` as it is, and keeps ``../`` inside the athlete's folder.
+    name. That leaves ``dt=2026-08-16`` as it is, and keeps ``../`` inside the athlete's folder. A
+    name that a file system would refuse for its length gives way to its hash.
     """
     folders = F.left(path, F.length(path) - len(f"/{EXPORT_NAME}"))
     name = F.url_encode(folders)
     for encoded, wanted in (("%3D", "="), ("+", "%20"), (".", "%2E"), ("*", "%2A")):
         name = F.replace(name, F.lit(encoded), F.lit(wanted))
+    name = F.when(F.length(name) <= LONGEST_NAME, name).otherwise(F.sha2(name, 256))
     return F.format_string(f"athlete_id=%d/%s/{EXPORT_NAME}", athlete_id, name)

@@ -11,9 +11,12 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from liftlake.session import is_local
 from liftlake.sources.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A reader unpacks thousands of a row group's rows at once, and a scratch row may hold a whole file.
+ROW_GROUP_BYTES = 16 * 2**20
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
@@ -44,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -59,6 +62,6 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
 def _shared_folder(spark: SparkSession) -> Location:
     if shared := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return Location(spark, shared)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return Location(spark, f"file:{tempfile.gettempdir()}")

@@ -41,7 +41,7 @@ def upsert_batch(tx: Transaction, raw: DataFrame) -> Merge:
         arrivals = materialize(arrivals)
         challenged = defenders.join(arrivals.select(*SET_KEY), SET_KEY, "left_semi")
         contest = arrivals.withColumn("stored", F.lit(False)).unionByName(challenged.withColumn("stored", F.lit(True)))
-        return tx.upsert(BRONZE_SETS, best_version(contest, last_resort=[F.desc("stored")]).where(~F.col("stored")))
+        return tx.upsert(BRONZE_SETS, best_version(contest, F.desc("stored")).where(~F.col("stored")))
 
     upsert, keyless = concurrently(tx.spark, upsert_winners, lambda: tx.append(KEYLESS_SETS, raw.where(~has_key())))
     return Merge(upsert.written, upsert.replaced, keyless)

@@ -178,7 +178,7 @@ def test_histories_hold_over_years_of_loads(spark):
     run_dates = [FIRST + timedelta(weeks=n) for n in range(140)]
     rows = []
     for number, run_date in enumerate(run_dates, 1):
-        on_and_off = [] if number in (64, 128) else [logged_set(JULY_1, 1, reps="5" if number < 100 else "6")]
+        on_and_off = [] if number in (62, 128) else [logged_set(JULY_1, 1, reps="5" if number < 100 else "6")]
         rows += raw_load(1, run_date, [logged_set(JULY_1), logged_set(JULY_1), *on_and_off])
     raw = frame(spark, schemas.RAW_SETS, rows)
     assert tuples(history.compacted(raw), "set_index", "reps", "copies", "loads") == [
@@ -186,7 +186,7 @@ def test_histories_hold_over_years_of_loads(spark):
         ("1", "5", 98, 98),
         ("1", "6", 40, 40),
     ]
-    changes = {64: "removed", 65: "added", 100: "edited", 128: "removed", 129: "added"}
+    changes = {62: "removed", 63: "added", 100: "edited", 128: "removed", 129: "added"}
     assert tuples(history.change_feed(raw), "dt", "change") == [(run_dates[n - 1], what) for n, what in changes.items()]
     assert tuples(history.set_versions(raw), "version", "reps", "ended_by") == [
         (1, 5, None),

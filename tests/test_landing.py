@@ -68,6 +68,11 @@ def test_no_path_leads_out_of_its_athletes_folder(warehouse):
     assert tuples(warehouse.landing.list(), "athlete_id", "path") == [(1, path)]
 
 
+def test_a_path_too_long_for_the_file_system_still_loads(warehouse):
+    deliver(warehouse, upload(1, FIRST, [logged_set(JULY_1)]) | {"path": "deep/" * 200 + "dt=2026-07-05/export.csv"})
+    assert tuples(load_pending(warehouse).rows, *RUN) == [(1, FIRST)]
+
+
 def test_each_file_loads_once_and_again_when_it_has_changed(warehouse):
     deliver(warehouse, upload(1, FIRST, [logged_set(JULY_1)] * 2), upload(1, SECOND, "a,b") | {"path": "test.txt"})
     assert tuples(load_pending(warehouse).rows, "dt", "_loaded_at") == [(FIRST, RUN_TIME)] * 2

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftlake import schemas
+from liftlake.operators.bitmaps import PAGE_SIZE, page_of, unbroken_runs, word_of
 from liftlake.operators.changes import label_changes, label_upserts
 from liftlake.operators.checks import NOT_NULL, UNIQUE, Check, run_checks
 from liftlake.operators.components import connected_components, star_edges
@@ -56,6 +57,18 @@ def test_top_rows_of_each_group(spark):
     ]
 
 
+def test_bitmaps_give_back_their_numbers_as_runs(spark):
+    dice, number = random.Random(1), F.col("v").cast("int")
+    numbers = [(key, n) for key in range(1, 11) for n in range(200) if dice.random() < key / 10]
+    wanted = []
+    for key, n in numbers:
+        goes_on = wanted and wanted[-1][::2] == (key, n - 1) and n % PAGE_SIZE
+        wanted.append((key, wanted.pop()[1] if goes_on else n, n))
+    words = pairs(spark, numbers * 2).groupBy("k", page_of(number)).agg(word_of(number))
+    assert tuples(unbroken_runs(words)) == wanted
+    assert unbroken_runs(words.withColumn("word", F.col("word") * 0)).isEmpty()
+
+
 def test_changes_are_labelled_by_key_and_value(spark):
     target = pairs(spark, [(1, 1), (2, 2), (3, 3), (3, 3), (4, None), (5, 5), (None, 0)])
     batch = pairs(spark, [(1, 1), (2, None), (3, 3), (4, None), (6, 6)])
