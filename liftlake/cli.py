@@ -63,8 +63,11 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 def _run(spark: SparkSession, args: Namespace) -> int:
     """The weekly run: gate, load, bronze, gold and commit for every athlete with an export."""
     uploads = spark.read.schema(schemas.ddl(schemas.UPLOADS)).parquet(args.uploads) if args.uploads else None
-    lookback = timedelta(days=args.lookback_days)
-    return _report(weekly.run(_warehouse(spark, args), uploads, lookback=lookback), args)
+    warehouse = _warehouse(spark, args)
+    if args.discover:
+        with warehouse.transaction() as tx:
+            land.register_placed_files(tx)
+    return _report(weekly.run(warehouse, uploads, lookback=timedelta(days=args.lookback_days)), args)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> int:
@@ -177,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add("run", _run)
     options.add_argument("--uploads", metavar="PARQUET", help="a table of uploads to land first")
+    options.add_argument("--discover", action="store_true", help="first look for files that others have landed")
     options.add_argument("--lookback-days", type=int, default=0, metavar="N", help="merge from before the mark on")
 
     add("backfill", _backfill).add_argument("athletes", type=int, nargs="+", help="the athletes' ids")

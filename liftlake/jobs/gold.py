@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from liftlake.jobs import bronze
 from liftlake.operators.checks import run_checks
 from liftlake.operators.joins import Lookup, within
 from liftlake.plans import gold
@@ -64,12 +66,19 @@ def touched_weeks(moved: DataFrame, time: str = "start_time") -> Lookup:
     return Lookup.of(gold.with_week(moved, time).select(*WEEK).distinct(), WEEK, null_safe=True)
 
 
-def refresh_weeks(tx: Transaction, touched: Lookup) -> DataFrame:
-    """Recompute only the touched weeks from bronze, leaving the table equal to a full rebuild."""
-    sets = tx.read(BRONZE_SETS)
+def merge_and_refresh_weeks(tx: Transaction) -> DataFrame:
+    """Merge into bronze, then recompute only the weeks it touched. The table equals a full rebuild.
+
+    Returns these weeks, also those left empty, with their totals and their ``sets_before``. A
+    warehouse without a weekly table gets one first.
+    """
     if not tx.exists(WEEKLY_TOTALS):
-        return touched.keep(build_weeks(tx, gold.session_volume(sets)))
-    return replace_weeks(tx, gold.session_volume(touched.keep(gold.with_week(sets))), touched)
+        build_weeks(tx, gold.session_volume(tx.read(BRONZE_SETS)))
+    before = tx.read(WEEKLY_TOTALS).select(*WEEK, F.col("total_sets").alias("sets_before"))
+    touched = touched_weeks(bronze.merge(tx).moved())
+    after = replace_weeks(tx, gold.session_volume(touched.keep(gold.with_week(tx.read(BRONZE_SETS)))), touched)
+    weeks = join_null_safe(join_null_safe(touched.table, after, WEEK, "left"), before, WEEK, "left")
+    return weeks.fillna(0, ["num_workouts", "total_sets", "sets_before"])
 
 
 def replace_weeks(tx: Transaction, sessions: DataFrame, touched: Lookup) -> DataFrame:

@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from liftlake.jobs import bronze, gold
-from liftlake.operators.joins import join_null_safe
+from liftlake.jobs import gold
 from liftlake.plans.gold import session_volume
 from liftlake.queries.snapshot import Snapshot
-from liftlake.schemas import WEEK
-from liftlake.session import concurrently
 from liftlake.tables import BRONZE_SETS
 
 
@@ -41,10 +37,4 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge, then refresh only the weeks that the merge touched: their totals and earlier set counts."""
     with Snapshot(spark, data_dir).warehouse("raw_sets", "stored_sets", "load_control").transaction() as tx:
-        # A snapshot has no gold tables, so the weekly one is first built as it stood before the merge.
-        sessions = session_volume(tx.read(BRONZE_SETS))
-        earlier, merge = concurrently(spark, lambda: gold.build_weeks(tx, sessions), lambda: bronze.merge(tx))
-        touched = gold.touched_weeks(merge.moved())
-        refreshed = join_null_safe(touched.table, gold.refresh_weeks(tx, touched), WEEK, "left")
-    sets_before = earlier.select(*WEEK, F.col("total_sets").alias("sets_before"))
-    return join_null_safe(refreshed, sets_before, WEEK, "left").fillna(0, ["num_workouts", "total_sets", "sets_before"])
+        return gold.merge_and_refresh_weeks(tx)

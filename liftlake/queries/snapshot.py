@@ -44,8 +44,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
         self.folder = folder
-        warehouse = Warehouse(spark, folder)
-        self._live = warehouse.view() if warehouse.tables() else None
+        view = Warehouse(spark, folder).view()
+        self._live = view if view.tables() else None
 
     def read(self, name: str) -> DataFrame:
         if self._live and name in WAREHOUSE_TABLES:

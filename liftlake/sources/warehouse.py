@@ -70,27 +70,22 @@ class Warehouse:
         """The table as last published; empty if it was never written."""
         return self.view().read(table)
 
-    def view(self) -> Transaction:
+    def view(self) -> View:
         """All tables as last published, for reading several that must agree. Later writes do not show."""
-        return Transaction(self, self._latest()[1])
-
-    def tables(self) -> list[Table]:
-        """The published tables, with the column types that they were written with."""
-        state = self._latest()[1]
-        names = sorted(name for name in state if not name.startswith(_STREAM_PREFIX))
-        return [Table(*name.split(".", 1), columns=state[name]["columns"]) for name in names]
+        return View(self, self._latest()[1])
 
     def find(self, layer: str, name: str) -> DataFrame:
         """A published table by layer and name."""
-        for table in self.tables():
+        view = self.view()
+        for table in view.tables():
             if (table.layer, table.name) == (layer, name):
-                return self.read(table)
+                return view.read(table)
         raise KeyError(f"no table {layer}.{name} under {self.root}")
 
     def create_views(self) -> None:
         """Make the tables, as they are now, available to Spark SQL as ``<layer>_<name>``."""
         view = self.view()
-        for table in self.tables():
+        for table in view.tables():
             view.read(table).createOrReplaceTempView(table.label)
 
     def unused_files(self, older_than: timedelta) -> DataFrame:
@@ -100,7 +95,7 @@ class Warehouse:
         ``older_than`` must exceed the longest job, whose files are not published yet.
         """
         view = self.view()
-        in_use = [(_plain(uri),) for table in self.tables() for uri in view.read(table).inputFiles()]
+        in_use = [(_plain(uri),) for table in view.tables() for uri in view.read(table).inputFiles()]
         return (
             self.spark.read.format("binaryFile")
             .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
@@ -141,12 +136,8 @@ class Warehouse:
         return version, json.loads(self._version_file(version).read_text()) if version else {}
 
 
-class Transaction:
-    """One published state of the warehouse plus the writes made since.
-
-    Each write returns its rows read back from the written files, so later steps do not compute
-    them again. Different tables may be written from different threads.
-    """
+class View:
+    """The tables of a warehouse in one state."""
 
     def __init__(self, warehouse: Warehouse, state: dict[str, Any]):
         self.spark = warehouse.spark
@@ -154,24 +145,50 @@ class Transaction:
         self._root = warehouse.root
         self._state = state
 
+    def tables(self) -> list[Table]:
+        """The tables that exist, with the column types that they were written with."""
+        names = sorted(name for name in self._state if not name.startswith(_STREAM_PREFIX))
+        return [Table(*name.split(".", 1), columns=self._state[name]["columns"]) for name in names]
+
     def exists(self, table: Table) -> bool:
         return table.full_name in self._state
 
     def read(self, table: Table) -> DataFrame:
-        """The table with this transaction's writes; empty if it was never written."""
+        """The table's rows; none if it was never written."""
         entry = self._entry(table)
         return self._union(entry, [self._scan(entry, base, paths) for base, paths in entry["paths"].items()])
 
+    def _entry(self, table: Table) -> _Entry:
+        return self._state.get(table.full_name, _Entry(columns=dict(table.columns), paths={}))
+
+    def _scan(self, entry: _Entry, base: str, paths: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(ddl(entry["columns"])).option("basePath", base).parquet(*paths)
+        return rows.selectExpr(*[f"`{name}`" for name in entry["columns"]])
+
+    def _union(self, entry: _Entry, parts: list[DataFrame]) -> DataFrame:
+        if parts:
+            return reduce(DataFrame.union, parts)
+        nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in entry["columns"].items()]
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+
+class Transaction(View):
+    """One published state of the warehouse plus the writes made since.
+
+    Each write returns its rows read back from the written files, so later steps do not compute
+    them again. Different tables may be written from different threads.
+    """
+
     def create(self, table: Table) -> None:
         """Create the table empty, with its declared columns, unless it exists."""
         self._folder(table).make_folder()
         self._state[table.full_name] = self._entry(table)
 
-    def attach(self, table: Table, source: str | Transaction) -> None:
+    def attach(self, table: Table, source: str | View) -> None:
         """Start the table from a Parquet path or another warehouse's view, without copying or changing it."""
         if self._entry(table)["paths"]:
             raise ValueError(f"{table.full_name} already holds data")
-        if isinstance(source, Transaction):
+        if isinstance(source, View):
             self._state[table.full_name] = copy.deepcopy(source._entry(table))
         else:
             path = Location(self.spark, source)
@@ -243,9 +260,6 @@ class Transaction:
     def _folder(self, table: Table) -> Location:
         return self._root / f"{table.layer}/{table.name}"
 
-    def _entry(self, table: Table) -> _Entry:
-        return self._state.get(table.full_name, _Entry(columns=dict(table.columns), paths={}))
-
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         entry = self._entry(table)
         rows = rows.select(*entry["columns"])
@@ -260,16 +274,6 @@ class Transaction:
         entry = self._state.setdefault(table.full_name, self._entry(table))
         entry["paths"].setdefault(str(self._folder(table)), []).append(folder)
 
-    def _scan(self, entry: _Entry, base: str, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(ddl(entry["columns"])).option("basePath", base).parquet(*paths)
-        return rows.selectExpr(*[f"`{name}`" for name in entry["columns"]])
-
-    def _union(self, entry: _Entry, parts: list[DataFrame]) -> DataFrame:
-        if parts:
-            return reduce(DataFrame.union, parts)
-        nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in entry["columns"].items()]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
-
 
 def _plain(uri: str) -> str:
     """A file's URI in the one spelling that readers take."""

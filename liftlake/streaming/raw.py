@@ -13,7 +13,7 @@ from liftlake.plans.bronze import has_key
 from liftlake.plans.marks import Marks
 from liftlake.sources.warehouse import Warehouse
 from liftlake.streaming.runner import start
-from liftlake.tables import LOAD_CONTROL, LOAD_HISTORY, LOAD_MONITOR
+from liftlake.tables import LOAD_CONTROL, LOAD_MONITOR
 
 
 def load_uploads(warehouse: Warehouse, uploads: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -11,6 +11,7 @@ from liftlake.cli import SOME_ATHLETES_FAILED, main
 from tests.samples import export_text, logged_set, tuples
 
 SETS = [logged_set(date(2026, 7, 1), 0), logged_set(date(2026, 7, 1), 1, weight_lbs="92.5")]
+UPKEEP = ["restart", "rebuild", "replay", "sync", "repair-marks", "recluster", "unused-files"]
 
 
 def liftlake(*arguments) -> int:
@@ -60,14 +61,16 @@ def test_queries_run_on_a_live_warehouse_without_changing_it(root, tmp_path, nam
     assert sorted(root.rglob("*")) == before
 
 
-def test_a_failed_athlete_shows_in_the_exit_status(adopted, capsys):
+def test_a_run_finds_files_delivered_by_others_and_shows_failures_in_its_exit_status(adopted, capsys):
+    file = adopted / "landing/athlete_id=8/dt=2026-07-05/export.csv"
+    file.parent.mkdir(parents=True)
     # A made-up download that was cut off.
-    land(adopted, 8, export_text(SETS)[:-12])
-    assert liftlake("run", adopted) == SOME_ATHLETES_FAILED
+    file.write_text(export_text(SETS)[:-12])
+    assert liftlake("run", adopted, "--discover") == SOME_ATHLETES_FAILED
     assert "0 succeeded, 0 skipped, 1 failed" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", ["restart", "rebuild", "replay", "sync", "repair-marks", "recluster", "unused-files"])
+@pytest.mark.parametrize("command", UPKEEP)
 def test_upkeep_leaves_a_sound_warehouse_as_it_is(spark, root, adopted, command):
     assert liftlake(command, adopted) == 0
     before, after = Warehouse(spark, str(root)), Warehouse(spark, str(adopted))

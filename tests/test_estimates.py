@@ -149,7 +149,7 @@ def test_segments_explain_most_of_the_spread_and_are_repeatable(spark, data_root
 
 def test_equal_mixes_share_a_segment(spark):
     day, run = date(2026, 7, 1), {"weight_lbs": None, "reps": None, "duration_seconds": 600}
-    rows = [typed_set(1, day), typed_set(2, day), typed_set(2, day), typed_set(3, day, reps=10), typed_set(3, day, **run)]
+    rows = [typed_set(1, day), *[typed_set(2, day)] * 2, typed_set(3, day, reps=10), typed_set(3, day, **run)]
     first, second, third = tuples(segments.segment_athletes(frame(spark, TYPED_SETS, rows)))
     assert (first[1:4], third[1:4]) == ((1, 0, 0), (0.5, 0.5, 0.5))
     assert first[4] == second[4] != third[4]

@@ -50,7 +50,8 @@ def test_random_text_is_split_as_a_plain_parser_splits_it(spark):
     values = F.when(
         csv_text.is_well_quoted(content), F.transform(csv_text.data_records(content), csv_text.record_values)
     )
-    for text, records, two_wide in files(spark, *texts).select(content, values, csv_text.is_well_formed(content, 2)).collect():
+    parsed = files(spark, *texts).select(content, values, csv_text.is_well_formed(content, 2))
+    for text, records, two_wide in parsed.collect():
         wanted = parse_slowly(text)
         assert records == (wanted and wanted[1:]), repr(text)
         assert two_wide == (wanted is not None and all(len(record) == 2 for record in wanted[1:])), repr(text)

@@ -88,15 +88,18 @@ def test_after_a_sync_bronze_holds_exactly_the_newest_loads(messy):
     assert_same_rows(synced.select(*TYPED_SETS), current_sets(newest_loads(raw).keep(raw)))
 
 
-def test_refreshing_what_a_merge_touched_equals_a_full_rebuild(messy):
+def test_refreshing_the_sessions_that_a_merge_touched_equals_a_full_rebuild(messy):
     with messy.transaction() as tx:
         gold.build(tx)
-        moved = bronze.merge(tx).moved()
-        gold.refresh_sessions(tx, moved)
-        gold.refresh_weeks(tx, gold.touched_weeks(moved))
-    sessions = session_volume(messy.read(BRONZE_SETS))
-    assert_same_rows(messy.read(tables.SESSION_VOLUME), sessions)
-    assert_same_rows(messy.read(tables.WEEKLY_TOTALS), weekly_totals(sessions))
+        gold.refresh_sessions(tx, bronze.merge(tx).moved())
+    assert_same_rows(messy.read(tables.SESSION_VOLUME), session_volume(messy.read(BRONZE_SETS)))
+
+
+def test_refreshing_the_weeks_that_a_merge_touched_equals_a_full_rebuild(messy):
+    touched = do(messy, gold.merge_and_refresh_weeks)
+    weeks = messy.read(tables.WEEKLY_TOTALS)
+    assert 0 < touched.count() < weeks.count()
+    assert_same_rows(weeks, weekly_totals(session_volume(messy.read(BRONZE_SETS))))
 
 
 def test_each_athletes_weeks_are_written_in_order(messy):
@@ -151,7 +154,7 @@ def test_quarantine_splits_bronze_into_failing_rows_and_rows_that_pass(messy):
     failing = do(messy, upkeep.quarantine).select(*TYPED_SETS)
     passing = messy.read(tables.PASSING_SETS)
     assert_same_rows(failing.union(passing), messy.read(BRONZE_SETS))
-    assert passing.dropna(subset=["set_pk", "start_time", "end_time"]).dropDuplicates(SET_KEY).count() == passing.count()
+    assert_same_rows(passing, passing.dropna(subset=["set_pk", "start_time", "end_time"]).dropDuplicates(SET_KEY))
 
 
 def test_reclustering_keeps_every_row(messy):

@@ -89,7 +89,8 @@ def test_a_bad_file_aborts_only_its_athletes_load_and_is_named(warehouse):
     short = export_text(records) + "too,short\n"
     deliver(warehouse, upload(1, FIRST, records), upload(1, SECOND, short), upload(2, SECOND, records))
     load_pending(warehouse)
-    assert tuples(warehouse.read(RAW_SETS), "athlete_id") == tuples(warehouse.read(LOAD_HISTORY), "athlete_id") == [(2,)]
+    for table in (RAW_SETS, LOAD_HISTORY):
+        assert tuples(warehouse.read(table), "athlete_id") == [(2,)]
     assert tuples(warehouse.read(REJECTED_FILES), "athlete_id", "path", "reason") == [
         (1, "dt=2026-07-12/export.csv", "bad_width")
     ]

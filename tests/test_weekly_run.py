@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from liftlake import Warehouse, tables
 from liftlake.jobs import bronze, control, gold, load, weekly
 from liftlake.plans.marks import INITIAL_MARK
-from liftlake.sources.warehouse import Transaction
+from liftlake.sources.warehouse import View
 from tests.samples import end_of, export_text, logged_set, time_text, tuples, upload, uploads
 
 JUNE_24, JULY_1, JULY_8, JULY_15 = (date(2026, 6, 24) + timedelta(weeks=n) for n in range(4))
@@ -56,7 +56,7 @@ class Week(NamedTuple):
     """Each athlete's status, failed stage and mark after a run, and the tables as it left them."""
 
     outcomes: dict[int, tuple]
-    tables: Transaction
+    tables: View
 
 
 class Stopped(Exception):
@@ -88,12 +88,12 @@ def stopping_after(module, step: str) -> Iterator[None]:
         yield
 
 
-def rows_of(athlete_id: int, source: Warehouse | Transaction, table: tables.Table, *names: str) -> list[tuple]:
+def rows_of(athlete_id: int, source: Warehouse | View, table: tables.Table, *names: str) -> list[tuple]:
     """An athlete's rows, without the two columns that say who delivered a file and when."""
     return tuples(source.read(table).where(F.col("athlete_id") == athlete_id).drop("upload_id", "modified_at"), *names)
 
 
-def state_of(athlete_id: int, source: Warehouse | Transaction) -> dict[str, list[tuple]]:
+def state_of(athlete_id: int, source: Warehouse | View) -> dict[str, list[tuple]]:
     return {table.full_name: rows_of(athlete_id, source, table) for table in STATE}
 
 
