@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from liftlake.operators.changes import DELETE, INSERT, UNCHANGED, label_changes, label_upserts
 from liftlake.operators.checks import run_checks
-from liftlake.operators.joins import Lookup, within
+from liftlake.operators.joins import Lookup, summary_within
 from liftlake.plans.bronze import current_sets, decimals_of, has_key
 from liftlake.plans.loads import newest_loads
 from liftlake.plans.marks import Marks, once_past_mark
@@ -102,8 +102,11 @@ def sync(tx: Transaction) -> DataFrame:
 
 def check(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
     """Run the table's data tests per athlete, and record and return the results."""
-    results = run_checks({BRONZE_SETS.label: within(athletes, tx.read(BRONZE_SETS))}, BRONZE_CHECKS, ATHLETE)
-    return tx.replace(BRONZE_RESULTS, results, athletes)
+
+    def results(sets: DataFrame) -> DataFrame:
+        return run_checks({BRONZE_SETS.label: sets}, BRONZE_CHECKS, ATHLETE)
+
+    return tx.replace(BRONZE_RESULTS, summary_within(athletes, tx.read(BRONZE_SETS), results), athletes)
 
 
 def _changes(batch: DataFrame, stored: DataFrame, deletes: bool = False) -> DataFrame:

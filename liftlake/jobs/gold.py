@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from liftlake.jobs import bronze
 from liftlake.operators.checks import run_checks
-from liftlake.operators.joins import Lookup, within
+from liftlake.operators.joins import Lookup, join_null_safe, summary_within
 from liftlake.plans import gold
 from liftlake.schemas import ATHLETE, SESSION, WEEK
 from liftlake.session import concurrently
@@ -24,13 +24,13 @@ from liftlake.tables import (
 
 def build_sessions(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
     """Replace the session table, or the given athletes' part of it, from bronze."""
-    sessions = gold.session_volume(within(athletes, tx.read(BRONZE_SETS)))
+    sessions = summary_within(athletes, tx.read(BRONZE_SETS), gold.session_volume)
     return tx.replace(SESSION_VOLUME, sessions, athletes)
 
 
 def build_records(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
     """Replace the records table, or the given athletes' part of it, from bronze."""
-    records = gold.personal_records(within(athletes, tx.read(BRONZE_SETS)))
+    records = summary_within(athletes, tx.read(BRONZE_SETS), gold.personal_records)
     return tx.replace(PERSONAL_RECORDS, records, athletes)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from liftlake.functions.keys import all_of
-from liftlake.sources.scratch import materialize_measured
+from liftlake.sources.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.liftlake.lookup.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
@@ -50,6 +50,11 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        limit = self.table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= int(limit)
+
     def by(self, key: Sequence[str], *values: str) -> Lookup:
         """A lookup of just these columns under another key, which is no larger than this one."""
         return replace(self, table=self.table.select(*key, *values), key=key)
@@ -58,7 +63,7 @@ class Lookup:
         """Join ``rows`` on the left to the table on the right."""
         settings, key = self.table.sparkSession.conf, list(self.key)
         join = join_null_safe if self.null_safe else DataFrame.join
-        if self.size_bytes <= int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+        if self.is_broadcast:
             return join(rows, F.broadcast(self.table), key, how)
         if not rows.isStreaming and settings.get("spark.sql.adaptive.enabled") == "true":
             return join(rows, self.table.hint("merge"), key, how)
@@ -93,6 +98,17 @@ def within(scope: Lookup | None, rows: DataFrame) -> DataFrame:
     return rows if scope is None else scope.keep(rows)
 
 
+def summary_within(scope: Lookup | None, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The summary of the rows in ``scope``, where ``summarise`` keeps the scope's key and treats each apart.
+
+    A broadcast scope filters the rows for free. A larger one would shuffle them all, so it filters
+    their much smaller summary instead, which is written first to keep Spark from undoing that.
+    """
+    if scope is None or scope.is_broadcast:
+        return summarise(within(scope, rows))
+    return scope.keep(materialize(summarise(rows)))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner or left join in which null matches null. The key columns are those of ``left``."""
     renamed = {name: f"_right_{name}" for name in key}

@@ -11,6 +11,7 @@ from liftlake.functions.casts import safe_timestamp
 from liftlake.functions.keys import fingerprint
 from liftlake.functions.times import time_literal
 from liftlake.operators.changes import INSERT, UNCHANGED, UPDATE, label_changes
+from liftlake.operators.joins import summary_within
 from liftlake.operators.ranking import first_per_group
 from liftlake.plans import gold
 from liftlake.plans.bronze import current_sets, decimals_of, has_key, set_key, type_sets
@@ -127,19 +128,19 @@ def merge_counts(raw: DataFrame, stored: DataFrame, marks: Marks) -> DataFrame:
 def reconcile_layers(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """Weekly set counts and volume of each newest load beside those of bronze, to show drift."""
 
-    def side(sets: DataFrame, exported: bool) -> DataFrame:
-        return gold.with_week(sets).select(*WEEK, gold.set_volume().alias("volume"), F.lit(exported).alias("exported"))
+    def weekly(sets: DataFrame, *per: str) -> DataFrame:
+        weeks = gold.with_week(sets).groupBy(*per, "week_start")
+        return weeks.agg(F.count("*").alias("sets"), gold.volume().alias("volume"))
 
-    exported = F.col("exported")
+    exported = summary_within(newest_loads(raw), raw, lambda rows: weekly(type_sets(rows, decimals_of(stored)), *LOAD))
+    kept = weekly(stored, *ATHLETE).withColumnsRenamed({"sets": "stored_set_count", "volume": "stored_volume_lbs"})
     weeks = (
-        side(type_sets(newest_loads(raw).keep(raw), decimals_of(stored)), True)
-        .union(side(stored, False))
+        exported.withColumnsRenamed({"sets": "export_sets", "volume": "export_volume_lbs"})
+        .unionByName(kept, allowMissingColumns=True)
         .groupBy(*WEEK)
         .agg(
-            F.count_if(exported).alias("export_sets"),
-            F.count_if(~exported).alias("stored_set_count"),
-            F.try_sum(F.when(exported, F.col("volume"))).alias("export_volume_lbs"),
-            F.try_sum(F.when(~exported, F.col("volume"))).alias("stored_volume_lbs"),
+            *[F.zeroifnull(F.max(name)).alias(name) for name in ("export_sets", "stored_set_count")],
+            *[F.max(name).alias(name) for name in ("export_volume_lbs", "stored_volume_lbs")],
         )
     )
     same_volume = F.col("export_volume_lbs").eqNullSafe(F.col("stored_volume_lbs"))

@@ -1,6 +1,6 @@
 """What successive full exports say about how each set changed.
 
-The first shuffle merges a row's weekly copies and notes the numbers of the loads that hold it.
+One aggregation merges a row's weekly copies and notes the numbers of the loads that hold it.
 Everything after it, typing included, costs the same however many weeks raw keeps. No load is ever
 joined to another: a gap in the numbers shows that a set was absent.
 """
