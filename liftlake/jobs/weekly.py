@@ -15,14 +15,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlake.functions.times import now
+from liftlake.functions.times import now, time_literal
 from liftlake.jobs import bronze, control, gold, land, load
 from liftlake.operators.joins import Lookup, row_bytes, within
 from liftlake.plans import files, marks
 from liftlake.schemas import ATHLETE
 from liftlake.sources.scratch import materialize_measured
 from liftlake.sources.warehouse import Warehouse
-from liftlake.tables import BRONZE_SETS, KEYLESS_SETS, LANDED_FILES, LOAD_CONTROL, RAW_SETS
+from liftlake.tables import BRONZE_SETS, KEYLESS_SETS, LANDED_FILES, LOAD_CONTROL, RAW_SETS, RUN_OUTCOMES
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +60,14 @@ class _Progress:
         runs = self.runs.join(failed, ATHLETE, "left")
         return _Progress(runs.withColumn("failed_stage", F.coalesce("failed_stage", "stage")).drop("stage"))
 
+    def outcomes(self) -> DataFrame:
+        status = (
+            F.when(F.col("failed_stage").isNotNull(), FAILED)
+            .when(F.col("decision") == marks.RUN, SUCCEEDED)
+            .otherwise(SKIPPED)
+        )
+        return self.runs.select("athlete_id", status.alias("status"), "failed_stage")
+
 
 def run(
     warehouse: Warehouse,
@@ -120,16 +128,11 @@ def _finish(warehouse: Warehouse, progress: _Progress, run_time: datetime, lookb
         with warehouse.transaction() as tx:
             results = gold.build(tx, progress.running)
         progress = progress.fail("gold", _failing(results))
-    if progress.reaches("commit"):
-        with warehouse.transaction() as tx:
+    with warehouse.transaction() as tx:
+        if progress.reaches("commit"):
             control.commit_marks(tx, progress.unharmed, run_time)
-    status = (
-        F.when(F.col("failed_stage").isNotNull(), FAILED)
-        .when(F.col("decision") == marks.RUN, SUCCEEDED)
-        .otherwise(SKIPPED)
-    )
-    outcomes = progress.runs.select("athlete_id", status.alias("status"), "failed_stage")
-    return Run(marks.control_rows(outcomes, warehouse.read(LOAD_CONTROL)), progress.running, merge)
+        tx.append(RUN_OUTCOMES, progress.outcomes().withColumn("run_time", time_literal(run_time)))
+        return Run(marks.control_rows(progress.outcomes(), tx.read(LOAD_CONTROL)), progress.running, merge)
 
 
 def _failing(results: DataFrame) -> DataFrame:

@@ -1,27 +1,37 @@
-"""Matching texts that are at most one edit apart, without comparing them pairwise."""
+"""Matching texts that are at most one edit apart, without comparing them pairwise.
+
+An edit inserts, deletes or replaces a code point. Each text is filed under all its patterns of
+"these code points with a hole at this place", the hole standing either for one code point or for
+none. Two texts are that close exactly when they share a pattern, so the work is linear in the
+number of texts, however many are alike.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# A pattern spells out only the block that its hole is in. The rest of a longer text is hashed, once per block.
+BLOCK = 256
+
 
-def least_within_one_edit(rows: DataFrame, text: str, value: str) -> DataFrame:
-    """For each different ``text``, the least ``value`` among the texts at most one edit from it.
+def least_within_one_edit(texts: DataFrame, text: str, number: str, block: int = BLOCK) -> DataFrame:
+    """Each text's ``number`` with the ``least`` number among the texts at most one edit from it.
 
-    An edit inserts, deletes or replaces a code point. Each text is filed under all its patterns of
-    "these code points with a hole at this place", the hole standing either for one code point or
-    for none. Two texts are that close exactly when they share a pattern, so it is enough to find
-    the least value per pattern. The work is linear in the number of texts, however many are alike.
+    Texts and numbers must be unique. A pattern then has no more texts than there are code points.
     """
-    texts = rows.groupBy(text).agg(F.min(value).alias(value))
-    place, width = F.col("_place"), F.col("_width")
-    rest = F.concat(F.left(text, place), F.substr(text, place + width + 1))
-    patterns = (
+    width, start, place, inside = (F.col(name) for name in ("_width", "_start", "_place", "_inside"))
+    outside = F.concat(F.left(text, start), F.substr(text, start + block + width))
+    blocks = (
         texts.withColumn("_width", F.explode(F.lit([0, 1])))
-        .withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .where(place + width <= F.length(text))
-        .select(text, value, "_place", rest.alias("_rest"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(block))))
+        .withColumns({"_outside": F.sha2(outside, 256), "_inside": F.substr(text, start + 1, block - 1 + width)})
+    )
+    patterns = (
+        blocks.withColumn("_place", F.explode(F.sequence(F.lit(0), F.length(inside))))
+        .where(place + width <= F.length(inside))
+        .withColumn("_rest", F.concat(F.left(inside, place), F.substr(inside, place + width + 1)))
     )
-    least = patterns.groupBy("_rest", "_place").agg(F.min(value).alias(value))
-    return patterns.drop(value).join(least, ["_rest", "_place"]).groupBy(text).agg(F.min(value).alias(value))
+    same_pattern = Window.partitionBy("_rest", "_place", "_start", "_outside")
+    offers = patterns.select(number, F.min(number).over(same_pattern).alias("least"))
+    return offers.groupBy(number).agg(F.min("least").alias("least"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,12 @@ def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_rows(snapshot.read("raw_sets"), snapshot.read("stored_sets"), snapshot.marks())
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str, days: Sequence[int] = (1, 7, 14, 28, 91, 364)) -> DataFrame:
+    """How many missed sets each length of lookback would recover, and how many it would merge again."""
+    snapshot = Snapshot(spark, data_dir)
+    return audits.lookback_coverage(snapshot.read("raw_sets"), snapshot.read("stored_sets"), snapshot.marks(), days)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly totals of the newest export beside those of bronze, and where they differ."""
     snapshot = Snapshot(spark, data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from liftlake.jobs import land, load, weekly
 from liftlake.plans import exports, files
 from liftlake.queries.snapshot import RUN_TIME, Snapshot
+from liftlake.reports import profiles
 from liftlake.schemas import FIELDS, FILE, RAW_SETS, RUN
 
 
@@ -52,6 +53,12 @@ def export_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.validate(_present_exports(Snapshot(spark, data_dir)))
 
 
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each different header among the exports, to tell a changed format from a few odd files."""
+    present = files.present_exports(Snapshot(spark, data_dir).read("landing_files"))
+    return profiles.header_variants(files.with_run_date(present))
+
+
 def exports_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export's records with their fields found by column name rather than by position."""
     snapshot = Snapshot(spark, data_dir)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlake.jobs import upkeep
 from liftlake.queries.snapshot import Snapshot
 from liftlake.reports import audits, history, profiles
+from liftlake.schemas import SET_KEY
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,12 @@ def set_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
         return upkeep.write_set_versions(tx)
 
 
+def sets_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 7, 20)) -> DataFrame:
+    """Every set's figures as they were exported at an earlier moment, before later edits and deletions."""
+    versions = history.set_versions(Snapshot(spark, data_dir).read("raw_sets"))
+    return history.as_of(versions, moment).select(*SET_KEY, *history.FIGURES)
+
+
 def expirable_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which loads a full refresh no longer needs, because newer ones repeat all their sets."""
     return history.expirable_loads(Snapshot(spark, data_dir).read("raw_sets"))

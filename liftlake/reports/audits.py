@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -69,26 +70,27 @@ def mark_health(raw: DataFrame, control: DataFrame, checked_at: datetime) -> Dat
 def late_rows(raw: DataFrame, stored: DataFrame, marks: Marks) -> DataFrame:
     """The sets of each newest load that bronze lacks and that the mark will never let in."""
     end, mark = F.col("end_time"), F.col("mark")
-    exported = (
-        newest_loads(raw)
-        .keep(raw.where(has_key()))
-        .select("athlete_id", set_key(), "end_time")
-        .groupBy(*SET_KEY)
-        .agg(F.max(safe_timestamp(end)).alias("end_time"))
-    )
-    # A left join, because an anti join would be pushed below the grouping and meet every repeat.
-    known = stored.select(*SET_KEY).distinct().withColumn("known", F.lit(True))
-    missing = exported.join(known, SET_KEY, "left").where(F.isnull("known"))
+    reason = F.when(end.isNull(), "no_end_time").when(end == mark, "at_mark").otherwise("late")
+    missing = _behind_mark(raw, stored, marks).where(~F.col("is_stored"))
+    return missing.select(*SET_KEY, end, mark, reason.alias("reason"), "minutes_behind")
+
+
+def lookback_coverage(raw: DataFrame, stored: DataFrame, marks: Marks, lookback_days: Sequence[int]) -> DataFrame:
+    """Per lookback, the missing sets that it would and would not recover, and the stored ones it would merge again."""
+    stored_already, within = F.col("is_stored"), F.col("days_behind") < F.col("lookback_days")
+    outcomes = {
+        "recovered_sets": within & ~stored_already,
+        "still_missed_sets": ~within & ~stored_already,
+        "remerged_sets": within & stored_already,
+    }
     return (
-        marks.attach(missing)
-        .where(end.isNull() | (end <= mark))
-        .select(
-            *SET_KEY,
-            end,
-            mark,
-            F.when(end.isNull(), "no_end_time").when(end == mark, "at_mark").otherwise("late").alias("reason"),
-            F.floor(F.try_divide((mark - end).cast("bigint"), F.lit(60))).alias("minutes_behind"),
-        )
+        _behind_mark(raw, stored, marks)
+        .where(F.col("end_time").isNotNull())
+        .groupBy("is_stored", F.floor(F.col("minutes_behind") / (24 * 60)).alias("days_behind"))
+        .count()
+        .withColumn("lookback_days", F.explode(F.lit(list(lookback_days))))
+        .groupBy("lookback_days")
+        .agg(*[F.sum(F.when(meets, F.col("count")).otherwise(0)).alias(name) for name, meets in outcomes.items()])
     )
 
 
@@ -151,3 +153,21 @@ def reconcile_layers(raw: DataFrame, stored: DataFrame) -> DataFrame:
         .when((F.col("export_sets") == F.col("stored_set_count")) & same_volume, "equal")
         .otherwise("different"),
     )
+
+
+def _behind_mark(raw: DataFrame, stored: DataFrame, marks: Marks) -> DataFrame:
+    """The keys of each newest load that are not past the mark, with ``minutes_behind`` and ``is_stored``."""
+    end, mark = F.col("end_time"), F.col("mark")
+    exported = (
+        newest_loads(raw)
+        .keep(raw.where(has_key()))
+        .select("athlete_id", set_key(), "end_time")
+        .groupBy(*SET_KEY)
+        .agg(F.max(safe_timestamp(end)).alias("end_time"))
+    )
+    stored_keys = stored.select(*SET_KEY).distinct().withColumn("is_stored", F.lit(True))
+    return (
+        marks.attach(exported.join(stored_keys, SET_KEY, "left").fillna({"is_stored": False}))
+        .where(end.isNull() | (end <= mark))
+        .withColumn("minutes_behind", F.floor((mark - end).cast("bigint") / 60))
+    )

@@ -86,17 +86,21 @@ def linked_accounts(sets: DataFrame) -> DataFrame:
 
 def title_suggestions(sets: DataFrame) -> DataFrame:
     """For each exercise title, the most used title whose plain form is at most one edit from its own."""
+    # The ranks need not be dense: they only have to order the titles and stand in for them.
     titles = materialize(
         sets.where(F.col("exercise_title").isNotNull())
         .groupBy("exercise_title")
         .agg(F.count("*").alias("set_count"))
+        .orderBy(F.desc("set_count"), "exercise_title")
+        .withColumn("rank", F.monotonically_increasing_id())
         .withColumn("plain", plain_form(F.col("exercise_title")))
     )
-    candidate = F.struct((-F.col("set_count")).alias("rank"), "exercise_title", "plain")
-    best = least_within_one_edit(titles.withColumn("best", candidate), "plain", "best")
-    return titles.join(best, "plain").select(
-        "exercise_title",
-        "set_count",
-        F.col("best.exercise_title").alias("suggested_title"),
-        (F.col("best.plain") != F.col("plain")).cast("int").alias("edits"),
+    forms = titles.groupBy("plain").agg(F.min("rank").alias("rank"))
+    nearest = forms.join(least_within_one_edit(forms, "plain", "rank"), "rank").select("plain", "least")
+    suggestions = titles.selectExpr("rank AS least", "exercise_title AS suggested_title", "plain AS suggested_plain")
+    edits = (F.col("suggested_plain") != F.col("plain")).cast("int")
+    return (
+        titles.join(nearest.join(suggestions, "least"), "plain")
+        .withColumn("edits", edits)
+        .select("exercise_title", "set_count", "suggested_title", "edits")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftlake.functions import csv_text
 from liftlake.functions.casts import safe_timestamp
 from liftlake.functions.sketches import distinct_sketch
 from liftlake.functions.times import day_first_timestamp, iso_timestamp, plain_spacing
@@ -72,3 +73,24 @@ def column_profile(raw: DataFrame) -> DataFrame:
         for name in FIELDS
     ]
     return raw.groupBy("dt").agg(F.array(*per_field).alias("fields")).select("dt", F.inline("fields"))
+
+
+def header_variants(files: DataFrame) -> DataFrame:
+    """Each different header among well-quoted files, the fields it lacks, and how widely and when it was seen."""
+    content, fields = F.col("content"), F.lit(FIELDS)
+    headers = (
+        files.groupBy(F.when(csv_text.is_well_quoted(content), csv_text.header_names(content)).alias("names"))
+        .agg(
+            F.count("*").alias("files"),
+            F.count_distinct("athlete_id").alias("athletes"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+        )
+        .where(F.col("names").isNotNull())
+    )
+    return headers.select(
+        F.array_join("names", ",").alias("header"),
+        (F.col("names") == fields).alias("is_expected"),
+        F.array_join(F.array_except(fields, "names"), ",").alias("missing_fields"),
+        *headers.columns[1:],
+    )

@@ -104,6 +104,9 @@ NEW_SETS = Table(
 )
 LOAD_CONTROL = Table("bronze", "load_control", schemas.LOAD_CONTROL, key=schemas.ATHLETE)
 FEED_CONTROL = Table("bronze", "feed_control", {"feed": "string", **schemas.MARK_STATE}, key=["feed"])
+RUN_OUTCOMES = Table(
+    "bronze", "run_outcomes", {"athlete_id": "bigint", "run_time": TIME, "status": "string", "failed_stage": "string"}
+)
 BRONZE_RESULTS = Table("bronze", "test_results", _CHECK_RESULTS)
 PASSING_SETS = Table("bronze", "passing_sets", schemas.TYPED_SETS)
 QUARANTINED_SETS = Table(

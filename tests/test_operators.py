@@ -15,7 +15,7 @@ from liftlake.operators.components import connected_components, star_edges
 from liftlake.operators.intervals import merge_overlaps
 from liftlake.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from liftlake.operators.ranking import top_per_group
-from liftlake.operators.spelling import least_within_one_edit
+from liftlake.operators.spelling import BLOCK, least_within_one_edit
 from tests.samples import frame, tuples
 
 
@@ -23,6 +23,11 @@ def pairs(spark, rows: list[tuple], first: str = "k", second: str = "v"):
     return frame(spark, {first: "bigint", second: "bigint"}, [{first: a, second: b} for a, b in rows])
 
 
+def numbered(spark, texts: list[str]):
+    rows = [{"number": number, "text": text} for number, text in enumerate(texts)]
+    return frame(spark, {"number": "bigint", "text": "string"}, rows)
+
+
 @pytest.fixture(params=["broadcast", "shuffled", "salted"])
 def join_session(request, spark):
     session = spark.newSession()
@@ -138,7 +143,8 @@ def test_overlaps_match_a_sweep(spark):
     assert tuples(merge_overlaps(rows, ["k"], "start", "end", ["spans"])) == wanted
 
 
-def test_close_texts_match_comparing_every_pair(spark):
+@pytest.mark.parametrize("block", [1, 2, 3, BLOCK])
+def test_close_texts_match_comparing_every_pair(spark, block):
     def shortened(text: str) -> set[str]:
         return {text[:place] + text[place + 1 :] for place in range(len(text))}
 
@@ -148,7 +154,12 @@ def test_close_texts_match_comparing_every_pair(spark):
         return a in shortened(b) or b in shortened(a)
 
     dice = random.Random(2)
-    rows = [("".join(dice.choices("ab\N{FIRE}", k=dice.randrange(7))), dice.randrange(1000)) for _ in range(150)]
-    wanted = {text: min(value for other, value in rows if close(text, other)) for text, _ in rows}
-    texts = frame(spark, {"text": "string", "value": "bigint"}, [{"text": t, "value": v} for t, v in rows])
-    assert dict(least_within_one_edit(texts, "text", "value").collect()) == wanted
+    texts = list(dict.fromkeys("".join(dice.choices("ab\N{FIRE}", k=dice.randrange(8))) for _ in range(300)))
+    wanted = [next(number for number, other in enumerate(texts) if close(text, other)) for text in texts]
+    assert tuples(least_within_one_edit(numbered(spark, texts), "text", "number", block)) == list(enumerate(wanted))
+
+
+def test_long_texts_are_compared_whole(spark):
+    text = "".join(random.Random(8).choices("abc", k=60_000))
+    texts = [text, text[:-1] + "x", text[:30_000] + text[30_001:], "y" + text[1:-1] + "y"]
+    assert tuples(least_within_one_edit(numbered(spark, texts), "text", "number")) == [(0, 0), (1, 0), (2, 0), (3, 3)]

@@ -165,6 +165,14 @@ def test_a_corrected_export_replaces_the_sets_of_a_failed_run(weeks):
     assert rows_of(TWO_TITLES, third, tables.SESSION_VOLUME, "title", "total_sets") == [("Legs", 2), ("Legs", 2)]
 
 
+def test_every_runs_outcomes_are_kept(weeks):
+    assert rows_of(TWO_TITLES, weeks[THIRD].tables, tables.RUN_OUTCOMES, "run_time", "status", "failed_stage") == [
+        (run_time(FIRST), "succeeded", None),
+        (run_time(SECOND), "failed", "gold"),
+        (run_time(THIRD), "succeeded", None),
+    ]
+
+
 def test_a_run_that_stops_anywhere_is_finished_by_running_it_again(weeks, lake):
     for step in [(load, "load_pending"), (bronze, "check"), (gold, "build"), (control, "commit_marks")]:
         with stopping_after(*step):
