@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from liftlake.functions.casts import month_number
 
+EPOCH = datetime(1970, 1, 1)
+
 # "4 Mar 2025, 19:05" and "2025-03-04 19:05:00".
 _DAY_FIRST = r"\A([0-9]{1,2}) ([A-Za-z]{3}) (?!0000)([0-9]{4}), ([0-9]{2}):([0-9]{2})\z"
 _ISO = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from liftlake import schemas
 from liftlake.functions.paths import EXPORT_NAME
+from liftlake.functions.times import EPOCH, time_literal
 from liftlake.plans import exports
 from liftlake.session import task_count
 from liftlake.sources import file_tasks
@@ -63,12 +64,11 @@ class LandingArea:
         stored_path = F.regexp_extract(location, in_folder, 2)
         decoded_path = F.try_url_decode(F.replace(stored_path, F.lit("+"), F.lit("%2B")))
         written_ms = F.unix_millis("modificationTime")
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         return listed.select(
             F.regexp_extract(location, in_folder, 1).try_cast("bigint").alias("athlete_id"),
             F.coalesce(decoded_path, stored_path).alias("path"),
             F.col("length").alias("size_bytes"),
-            (epoch + written_ms * F.expr("INTERVAL '0.001' SECOND")).alias("modified_at"),
+            (time_literal(EPOCH) + written_ms * F.expr("INTERVAL '0.001' SECOND")).alias("modified_at"),
             location.alias("location"),
             written_ms.alias("written_ms"),
         ).where(F.col("athlete_id").isNotNull())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from liftlake.functions.times import EPOCH, time_literal
 from liftlake.jobs.gold import refresh_sessions, replace_weeks, touched_weeks
 from liftlake.plans import gold
 from liftlake.schemas import EXERCISE
@@ -48,23 +49,13 @@ def total_weeks(warehouse: Warehouse, sets: DataFrame, every: str | None = None)
 
 def track_records(warehouse: Warehouse, sets: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the records table current from typed rows. The state is one set per athlete and exercise."""
-    # The least of these is the heaviest set, then the earliest, then that with the most repetitions.
+    # The greatest of these is the heaviest set, then the earliest, then that with the most repetitions.
     rank = F.struct(
-        (-F.col("weight_lbs")).alias("minus_weight"),
-        F.isnull("end_time").alias("no_end"),
-        "end_time",
-        F.isnull("reps").alias("no_reps"),
-        (-F.col("reps")).alias("minus_reps"),
-    )
-    records = (
-        sets.where(F.col("weight_lbs").isNotNull())
-        .groupBy(*EXERCISE)
-        .agg(F.min(rank).alias("best"))
-        .select(
-            *EXERCISE,
-            (-F.col("best.minus_weight")).alias("pr_weight_lbs"),
-            (-F.col("best.minus_reps")).alias("pr_reps"),
-            F.col("best.end_time").alias("achieved_at"),
-        )
+        F.col("weight_lbs").alias("pr_weight_lbs"),
+        (time_literal(EPOCH) - F.col("end_time")).alias("earliness"),
+        F.col("reps").alias("pr_reps"),
+        F.col("end_time").alias("achieved_at"),
     )
+    best = sets.where(F.col("weight_lbs").isNotNull()).groupBy(*EXERCISE).agg(F.max(rank).alias("best"))
+    records = best.select(*EXERCISE, "best.*")
     return start(warehouse, "track_records", records, lambda tx, batch: tx.upsert(PERSONAL_RECORDS, batch), every)

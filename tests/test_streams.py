@@ -1,5 +1,7 @@
 """Streams give the same tables however their input is cut into batches and wherever they stop."""
 
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from liftlake import tables
-from liftlake.queries import expected
+from liftlake.queries import expected, streams
 from liftlake.queries.snapshot import COLUMNS, Snapshot
 from liftlake.sources.location import Location
 from liftlake.streaming import bronze, gold, raw
 from liftlake.streaming.runner import parquet_stream
 from tests.compare import assert_same, connect
+from tests.samples import tuples, typed_set, write_snapshot
 
 # Each stream's job, its input, the tables it starts from and the table it keeps.
 STREAMS = {
@@ -68,3 +71,10 @@ def test_batches_and_stops_do_not_change_the_result(small_session, messy_dir, tm
     with connect(messy_dir) as database:
         wanted = database.sql(expected.sql(name))
         assert_same(warehouse.read(kept).select(*wanted.columns), wanted)
+
+
+def test_a_record_keeps_all_its_digits(small_session, tmp_path):
+    largest = Decimal(10**38 - 1)
+    snapshot = write_snapshot(tmp_path, stored_sets=[typed_set(1, date(2026, 7, 1), weight_lbs=largest, reps=largest)])
+    records = streams.stream_personal_records(small_session, snapshot)
+    assert tuples(records, "pr_weight_lbs", "pr_reps") == [(largest, largest)]
