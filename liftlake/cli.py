@@ -80,6 +80,11 @@ def _restart(spark: SparkSession, args: Namespace) -> int:
     return _report(weekly.restart(_warehouse(spark, args)), args)
 
 
+def _redo(spark: SparkSession, args: Namespace) -> int:
+    """Roll back athletes whom an earlier export keeps failing, and run them from their newest load alone."""
+    return _report(weekly.redo(_warehouse(spark, args), args.athletes), args)
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> int:
     """Remake bronze and gold in full and show the data tests that fail. No mark moves."""
     failing = rebuild.rebuild(_warehouse(spark, args), args.layers, args.decimals).where("failing_rows > 0")
@@ -185,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("backfill", _backfill).add_argument("athletes", type=int, nargs="+", help="the athletes' ids")
     add("restart", _restart)
+    add("redo", _redo).add_argument("athletes", type=int, nargs="+", help="the athletes' ids")
 
     options = add("rebuild", _rebuild)
     options.add_argument("--layers", nargs="+", choices=rebuild.BUILDABLE_LAYERS, default=rebuild.BUILDABLE_LAYERS)

@@ -14,7 +14,7 @@ from liftlake.operators.joins import Lookup, summary_within
 from liftlake.plans.bronze import current_sets, decimals_of, has_key
 from liftlake.plans.loads import newest_loads
 from liftlake.plans.marks import Marks, once_past_mark
-from liftlake.schemas import ATHLETE, FIELDS, SET_KEY
+from liftlake.schemas import ATHLETE, FIELDS, LOAD, SET_KEY
 from liftlake.session import concurrently
 from liftlake.sources.scratch import materialize
 from liftlake.sources.warehouse import Transaction
@@ -100,6 +100,24 @@ def sync(tx: Transaction) -> DataFrame:
     return changes
 
 
+def roll_back(tx: Transaction, athletes: Lookup) -> None:
+    """Undo what the athletes' older loads left uncommitted, so that only their newest load counts.
+
+    A set that failed a run stays past the mark, so it would fail every later run too, even once the
+    export has been corrected. Raw keeps the older loads' rows, in the folders that merges skip. In
+    bronze, each set past the mark is dropped, or put back as the newest load has it.
+    """
+    raw, stored = athletes.keep(tx.read(RAW_SETS)), tx.read(BRONZE_SETS)
+    newest = newest_loads(raw)
+    older = materialize(newest.exclude(once_past_mark(raw)).select(*LOAD, "past_mark").distinct())
+    tx.append(RAW_SETS, tx.delete(RAW_SETS, older).withColumn("past_mark", F.lit(False)))
+    if tx.exists(BRONZE_SETS):
+        marked = Marks(tx.read(LOAD_CONTROL), athletes).attach(stored)
+        uncommitted = Lookup.of(marked.where(F.col("end_time") > F.col("mark")).select(*SET_KEY).distinct(), SET_KEY)
+        exported = current_sets(newest.keep(raw), decimals_of(stored), repeats=False)
+        tx.replace(BRONZE_SETS, uncommitted.keep(exported), uncommitted)
+
+
 def check(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
     """Run the table's data tests per athlete, and record and return the results."""
 

@@ -96,17 +96,24 @@ def backfill(warehouse: Warehouse, athlete_ids: Sequence[int], run_time: datetim
     """Run from the gate on for athletes whose export was put into its dated folder by hand."""
     with warehouse.transaction() as tx:
         land.register_placed_files(tx, athlete_ids)
-    chosen = warehouse.spark.createDataFrame([(i,) for i in set(athlete_ids)], "athlete_id bigint")
-    return run(warehouse, run_time=run_time, athletes=Lookup.of(chosen, ATHLETE))
+    return run(warehouse, run_time=run_time, athletes=_chosen(warehouse, athlete_ids))
 
 
-def restart(warehouse: Warehouse, run_time: datetime | None = None) -> Run:
+def restart(warehouse: Warehouse, run_time: datetime | None = None, athletes: Lookup | None = None) -> Run:
     """Finish the runs whose raw rows are loaded but not committed. No file is read."""
-    raw = marks.once_past_mark(warehouse.read(RAW_SETS))
+    raw = within(athletes, marks.once_past_mark(warehouse.read(RAW_SETS)))
     decisions = marks.uncommitted_runs(raw, marks.Marks(warehouse.read(LOAD_CONTROL)))
     return _finish(warehouse, _Progress.from_gate(decisions), run_time or now())
 
 
+def redo(warehouse: Warehouse, athlete_ids: Sequence[int], run_time: datetime | None = None) -> Run:
+    """Roll back the athletes' failed runs and run them from their newest load alone."""
+    athletes = _chosen(warehouse, athlete_ids)
+    with warehouse.transaction() as tx:
+        bronze.roll_back(tx, athletes)
+    return restart(warehouse, run_time, athletes)
+
+
 def check_new_rows(warehouse: Warehouse, athletes: Lookup | None = None) -> DataFrame:
     """The gate's decision on each athlete's newest landed export. Nothing is written."""
     newest = files.newest_exports(within(athletes, warehouse.read(LANDED_FILES)))
@@ -135,5 +142,9 @@ def _finish(warehouse: Warehouse, progress: _Progress, run_time: datetime, lookb
         return Run(marks.control_rows(progress.outcomes(), tx.read(LOAD_CONTROL)), progress.running, merge)
 
 
+def _chosen(warehouse: Warehouse, athlete_ids: Sequence[int]) -> Lookup:
+    return Lookup.of(warehouse.spark.createDataFrame([(i,) for i in set(athlete_ids)], "athlete_id bigint"), ATHLETE)
+
+
 def _failing(results: DataFrame) -> DataFrame:
     return results.where(~F.col("passed")).select("athlete_id")

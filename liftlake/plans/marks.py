@@ -39,7 +39,8 @@ def ends_after(mark: Column) -> Column:
 def once_past_mark(raw: DataFrame) -> DataFrame:
     """The raw table without the folders of rows that were not past the mark even when loaded.
 
-    Marks only rise, so those rows never will be. Of adopted rows nothing is known, and they stay.
+    A run only raises marks, so those rows never will be. Rows that were rolled back lie there too.
+    Of adopted rows nothing is known, and they stay.
     """
     return raw.where(F.isnull("past_mark") | F.col("past_mark"))
 

@@ -69,7 +69,7 @@ def linked_accounts(sets: DataFrame) -> DataFrame:
     """Every athlete with the group of accounts that share copied workouts with theirs."""
     comparable = none_null(["session_start_time", "session_end_time", "total_volume_lbs"])
     sessions = materialize(gold.session_volume(sets).where(comparable).select("athlete_id", *_SAME_WORKOUT))
-    linked = connected_components(star_edges(sessions, _SAME_WORKOUT, "athlete_id"))
+    linked = materialize(connected_components(star_edges(sessions, _SAME_WORKOUT, "athlete_id")))
     groups = linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     members = Lookup.of(groups, ["component"]).join(linked).withColumnRenamed("node", "athlete_id")
     return (

@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Raw text compresses about thirtyfold, so even a small split is worth a core.
+    # Raw text compresses about thirtyfold, so even a small split or partition is worth a core.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM interprets longer methods, and typing a row in a single one comes close.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams drop no row as late, so their state only grows and belongs on disk.

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from liftlake import Warehouse, tables
 from liftlake.jobs import bronze, control, gold, load, weekly
 from liftlake.plans.marks import INITIAL_MARK
+from liftlake.schemas import FIELDS
 from liftlake.sources.warehouse import View
 from tests.samples import end_of, export_text, logged_set, time_text, tuples, upload, uploads
 
@@ -31,13 +32,16 @@ EXPORTS = {
         MISDATED: [logged_set(JULY_8, end_time=time_text(datetime(2027, 7, 8, 19))), *WEEK_ONE],
         BAD_END: [logged_set(JULY_8, end_time="yesterday"), *WEEK_ONE],
         BAD_FILE: WEEK_TWO,
-        NO_KEY: [logged_set(JULY_8, set_index=None), *WEEK_ONE],
+        # This export also moves the end of a committed set past the mark.
+        NO_KEY: [logged_set(JULY_8, set_index=None), logged_set(JULY_1, 0, end_time=time_text(end_of(JULY_8)))],
         BAD_START: [logged_set(JULY_8, start_time="at six"), *WEEK_ONE],
         TWO_TITLES: [logged_set(JULY_8, 1, title="Second title"), *WEEK_TWO],
     },
     THIRD: {
         RESTING: [logged_set(JULY_15), *WEEK_ONE],
         MISDATED: [logged_set(JULY_15), logged_set(JULY_8, end_time=time_text(datetime(2028, 7, 8, 19))), *WEEK_ONE],
+        NO_KEY: WEEK_TWO,
+        BAD_START: WEEK_TWO,
         TWO_TITLES: [logged_set(JULY_8, 1), *WEEK_TWO],
     },
 }
@@ -165,6 +169,18 @@ def test_a_corrected_export_replaces_the_sets_of_a_failed_run(weeks):
     assert rows_of(TWO_TITLES, third, tables.SESSION_VOLUME, "title", "total_sets") == [("Legs", 2), ("Legs", 2)]
 
 
+def test_a_faulty_set_of_an_earlier_export_fails_every_run_until_it_is_rolled_back(weeks, tmp_path):
+    warehouse, stuck = continuing(weeks[THIRD], tmp_path), [NO_KEY, BAD_START]
+    outcomes = weekly.redo(warehouse, stuck, run_time(THIRD)).outcomes
+    assert tuples(outcomes, "athlete_id", "status") == [(who, "succeeded") for who in stuck]
+    for who in stuck:
+        assert weeks[THIRD].outcomes[who] == ("failed", "bronze", end_of(JULY_1))
+        sets, raw = tables.BRONZE_SETS, tables.RAW_SETS
+        assert rows_of(who, warehouse, sets, *FIELDS) == rows_of(STEADY, warehouse, sets, *FIELDS)
+        assert rows_of(who, warehouse, raw, *FIELDS) == rows_of(who, weeks[THIRD].tables, raw, *FIELDS)
+    assert state_of(RESTING, warehouse) == state_of(RESTING, weeks[THIRD].tables)
+
+
 def test_every_runs_outcomes_are_kept(weeks):
     assert rows_of(TWO_TITLES, weeks[THIRD].tables, tables.RUN_OUTCOMES, "run_time", "status", "failed_stage") == [
         (run_time(FIRST), "succeeded", None),
