@@ -47,7 +47,7 @@ def newest_exports(files: DataFrame) -> DataFrame:
 
 def not_yet_loaded(files: DataFrame, history: DataFrame) -> DataFrame:
     """The files that were never loaded as they are now; one that has changed loads again."""
-    return files.join(history, FILE_VERSION, "left_anti")
+    return files.join(history.select(*FILE_VERSION).distinct(), FILE_VERSION, "left_anti")
 
 
 def load_status(files: DataFrame, history: DataFrame) -> DataFrame:

@@ -31,6 +31,10 @@ class Location:
         """The location as other libraries spell it: percent-encoded, and ``s3`` for Hadoop's ``s3a``."""
         return re.sub(r"^s3a:", "s3:", self._path.toUri().toASCIIString())
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def parent(self) -> Location:
         return self._on_same_file_system(self._path.getParent())
@@ -41,6 +45,11 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
+    def last(self, pattern: str) -> Location | None:
+        """The last by name of this folder's files that match the glob pattern, if any does."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return self._on_same_file_system(matches[-1].getPath()) if matches else None
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -33,7 +33,7 @@ from liftlake.tables import LAYERS, Table
 
 _PUBLISHING = threading.Lock()
 _STREAM_PREFIX = "stream:"
-_WRITE_FOLDER = "/write=w"
+_WRITE = "write=w"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -48,7 +48,10 @@ class Upsert(NamedTuple):
 
 
 class _Entry(TypedDict):
-    """A table's column types, and its paths under each folder that partitions are named from."""
+    """A table's column types, and the paths of its data relative to each folder that holds some.
+
+    An attached folder is named by its URI, and the table's own relative to the root, which can thus be moved.
+    """
 
     columns: dict[str, str]
     paths: dict[str, list[str]]
@@ -91,17 +94,21 @@ class Warehouse:
     def unused_files(self, older_than: timedelta) -> DataFrame:
         """The ``path`` and ``size_bytes`` of data files that no published table needs any more.
 
-        They are left for the owner of the storage to delete, once no reader has them open.
-        ``older_than`` must exceed the longest job, whose files are not published yet.
+        They are left for the owner of the storage to delete, once no reader has them open and no
+        other warehouse has them attached. ``older_than`` must exceed the longest job, whose files
+        are not published yet.
         """
         view = self.view()
-        in_use = [(_plain(uri),) for table in view.tables() for uri in view.read(table).inputFiles()]
+        # Files are compared from their write folder on, however the root is spelled.
+        uris = [uri for table in view.tables() for uri in view.read(table).inputFiles()]
+        in_use = [(_plain(uri).rpartition(f"/{_WRITE}")[2],) for uri in uris]
         return (
             self.spark.read.format("binaryFile")
             .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
             .load([str(self.root / layer) for layer in LAYERS if (self.root / layer).exists()])
-            .where(F.col("path").contains(_WRITE_FOLDER) & (F.col("modificationTime") < F.now() - F.lit(older_than)))
-            .join(self.spark.createDataFrame(in_use, "path string"), "path", "left_anti")
+            .where(F.col("path").contains(f"/{_WRITE}") & (F.col("modificationTime") < F.now() - F.lit(older_than)))
+            .withColumn("file", F.substring_index("path", f"/{_WRITE}", -1))
+            .join(self.spark.createDataFrame(in_use, "file string"), "file", "left_anti")
             .select("path", F.col("length").alias("size_bytes"))
         )
 
@@ -125,13 +132,13 @@ class Warehouse:
         return self.root / f"_versions/{version:010d}.json"
 
     def _latest(self) -> tuple[int, dict[str, Any]]:
-        """The newest version and its state. Versions have no gaps, so doubling steps find it."""
-        version, step = self._known_version, 1
-        while step:
-            if self._version_file(version + step).exists():
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+        """The newest version and its state. Earlier files may be deleted, oldest first."""
+        version = self._known_version
+        if not self._version_file(version).exists():
+            newest = (self.root / "_versions").last("*.json")
+            version = int(newest.name.removesuffix(".json")) if newest else 0
+        while self._version_file(version + 1).exists():
+            version += 1
         self._known_version = version
         return version, json.loads(self._version_file(version).read_text()) if version else {}
 
@@ -161,8 +168,13 @@ class View:
     def _entry(self, table: Table) -> _Entry:
         return self._state.get(table.full_name, _Entry(columns=dict(table.columns), paths={}))
 
+    def _absolute(self, base: str) -> str:
+        return base if ":/" in base else str(self._root / base)
+
     def _scan(self, entry: _Entry, base: str, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(ddl(entry["columns"])).option("basePath", base).parquet(*paths)
+        folder = self._absolute(base)
+        reader = self.spark.read.schema(ddl(entry["columns"])).option("basePath", folder)
+        rows = reader.parquet(*[f"{folder}/{path}" for path in paths])
         return rows.selectExpr(*[f"`{name}`" for name in entry["columns"]])
 
     def _union(self, entry: _Entry, parts: list[DataFrame]) -> DataFrame:
@@ -181,7 +193,7 @@ class Transaction(View):
 
     def create(self, table: Table) -> None:
         """Create the table empty, with its declared columns, unless it exists."""
-        self._folder(table).make_folder()
+        (self._root / table.folder).make_folder()
         self._state[table.full_name] = self._entry(table)
 
     def attach(self, table: Table, source: str | View) -> None:
@@ -189,11 +201,12 @@ class Transaction(View):
         if self._entry(table)["paths"]:
             raise ValueError(f"{table.full_name} already holds data")
         if isinstance(source, View):
-            self._state[table.full_name] = copy.deepcopy(source._entry(table))
+            columns = source._entry(table)["columns"]
+            paths = {source._absolute(base): list(names) for base, names in source._entry(table)["paths"].items()}
         else:
-            path = Location(self.spark, source)
-            base = path.parent if path.is_file() else path
-            self._state[table.full_name] = _Entry(columns=dict(table.columns), paths={str(base): [str(path)]})
+            columns, path = table.columns, Location(self.spark, source)
+            paths = {str(path.parent): [path.name]} if path.is_file() else {str(path): [""]}
+        self._state[table.full_name] = _Entry(columns=dict(columns), paths=paths)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, which must have the table's column types."""
@@ -240,10 +253,10 @@ class Transaction(View):
             return self._union(entry, [])
         touched, stale = set(map(_plain, uris)), []
         for base, part in parts.items():
-            files = set(map(_plain, part.inputFiles()))
+            files, prefix = set(map(_plain, part.inputFiles())), f"{self._absolute(base)}/"
             if files & touched:
-                stale.append(self._scan(entry, base, sorted(files & touched)))
-                entry["paths"][base] = sorted(files - touched)
+                stale.append(self._scan(entry, base, [file.removeprefix(prefix) for file in sorted(files & touched)]))
+                entry["paths"][base] = [file.removeprefix(prefix) for file in sorted(files - touched)]
         entry["paths"] = {base: paths for base, paths in entry["paths"].items() if paths}
         matched, rows = Lookup(matches.select(*key), key, size_bytes, null_safe=True), self._union(entry, stale)
         self.append(table, matched.exclude(rows))
@@ -257,22 +270,18 @@ class Transaction(View):
         self._state[name] = batch_id
         return True
 
-    def _folder(self, table: Table) -> Location:
-        return self._root / f"{table.layer}/{table.name}"
-
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
         entry = self._entry(table)
         rows = rows.select(*entry["columns"])
         if dict(rows.dtypes) != entry["columns"]:
             raise TypeError(f"{table.full_name} holds {entry['columns']}, not {dict(rows.dtypes)}")
-        base = str(self._folder(table))
-        folder = f"{base}{_WRITE_FOLDER}{uuid4().hex}"
-        rows.write.partitionBy(list(table.partition_by)).parquet(folder)
-        return folder, self._scan(entry, base, [folder])
+        folder = _WRITE + uuid4().hex
+        rows.write.partitionBy(list(table.partition_by)).parquet(f"{self._absolute(table.folder)}/{folder}")
+        return folder, self._scan(entry, table.folder, [folder])
 
     def _add(self, table: Table, folder: str) -> None:
         entry = self._state.setdefault(table.full_name, self._entry(table))
-        entry["paths"].setdefault(str(self._folder(table)), []).append(folder)
+        entry["paths"].setdefault(table.folder, []).append(folder)
 
 
 def _plain(uri: str) -> str:

@@ -50,7 +50,8 @@ def upsert_batch(tx: Transaction, raw: DataFrame) -> Merge:
 def announce_new_sets(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append to ``bronze.new_sets``, once, each set that bronze lacked when the query started."""
     identity = ["athlete_id", *KEY_FIELDS]
-    stored = warehouse.read(BRONZE_SETS).select(*SET_KEY)
+    # Distinct, because a hot key on the right of an anti join cannot be split.
+    stored = warehouse.read(BRONZE_SETS).select(*SET_KEY).distinct()
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         # Written out first, or the anti joins would be pushed below the distinct and meet every copy.

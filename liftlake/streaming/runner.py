@@ -23,8 +23,7 @@ def parquet_stream(
     source = Location(spark, path)
     if source.is_file():
         # A file stream takes folders and patterns only, so the file is named as a pattern.
-        folder, _, name = str(source).rpartition("/")
-        path = f"{folder}/{{{name}}}"
+        path = f"{source.parent}/{{{source.name}}}"
     return spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
 
 

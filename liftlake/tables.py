@@ -26,6 +26,11 @@ class Table:
     def full_name(self) -> str:
         return f"{self.layer}.{self.name}"
 
+    @property
+    def folder(self) -> str:
+        """Where the table lies under a warehouse's root."""
+        return f"{self.layer}/{self.name}"
+
     @property
     def label(self) -> str:
         """The name under which reports and SQL refer to the table."""

@@ -1,5 +1,6 @@
 """Tables change together or not at all, and scratch space lies where the cluster says."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -120,7 +121,18 @@ def test_attached_data_is_never_changed(spark, warehouse, tmp_path):
     assert tuples(spark.read.parquet(source)) == [(1, "a"), (2, "b")]
 
 
-def test_unused_files_are_exactly_those_that_no_table_reads(warehouse):
+def test_a_warehouse_can_be_copied_elsewhere_without_its_early_versions(spark, warehouse, tmp_path):
+    for number in range(3):
+        fill(warehouse, NOTES, as_rows((number, "old")))
+    with warehouse.transaction() as tx:
+        tx.upsert(NOTES, batch(warehouse, (1, "new")))
+    shutil.copytree(tmp_path / "lake", tmp_path / "copy", ignore=shutil.ignore_patterns("*000[12].json*"))
+    notes = Warehouse(spark, str(tmp_path / "copy")).read(NOTES)
+    assert tuples(notes) == [(0, "old"), (1, "new"), (2, "old")]
+    assert all(local(uri).is_relative_to(tmp_path / "copy") for uri in notes.inputFiles())
+
+
+def test_unused_files_are_exactly_those_that_no_table_reads(spark, warehouse, tmp_path):
     fill(warehouse, NOTES, as_rows((1, "old")))
     superseded = list(map(local, warehouse.read(NOTES).inputFiles()))
     fill(warehouse, DRAFTS, as_rows((1, "a: 100%")))
@@ -129,6 +141,8 @@ def test_unused_files_are_exactly_those_that_no_table_reads(warehouse):
     assert [local(file.path) for file in warehouse.unused_files(timedelta(0)).collect()] == superseded
     assert warehouse.unused_files(timedelta(hours=1)).isEmpty()
     assert superseded[0].exists()
+    (tmp_path / "link").symlink_to(tmp_path / "lake")
+    assert Warehouse(spark, str(tmp_path / "link")).unused_files(timedelta(0)).count() == 1
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
