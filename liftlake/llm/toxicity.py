@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from liftlake.llm.columns import per_text
 from liftlake.llm.training import sample_texts, sigmoid
-from liftlake.llm.words import Words, hash_spans, lists, salted, tally
+from liftlake.llm.words import Words, bounds, hash_spans, lists, salted, tally
 from liftlake.sources.scratch import materialize_measured
 
 # Besides each word, its beginnings of these lengths in bytes are features, so that inflected forms share evidence.
 STEM_BYTES = (4, 5, 6)
 # A feature's count in toxic texts is lowered by this many standard errors before it is believed.
-DOUBT = 1.0
+DOUBT = 1.5
 TOXIC, UNLABELLED = 1, 0
+# A text scores as its worst passage of this many words. Passages overlap by half.
+PASSAGE_WORDS = 1024
 
 _SIEVE_BITS = 18
 
@@ -63,7 +65,7 @@ class ToxicityClassifier:
         if not toxic_texts:
             return cls(np.empty(0, np.uint64), np.empty(0), -np.inf)
         features = _telling_features(sample, prior * (texts - toxic_texts) / toxic_texts, max_features)
-        found = per_text(partial(_feature_lists, features), "array<long>", "text").alias("found")
+        found = F.sort_array(per_text(partial(_feature_lists, features), "array<long>", "text")).alias("found")
         table = sample.select(F.xxhash64("text", "label").alias("order"), "label", found).toArrow().sort_by("order")
         found = table["found"].combine_chunks()
         rows, columns = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
@@ -72,8 +74,8 @@ class ToxicityClassifier:
     def score(self, docs: DataFrame, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
         """Add ``score`` (the chance that the text is toxic) and ``predicted`` (1 from ``threshold`` on).
 
-        A feature counts once wherever it stands, so clean prose does not dilute an insult in a long
-        text. A null or empty text has no features and scores low. Rows stand alone and nothing is
+        A long text scores as its worst passage, so clean prose neither dilutes an insult nor adds up
+        to one. A null or empty text has no features and scores low. Rows stand alone and nothing is
         shuffled. Columns with these names are replaced and all others kept.
         """
         scores = per_text(partial(_scores, self.features, self.weights, self.bias), "double", text_column)
@@ -122,41 +124,50 @@ def _telling_features(sample: DataFrame, scale: float, limit: int) -> np.ndarray
     return np.sort(np.array([row.feature for row in best.collect()], np.int64).view(np.uint64))
 
 
-def _hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word and stem."""
+def _hashes(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The texts' words, and for every word and stem the word's place and the hash."""
     words = Words(pc.utf8_lower(texts), bare=True)
-    owners, hashes = [words.text], [words.hashes()]
+    places, hashes = [np.arange(len(words))], [words.hashes()]
     for size in STEM_BYTES:
-        longer = np.flatnonzero(words.ends - words.starts > size)
-        starts = words.starts[longer]
-        owners.append(words.text[longer])
+        places.append(np.flatnonzero(words.ends - words.starts > size))
+        starts = words.starts[places[-1]]
         hashes.append(hash_spans(words.data, starts, starts + size))
-    return np.concatenate(owners), np.concatenate(hashes)
+    return words, np.concatenate(places), np.concatenate(hashes)
 
 
-def _hash_lists(texts: pa.Array) -> pa.Array:
-    owners, hashes = _hashes(texts)
-    once, _ = tally(salted(hashes, owners))
-    once = once[np.argsort(owners[once])]
-    return lists(np.bincount(owners[once], minlength=len(texts)), hashes[once].view(np.int64))
-
-
-def _found(features: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and the number of a feature that it has, in order. A sieve spares most searches."""
-    owners, hashes = _hashes(texts)
+def _found(features: np.ndarray, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+    """As ``_hashes``, for the model's features alone and with their numbers. A sieve spares most searches."""
+    words, places, hashes = _hashes(texts)
     sieve = np.zeros(2**_SIEVE_BITS, bool)
     sieve[features >> (64 - _SIEVE_BITS)] = True
     maybe = np.flatnonzero(sieve[hashes >> (64 - _SIEVE_BITS)])
     numbers = np.searchsorted(features, hashes[maybe], "right") - 1
     same = features[numbers] == hashes[maybe]
-    return np.divmod(np.unique(owners[maybe[same]] * len(features) + numbers[same]), max(len(features), 1))
+    return words, places[maybe[same]], numbers[same].view(np.uint64)
+
+
+def _per_text(words: Words, places: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Each text's different values."""
+    owners = words.text[places]
+    once, _ = tally(salted(values, owners))
+    once = once[np.argsort(owners[once])]
+    return lists(np.bincount(owners[once], minlength=len(words.counts)), values[once].view(np.int64))
+
+
+def _hash_lists(texts: pa.Array) -> pa.Array:
+    return _per_text(*_hashes(texts))
 
 
 def _feature_lists(features: np.ndarray, texts: pa.Array) -> pa.Array:
-    owners, numbers = _found(features, texts)
-    return lists(np.bincount(owners, minlength=len(texts)), numbers)
+    return _per_text(*_found(features, texts))
 
 
 def _scores(features: np.ndarray, weights: np.ndarray, bias: float, texts: pa.Array) -> pa.Array:
-    owners, numbers = _found(features, texts)
-    return pa.array(sigmoid(bias + np.bincount(owners, weights[numbers], len(texts))))
+    words, places, numbers = _found(features, texts)
+    stride, owners = PASSAGE_WORDS // 2, words.text[places]
+    edges = bounds(words.counts // stride + 2)
+    earlier = edges[owners] + (places - words.edges[owners]) // stride
+    passages, numbers = np.concatenate([earlier, earlier + 1]), np.tile(numbers, 2)
+    once, _ = tally(salted(numbers, passages))
+    evidence = np.bincount(passages[once], weights[numbers[once]], edges[-1])
+    return pa.array(sigmoid(bias + np.maximum.reduceat(evidence, edges[:-1])))
