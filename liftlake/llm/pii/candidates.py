@@ -44,7 +44,7 @@ LOOSE = (
     Generator("ip", "[:=]", r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+(?![\w:])"),
     Generator("secret", "[:=]", r"""(?<=[:=] ?["']?)[^\s"':=,;&]{6,}+"""),
     Generator("secret", "[0-9]|AKIA", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9]|AKIA)[\w+/-]{16,}+"),
-    Generator("card", "[0-9]", r"(?<![0-9])[0-9](?:[ .-]?[0-9]){12,18}(?![0-9])"),
+    Generator("card", "[0-9]", r"(?<![0-9])[0-9]{4}([ .-]?)(?:[0-9]\1?){8,14}[0-9](?![0-9])"),
     Generator("phone", "[0-9]", r"(?<![\w+(])[+(]?[0-9][0-9 ()./-]{5,18}[0-9](?![0-9])"),
     Generator("national_id", "[0-9]", r"(?<![0-9])[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),
     Generator("iban", "[0-9]", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
