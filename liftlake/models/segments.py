@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftlake.session import task_count
 from liftlake.sources.scratch import materialize
 
 SHARES = ["weighted_share", "cardio_share", "high_rep_share"]
 HIGH_REPS = 10
-SEED = 7
+# The search ends when no centre moves further than this, or after so many steps.
+TOLERANCE, MAX_STEPS = 0.005, 30
+
+Centre = tuple[float, ...]
 
 
 def segment_athletes(sets: DataFrame, segments: int = 4) -> DataFrame:
-    """Each athlete's three shares and the ``segment`` whose centre is nearest to them."""
+    """Each athlete's three shares and the ``segment`` whose k-means centre is nearest to them.
+
+    The start is chosen from the values alone and the means are summed as decimals, so neither the
+    partitioning nor the size of the cluster changes a segment.
+    """
     conditions = [
         F.col("weight_lbs").isNotNull(),
         F.col("distance_miles").isNotNull() | F.col("duration_seconds").isNotNull(),
@@ -27,24 +34,32 @@ def segment_athletes(sets: DataFrame, segments: int = 4) -> DataFrame:
             *[(F.count_if(meets) / F.count("*")).alias(name) for name, meets in zip(SHARES, conditions)]
         )
     )
-    distances = F.array(
-        *[sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre)) for centre in _centres(athletes, segments)]
-    )
-    return athletes.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    centres = _farthest_first(athletes, segments)
+    for _ in range(MAX_STEPS):
+        before, centres = centres, _means(athletes, _nearest(centres)) or centres
+        if len(before) == len(centres) and max(map(math.dist, before, centres)) <= TOLERANCE:
+            break
+    return athletes.withColumn("segment", _nearest(sorted(centres)))
 
 
-def _centres(athletes: DataFrame, segments: int) -> list[list[float]]:
-    """The k-means centres in ascending order.
+def _farthest_first(athletes: DataFrame, count: int) -> list[Centre]:
+    """The overall mean, then again and again the mix farthest from all centres so far; of several, the least."""
+    centres = _means(athletes, F.lit("all")) or [(0.0,) * len(SHARES)]
+    for _ in range(count - 1):
+        farthest = athletes.select(*SHARES).orderBy(F.array_min(_distances(centres)).desc(), *SHARES)
+        centres += map(tuple, farthest.take(1))
+    return centres
 
-    K-means draws its start per partition. The different mixes are therefore laid out by value
-    first, which makes every run draw the same.
-    """
-    mixes = athletes.groupBy(*SHARES).count()
-    # K-means fails unless it can start from as many different points as it has centres.
-    few = mixes.select(*SHARES).take(segments + 1)
-    if len(few) <= segments:
-        return sorted(map(list, few)) or [[0.0] * len(SHARES)]
-    laid_out = mixes.repartition(task_count(athletes.sparkSession), *SHARES).sortWithinPartitions(*SHARES)
-    points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(laid_out)
-    model = KMeans(k=segments, initSteps=segments, seed=SEED, weightCol="count", tol=1e-3).fit(points)
-    return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
+
+def _means(athletes: DataFrame, group: Column) -> list[Centre]:
+    means = [F.avg(F.col(name).cast("decimal(18,15)")).cast("double") for name in SHARES]
+    return [row[1:] for row in sorted(athletes.groupBy(group).agg(*means).collect())]
+
+
+def _distances(centres: Sequence[Centre]) -> Column:
+    return F.array(*[sum((F.col(name) - at) ** 2 for name, at in zip(SHARES, centre)) for centre in centres])
+
+
+def _nearest(centres: Sequence[Centre]) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
