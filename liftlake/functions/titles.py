@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import unicodedata
-
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,5 +12,9 @@ def plain_form(title: Column) -> Column:
 
     Spark has no Unicode normalisation, so that step runs in Python. Apply it to distinct titles.
     """
-    composed = F.udf(lambda text: text and unicodedata.normalize("NFC", text).lower(), "string", useArrow=True)
+
+    @F.pandas_udf("string")
+    def composed(titles: pd.Series) -> pd.Series:
+        return titles.str.normalize("NFC").str.lower()
+
     return F.trim(F.regexp_replace(composed(title), r"\s+", " "))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftlake.functions.keys import none_null
+from liftlake.operators.components import connected_components
 from liftlake.operators.joins import Lookup
 from liftlake.operators.ranking import first_per_group, top_per_group
 from liftlake.plans import gold
 from liftlake.plans.bronze import current_sets, decimals_of
 from liftlake.plans.marks import Marks
 from liftlake.schemas import EXERCISE
+from liftlake.sources.scratch import materialize
 
 # Longer sets measure endurance and say little about a single lift.
 MAX_ESTIMATE_REPS = 12
@@ -93,10 +95,15 @@ def estimated_maxima(sets: DataFrame) -> DataFrame:
 def under_suggested_titles(records: DataFrame, suggestions: DataFrame) -> DataFrame:
     """Personal records with the variant spellings of an exercise taken together.
 
+    Suggestions are followed to their end, the one title among those linked that suggests itself.
     The best of the records per spelling is the record over all of them, so no set is read again.
     """
-    titles = Lookup.of(suggestions.select("exercise_title", "suggested_title"), ["exercise_title"])
-    renamed = titles.join(records).withColumn("exercise_title", F.col("suggested_title"))
+    links = materialize(suggestions.select(F.col("exercise_title").alias("a"), F.col("suggested_title").alias("b")))
+    linked = materialize(connected_components(links))
+    ends = linked.join(links.where("a = b"), F.col("node") == F.col("a")).select("component", F.col("a").alias("end"))
+    titles = linked.join(ends, "component").select(F.col("node").alias("exercise_title"), "end")
+    renamed = Lookup.of(titles, ["exercise_title"]).join(records, "left")
+    renamed = renamed.withColumn("exercise_title", F.coalesce("end", "exercise_title"))
     return gold.best_records(renamed.select(*records.columns))
 
 
