@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.functions.casts import safe_timestamp
@@ -16,9 +16,9 @@ from liftlake.operators.joins import summary_within
 from liftlake.operators.ranking import first_per_group
 from liftlake.plans import gold
 from liftlake.plans.bronze import current_sets, decimals_of, has_key, set_key, type_sets
-from liftlake.plans.loads import end_times, in_load_order, newest_load_first, newest_loads
+from liftlake.plans.loads import end_times, in_load_order, newest_load_first, newest_loads, numbered_loads
 from liftlake.plans.marks import Marks
-from liftlake.schemas import ATHLETE, FIELDS, LOAD, SET_KEY, WEEK
+from liftlake.schemas import ATHLETE, FIELDS, KEY_FIELDS, LOAD, SET_KEY, WEEK
 
 
 def load_audit(raw: DataFrame) -> DataFrame:
@@ -76,21 +76,41 @@ def late_rows(raw: DataFrame, stored: DataFrame, marks: Marks) -> DataFrame:
 
 
 def lookback_coverage(raw: DataFrame, stored: DataFrame, marks: Marks, lookback_days: Sequence[int]) -> DataFrame:
-    """Per lookback, the missing sets that it would and would not recover, and the stored ones it would merge again."""
-    stored_already, within = F.col("is_stored"), F.col("days_behind") < F.col("lookback_days")
+    """Per lookback, the missing sets that it would and would not recover, and the stored ones it would merge again.
+
+    As in a merge, the rows of all loads compete. ``only_in_older_loads`` counts the recovered sets that
+    the athlete's newest load lacks, which they may have deleted.
+    """
+    end, mark, missing = F.col("end_time"), F.col("mark"), F.isnull("is_stored")
+
+    def winner(days: int) -> Column:
+        best = F.max(F.when(end > mark - F.lit(timedelta(days=days)), F.struct("load_number", end)))
+        return F.struct(F.lit(days).alias("lookback_days"), (best["end_time"] <= mark).alias("looked_back"))
+
+    versions = (
+        numbered_loads(raw)
+        .join(raw.where(has_key()))
+        .groupBy("athlete_id", *KEY_FIELDS, "end_time")
+        .agg(F.max("load_number").alias("load_number"), F.bool_or("is_newest").alias("is_newest"))
+        .select("athlete_id", set_key(), safe_timestamp(end).alias("end_time"), "load_number", "is_newest")
+    )
+    sets = marks.attach(versions).groupBy(*SET_KEY, mark).agg(
+        F.bool_or(end <= mark).alias("behind"),
+        F.bool_or("is_newest").alias("in_newest"),
+        F.array(*map(winner, lookback_days)).alias("winners"),
+    )
     outcomes = {
-        "recovered_sets": within & ~stored_already,
-        "still_missed_sets": ~within & ~stored_already,
-        "remerged_sets": within & stored_already,
+        "recovered_sets": F.col("looked_back") & missing,
+        "only_in_older_loads": F.col("looked_back") & missing & ~F.col("in_newest"),
+        "still_missed_sets": F.isnull("looked_back") & missing,
+        "remerged_sets": F.col("looked_back") & ~missing,
     }
     return (
-        _behind_mark(raw, stored, marks)
-        .where(F.col("end_time").isNotNull())
-        .groupBy("is_stored", F.floor(F.col("minutes_behind") / (24 * 60)).alias("days_behind"))
-        .count()
-        .withColumn("lookback_days", F.explode(F.lit(list(lookback_days))))
+        sets.where("behind")
+        .join(_stored_keys(stored), SET_KEY, "left")
+        .select("is_stored", "in_newest", F.inline("winners"))
         .groupBy("lookback_days")
-        .agg(*[F.sum(F.when(meets, F.col("count")).otherwise(0)).alias(name) for name, meets in outcomes.items()])
+        .agg(*[F.count_if(meets).alias(name) for name, meets in outcomes.items()])
     )
 
 
@@ -165,9 +185,12 @@ def _behind_mark(raw: DataFrame, stored: DataFrame, marks: Marks) -> DataFrame:
         .groupBy(*SET_KEY)
         .agg(F.max(safe_timestamp(end)).alias("end_time"))
     )
-    stored_keys = stored.select(*SET_KEY).distinct().withColumn("is_stored", F.lit(True))
     return (
-        marks.attach(exported.join(stored_keys, SET_KEY, "left").fillna({"is_stored": False}))
+        marks.attach(exported.join(_stored_keys(stored), SET_KEY, "left").fillna({"is_stored": False}))
         .where(end.isNull() | (end <= mark))
         .withColumn("minutes_behind", F.floor((mark - end).cast("bigint") / 60))
     )
+
+
+def _stored_keys(stored: DataFrame) -> DataFrame:
+    return stored.select(*SET_KEY).distinct().withColumn("is_stored", F.lit(True))
