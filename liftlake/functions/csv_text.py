@@ -36,6 +36,11 @@ def is_well_quoted(content: Column) -> Column:
     return content.rlike(rf"\A{_BOM}?+{_FIELD}(?:(?:,|{_LINE_END}){_FIELD})*+\z")
 
 
+def has_header(content: Column) -> Column:
+    """Whether the file has a first record and that is well quoted. The rest is not looked at."""
+    return content.rlike(rf"\A{_BOM}?+{_LINE_END}*+(?!\z){_FIELD}(?:,{_FIELD})*+(?:{_LINE_END}|\z)")
+
+
 def is_well_formed(content: Column, width: int) -> Column:
     """Whether the file is well quoted and every record after the header has ``width`` fields."""
     header = rf"{_FIELD}(?:,{_FIELD})*+"

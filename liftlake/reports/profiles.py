@@ -76,10 +76,10 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def header_variants(files: DataFrame) -> DataFrame:
-    """Each different header among well-quoted files, the fields it lacks, and how widely and when it was seen."""
+    """Each different readable header, the fields it lacks, and how widely and when it was seen."""
     content, fields = F.col("content"), F.lit(FIELDS)
     headers = (
-        files.groupBy(F.when(csv_text.is_well_quoted(content), csv_text.header_names(content)).alias("names"))
+        files.groupBy(F.when(csv_text.has_header(content), csv_text.header_names(content)).alias("names"))
         .agg(
             F.count("*").alias("files"),
             F.count_distinct("athlete_id").alias("athletes"),
