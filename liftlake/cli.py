@@ -3,24 +3,27 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlake import schemas
 from liftlake.functions.times import now
-from liftlake.jobs import bronze, control, land, rebuild, replay, upkeep, weekly
+from liftlake.jobs import bronze, control, land, models, rebuild, recovery, replay, upkeep, weekly
+from liftlake.jobs.run_log import FAILED, SKIPPED, SUCCEEDED
 from liftlake.queries.catalog import all_queries
-from liftlake.queries.snapshot import WAREHOUSE_TABLES, Snapshot
+from liftlake.queries.snapshot import STATE_TABLES, Snapshot
 from liftlake.session import build_session
 from liftlake.sources.warehouse import Warehouse
 from liftlake.streaming import bronze as bronze_streams
 from liftlake.streaming import gold as gold_streams
 from liftlake.streaming import raw as raw_streams
 from liftlake.streaming.runner import parquet_stream
+from liftlake.tables import MODEL_ERRORS
 
 SOME_ATHLETES_FAILED = 3
 
@@ -33,6 +36,15 @@ STREAMS = {
     "total-sessions": (gold_streams.total_sessions, schemas.RAW_SETS),
     "total-weeks": (gold_streams.total_weeks, schemas.TYPED_SETS),
     "track-records": (gold_streams.track_records, schemas.TYPED_SETS),
+    "follow-uploads": (gold_streams.follow_uploads, schemas.UPLOADS),
+}
+# How a query's parameter is read from the command line, by its declared type.
+PARAMETER_TYPES = {
+    "datetime": datetime.fromisoformat,
+    "timedelta": lambda days: timedelta(days=float(days)),
+    "int": int,
+    "float": float,
+    "Sequence[int]": lambda numbers: [int(number) for number in numbers.split(",")],
 }
 
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -49,7 +61,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _setup(spark: SparkSession, args: Namespace) -> None:
     """Create the layers and tables that are missing, and register every known athlete."""
     if args.adopt:
-        Snapshot(spark, args.adopt).warehouse(*WAREHOUSE_TABLES, root=args.root)
+        snapshot = Snapshot(spark, args.adopt)
+        snapshot.warehouse(*STATE_TABLES, *filter(snapshot.has, ["task_runs"]), root=args.root)
     print(f"{control.set_up(_warehouse(spark, args)).count()} athletes registered")
 
 
@@ -85,11 +98,27 @@ def _redo(spark: SparkSession, args: Namespace) -> int:
     return _report(weekly.redo(_warehouse(spark, args), args.athletes), args)
 
 
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine the malformed exports that abort loads, and load the exports that they held up."""
+    _emit(recovery.recover_loads(_warehouse(spark, args), now()).where("action IN ('quarantined', 'recovered')"), args)
+
+
+def _build(spark: SparkSession, args: Namespace) -> int:
+    """Merge what is past the mark, then rebuild gold, and show the data tests that fail. No mark moves."""
+    return _report_tests(rebuild.build(_warehouse(spark, args), with_gold=not args.bronze_only), args)
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> int:
     """Remake bronze and gold in full and show the data tests that fail. No mark moves."""
-    failing = rebuild.rebuild(_warehouse(spark, args), args.layers, args.decimals).where("failing_rows > 0")
-    _emit(failing, args)
-    return 0 if failing.isEmpty() else SOME_ATHLETES_FAILED
+    return _report_tests(rebuild.rebuild(_warehouse(spark, args), args.layers, args.decimals), args)
+
+
+def _judge_models(spark: SparkSession, args: Namespace) -> None:
+    """Learn both models from the sets before a time, and record their errors on the later ones."""
+    with _warehouse(spark, args).transaction() as tx:
+        models.estimate_effort(tx, args.held_out_from)
+        models.forecast_volume(tx, args.held_out_from)
+    _emit(tx.read(MODEL_ERRORS), args)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -112,7 +141,7 @@ def _repair_marks(spark: SparkSession, args: Namespace) -> None:
 
 
 def _recluster(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite bronze in order of workout time, which makes later merges and gold builds cheaper."""
+    """Rewrite bronze as one folder per month, merging the small files that many runs leave."""
     with _warehouse(spark, args).transaction() as tx:
         upkeep.recluster_bronze(tx)
 
@@ -136,7 +165,13 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, or try a job, on a warehouse or snapshot folder, which is only read."""
-    _emit(all_queries()[args.name](spark, args.snapshot), args)
+    query, values = all_queries()[args.name], {}
+    parameters = dict(list(inspect.signature(query).parameters.items())[2:])
+    for name, _, text in (setting.partition("=") for setting in args.settings):
+        if name not in parameters:
+            raise SystemExit(f"{args.name} has no parameter {name!r}; it has: {', '.join(parameters) or 'none'}")
+        values[name] = PARAMETER_TYPES[parameters[name].annotation.removesuffix(" | None")](text)
+    _emit(query(spark, args.snapshot, **values), args)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -153,14 +188,20 @@ def _emit(rows: DataFrame, args: Namespace) -> None:
 def _report(run: weekly.Run, args: Namespace) -> int:
     """Print how many athletes ended how, and emit the failed ones for a scheduler to alert on."""
     counts = dict(run.outcomes.groupBy("status").count().collect())
-    statuses = (weekly.SUCCEEDED, weekly.SKIPPED, weekly.FAILED)
+    statuses = (SUCCEEDED, SKIPPED, FAILED)
     print(", ".join(f"{counts.get(status, 0)} {status}" for status in statuses))
-    if weekly.FAILED not in counts:
+    if FAILED not in counts:
         return 0
-    _emit(run.outcomes.where(run.outcomes["status"] == weekly.FAILED), args)
+    _emit(run.outcomes.where(run.outcomes["status"] == FAILED), args)
     return SOME_ATHLETES_FAILED
 
 
+def _report_tests(results: DataFrame, args: Namespace) -> int:
+    failing = results.where("failing_rows > 0")
+    _emit(failing, args)
+    return 0 if failing.isEmpty() else SOME_ATHLETES_FAILED
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="liftlake", description="Raw, bronze and gold tables for workout exports.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -191,6 +232,8 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill).add_argument("athletes", type=int, nargs="+", help="the athletes' ids")
     add("restart", _restart)
     add("redo", _redo).add_argument("athletes", type=int, nargs="+", help="the athletes' ids")
+    add("recover", _recover)
+    add("build", _build).add_argument("--bronze-only", action="store_true", help="stop after bronze and its tests")
 
     options = add("rebuild", _rebuild)
     options.add_argument("--layers", nargs="+", choices=rebuild.BUILDABLE_LAYERS, default=rebuild.BUILDABLE_LAYERS)
@@ -200,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     add("sync", _sync)
     add("repair-marks", _repair_marks)
     add("recluster", _recluster, emits=False)
+    add("judge-models", _judge_models).add_argument("held_out_from", type=datetime.fromisoformat, metavar="time")
 
     options = add("unused-files", _unused_files)
     options.add_argument("--older-than-days", type=int, default=7, metavar="N", help="default: %(default)s")
@@ -214,4 +258,5 @@ def _parser() -> argparse.ArgumentParser:
     options = add("query", _query, on_warehouse=False)
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     options.add_argument("snapshot", help="a warehouse folder, or a folder of <table>.parquet")
+    options.add_argument("settings", nargs="*", metavar="name=value", help="parameters: ISO times, days or numbers")
     return parser

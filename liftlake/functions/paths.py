@@ -1,4 +1,7 @@
-"""The layout of an athlete's landing folder: one ``dt=YYYY-MM-DD/export.csv`` per run date."""
+"""The layout of an athlete's landing folder: one ``dt=YYYY-MM-DD/export.csv`` per run date.
+
+An export that liftlake writes itself may go on in ``continued=<n>/export.csv`` within that dated folder.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +12,7 @@ EXPORT_NAME = "export.csv"
 
 # The paths that a load takes, and those among them that carry a run date.
 EXPORT_PATTERN = r".*dt=.*/export[.]csv"
-_DATED_EXPORT = r"dt=((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})/export[.]csv\z"
+_DATED_EXPORT = r"dt=((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})/(?:continued=([0-9]+)/)?export[.]csv\z"
 
 
 def is_export_path(path: Column) -> Column:
@@ -18,10 +21,21 @@ def is_export_path(path: Column) -> Column:
 
 
 def run_date_of(path: Column) -> Column:
-    """The real date in a path that ends in ``dt=YYYY-MM-DD/export.csv``, else null."""
+    """The real date in a path that ends in ``dt=YYYY-MM-DD/export.csv`` or continues such a file, else null."""
     return F.regexp_extract(path, _DATED_EXPORT, 1).try_cast("date")
 
 
-def export_path(run_date: Column) -> Column:
-    """The path of a run date's export."""
-    return F.concat(F.lit("dt="), run_date.cast("string"), F.lit(f"/{EXPORT_NAME}"))
+def export_path(run_date: Column, part: Column | int = 0) -> Column:
+    """The path of a run date's export, or of a later ``part`` of it."""
+    continued = F.when(F.lit(part) > 0, F.format_string("continued=%d/", F.lit(part))).otherwise("")
+    return F.concat(F.lit("dt="), run_date.cast("string"), F.lit("/"), continued, F.lit(EXPORT_NAME))
+
+
+def part_number(path: Column) -> Column:
+    """Which of its export's files the path names, from 0."""
+    return F.coalesce(F.regexp_extract(path, _DATED_EXPORT, 2).try_cast("bigint"), F.lit(0))
+
+
+def first_part(path: Column) -> Column:
+    """The path of the export that the file is, or continues."""
+    return F.regexp_replace(path, _DATED_EXPORT, f"dt=$1/{EXPORT_NAME}")

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftlake.functions.slices import by_month
+from liftlake.functions.times import time_literal
 from liftlake.operators.changes import DELETE, INSERT, UNCHANGED, label_changes, label_upserts
 from liftlake.operators.checks import run_checks
 from liftlake.operators.joins import Lookup, summary_within
 from liftlake.plans.bronze import current_sets, decimals_of, has_key
 from liftlake.plans.loads import newest_loads
-from liftlake.plans.marks import Marks, once_past_mark
+from liftlake.plans.marks import Marks, ends_after, once_past_mark
 from liftlake.schemas import ATHLETE, FIELDS, LOAD, SET_KEY
 from liftlake.session import concurrently
-from liftlake.sources.scratch import materialize
+from liftlake.sources.scratch import materialize, materialize_measured
 from liftlake.sources.warehouse import Transaction
 from liftlake.tables import BRONZE_CHECKS, BRONZE_RESULTS, BRONZE_SETS, KEYLESS_SETS, LOAD_CONTROL, RAW_SETS
 
@@ -37,6 +40,10 @@ class Merge:
         """The rows that came or went, which decide the gold rows that are now out of date."""
         return self.written.unionByName(self.replaced)
 
+    def failing(self, results: DataFrame) -> DataFrame:
+        """The ``athlete_id`` of each row set aside, and of each of the test ``results`` that did not pass."""
+        return results.where(~F.col("passed")).select(*ATHLETE).union(self.keyless.select(*ATHLETE))
+
 
 def refresh(tx: Transaction, decimals: int = 0) -> Merge:
     """Replace the table with one row per key from all raw loads. No mark applies."""
@@ -49,19 +56,19 @@ def refresh(tx: Transaction, decimals: int = 0) -> Merge:
     return Merge(written, before, keyless)
 
 
-def merge(
-    tx: Transaction, athletes: Lookup | None = None, lookback: timedelta = timedelta(0), rescan: bool = False
-) -> Merge:
-    """Upsert the raw rows past each athlete's mark, or build the table in full if there is none.
+def merge(tx: Transaction, athletes: Lookup | None = None, lookback: timedelta = timedelta(0)) -> Merge:
+    """Upsert the raw rows past the mark of the ``athletes``, or of everyone.
 
     Raw gains a whole history every week, but only the folders of rows that were past the mark when
-    loaded are read. A ``lookback`` reads the others too, and so does ``rescan``, which is for marks
-    that have been lowered since.
+    loaded are read, unless there is a ``lookback``. Of bronze, only the months of those rows are.
+
+    If there is no table, it is built in full and for everyone. Were it begun for a few athletes, the
+    others' first merge would find it there and never take their sets before the mark.
     """
     if not tx.exists(BRONZE_SETS):
         return refresh(tx)
     raw, decimals = tx.read(RAW_SETS), decimals_of(tx.read(BRONZE_SETS))
-    candidates = raw if lookback or rescan else once_past_mark(raw)
+    candidates = raw if lookback else once_past_mark(raw)
     admitted = Marks(tx.read(LOAD_CONTROL), athletes).admit(candidates, lookback)
     (written, replaced), keyless = concurrently(
         tx.spark,
@@ -79,8 +86,10 @@ def merge_changes(tx: Transaction, lookback: timedelta) -> DataFrame:
     """
     stored, marks = tx.read(BRONZE_SETS), Marks(tx.read(LOAD_CONTROL))
     if tx.exists(BRONZE_SETS):
-        changes = _changes(current_sets(marks.admit(tx.read(RAW_SETS), lookback), decimals_of(stored)), stored)
-        _apply(tx, changes)
+        admitted = current_sets(marks.admit(tx.read(RAW_SETS), lookback), decimals_of(stored))
+        batch, months = materialize_measured(admitted, F.collect_set(by_month()))
+        changes = _changes(batch, tx.read(BRONZE_SETS, months))
+        _apply(tx, changes, months)
     else:
         changes = refresh(tx).actions()
     return marks.attach(changes).withColumn("from_lookback", F.col("end_time") <= F.col("mark")).drop("mark")
@@ -118,6 +127,22 @@ def roll_back(tx: Transaction, athletes: Lookup) -> None:
         tx.replace(BRONZE_SETS, uncommitted.keep(exported), uncommitted)
 
 
+def withdraw_misdated(tx: Transaction, athletes: Lookup, limit: datetime) -> None:
+    """Take back the athletes' sets that end after ``limit``, and uncover those that their lowered marks admit.
+
+    Raw keeps every row, but the misdated ones move to the folders that merges skip, and the hidden
+    ones out of them. In bronze a misdated set is dropped, or put back as an earlier load had it.
+    """
+    raw, stored = Marks(tx.read(LOAD_CONTROL), athletes).attach(tx.read(RAW_SETS)), tx.read(BRONZE_SETS)
+    plausible = ~ends_after(time_literal(limit))
+    misfiled = raw.where(ends_after(F.col("mark")) & (F.coalesce("past_mark", F.lit(True)) != plausible))
+    workouts = materialize(misfiled.select(*LOAD, "end_time").distinct())
+    tx.append(RAW_SETS, tx.delete(RAW_SETS, workouts).withColumn("past_mark", plausible))
+    future = athletes.keep(stored.where(F.col("end_time") > time_literal(limit)))
+    misdated = Lookup.of(future.select(*SET_KEY).dropna().distinct(), SET_KEY)
+    tx.replace(BRONZE_SETS, misdated.keep(current_sets(raw.where(plausible), decimals_of(stored))), misdated)
+
+
 def check(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
     """Run the table's data tests per athlete, and record and return the results."""
 
@@ -132,6 +157,6 @@ def _changes(batch: DataFrame, stored: DataFrame, deletes: bool = False) -> Data
     return materialize(labelled.where(F.col("action") != UNCHANGED))
 
 
-def _apply(tx: Transaction, changes: DataFrame) -> None:
-    tx.delete(BRONZE_SETS, changes.where(F.col("action") != INSERT).select(*SET_KEY))
+def _apply(tx: Transaction, changes: DataFrame, months: Collection[int] | None = None) -> None:
+    tx.delete(BRONZE_SETS, changes.where(F.col("action") != INSERT).select(*SET_KEY), months)
     tx.append(BRONZE_SETS, changes.where(F.col("action") != DELETE))

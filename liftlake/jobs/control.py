@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.functions.times import time_literal
-from liftlake.jobs import bronze
+from liftlake.jobs import bronze, gold
 from liftlake.operators.joins import Lookup
 from liftlake.plans import marks, runs
 from liftlake.schemas import ATHLETE
+from liftlake.session import concurrently
+from liftlake.sources.scratch import materialize_measured
 from liftlake.sources.warehouse import Transaction, Warehouse
 from liftlake.tables import BRONZE_SETS, LANDED_FILES, LAYERS, LOAD_CONTROL, LOAD_HISTORY, RAW_SETS
 
@@ -51,8 +53,12 @@ def commit_passed_runs(tx: Transaction, attempts: DataFrame, run_time: datetime)
     Returns the control table, with ``advanced`` set on the rows that changed.
     """
     before = tx.read(LOAD_CONTROL)
-    passed = runs.passed_runs(attempts).join(before.select("athlete_id"), ATHLETE)
-    after = commit_marks(tx, marks.runs_to_commit(tx.read(RAW_SETS), marks.Marks(before), passed), run_time)
+    registered = runs.passed_runs(attempts).join(before.select("athlete_id"), ATHLETE)
+    (passed, run_dates), current = concurrently(
+        tx.spark, lambda: materialize_measured(registered, F.collect_set("dt")), lambda: marks.Marks(before)
+    )
+    raw = tx.read(RAW_SETS).where(F.col("dt").isin(run_dates))
+    after = commit_marks(tx, marks.runs_to_commit(raw, current, passed), run_time)
     compared = after.join(before.select("athlete_id", F.col("last_watermark_ts").alias("old_mark")), ATHLETE)
     return compared.withColumn("advanced", F.col("last_watermark_ts") > F.col("old_mark")).drop("old_mark")
 
@@ -60,8 +66,9 @@ def commit_passed_runs(tx: Transaction, attempts: DataFrame, run_time: datetime)
 def repair_future_marks(tx: Transaction, checked_at: datetime) -> DataFrame:
     """Pull each mark that lies after ``checked_at`` back to the athlete's last stored end that does not.
 
-    One workout dated next year hides every real one until then. Those already in raw are merged
-    here, and the next run takes the rest. Returns each ``old_mark`` and ``new_mark``.
+    One workout dated next year hides every real one until then. It is withdrawn, so that no restart
+    takes its end for the mark again. The hidden workouts already in raw are merged and tested, and gold
+    is rebuilt for those who pass; the next run moves their mark on. Returns each ``old_mark`` and ``new_mark``.
     """
     control, limit = tx.read(LOAD_CONTROL), time_literal(checked_at)
     future = control.where(F.col("last_watermark_ts") > limit)
@@ -81,6 +88,9 @@ def repair_future_marks(tx: Transaction, checked_at: datetime) -> DataFrame:
     )
     repaired = control.join(repairs.table, ATHLETE, "left")
     tx.replace(LOAD_CONTROL, repaired.withColumn("last_watermark_ts", F.coalesce("new_mark", "last_watermark_ts")))
-    if tx.exists(RAW_SETS) and tx.exists(BRONZE_SETS) and not repairs.is_empty:
-        bronze.merge(tx, repairs.by(ATHLETE), rescan=True)
+    if tx.exists(BRONZE_SETS) and not repairs.is_empty:
+        athletes = repairs.by(ATHLETE)
+        bronze.withdraw_misdated(tx, athletes, checked_at)
+        failing = bronze.merge(tx, athletes).failing(bronze.check(tx, athletes))
+        gold.build(tx, Lookup.of(athletes.table.subtract(failing.distinct()), ATHLETE))
     return repairs.table

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftlake.functions.slices import by_month, slices_of
 from liftlake.jobs import bronze
 from liftlake.operators.checks import run_checks
 from liftlake.operators.joins import Lookup, join_null_safe, summary_within
@@ -36,7 +37,7 @@ def build_records(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
 
 def build_weeks(tx: Transaction, sessions: DataFrame, athletes: Lookup | None = None) -> DataFrame:
     """Replace the weekly table, or the given athletes' part of it, by rolling up their sessions."""
-    return tx.replace(WEEKLY_TOTALS, _in_order(gold.weekly_totals(sessions)), athletes)
+    return tx.replace(WEEKLY_TOTALS, gold.weekly_totals(sessions), athletes)
 
 
 def build(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:
@@ -57,7 +58,8 @@ def refresh_sessions(tx: Transaction, moved: DataFrame) -> None:
         build_sessions(tx)
         return
     touched = Lookup.of(gold.with_session(moved).select(*SESSION).distinct(), SESSION, null_safe=True)
-    sets = touched.keep(gold.with_session(tx.read(BRONZE_SETS)))
+    months = slices_of(touched.table, by_month("session_start_time"))
+    sets = touched.keep(gold.with_session(tx.read(BRONZE_SETS, months)))
     tx.replace(SESSION_VOLUME, gold.session_volume(sets), touched)
 
 
@@ -76,16 +78,12 @@ def merge_and_refresh_weeks(tx: Transaction) -> DataFrame:
         build_weeks(tx, gold.session_volume(tx.read(BRONZE_SETS)))
     before = tx.read(WEEKLY_TOTALS).select(*WEEK, F.col("total_sets").alias("sets_before"))
     touched = touched_weeks(bronze.merge(tx).moved())
-    after = replace_weeks(tx, gold.session_volume(touched.keep(gold.with_week(tx.read(BRONZE_SETS)))), touched)
+    months = slices_of(touched.table, by_month("week_start"), by_month(F.date_add(F.to_date("week_start"), 6)))
+    after = replace_weeks(tx, gold.session_volume(touched.keep(gold.with_week(tx.read(BRONZE_SETS, months)))), touched)
     weeks = join_null_safe(join_null_safe(touched.table, after, WEEK, "left"), before, WEEK, "left")
     return weeks.fillna(0, ["num_workouts", "total_sets", "sets_before"])
 
 
 def replace_weeks(tx: Transaction, sessions: DataFrame, touched: Lookup) -> DataFrame:
     """Put the totals of ``sessions``, all those of the touched weeks, in place of these weeks."""
-    return tx.replace(WEEKLY_TOTALS, _in_order(gold.weekly_totals(sessions)), touched)
-
-
-def _in_order(weeks: DataFrame) -> DataFrame:
-    """Each athlete's weeks together and by date. The calendar bounds how many an athlete has."""
-    return weeks.repartition("athlete_id").sortWithinPartitions(*WEEK)
+    return tx.replace(WEEKLY_TOTALS, gold.weekly_totals(sessions), touched)

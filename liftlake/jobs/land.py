@@ -12,29 +12,39 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlake.functions.paths import export_path
+from liftlake.functions.paths import export_path, first_part, part_number
 from liftlake.functions.times import now, time_literal
 from liftlake.operators.joins import Lookup
 from liftlake.operators.ranking import first_per_group
 from liftlake.plans import exports, files
 from liftlake.plans.loads import newest_load_first
-from liftlake.schemas import FIELDS, FILE, LOAD, RUN, UPLOADS
-from liftlake.sources.warehouse import Transaction
-from liftlake.tables import LANDED_FILES, RAW_SETS
+from liftlake.schemas import FIELDS, FILE, FILE_VERSION, LOAD, RUN, UPLOADS
+from liftlake.sources.warehouse import Transaction, View
+from liftlake.tables import LANDED_FILES, QUARANTINED_FILES, RAW_SETS
 
 ROWS_PER_FILE = 10_000
 
 
+def landed_exports(view: View) -> DataFrame:
+    """The landed files that a gate or a load may take: those on an export path that are not quarantined."""
+    return files.only_exports(view.read(LANDED_FILES)).join(view.read(QUARANTINED_FILES), FILE_VERSION, "left_anti")
+
+
 def land_uploads(tx: Transaction, uploads: DataFrame) -> DataFrame:
     """Write uploaded exports to the paths they name, and return a receipt for each file written.
 
     The newest upload of a path stays. One that is not newer than the file already there is passed
-    over, so landing the same uploads again changes nothing.
+    over, so landing the same uploads again changes nothing. An upload replaces the whole export, so
+    any files that continued the earlier one are written empty.
     """
-    rank = F.struct("modified_at", "upload_id")
-    landed = tx.read(LANDED_FILES).select(*FILE, rank.alias("landed"))
-    candidates = files.present_exports(uploads.select(*UPLOADS)).join(landed, FILE, "left")
-    return _store(tx, candidates.where(F.isnull("landed") | (rank > F.col("landed"))).drop("landed"))
+    rank, landed = F.struct("modified_at", "upload_id"), tx.read(LANDED_FILES)
+    candidates = files.present_exports(uploads.select(*UPLOADS)).join(landed.select(*FILE, rank.alias("old")), FILE, "left")
+    newer = candidates.where(F.isnull("old") | (rank > F.col("old"))).drop("old")
+    continuations = landed.where((part_number(F.col("path")) > 0) & (F.col("size_bytes") > 0)).select(
+        "athlete_id", first_part(F.col("path")).alias("path"), F.col("path").alias("continuation")
+    )
+    emptied = newer.join(continuations, FILE).withColumns({"path": F.col("continuation"), "content": F.lit("")})
+    return _store(tx, newer.unionByName(emptied.drop("continuation").join(newer.select(*FILE), FILE, "left_anti")))
 
 
 def land_exports(tx: Transaction, uploads: DataFrame, run_date: date | None = None) -> DataFrame:
@@ -63,11 +73,13 @@ def land_file(tx: Transaction, athlete_id: int, path: str, run_date: date | None
 
 def register_placed_files(tx: Transaction, athlete_ids: Sequence[int] | None = None) -> DataFrame:
     """Take note of files that someone else put into the athletes' folders, or changed there."""
-    unknown = tx.landing.list(athlete_ids).join(
-        tx.read(LANDED_FILES), ["location", "size_bytes", "written_ms"], "left_anti"
-    )
-    blanks = {"upload_id": F.lit(None).cast("bigint"), "content_md5": F.lit(None).cast("string")}
-    return tx.upsert(LANDED_FILES, files.present_files(unknown.withColumns(blanks))).written
+    return register(tx, tx.landing.list(athlete_ids))
+
+
+def register(tx: Transaction, listed: DataFrame) -> DataFrame:
+    """Take note of the files in a listing that are not known as they are now, and return them."""
+    unknown = listed.join(tx.read(LANDED_FILES), ["location", "size_bytes", "written_ms"], "left_anti")
+    return tx.upsert(LANDED_FILES, files.present_files(unknown)).written
 
 
 def restore_exports(
@@ -75,16 +87,17 @@ def restore_exports(
 ) -> DataFrame:
     """Write the last raw load of each athlete and run date out as exports again; return the receipts.
 
-    A load of more than ``rows_per_file`` rows is spread over several files, so that no task holds
-    a whole one. A date is never spread over fewer files than before, so each of its earlier files
-    is replaced. Dates that raw or ``run_dates`` lacks are not touched.
+    A load of more than ``rows_per_file`` rows is spread over several files in its dated folder,
+    so that no task holds a whole one. The scan, the gate and the load take them as one export. A
+    date is never spread over fewer files than before, so each of its earlier files is replaced.
+    Dates that raw or ``run_dates`` lacks are not touched.
     """
     wanted = F.col("dt").isNotNull() if run_dates is None else F.col("dt").isin(list(run_dates))
     raw = tx.read(RAW_SETS).where(wanted).select(*LOAD, *FIELDS)
     earlier = (
         files.with_run_date(tx.read(LANDED_FILES))
         .groupBy(*RUN)
-        .agg((F.max(exports.part_number(F.col("path"))) + 1).alias("earlier_parts"))
+        .agg((F.max(part_number(F.col("path"))) + 1).alias("earlier_parts"))
     )
     loads = Lookup.of(
         first_per_group(raw.groupBy(*LOAD).count(), RUN, newest_load_first())

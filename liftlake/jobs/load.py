@@ -5,18 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.functions.times import time_literal
+from liftlake.jobs import land
 from liftlake.operators.joins import Lookup, row_bytes, within
 from liftlake.plans import exports, files
 from liftlake.plans.marks import ends_after, with_mark
-from liftlake.schemas import ATHLETE
+from liftlake.schemas import ATHLETE, STREAMED_UPLOAD
 from liftlake.session import concurrently
-from liftlake.sources.scratch import materialize_measured
+from liftlake.sources.scratch import materialize, materialize_measured
 from liftlake.sources.warehouse import Transaction
-from liftlake.tables import LANDED_FILES, LOAD_CONTROL, LOAD_HISTORY, RAW_SETS, REJECTED_FILES, UNREAD_RECORDS
+from liftlake.tables import LOAD_CONTROL, LOAD_HISTORY, RAW_SETS, REJECTED_FILES, UNREAD_RECORDS
 
 
 @dataclass(frozen=True)
@@ -33,21 +34,33 @@ def load_pending(tx: Transaction, run_time: datetime, athletes: Lookup | None =
     One bad file aborts its athlete's whole load: they get no rows and no history, so all their
     files are pending again once it has been replaced. Other athletes are not held up.
     """
-    landed = files.only_exports(within(athletes, tx.read(LANDED_FILES)))
-    pending = with_mark(files.not_yet_loaded(landed, tx.read(LOAD_HISTORY)), tx.read(LOAD_CONTROL))
-    return _load(tx, tx.landing.read(pending), run_time, streamed=False)
+    pending = files.not_yet_loaded(within(athletes, land.landed_exports(tx)), tx.read(LOAD_HISTORY))
+    pending = _with_load_time(tx, with_mark(pending, tx.read(LOAD_CONTROL)), run_time)
+    refused_bytes = F.sum(F.when(_refused(), row_bytes(pending.select(*ATHLETE))))
+    verdicts, size_bytes = materialize_measured(_verdicts(tx.landing.read(pending)), refused_bytes)
+    rejected = verdicts.where(_refused())
+    accepted = Lookup(rejected.select(*ATHLETE), ATHLETE, size_bytes or 0).exclude(verdicts)
+    changed = F.raise_error(F.format_string("%s changed while it was being loaded", "location"))
+    stamps = {"_loaded_at": F.col("loaded_at"), STREAMED_UPLOAD: F.lit(None).cast("bigint")}
+    contents = tx.landing.read(accepted).withColumns({"content": F.coalesce("content", changed), **stamps})
+    return _append(tx, contents, accepted.withColumn("streamed", F.lit(False)), rejected)
 
 
 def load_streamed(tx: Transaction, uploads: DataFrame, run_time: datetime) -> Load:
     """Load the exports among a stream's uploads, unless a weekly load already has.
 
-    Each upload stands alone: a bad one is refused and blocks no other.
+    Each upload stands alone: a bad one is refused and blocks no other. Its rows are stamped with
+    its own time and id, so a corrected upload wins in whichever batch and order it arrives.
     """
     # Its checkpoint keeps a stream from repeating itself. Its own history must not count too, or
     # one of two uploads with the same path, size and time could hide the other.
     history = tx.read(LOAD_HISTORY).where(~F.col("streamed").eqNullSafe(True))
     pending = files.not_yet_loaded(files.with_size(files.only_exports(uploads)), history)
-    return _load(tx, with_mark(pending, tx.read(LOAD_CONTROL)), run_time, streamed=True)
+    verdicts = materialize(_verdicts(pending))
+    stamps = {"_loaded_at": F.col("modified_at"), STREAMED_UPLOAD: F.col("upload_id")}
+    contents = with_mark(pending.where(exports.is_loadable()), tx.read(LOAD_CONTROL)).withColumns(stamps)
+    accepted = verdicts.where(~_refused()).withColumns({"loaded_at": time_literal(run_time), "streamed": F.lit(True)})
+    return _append(tx, contents, accepted, verdicts.where(_refused()))
 
 
 def salvage(tx: Transaction, candidates: DataFrame) -> DataFrame:
@@ -55,37 +68,43 @@ def salvage(tx: Transaction, candidates: DataFrame) -> DataFrame:
 
     The files and records that cannot are listed, with the reason, in ``raw.unread_records``.
     """
-    records = exports.read_by_header(candidates)
+    records = materialize(exports.read_by_header(candidates))
     tx.replace(UNREAD_RECORDS, records.where(F.col("left_out").isNotNull()))
     return records.where(F.isnull("left_out")).drop("left_out")
 
 
-def _load(tx: Transaction, pending: DataFrame, run_time: datetime, streamed: bool) -> Load:
-    """Check files that come with ``content`` and ``mark``; append their records and history, or list them."""
-    refused = F.col("reason") != exports.OK
-    refused_bytes = F.sum(F.when(refused, row_bytes(pending.select(*ATHLETE))))
-    # The files are copied along with their verdicts, so that what was checked is what loads.
-    (checked, size_bytes), load_time = concurrently(
-        tx.spark,
-        lambda: materialize_measured(pending.withColumn("reason", exports.verdict()), refused_bytes),
-        lambda: _after_earlier_loads(tx, run_time),
-    )
-    rejected, loaded_at = checked.where(refused), time_literal(load_time)
-    aborted = Lookup(rejected.select(*ATHLETE), ATHLETE, size_bytes or 0)
-    accepted = checked.where(~refused) if streamed else aborted.exclude(checked)
-    dated = files.with_run_date(accepted).select("athlete_id", "upload_id", "dt", "mark", "content")
-    stamps = {"_loaded_at": loaded_at, "past_mark": ends_after(F.col("mark"))}
+def _verdicts(contents: DataFrame) -> DataFrame:
+    return contents.withColumn("reason", exports.verdict()).drop("content")
+
+
+def _refused() -> Column:
+    return F.col("reason") != exports.OK
+
+
+def _append(tx: Transaction, contents: DataFrame, accepted: DataFrame, rejected: DataFrame) -> Load:
+    """Append the records of the accepted files' stamped ``contents`` and their history, and list the rejected."""
+    carried = ["athlete_id", "upload_id", "dt", "_loaded_at", STREAMED_UPLOAD, "mark", "content"]
+    records = exports.read_by_position(files.with_run_date(contents).select(carried))
     rows, _, listed = concurrently(
         tx.spark,
-        lambda: tx.append(RAW_SETS, exports.read_by_position(dated).withColumns(stamps)),
-        lambda: tx.append(LOAD_HISTORY, accepted.withColumns({"loaded_at": loaded_at, "streamed": F.lit(streamed)})),
+        lambda: tx.append(RAW_SETS, records.withColumn("past_mark", ends_after(F.col("mark")))),
+        lambda: tx.append(LOAD_HISTORY, accepted),
         lambda: tx.upsert(REJECTED_FILES, rejected),
     )
     return Load(rows, listed.written)
 
 
-def _after_earlier_loads(tx: Transaction, run_time: datetime) -> datetime:
-    """The run time, moved just past any load stamped as late, so that new files rank newest."""
-    later = tx.read(RAW_SETS).where(F.col("_loaded_at") >= time_literal(run_time))
-    latest = later.agg(F.max("_loaded_at")).first()[0]
-    return latest + timedelta(microseconds=1) if latest else run_time
+def _with_load_time(tx: Transaction, pending: DataFrame, run_time: datetime) -> DataFrame:
+    """Add ``loaded_at``: the run time, moved just past any of the athlete's own loads that is stamped as late.
+
+    So new files always rank newest. The history knows the stamps of all loads but adopted ones.
+    """
+    stamp = F.when(F.col("streamed"), F.col("modified_at")).when(~F.col("streamed"), F.col("loaded_at"))
+    adopted = tx.read(RAW_SETS).where(F.isnull("past_mark")).select("athlete_id", "_loaded_at")
+    later = (
+        adopted.union(tx.read(LOAD_HISTORY).select("athlete_id", stamp))
+        .where(F.col("_loaded_at") >= time_literal(run_time))
+        .groupBy("athlete_id")
+        .agg((F.max("_loaded_at") + F.lit(timedelta(microseconds=1))).alias("loaded_at"))
+    )
+    return pending.join(later, ATHLETE, "left").withColumn("loaded_at", F.coalesce("loaded_at", time_literal(run_time)))

@@ -1,15 +1,29 @@
-"""Ad hoc full builds. They never write the control table, so they cannot move a mark by accident."""
+"""Ad hoc builds. They never write the control table, so they cannot move a mark by accident."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from liftlake.jobs import bronze, gold
+from liftlake.operators.checks import NOT_NULL
+from liftlake.operators.joins import Lookup
+from liftlake.schemas import ATHLETE
 from liftlake.session import concurrently
 from liftlake.sources.warehouse import Warehouse
+from liftlake.tables import (
+    BRONZE_CHECKS,
+    BRONZE_RESULTS,
+    BRONZE_SETS,
+    GOLD_CHECKS,
+    GOLD_RESULTS,
+    KEYLESS_SETS,
+    RAW_SETS,
+)
 
 BUILDABLE_LAYERS = ("bronze", "gold")
 
@@ -29,3 +43,43 @@ def rebuild(warehouse: Warehouse, layers: Collection[str] = BUILDABLE_LAYERS, de
         if "gold" in layers:
             steps.append(lambda: gold.build(tx))
         return reduce(DataFrame.unionByName, concurrently(tx.spark, *steps))
+
+
+def build(warehouse: Warehouse, with_gold: bool = True) -> DataFrame:
+    """Merge the raw rows past the mark and test bronze; then rebuild and test gold for those who passed.
+
+    Returns every test for every athlete in raw or bronze, with its ``outcome``: pass, fail, or
+    skipped. A raw row that the merge sets aside fails the test that every set has a key.
+    """
+    test = ["table_name", "check_name", "column_name"]
+    with warehouse.transaction() as tx:
+        set_aside = bronze.merge(tx).keyless.select("athlete_id", F.lit(1).alias("keyless"))
+        results, checks = bronze.check(tx), BRONZE_CHECKS
+        seen = [results.select("athlete_id", "passed"), set_aside, tx.read(RAW_SETS).select("athlete_id")]
+        sound = F.coalesce(F.bool_and("passed"), F.lit(True)) & (F.count("keyless") == 0)
+        by_athlete = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), seen).groupBy("athlete_id")
+        athletes = Lookup.of(by_athlete.agg(F.count("keyless").alias("keyless"), sound.alias("sound")), ATHLETE)
+        if with_gold:
+            passing = replace(athletes, table=athletes.table.where("sound"))
+            results, checks = results.union(gold.build(tx, passing)), checks + GOLD_CHECKS
+
+    declared = F.array(*[F.struct(*map(F.lit, (check.table, check.kind, check.column))) for check in checks])
+    tests = athletes.table.select("*", F.inline(declared).alias(*test)).join(results, [*ATHLETE, *test], "left")
+    tested = F.col("sound") | (F.col("table_name") == BRONZE_SETS.label)
+    needs_key = (F.col("column_name") == "set_pk") & (F.col("check_name") == NOT_NULL)
+    failing = F.when(tested, F.zeroifnull("failing_rows") + F.when(needs_key, F.col("keyless")).otherwise(0))
+    return tests.select(
+        "athlete_id",
+        *test,
+        F.when(tested, F.zeroifnull("row_count")).alias("row_count"),
+        failing.alias("failing_rows"),
+        F.when(failing == 0, "pass").when(failing > 0, "fail").otherwise("skipped").alias("outcome"),
+    )
+
+
+def verdicts(warehouse: Warehouse) -> DataFrame:
+    """Per athlete, ``tests_passed``: whether all their recorded data tests passed and no row was set aside."""
+    view = warehouse.view()
+    results = view.read(BRONZE_RESULTS).union(view.read(GOLD_RESULTS)).select("athlete_id", "passed")
+    set_aside = view.read(KEYLESS_SETS).select("athlete_id", F.lit(False))
+    return results.union(set_aside).groupBy("athlete_id").agg(F.bool_and("passed").alias("tests_passed"))

@@ -33,10 +33,6 @@ def quarantine(tx: Transaction) -> DataFrame:
 
 
 def recluster_bronze(tx: Transaction) -> None:
-    """Rewrite bronze in order of workout time, merging the small files that many runs leave.
-
-    Merges mostly hit recent workouts, which then lie in few files. And a workout's sets lie side
-    by side, so a gold build sums them before it shuffles.
-    """
+    """Rewrite bronze as one folder per month, merging the small files that many runs leave."""
     if tx.exists(BRONZE_SETS):
-        tx.replace(BRONZE_SETS, tx.read(BRONZE_SETS).orderBy("start_time", "athlete_id", "set_pk"))
+        tx.replace(BRONZE_SETS, tx.read(BRONZE_SETS))

@@ -2,12 +2,11 @@
 
 All athletes go through each stage together, but succeed or fail on their own. Every stage is one
 transaction and gives the same tables when repeated, and the mark is written last. So a run that
-stops anywhere is finished by running it again.
+stops anywhere is finished by running it again, and the run log shows how far it came.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -17,16 +16,14 @@ from pyspark.sql import functions as F
 
 from liftlake.functions.times import now, time_literal
 from liftlake.jobs import bronze, control, gold, land, load
-from liftlake.operators.joins import Lookup, row_bytes, within
+from liftlake.jobs.run_log import RunLog
+from liftlake.operators.joins import Lookup, within
 from liftlake.plans import files, marks
+from liftlake.plans.runs import TASKS
 from liftlake.schemas import ATHLETE
-from liftlake.sources.scratch import materialize_measured
+from liftlake.session import concurrently
 from liftlake.sources.warehouse import Warehouse
-from liftlake.tables import BRONZE_SETS, KEYLESS_SETS, LANDED_FILES, LOAD_CONTROL, RAW_SETS, RUN_OUTCOMES
-
-log = logging.getLogger(__name__)
-
-SUCCEEDED, SKIPPED, FAILED = "succeeded", "skipped", "failed"
+from liftlake.tables import BRONZE_SETS, KEYLESS_SETS, LOAD_CONTROL, RAW_SETS, RUN_OUTCOMES
 
 
 @dataclass(frozen=True)
@@ -38,37 +35,6 @@ class Run:
     merge: bronze.Merge
 
 
-class _Progress:
-    """Each athlete's gate decision and the stage they failed at, if any. The rest are ``running``."""
-
-    def __init__(self, runs: DataFrame):
-        goes_on = (F.col("decision") == marks.RUN) & F.isnull("failed_stage")
-        self.runs, size_bytes = materialize_measured(runs, F.sum(F.when(goes_on, row_bytes(runs.select(*ATHLETE)))))
-        self.unharmed = self.runs.where(goes_on)
-        self.running = Lookup(self.unharmed.select(*ATHLETE), ATHLETE, size_bytes or 0)
-
-    @classmethod
-    def from_gate(cls, decisions: DataFrame) -> _Progress:
-        return cls(decisions.withColumn("failed_stage", F.when(F.col("decision") == marks.ERROR, "gate")))
-
-    def reaches(self, stage: str) -> bool:
-        log.info("stage %s: %s", stage, "skipped, nobody is left" if self.running.is_empty else "starting")
-        return not self.running.is_empty
-
-    def fail(self, stage: str, athletes: DataFrame) -> _Progress:
-        failed = athletes.select("athlete_id", F.lit(stage).alias("stage")).distinct()
-        runs = self.runs.join(failed, ATHLETE, "left")
-        return _Progress(runs.withColumn("failed_stage", F.coalesce("failed_stage", "stage")).drop("stage"))
-
-    def outcomes(self) -> DataFrame:
-        status = (
-            F.when(F.col("failed_stage").isNotNull(), FAILED)
-            .when(F.col("decision") == marks.RUN, SUCCEEDED)
-            .otherwise(SKIPPED)
-        )
-        return self.runs.select("athlete_id", status.alias("status"), "failed_stage")
-
-
 def run(
     warehouse: Warehouse,
     uploads: DataFrame | None = None,
@@ -84,12 +50,12 @@ def run(
     if uploads is not None:
         with warehouse.transaction() as tx:
             land.land_uploads(tx, within(athletes, uploads))
-    progress = _Progress.from_gate(check_new_rows(warehouse, athletes))
-    if progress.reaches("load"):
-        with warehouse.transaction() as tx:
-            loaded = load.load_pending(tx, run_time, progress.running)
-        progress = progress.fail("load", loaded.rejected)
-    return _finish(warehouse, progress, run_time, lookback)
+    decisions = files.with_run_date(check_new_rows(warehouse, athletes))
+    dated = decisions.withColumn("dt", F.coalesce("dt", F.lit(run_time.date())))
+    runs = RunLog(warehouse, dated, assumed=TASKS[: TASKS.index("gate")])
+    with warehouse.transaction() as tx:
+        runs.finish(tx, "load", load.load_pending(tx, run_time, runs.running).rejected if runs.starts("load") else None)
+    return _finish(warehouse, runs, run_time, lookback)
 
 
 def backfill(warehouse: Warehouse, athlete_ids: Sequence[int], run_time: datetime | None = None) -> Run:
@@ -101,9 +67,11 @@ def backfill(warehouse: Warehouse, athlete_ids: Sequence[int], run_time: datetim
 
 def restart(warehouse: Warehouse, run_time: datetime | None = None, athletes: Lookup | None = None) -> Run:
     """Finish the runs whose raw rows are loaded but not committed. No file is read."""
-    raw = within(athletes, marks.once_past_mark(warehouse.read(RAW_SETS)))
+    run_time, raw = run_time or now(), within(athletes, warehouse.read(RAW_SETS))
     decisions = marks.uncommitted_runs(raw, marks.Marks(warehouse.read(LOAD_CONTROL)))
-    return _finish(warehouse, _Progress.from_gate(decisions), run_time or now())
+    resumed = F.when(F.col("decision") == marks.RUN, F.coalesce("dt", F.lit(run_time.date())))
+    runs = RunLog(warehouse, decisions.withColumn("dt", resumed), assumed=TASKS[: TASKS.index("bronze")])
+    return _finish(warehouse, runs, run_time)
 
 
 def redo(warehouse: Warehouse, athlete_ids: Sequence[int], run_time: datetime | None = None) -> Run:
@@ -116,35 +84,36 @@ def redo(warehouse: Warehouse, athlete_ids: Sequence[int], run_time: datetime |
 
 def check_new_rows(warehouse: Warehouse, athletes: Lookup | None = None) -> DataFrame:
     """The gate's decision on each athlete's newest landed export. Nothing is written."""
-    newest = files.newest_exports(within(athletes, warehouse.read(LANDED_FILES)))
-    return marks.gate(warehouse.landing.read(marks.with_mark(newest, warehouse.read(LOAD_CONTROL))))
+    view = warehouse.view()
+    newest = files.newest_export_files(within(athletes, land.landed_exports(view)))
+    return marks.gate(warehouse.landing.read(marks.with_mark(newest, view.read(LOAD_CONTROL))))
 
 
-def _finish(warehouse: Warehouse, progress: _Progress, run_time: datetime, lookback: timedelta = timedelta(0)) -> Run:
-    """The stages after the load. Each is skipped when nobody is left for it."""
-    if progress.reaches("bronze"):
-        with warehouse.transaction() as tx:
-            merge = bronze.merge(tx, progress.running, lookback)
-            results = bronze.check(tx, progress.running)
-        set_aside = progress.running.keep(merge.keyless.select("athlete_id"))
-        progress = progress.fail("bronze", _failing(results).union(set_aside))
-    else:
-        no_sets = warehouse.read(BRONZE_SETS).limit(0)
-        merge = bronze.Merge(no_sets, no_sets, warehouse.read(KEYLESS_SETS).limit(0))
-    if progress.reaches("gold"):
-        with warehouse.transaction() as tx:
-            results = gold.build(tx, progress.running)
-        progress = progress.fail("gold", _failing(results))
+def _finish(warehouse: Warehouse, runs: RunLog, run_time: datetime, lookback: timedelta = timedelta(0)) -> Run:
+    """The stages after the load. Each is only logged when nobody is left for it."""
+    with warehouse.transaction() as tx:
+        if runs.starts("bronze"):
+            # A first build takes everyone's sets, so then everyone's are tested.
+            built = runs.running if tx.exists(BRONZE_SETS) else None
+            merge = bronze.merge(tx, built, lookback)
+            failing = merge.failing(bronze.check(tx, built))
+            runs.finish(tx, "bronze", failing if built else runs.running.keep(failing))
+        else:
+            no_sets = tx.read(BRONZE_SETS).limit(0)
+            merge = bronze.Merge(no_sets, no_sets, tx.read(KEYLESS_SETS).limit(0))
+            runs.finish(tx, "bronze")
     with warehouse.transaction() as tx:
-        if progress.reaches("commit"):
-            control.commit_marks(tx, progress.unharmed, run_time)
-        tx.append(RUN_OUTCOMES, progress.outcomes().withColumn("run_time", time_literal(run_time)))
-        return Run(marks.control_rows(progress.outcomes(), tx.read(LOAD_CONTROL)), progress.running, merge)
+        runs.finish(tx, "gold", gold.build(tx, runs.running).where(~F.col("passed")) if runs.starts("gold") else None)
+    with warehouse.transaction() as tx:
+        outcomes, commits = runs.outcomes(), runs.starts("commit")
+        _, recorded, _ = concurrently(
+            tx.spark,
+            lambda: commits and control.commit_marks(tx, runs.unharmed(), run_time),
+            lambda: tx.append(RUN_OUTCOMES, outcomes.withColumn("run_time", time_literal(run_time))),
+            lambda: runs.finish(tx, "commit"),
+        )
+        return Run(marks.control_rows(recorded.drop("run_time"), tx.read(LOAD_CONTROL)), runs.running, merge)
 
 
 def _chosen(warehouse: Warehouse, athlete_ids: Sequence[int]) -> Lookup:
     return Lookup.of(warehouse.spark.createDataFrame([(i,) for i in set(athlete_ids)], "athlete_id bigint"), ATHLETE)
-
-
-def _failing(results: DataFrame) -> DataFrame:
-    return results.where(~F.col("passed")).select("athlete_id")

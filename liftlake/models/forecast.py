@@ -20,9 +20,10 @@ HORIZON_WEEKS = 4
 WEEKLY_DECAY = 0.8
 # The earlier cutoffs to learn from, in weeks from the real one. Their horizons end before it.
 TRAINING_CUTOFFS = [-4, -6, -8, -10]
-# Longer idle spells and greater shares count as these.
+# In learning, longer idle spells and greater shares and levels count as these.
 LONGEST_IDLE_WEEKS = 8
 GREATEST_SHARE = 4.0
+GREATEST_LEVEL = 1e8
 
 
 def forecast_volume(sets: DataFrame, cutoff: datetime) -> DataFrame:
@@ -34,7 +35,7 @@ def forecast_volume(sets: DataFrame, cutoff: datetime) -> DataFrame:
         outlooks.where((F.col("cutoff") < 0) & (level >= 1))
         .groupBy("idle_weeks")
         # Weighted by the root of the level, so that one shared account cannot decide for everyone.
-        .agg(F.percentile(share, 0.5, F.ceil(F.sqrt(level))).alias("share"))
+        .agg(F.percentile(share, 0.5, F.ceil(F.sqrt(F.least(level, F.lit(GREATEST_LEVEL))))).alias("share"))
     )
     unlearned = F.when(F.col("idle_weeks") < HORIZON_WEEKS, 1.0).otherwise(0.0)
     return (
@@ -63,17 +64,19 @@ def _outlooks(sets: DataFrame, cutoff: datetime) -> DataFrame:
     weeks = (
         sets.where(F.col("start_time") < time_literal(cutoff + timedelta(weeks=HORIZON_WEEKS)))
         .groupBy("athlete_id", F.floor(seconds / timedelta(weeks=1).total_seconds()).alias("week"))
-        .agg(gold.volume().alias("volume"))
+        .agg(*gold.total("total_volume_lbs", gold.set_volume(), gold.overflows()))
         .withColumn("cutoff", F.explode(F.lit([0, *TRAINING_CUTOFFS])))
     )
-    ahead = F.col("week") - F.col("cutoff")
+    volume, ahead = F.col("total_volume_lbs"), F.col("week") - F.col("cutoff")
     age = F.when(ahead < 0, -ahead - 1)
 
     def volume_between(first: int, last: int) -> Column:
-        return F.coalesce(F.try_sum(F.when(ahead.between(first, last), F.col("volume"))), F.lit(0))
+        inside = ahead.between(first, last)
+        return gold.whole_sum(F.zeroifnull(F.when(inside, volume)), inside & F.col("volume_overflow"))
 
-    # Whole pounds add up to the same sum in any order.
-    weighted = F.try_sum((F.col("volume") * F.pow(F.lit(WEEKLY_DECAY), age)).try_cast("bigint"))
+    # Sorted first, so that the sum does not depend on the order of the weeks. The calendar bounds their number.
+    terms = F.sort_array(F.collect_list(volume.cast("double") * F.pow(F.lit(WEEKLY_DECAY), age)))
+    weighted = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)
     weights = (1 - F.pow(F.lit(WEEKLY_DECAY), F.max(age) + 1)) / (1 - WEEKLY_DECAY)
     return (
         weeks.groupBy("athlete_id", "cutoff")

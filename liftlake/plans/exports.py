@@ -28,6 +28,11 @@ def has_expected_header() -> Column:
     return csv_text.header_names(F.col("content")).eqNullSafe(F.lit(FIELDS))
 
 
+def has_other_header() -> Column:
+    """Whether ``content`` has a readable header, and that is not the expected one."""
+    return csv_text.has_header(F.col("content")) & ~has_expected_header()
+
+
 def verdict() -> Column:
     """``OK`` for loadable ``content``, else what is wrong with it."""
     return (
@@ -108,8 +113,8 @@ def render(rows: DataFrame, parts: DataFrame) -> DataFrame:
     """One export file, as ``athlete_id``, ``path`` and ``content``, for each row of ``parts``.
 
     Both tables say which ``part`` of an athlete's run date they mean, and the caller keeps each part
-    small. Part 0 is the usual export; the others lie under ``part=<n>/``, where a load finds them
-    too. Records are sorted, so that a task that is run again writes the same bytes.
+    small. Part 0 is the usual export; the others continue it within its dated folder.
+    Records are sorted, so that a task that is run again writes the same bytes.
     """
     lines = rows.select(*RUN, "part", F.concat(csv_text.render_record(FIELDS), F.lit("\n")).alias("line"))
     bodies = (
@@ -117,19 +122,13 @@ def render(rows: DataFrame, parts: DataFrame) -> DataFrame:
         .groupBy(*RUN, "part")
         .agg(F.array_join(F.sort_array(F.collect_list("line")), "").alias("body"))
     )
-    folder = F.when(F.col("part") > 0, F.format_string("part=%d/", "part")).otherwise("")
     return bodies.select(
         "athlete_id",
-        F.concat(folder, export_path(F.col("dt"))).alias("path"),
+        export_path(F.col("dt"), F.col("part")).alias("path"),
         F.concat(F.lit(",".join(FIELDS) + "\n"), "body").alias("content"),
     )
 
 
-def part_number(path: Column) -> Column:
-    """Which of a run date's files ``render`` gave this path to, from 0."""
-    return F.coalesce(F.regexp_extract(path, r"\Apart=([0-9]+)/", 1).try_cast("bigint"), F.lit(0))
-
-
 def _without_content(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "content"]
 

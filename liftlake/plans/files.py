@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlake.functions.paths import is_export_path, run_date_of
+from liftlake.functions.paths import first_part, is_export_path, run_date_of
 from liftlake.operators.ranking import first_per_group
 from liftlake.schemas import ATHLETE, FILE, FILE_VERSION
 
@@ -45,6 +45,13 @@ def newest_exports(files: DataFrame) -> DataFrame:
     return first_per_group(only_exports(files), ATHLETE, _newest_first())
 
 
+def newest_export_files(landed: DataFrame) -> DataFrame:
+    """All files of each athlete's most recent export, each under the ``path`` of the first."""
+    export = first_part(F.col("path"))
+    newest = F.first(export).over(Window.partitionBy(*ATHLETE).orderBy(*_newest_first()))
+    return landed.withColumns({"path": export, "wanted": export == newest}).where("wanted").drop("wanted")
+
+
 def not_yet_loaded(files: DataFrame, history: DataFrame) -> DataFrame:
     """The files that were never loaded as they are now; one that has changed loads again."""
     return files.join(history.select(*FILE_VERSION).distinct(), FILE_VERSION, "left_anti")

@@ -2,6 +2,9 @@
 
 Strength and cardio sets share one table and fill different columns. Sums therefore stay null
 where nothing contributes: a run has no lifting volume, which is not the same as a volume of 0.
+
+A sum past 38 digits is null too, so that one absurd set fails nobody's run. A flag tells the two
+apart, and makes every sum that includes it null rather than partial.
 """
 
 from __future__ import annotations
@@ -9,22 +12,53 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftlake.functions.keys import none_null
 from liftlake.functions.times import week_start
 from liftlake.operators.ranking import first_per_group
 from liftlake.schemas import EXERCISE, SESSION, WEEK
 
 # The session totals that weeks, months and years add up.
 ROLLED_UP = ("total_sets", "total_volume_lbs", "total_cardio_duration_seconds", "total_cardio_distance_miles")
+# The totals that can overflow, each with its flag.
+OVERFLOWS = {
+    "total_volume_lbs": "volume_overflow",
+    "total_reps": "reps_overflow",
+    "total_cardio_duration_seconds": "duration_overflow",
+}
 
 
 def set_volume() -> Column:
-    """Weight times repetitions. Past 38 digits it is null, so one absurd set fails nobody's run."""
+    """Weight times repetitions; null past 38 digits."""
     return F.try_multiply("weight_lbs", "reps")
 
 
+def overflows() -> Column:
+    """Whether a set's own volume is too large to hold."""
+    return none_null(["weight_lbs", "reps"]) & set_volume().isNull()
+
+
 def volume() -> Column:
     """The summed volume of a group of sets."""
-    return F.try_sum(set_volume())
+    return whole_sum(set_volume(), overflows())
+
+
+def whole_sum(values: Column, overflowed: Column) -> Column:
+    """The sum of the values; null if it overflows or one of them has."""
+    return F.when(~F.bool_or(overflowed), F.try_sum(values))
+
+
+def total(name: str, values: Column | None = None, overflowed: Column | None = None) -> list[Column]:
+    """The named total, and its flag if it has one: of the given values, or else of smaller totals of that name."""
+    values = F.col(name) if values is None else values
+    if name not in OVERFLOWS:
+        return [F.sum(values).alias(name)]
+    overflowed = F.col(OVERFLOWS[name]) if overflowed is None else overflowed
+    flag = whole_sum(values, overflowed).isNull() & F.bool_or(overflowed | values.isNotNull())
+    return [whole_sum(values, overflowed).alias(name), flag.alias(OVERFLOWS[name])]
+
+
+def without_flags(totals: DataFrame) -> DataFrame:
+    return totals.drop(*OVERFLOWS.values())
 
 
 def with_session(sets: DataFrame) -> DataFrame:
@@ -44,17 +78,22 @@ def session_volume(sets: DataFrame) -> DataFrame:
         .groupBy(*SESSION)
         .agg(
             F.count("*").alias("total_sets"),
-            volume().alias("total_volume_lbs"),
-            F.try_sum("reps").alias("total_reps"),
-            F.try_sum("duration_seconds").alias("total_cardio_duration_seconds"),
+            *total("total_volume_lbs", set_volume(), overflows()),
+            *total("total_reps", F.col("reps"), F.lit(False)),
+            *total("total_cardio_duration_seconds", F.col("duration_seconds"), F.lit(False)),
             F.sum("distance_miles").alias("total_cardio_distance_miles"),
         )
     )
 
 
+def merged_sessions(parts: DataFrame) -> DataFrame:
+    """Session totals from the totals of parts of the sessions."""
+    return parts.groupBy(*SESSION).agg(*rolled_up(), *total("total_reps"))
+
+
 def rolled_up() -> list[Column]:
-    """The sums of the ``ROLLED_UP`` totals, under their own names."""
-    return [F.try_sum(name).alias(name) for name in ROLLED_UP]
+    """The sums of the ``ROLLED_UP`` totals and their flags, under their own names."""
+    return [column for name in ROLLED_UP for column in total(name)]
 
 
 def weekly_totals(sessions: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def advance(control: DataFrame, runs: DataFrame, run_time: datetime) -> DataFram
 
 
 def gate(newest: DataFrame) -> DataFrame:
-    """Decide from each athlete's one newest export and their ``mark`` whether the run has anything to do.
+    """Decide from the files of each athlete's newest export and their ``mark`` whether the run has anything to do.
 
     The end time is found by header name. A malformed file, or a record without a readable end,
     is an error: a mark taken from such a file could pass over rows that were never loaded.
@@ -112,11 +112,11 @@ def gate(newest: DataFrame) -> DataFrame:
         .withColumn("field", csv_text.written_field(F.col("record"), F.col("place")))
         .withColumn("text", csv_text.field_value(F.col("field")))
         .withColumn("end_time", safe_timestamp(F.col("text")))
-        .groupBy("athlete_id", "path", "mark", "loadable")
+        .groupBy("athlete_id", "path", "mark")
         .agg(
             F.max(end).alias("max_end_time"),
             F.count_if(end > F.col("mark")).alias("new_rows"),
-            (F.col("loadable") & (F.count(end) == F.count("record"))).alias("sound"),
+            (F.bool_and("loadable") & (F.count(end) == F.count("record"))).alias("sound"),
         )
     )
     return probed.select(
@@ -140,13 +140,16 @@ def probe_loads(raw: DataFrame, marks: Marks) -> DataFrame:
 def uncommitted_runs(raw: DataFrame, marks: Marks) -> DataFrame:
     """The gate's decision for each athlete in the raw table, without reading a file.
 
-    The next mark is the greatest end in any load; ``new_rows`` is that of the newest load with any.
+    The next mark is the greatest end in any load; ``dt`` and ``new_rows`` are those of the newest
+    load with any. Of the rows that were never past the mark, only the athlete is read.
     """
-    recency = F.when(F.col("new_rows") > 0, F.struct("_loaded_at", "dt"))
+    settled = raw.where(~F.col("past_mark")).select("athlete_id")
+    newest = F.max(F.when(F.col("new_rows") > 0, F.struct("_loaded_at", "dt", "new_rows")))
     return (
-        probe_loads(raw, marks)
+        probe_loads(once_past_mark(raw), marks)
+        .unionByName(settled.distinct(), allowMissingColumns=True)
         .groupBy("athlete_id")
-        .agg(F.max("max_end_time").alias("max_end_time"), F.max_by("new_rows", recency).alias("new_rows"))
+        .agg(F.max("max_end_time").alias("max_end_time"), *[newest[name].alias(name) for name in ("dt", "new_rows")])
         .withColumn("decision", F.when(F.col("new_rows") > 0, RUN).otherwise(SKIPPED))
     )
 

@@ -24,6 +24,18 @@ def _task_states(attempts: DataFrame, tasks: Sequence[str], *totals: Column) ->
     return attempts.where(F.col("task").isin(*tasks)).groupBy(*RUN).agg(*states, *totals)
 
 
+def with_earlier_attempts(runs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Add a column per task: the number of its last attempt in that run, as ``attempts``, and whether it is ``done``."""
+    last = [F.max(F.when(F.col("task") == task, F.struct("attempt", "attempt_id", "state"))).alias(task) for task in TASKS]
+
+    def summary(attempt: Column) -> Column:
+        done = F.coalesce(attempt["state"].isin("success", "marked_success"), F.lit(False))
+        return F.struct(F.zeroifnull(attempt["attempt"]).alias("attempts"), done.alias("done"))
+
+    known = runs.join(attempts.groupBy(*RUN).agg(*last), RUN, "left")
+    return known.withColumns({task: summary(F.col(task)) for task in TASKS})
+
+
 def run_status(attempts: DataFrame) -> DataFrame:
     """Where each run stands, and the task at which a restart must pick it up."""
     task_bit = F.coalesce(*[F.when(F.col("task") == task, 1 << place) for place, task in enumerate(TASKS)])

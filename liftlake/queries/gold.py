@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlake.jobs import gold
-from liftlake.plans.gold import session_volume
+from liftlake.plans.gold import session_volume, without_flags
 from liftlake.queries.snapshot import Snapshot
 from liftlake.tables import BRONZE_SETS
 
@@ -13,7 +13,7 @@ from liftlake.tables import BRONZE_SETS
 def gold_session_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the strength and cardio totals of each workout session."""
     with Snapshot(spark, data_dir).warehouse("stored_sets").transaction() as tx:
-        return gold.build_sessions(tx)
+        return without_flags(gold.build_sessions(tx))
 
 
 def gold_personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def gold_personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write workout counts and totals per athlete and week, rolled up from sessions."""
     with Snapshot(spark, data_dir).warehouse("stored_sets").transaction() as tx:
-        return gold.build_weeks(tx, session_volume(tx.read(BRONZE_SETS)))
+        return without_flags(gold.build_weeks(tx, session_volume(tx.read(BRONZE_SETS))))
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,4 +37,4 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge, then refresh only the weeks that the merge touched: their totals and earlier set counts."""
     with Snapshot(spark, data_dir).warehouse("raw_sets", "stored_sets", "load_control").transaction() as tx:
-        return gold.merge_and_refresh_weeks(tx)
+        return without_flags(gold.merge_and_refresh_weeks(tx))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from liftlake.jobs import land, load, weekly
 from liftlake.plans import exports, files
-from liftlake.queries.snapshot import RUN_TIME, Snapshot
+from liftlake.queries.snapshot import Snapshot
 from liftlake.reports import profiles
-from liftlake.schemas import FIELDS, FILE, RAW_SETS, RUN
+from liftlake.schemas import FILE, RAW_SETS, RUN
 
 
 def land_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def new_rows_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.check_new_rows(warehouse)
 
 
-def raw_load(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def raw_load(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Land the uploads and load the pending ones from their folders: the raw rows appended."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse("load_history").transaction() as tx:
         land.land_uploads(tx, snapshot.read("landing_files"))
-        return load.load_pending(tx, run_time).rows.select(*RAW_SETS)
+        return load.load_pending(tx, snapshot.time(run_time)).rows.select(*RAW_SETS)
 
 
 def export_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +66,12 @@ def exports_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
         return load.salvage(tx, _present_exports(snapshot))
 
 
-def export_csv_write(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Restore a landing area from the raw table: the rows that a load reads back from its files."""
-    with Snapshot(spark, data_dir).warehouse("raw_sets").transaction() as tx:
-        written = tx.landing.read(land.restore_exports(tx, run_time))
-    return exports.read_by_position(files.with_run_date(written)).select(*RUN, *FIELDS)
+def export_csv_write(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """Restore a landing area from the raw table: the rows that a scan of its folders reads back."""
+    snapshot = Snapshot(spark, data_dir)
+    with snapshot.warehouse("raw_sets").transaction() as tx:
+        land.restore_exports(tx, snapshot.time(run_time))
+    return tx.landing.scan().rows
 
 
 def _present_exports(snapshot: Snapshot) -> DataFrame:

@@ -1,32 +1,28 @@
-"""Learned estimates. Each model's error on held-out data is logged beside its baseline's."""
+"""Learned estimates. Each model's error on held-out data is written to a table beside its baseline's."""
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from liftlake.models import effort, forecast, segments
+from liftlake.jobs import models
+from liftlake.models import segments
 from liftlake.queries.snapshot import Snapshot
 
-log = logging.getLogger(__name__)
-
 HELD_OUT_FROM = datetime(2026, 6, 1)
 
 
 def rpe_estimate(spark: SparkSession, data_dir: str, test_from: datetime = HELD_OUT_FROM) -> DataFrame:
     """Perceived effort for every set with repetitions, learned from the rated ones."""
-    estimates = effort.estimate_effort(Snapshot(spark, data_dir).read("stored_sets"), test_from)
-    log.info("effort model: %s", effort.held_out_error(estimates).first().asDict())
-    return estimates
+    with Snapshot(spark, data_dir).warehouse("stored_sets").transaction() as tx:
+        return models.estimate_effort(tx, test_from)
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM) -> DataFrame:
     """Each athlete's forecast volume for the four weeks from ``cutoff``, beside what they lifted."""
-    forecasts = forecast.forecast_volume(Snapshot(spark, data_dir).read("stored_sets"), cutoff)
-    log.info("volume forecast: %s", forecast.forecast_error(forecasts).first().asDict())
-    return forecasts
+    with Snapshot(spark, data_dir).warehouse("stored_sets").transaction() as tx:
+        return models.forecast_volume(tx, cutoff)
 
 
 def athlete_segments(spark: SparkSession, data_dir: str) -> DataFrame:

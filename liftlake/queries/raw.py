@@ -51,8 +51,8 @@ def set_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sets_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 7, 20)) -> DataFrame:
     """Every set's figures as they were exported at an earlier moment, before later edits and deletions."""
-    versions = history.set_versions(Snapshot(spark, data_dir).read("raw_sets"))
-    return history.as_of(versions, moment).select(*SET_KEY, *history.FIGURES)
+    raw = Snapshot(spark, data_dir).read("raw_sets")
+    return history.exported_at(raw, moment).select(*SET_KEY, *history.FIGURES)
 
 
 def expirable_loads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from liftlake.jobs.feed import Feed, run_feed
 from liftlake.operators.changes import INSERT, UPDATE
 from liftlake.operators.joins import Lookup
 from liftlake.plans import runs
-from liftlake.queries.snapshot import RUN_TIME, WAREHOUSE_TABLES, Snapshot
+from liftlake.plans.gold import whole_sum, without_flags
+from liftlake.queries.snapshot import STATE_TABLES, Snapshot
 from liftlake.reports import audits, schedule
-from liftlake.schemas import ATHLETE, EVENTS, TYPED_SETS
+from liftlake.schemas import ATHLETE, EVENTS, RUN, TYPED_SETS
 from liftlake.sources.warehouse import Warehouse
-from liftlake.tables import KEYLESS_SETS, PERSONAL_RECORDS, WEEKLY_TOTALS, Table
+from liftlake.tables import BRONZE_SETS, PERSONAL_RECORDS, TASK_RUNS, WEEKLY_TOTALS, Table
 
 LATEST_EVENTS = Feed(
     Table("bronze", "latest_events", EVENTS, key=["user_id", "event_type"]),
@@ -25,18 +26,28 @@ LATEST_EVENTS = Feed(
 )
 
 
-def weekly_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def weekly_run(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Land the uploads and run every stage: each athlete's outcome, mark and table sizes."""
     snapshot = Snapshot(spark, data_dir)
-    warehouse = snapshot.warehouse(*WAREHOUSE_TABLES)
-    run = weekly.run(warehouse, snapshot.read("landing_files"), run_time)
+    warehouse = snapshot.warehouse(*STATE_TABLES)
+    run = weekly.run(warehouse, snapshot.read("landing_files"), snapshot.time(run_time))
     return run.outcomes.drop("last_run_ts").join(_table_sizes(warehouse, run.successes), ATHLETE, "left")
 
 
-def restart_after_stop(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def weekly_run_log(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
+    """Carry out the weekly run: the attempts that it adds to the run log."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse(*STATE_TABLES, "task_runs")
+    earlier = warehouse.read(TASK_RUNS)
+    weekly.run(warehouse, snapshot.read("landing_files"), snapshot.time(run_time))
+    return warehouse.read(TASK_RUNS).join(earlier, "attempt_id", "left_anti").select(*RUN, "task", "attempt", "state")
+
+
+def restart_after_stop(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Finish the runs that stopped before their commit: each athlete's outcome and what was merged."""
-    warehouse = Snapshot(spark, data_dir).warehouse("raw_sets", "stored_sets", "load_control")
-    run = weekly.restart(warehouse, run_time)
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse("raw_sets", "stored_sets", "load_control")
+    run = weekly.restart(warehouse, snapshot.time(run_time))
     action = F.col("action")
     merged = (
         run.merge.actions()
@@ -47,22 +58,26 @@ def restart_after_stop(spark: SparkSession, data_dir: str, run_time: datetime =
     return run.outcomes.select("athlete_id", "status", "last_watermark_ts").join(merged, ATHLETE, "left")
 
 
-def manual_backfill(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def manual_backfill(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Run only the athletes whose newest export was placed by hand: the sets that this brought in."""
     snapshot = Snapshot(spark, data_dir)
     uploads = snapshot.read("landing_files")
     chosen = Lookup.of(runs.awaiting_backfill(uploads, snapshot.read("task_runs")), ATHLETE)
-    run = weekly.run(snapshot.warehouse(*WAREHOUSE_TABLES), uploads, run_time, chosen)
+    run = weekly.run(snapshot.warehouse(*STATE_TABLES), uploads, snapshot.time(run_time), chosen)
     return run.successes.keep(run.merge.actions()).select(*TYPED_SETS, "action")
 
 
 def rebuild_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remake bronze and gold from raw: the weekly totals, and whether the athlete passed every test."""
     warehouse = Snapshot(spark, data_dir).warehouse("raw_sets")
-    results = rebuild.rebuild(warehouse).select("athlete_id", "passed")
-    set_aside = warehouse.read(KEYLESS_SETS).select("athlete_id", F.lit(False).alias("passed"))
-    verdicts = results.union(set_aside).groupBy("athlete_id").agg(F.bool_and("passed").alias("tests_passed"))
-    return warehouse.read(WEEKLY_TOTALS).join(verdicts, ATHLETE)
+    rebuild.rebuild(warehouse)
+    return without_flags(warehouse.read(WEEKLY_TOTALS)).join(rebuild.verdicts(warehouse), ATHLETE)
+
+
+def incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge and test bronze, then rebuild and test gold, leaving the marks: all ten tests per athlete."""
+    warehouse = Snapshot(spark, data_dir).warehouse("raw_sets", "stored_sets", "load_control")
+    return rebuild.build(warehouse).replace(BRONZE_SETS.label, BRONZE_SETS.layer, "table_name")
 
 
 def replay_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +92,11 @@ def layers_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.set_up(warehouse, newcomers=snapshot.read("landing_files"))
 
 
-def control_advance(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def control_advance(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Commit the runs that the run log shows as passed: the control table, and which rows advanced."""
     snapshot = Snapshot(spark, data_dir)
     with snapshot.warehouse("raw_sets", "load_control").transaction() as tx:
-        return control.commit_passed_runs(tx, snapshot.read("task_runs"), run_time)
+        return control.commit_passed_runs(tx, snapshot.read("task_runs"), snapshot.time(run_time))
 
 
 def run_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,21 +104,23 @@ def run_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_status(Snapshot(spark, data_dir).read("task_runs"))
 
 
-def mark_health(spark: SparkSession, data_dir: str, checked_at: datetime = RUN_TIME) -> DataFrame:
+def mark_health(spark: SparkSession, data_dir: str, checked_at: datetime | None = None) -> DataFrame:
     """Whether each mark is current, behind, ahead, in the future or missing."""
     snapshot = Snapshot(spark, data_dir)
-    return audits.mark_health(snapshot.read("raw_sets"), snapshot.read("load_control"), checked_at)
+    return audits.mark_health(snapshot.read("raw_sets"), snapshot.read("load_control"), snapshot.time(checked_at))
 
 
-def mark_repair(spark: SparkSession, data_dir: str, checked_at: datetime = RUN_TIME) -> DataFrame:
+def mark_repair(spark: SparkSession, data_dir: str, checked_at: datetime | None = None) -> DataFrame:
     """Pull back the marks that a wrongly dated workout pushed into the future: old and new mark."""
-    with Snapshot(spark, data_dir).warehouse("stored_sets", "load_control").transaction() as tx:
-        return control.repair_future_marks(tx, checked_at)
+    snapshot = Snapshot(spark, data_dir)
+    with snapshot.warehouse("raw_sets", "stored_sets", "load_control").transaction() as tx:
+        return control.repair_future_marks(tx, snapshot.time(checked_at))
 
 
-def missed_runs(spark: SparkSession, data_dir: str, checked_at: datetime = RUN_TIME) -> DataFrame:
+def missed_runs(spark: SparkSession, data_dir: str, checked_at: datetime | None = None) -> DataFrame:
     """The stretches of weeks in which an athlete's run was due but never started."""
-    return schedule.missed_runs(Snapshot(spark, data_dir).read("task_runs"), checked_at.date())
+    snapshot = Snapshot(spark, data_dir)
+    return schedule.missed_runs(snapshot.read("task_runs"), snapshot.time(checked_at))
 
 
 def task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,8 +132,8 @@ def events_incremental_merge(spark: SparkSession, data_dir: str, mark: datetime
     """Build each user's latest event per type up to ``mark``, then merge the rest in a second run."""
     snapshot = Snapshot(spark, data_dir)
     warehouse, events, key = snapshot.warehouse(), snapshot.read("events"), list(LATEST_EVENTS.table.key)
-    run_feed(warehouse, LATEST_EVENTS, events, RUN_TIME, until=mark)
-    actions = run_feed(warehouse, LATEST_EVENTS, events, RUN_TIME).select(*key, "action")
+    run_feed(warehouse, LATEST_EVENTS, events, snapshot.time(), until=mark)
+    actions = run_feed(warehouse, LATEST_EVENTS, events, snapshot.time()).select(*key, "action")
     return warehouse.read(LATEST_EVENTS.table).join(actions, key, "left").fillna({"action": "keep"})
 
 
@@ -135,7 +152,7 @@ def _table_sizes(warehouse: Warehouse, athletes: Lookup) -> DataFrame:
         .groupBy("athlete_id")
         .agg(
             *[count.alias(name) for name, count in counts.items()],
-            F.try_sum("total_volume_lbs").alias("total_volume_lbs"),
+            whole_sum(F.col("total_volume_lbs"), F.col("volume_overflow")).alias("total_volume_lbs"),
         )
     )
     return athletes.table.join(sizes, ATHLETE, "left").fillna(0, list(counts))

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlake import schemas, tables
+from liftlake.functions.times import now
 from liftlake.plans.marks import Marks
 from liftlake.session import apply_defaults
+from liftlake.sources.location import Location
 from liftlake.sources.scratch import scratch_folder
 from liftlake.sources.warehouse import Warehouse
 from liftlake.streaming.runner import parquet_stream
 
-# The run time that queries assume unless given another, so that their results can be repeated.
+# The time at which a snapshot is taken to stand unless a query is given another, so that results can be repeated.
 RUN_TIME = datetime(2026, 8, 23, 3, 0)
 
 COLUMNS = {
@@ -31,14 +33,17 @@ WAREHOUSE_TABLES = {
     "stored_sets": tables.BRONZE_SETS,
     "load_control": tables.LOAD_CONTROL,
     "load_history": tables.LOAD_HISTORY,
+    "task_runs": tables.TASK_RUNS,
 }
+# The tables that decide what a run does. The run log only records it.
+STATE_TABLES = ("raw_sets", "stored_sets", "load_control", "load_history")
 
 
 class Snapshot:
     """A folder with a Parquet file or folder for each name in ``COLUMNS``, or a live warehouse's root.
 
     A warehouse supplies the tables it has, as last published, and its landed files as the uploads.
-    The run log and the events, which it does not keep, are still looked for as Parquet in the folder.
+    The events, which it does not keep, are still looked for as Parquet in the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -47,6 +52,14 @@ class Snapshot:
         view = Warehouse(spark, folder).view()
         self._live = view if view.tables() else None
 
+    def time(self, given: datetime | None = None) -> datetime:
+        """The ``given`` time, or else the present for a live warehouse and ``RUN_TIME`` for a snapshot."""
+        return given or (now() if self._live else RUN_TIME)
+
+    def has(self, name: str) -> bool:
+        """Whether one of the ``WAREHOUSE_TABLES`` is there."""
+        return self._live.exists(WAREHOUSE_TABLES[name]) if self._live else Location(self.spark, self._path(name)).exists()
+
     def read(self, name: str) -> DataFrame:
         if self._live and name in WAREHOUSE_TABLES:
             return self._live.read(WAREHOUSE_TABLES[name]).select(*COLUMNS[name])
@@ -66,7 +79,7 @@ class Snapshot:
         warehouse = Warehouse(self.spark, root or scratch_folder(self.spark, "warehouse"))
         with warehouse.transaction() as tx:
             for name in names:
-                if not self._live or self._live.exists(WAREHOUSE_TABLES[name]):
+                if not self._live or self.has(name):
                     tx.attach(WAREHOUSE_TABLES[name], self._live or self._path(name))
         return warehouse
 

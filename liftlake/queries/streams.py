@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from liftlake import tables
+from liftlake.jobs import rebuild
+from liftlake.plans.gold import without_flags
 from liftlake.queries.snapshot import Snapshot
-from liftlake.schemas import FIELDS, TYPED_SETS
+from liftlake.schemas import ATHLETE, FIELDS, TYPED_SETS
 from liftlake.streaming import bronze, gold, raw
 
 
@@ -47,7 +49,7 @@ def stream_session_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     gold.total_sessions(warehouse, snapshot.stream("raw_sets")).awaitTermination()
-    return warehouse.read(tables.SESSION_VOLUME)
+    return without_flags(warehouse.read(tables.SESSION_VOLUME))
 
 
 def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,7 @@ def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse()
     gold.total_weeks(warehouse, snapshot.stream("stored_sets")).awaitTermination()
-    return warehouse.read(tables.WEEKLY_TOTALS)
+    return without_flags(warehouse.read(tables.WEEKLY_TOTALS))
 
 
 def stream_personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +66,11 @@ def stream_personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = snapshot.warehouse()
     gold.track_records(warehouse, snapshot.stream("stored_sets")).awaitTermination()
     return warehouse.read(tables.PERSONAL_RECORDS)
+
+
+def stream_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take each upload through all layers as it arrives: the weekly totals, and whether the athlete passed every test."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = snapshot.warehouse("load_history", "stored_sets")
+    gold.follow_uploads(warehouse, snapshot.stream("landing_files")).awaitTermination()
+    return without_flags(warehouse.read(tables.WEEKLY_TOTALS)).join(rebuild.verdicts(warehouse), ATHLETE)

@@ -16,8 +16,8 @@ from liftlake.functions.times import time_literal
 from liftlake.operators.bitmaps import page_of, unbroken_runs, word_of
 from liftlake.operators.joins import Lookup
 from liftlake.operators.ranking import first_per_group
-from liftlake.plans.bronze import has_key, set_key, tie_order, type_sets
-from liftlake.plans.loads import numbered_loads
+from liftlake.plans.bronze import current_sets, has_key, set_key, tie_order, type_sets
+from liftlake.plans.loads import newest_loads, numbered_loads
 from liftlake.schemas import FIELDS, LOAD, SET_KEY
 
 FIGURES = ["weight_lbs", "reps", "distance_miles", "duration_seconds", "rpe"]
@@ -101,6 +101,12 @@ def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
     return versions.where((F.col("valid_from") <= at) & (F.isnull("valid_to") | (F.col("valid_to") > at)))
 
 
+def exported_at(raw: DataFrame, moment: datetime) -> DataFrame:
+    """The sets of each athlete's last load up to that moment. No other load is typed."""
+    earlier = raw.where(F.col("_loaded_at") <= time_literal(moment))
+    return current_sets(newest_loads(earlier).keep(earlier), repeats=False)
+
+
 def expirable_loads(raw: DataFrame) -> DataFrame:
     """Per load, the number of sets whose newest copy it holds, and whether it can be let go.
 

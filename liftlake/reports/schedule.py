@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlake.functions.times import weeks_between
 
-# Runs are due once a week on this day. One that is missed is not caught up.
-RUN_DAY = "Sunday"
+# Runs are due once a week on this day, this long after midnight. One that is missed is not caught up.
+RUN_DAY, DUE_AT = "Sunday", timedelta(hours=3)
 
 
-def missed_runs(attempts: DataFrame, until: date) -> DataFrame:
-    """Each stretch of due dates, from an athlete's first run up to ``until``, that saw no run.
+def missed_runs(attempts: DataFrame, checked_at: datetime) -> DataFrame:
+    """Each stretch of due dates, from an athlete's first run up to ``checked_at``, that saw no run.
 
-    A run on any day counts for the due date that began its seven days.
+    A date counts once its due time has passed. A run on any day serves the due date that began its seven days.
     """
+    until = (checked_at - DUE_AT - timedelta.resolution).date()
     served = (
-        attempts.where(F.col("dt") <= F.lit(until))
+        attempts.where(F.col("dt") <= F.lit(checked_at.date()))
         .select("athlete_id", F.date_sub(F.next_day("dt", RUN_DAY), 7).alias("due"))
         .distinct()
     )

@@ -70,7 +70,7 @@ def weekly_series(sets: DataFrame) -> DataFrame:
             "athlete_id",
             add_weeks("week_start", F.col("weeks_later")).alias("week_start"),
             F.when(trained, F.col("num_workouts")).otherwise(0).alias("num_workouts"),
-            F.coalesce(F.when(trained, F.col("total_volume_lbs")), F.lit(0)).alias("volume_lbs"),
+            F.when(~trained, 0).when(~F.col("volume_overflow"), F.zeroifnull("total_volume_lbs")).alias("volume_lbs"),
         )
     )
     return series.withColumns(

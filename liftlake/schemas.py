@@ -42,6 +42,9 @@ SESSION = ["athlete_id", "session_start_time", "session_end_time", "title"]
 EXERCISE = ["athlete_id", "exercise_title"]
 WEEK = ["athlete_id", "week_start"]
 
+# The id of the upload that a stream loaded a row from, which ranks it among uploads of the same time.
+STREAMED_UPLOAD = "streamed_upload_id"
+
 EXPORT = dict.fromkeys(FIELDS, "string")
 UPLOADS = {
     "upload_id": "bigint",

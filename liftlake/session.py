@@ -18,11 +18,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM interprets longer methods, and typing a row in a single one comes close.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # The streams drop no row as late, so their state only grows and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Settings that take effect only when the application starts.
@@ -45,6 +40,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         cores = spark.sparkContext.defaultParallelism
         # Several splits per core, because the loads that a job wants lie side by side in a few of them.
         defaults |= {"spark.sql.shuffle.partitions": str(cores), "spark.sql.files.minPartitionNum": str(4 * cores)}
+        # Listing a table's local folders takes less time than starting a job to list them.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

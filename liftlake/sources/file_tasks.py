@@ -1,48 +1,55 @@
-"""The two things Spark has no writer or reader for: files by exact name, one per row.
+"""What Spark has no writer or reader for: files by exact name, one per row, and listings that show empty files.
 
-Both functions run in tasks, through ``mapInArrow``. The module is sent along with them, so
+The functions run in tasks, through ``mapInArrow``. The module is sent along with them, so
 executors need PyArrow but not this package.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import sys
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILES_PER_BATCH = 64
+# What local file systems allow for one name, and object stores for all that follows the root.
+LONGEST_NAME, LONGEST_LOCATION = 255, 768
+
+# No percent-encoded name has a bare percent sign or begins with a dot, so these cannot be mistaken for one.
+_EMPTY_NAME, _NO_EXTENSION, _LONG_PATH = "%", "%.", "%long-"
+_DRAFT, _PATH_NOTE = ".draft-", ".path"
 
 
 def write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Write each row's ``content`` to its ``location``; yield the row with a receipt in its place.
+    """Write each row's ``content`` at its athlete's ``path``; yield the row with a receipt in its place.
 
-    A file is written under a name of its own and then moved, so a task that is lost, repeated or
-    run twice at once never leaves half a file.
+    A path too long to be stored gets a folder named by its hash, with a note that spells it out.
     """
     fs, root = FileSystem.from_uri(root_uri)
     for batch in batches:
-        sizes, digests, times = [], [], []
-        for location, content in zip(batch["location"].to_pylist(), batch["content"]):
-            path, data = f"{root}/{location}", content.as_buffer()
-            folder = path.rpartition("/")[0]
-            draft = f"{folder}/.draft-{uuid4().hex}"
-            fs.create_dir(folder)
-            with fs.open_output_stream(draft, compression=None) as stream:
-                stream.write(data)
-            fs.move(draft, path)
-            info = fs.get_file_info(path)
+        locations, sizes, digests, times = [], [], [], []
+        for file, content in zip(batch.select(["athlete_id", "path"]).to_pylist(), batch["content"]):
+            folder, name, data = f"athlete_id={file['athlete_id']}", _encoded(file["path"]), content.as_buffer()
+            if len(name) > LONGEST_LOCATION or max(map(len, name.split("/"))) > LONGEST_NAME:
+                folder, name = f"{folder}/{_LONG_PATH}{hashlib.sha256(name.encode()).hexdigest()}", "content"
+                _publish(fs, f"{root}/{folder}/{_PATH_NOTE}", file["path"].encode())
+            _publish(fs, f"{root}/{folder}/{name}", data)
+            info = fs.get_file_info(f"{root}/{folder}/{name}")
+            locations.append(f"{folder}/{name}")
             sizes.append(info.size)
             digests.append(hashlib.md5(data, usedforsecurity=False).hexdigest())
             times.append(info.mtime_ns // 1_000_000)
         yield (
             batch.drop_columns("content")
+            .append_column("location", pa.array(locations, pa.string()))
             .append_column("size_bytes", pa.array(sizes, pa.int64()))
             .append_column("content_md5", pa.array(digests, pa.string()))
             .append_column("written_ms", pa.array(times, pa.int64()))
@@ -55,8 +62,7 @@ def read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
     def content(location: str, size_bytes: int, content_md5: str | None) -> bytes | None:
         try:
-            with fs.open_input_stream(f"{root}/{location}", compression=None) as stream:
-                data = stream.read()
+            data = _read(fs, f"{root}/{location}")
         except FileNotFoundError:
             return None
         digest = hashlib.md5(data, usedforsecurity=False).hexdigest()
@@ -67,3 +73,68 @@ def read_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             files = batch.slice(offset, FILES_PER_BATCH)
             described = files.select(["location", "size_bytes", "content_md5"]).to_pylist()
             yield files.append_column("content", pa.array([content(**file) for file in described], pa.binary()))
+
+
+def list_athletes(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch, the ``athlete_id`` of every athlete's folder under the root."""
+    fs, root = FileSystem.from_uri(root_uri)
+    for _ in batches:
+        names = [info.base_name for info in fs.get_file_info(FileSelector(root, allow_not_found=True)) if not info.is_file]
+        ids = [int(found[1]) for name in names if (found := re.fullmatch("athlete_id=(0|-?[1-9][0-9]*)", name))]
+        yield pa.record_batch({"athlete_id": pa.array(ids, pa.int64())})
+
+
+def list_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every file in the folder of each row's athlete."""
+    fs, root = FileSystem.from_uri(root_uri)
+
+    def files(athlete_id: int) -> Iterator[dict]:
+        folder = f"{root}/athlete_id={athlete_id}"
+        for info in fs.get_file_info(FileSelector(folder, allow_not_found=True, recursive=True)):
+            if info.is_file and not info.base_name.startswith(_DRAFT) and info.base_name != _PATH_NOTE:
+                name, note = info.path.removeprefix(f"{folder}/"), f"{info.path.rpartition('/')[0]}/{_PATH_NOTE}"
+                yield {
+                    "athlete_id": athlete_id,
+                    "path": _read(fs, note).decode() if name.startswith(_LONG_PATH) else _decoded(name),
+                    "location": info.path.removeprefix(f"{root}/"),
+                    "size_bytes": info.size,
+                    "written_ms": info.mtime_ns // 1_000_000,
+                }
+
+    for batch in batches:
+        for offset in range(0, batch.num_rows, FILES_PER_BATCH):
+            athlete_ids = batch["athlete_id"].slice(offset, FILES_PER_BATCH).to_pylist()
+            if found := [file for athlete_id in athlete_ids for file in files(athlete_id)]:
+                yield pa.RecordBatch.from_pylist(found)
+
+
+def _encoded(path: str) -> str:
+    """Paths come from uploads, so each name in one is percent-encoded.
+
+    That leaves ``dt=2026-08-16/export.csv`` as it is. No folder keeps a dot, so ``..`` leads nowhere,
+    and every file has one, so it cannot collide with a folder.
+    """
+    *folders, file = (quote(name, safe="=") for name in path.split("/"))
+    file = re.sub(r"^\.", "%2E", file)
+    folders = [name.replace(".", "%2E") or _EMPTY_NAME for name in folders]
+    return "/".join([*folders, file if "." in file else file + _NO_EXTENSION])
+
+
+def _decoded(location: str) -> str:
+    names = location.removesuffix(_NO_EXTENSION).split("/")
+    return "/".join("" if name == _EMPTY_NAME else unquote(name) for name in names)
+
+
+def _read(fs: FileSystem, path: str) -> bytes:
+    with fs.open_input_stream(path, compression=None) as stream:
+        return stream.read()
+
+
+def _publish(fs: FileSystem, path: str, data: bytes | pa.Buffer) -> None:
+    """Write under a draft name and then move, so that a task that is lost or run twice leaves no half file."""
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/{_DRAFT}{uuid4().hex}"
+    fs.create_dir(folder)
+    with fs.open_output_stream(draft, compression=None) as stream:
+        stream.write(data)
+    fs.move(draft, path)

@@ -1,27 +1,36 @@
 """The landing area: ``<root>/athlete_id=<id>/dt=YYYY-MM-DD/export.csv``.
 
 It gains a full history per athlete every week, and a run needs only the newest few files. So
-files are written and read by tasks, from rows that name them, and never all at once.
+files are listed, written and read by tasks, from rows that name them, and never all at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from liftlake import schemas
-from liftlake.functions.paths import EXPORT_NAME
 from liftlake.functions.times import EPOCH, time_literal
 from liftlake.plans import exports
+from liftlake.plans.files import only_exports, with_run_date
+from liftlake.schemas import FIELDS, FILE, RUN
 from liftlake.session import task_count
 from liftlake.sources import file_tasks
 from liftlake.sources.location import Location
 
-LONGEST_NAME = 255
+_LISTED = "athlete_id bigint, path string, location string, size_bytes bigint, written_ms bigint"
+
+
+class Scan(NamedTuple):
+    """The records of the sound exports, and the exports left out, each with its ``reason``."""
+
+    rows: DataFrame
+    left_out: DataFrame
 
 
 class LandingArea:
@@ -32,76 +41,56 @@ class LandingArea:
         self.root = Location(spark, root)
 
     def write(self, files: DataFrame) -> DataFrame:
-        """Write each row's ``content`` at its athlete's export ``path``, replacing what is there.
+        """Write each row's ``content`` at its athlete's ``path``, replacing what is there.
 
         The files are written when the result is computed. It has the rows without their content,
         but with ``location`` (under the root), ``size_bytes``, ``content_md5`` and ``written_ms``.
         """
-        placed = files.withColumn("location", _location(F.col("athlete_id"), F.col("path")))
-        receipt = StructType([field for field in placed.schema if field.name != "content"])
+        receipt = StructType([field for field in files.schema if field.name != "content"]).add("location", "string")
         receipt.add("size_bytes", "long").add("content_md5", "string").add("written_ms", "long")
-        return placed.mapInArrow(partial(file_tasks.write_files, self.root.uri), receipt)
+        return files.mapInArrow(partial(file_tasks.write_files, self.root.uri), receipt)
 
-    def read(self, files: DataFrame) -> DataFrame:
-        """Add the ``content`` of each described file; null if it is gone, changed or not UTF-8."""
+    def read_bytes(self, files: DataFrame) -> DataFrame:
+        """Add the ``content`` of each described file as bytes; null if it is gone or changed."""
         # A row here weighs a few bytes and stands for a whole file, so Spark cannot size the tasks.
-        with_bytes = files.repartition(task_count(self.spark), "location").mapInArrow(
+        return files.repartition(task_count(self.spark), "location").mapInArrow(
             partial(file_tasks.read_files, self.root.uri), StructType(list(files.schema)).add("content", "binary")
         )
-        return with_bytes.withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """Add the ``content`` of each described file as text; null if it is gone, changed or not UTF-8."""
+        return self.read_bytes(files).withColumn("content", F.try_validate_utf8(F.col("content").cast("string")))
 
     def list(self, athlete_ids: Sequence[int] | None = None) -> DataFrame:
-        """Every file in the athletes' folders, whoever put it there. No content is read."""
-        self.root.make_folder()
-        folders = [self.root] if athlete_ids is None else [self.root / f"athlete_id={i}" for i in athlete_ids]
-        listed = (
-            self.spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load([str(folder) for folder in folders if folder.exists()])
+        """Every file in the athletes' folders, empty ones too, whoever put it there. No content is read."""
+        once = self.spark.range(1, numPartitions=1)
+        if athlete_ids is None:
+            athletes = once.mapInArrow(partial(file_tasks.list_athletes, self.root.uri), "athlete_id bigint")
+        else:
+            athletes = once.select(F.explode(F.lit(sorted(set(athlete_ids))).cast("array<bigint>")).alias("athlete_id"))
+        spread = athletes.repartition(task_count(self.spark), "athlete_id")
+        return spread.mapInArrow(partial(file_tasks.list_files, self.root.uri), _LISTED).withColumns(
+            {
+                "modified_at": time_literal(EPOCH) + F.col("written_ms") * F.expr("INTERVAL '0.001' SECOND"),
+                "upload_id": F.lit(None).cast("bigint"),
+                "content_md5": F.lit(None).cast("string"),
+            }
         )
-        location = F.substr("path", F.lit(len(f"{self.root}/") + 1))
-        in_folder = r"(?s)\Aathlete_id=(-?[0-9]+)/(.+)\z"
-        stored_path = F.regexp_extract(location, in_folder, 2)
-        decoded_path = F.try_url_decode(F.replace(stored_path, F.lit("+"), F.lit("%2B")))
-        written_ms = F.unix_millis("modificationTime")
-        return listed.select(
-            F.regexp_extract(location, in_folder, 1).try_cast("bigint").alias("athlete_id"),
-            F.coalesce(decoded_path, stored_path).alias("path"),
-            F.col("length").alias("size_bytes"),
-            (time_literal(EPOCH) + written_ms * F.expr("INTERVAL '0.001' SECOND")).alias("modified_at"),
-            location.alias("location"),
-            written_ms.alias("written_ms"),
-        ).where(F.col("athlete_id").isNotNull())
-
-    def scan(self, check_header: bool = True) -> DataFrame:
-        """All dated exports as one external table, for looking at them without loading them.
-
-        Filters on ``athlete_id`` and ``dt`` prune folders. Files are parsed as a load parses them.
-        A malformed one fails the read by name, and with ``check_header`` so does one whose header
+
+    def scan(
+        self, athlete_ids: Sequence[int] | None = None, run_dates: Sequence[date] | None = None, check_header: bool = True
+    ) -> Scan:
+        """Every file that a load would take, as one external table, for looking at them without loading them.
+
+        Only the files of the given athletes and run dates are opened, and they are parsed as a load
+        parses them. A malformed one is left out, and with ``check_header`` so is one whose header
         does not name the fields in order.
         """
-        files = (
-            self.spark.read.schema("content string, athlete_id bigint, dt date")
-            .options(wholetext=True, basePath=str(self.root))
-            .format("text")
-            .load(f"{self.root}/athlete_id=*/dt=????-??-??/{EXPORT_NAME}")
-        )
-        readable = exports.is_loadable() & exports.has_expected_header() if check_header else exports.is_loadable()
-        refusal = F.raise_error(F.format_string("%s does not have the declared fields", "_metadata.file_path"))
-        checked = files.withColumn("content", F.when(readable, F.col("content")).otherwise(refusal))
-        return exports.read_by_position(checked).select(*schemas.RUN, *schemas.FIELDS)
-
-
-def _location(athlete_id: Column, path: Column) -> Column:
-    """Where an export path is stored.
-
-    Paths come from uploads, so the folders before the file name are percent-encoded into a single
-    name. That leaves ``dt=2026-08-16`` as it is, and keeps ``../`` inside the athlete's folder. A
-    name that a file system would refuse for its length gives way to its hash.
-    """
-    folders = F.left(path, F.length(path) - len(f"/{EXPORT_NAME}"))
-    name = F.url_encode(folders)
-    for encoded, wanted in (("%3D", "="), ("+", "%20"), (".", "%2E"), ("*", "%2A")):
-        name = F.replace(name, F.lit(encoded), F.lit(wanted))
-    name = F.when(F.length(name) <= LONGEST_NAME, name).otherwise(F.sha2(name, 256))
-    return F.format_string(f"athlete_id=%d/%s/{EXPORT_NAME}", athlete_id, name)
+        found = with_run_date(only_exports(self.list(athlete_ids)))
+        files = self.read(found if run_dates is None else found.where(F.col("dt").isin(list(run_dates))))
+        verdict = exports.verdict()
+        if check_header:
+            verdict = F.when(exports.has_other_header(), "other_header").otherwise(verdict)
+        judged, sound = files.withColumn("reason", verdict), F.col("reason") == exports.OK
+        rows = exports.read_by_position(judged.where(sound)).select(*RUN, *FIELDS)
+        return Scan(rows, judged.where(~sound).select(*FILE, "reason"))

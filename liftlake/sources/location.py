@@ -50,6 +50,11 @@ class Location:
         matches = self._fs.globStatus((self / pattern)._path)
         return self._on_same_file_system(matches[-1].getPath()) if matches else None
 
+    def glob(self, pattern: str) -> list[str]:
+        """What matches the pattern, relative to this folder."""
+        matches, prefix = self._fs.globStatus((self / pattern)._path), f"{self}/"
+        return [match.getPath().toString().removeprefix(prefix) for match in matches]
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -2,7 +2,7 @@
 
 Overwriting a Parquet folder destroys the table if the job fails halfway, and a load must append
 its rows and its history as one step. So every write goes to a new folder,
-``<layer>/<table>/write=<id>``, and a small JSON file in ``_versions`` then says which paths make
+``<layer>/<table>/write=<id>``, and a small JSON file in ``_versions`` then says which folders make
 up each table. No file is ever changed or removed, which also keeps DataFrames that were read
 earlier valid while their table moves on.
 """
@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import copy
 import json
+import re
 import threading
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from functools import reduce
@@ -23,6 +24,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftlake.functions.slices import UNPLACED, by_athlete, slices_of
 from liftlake.operators.joins import Lookup, join_null_safe, row_bytes
 from liftlake.schemas import ddl
 from liftlake.session import concurrently
@@ -34,6 +36,7 @@ from liftlake.tables import LAYERS, Table
 _PUBLISHING = threading.Lock()
 _STREAM_PREFIX = "stream:"
 _WRITE = "write=w"
+_SLICE = "slice"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -48,9 +51,9 @@ class Upsert(NamedTuple):
 
 
 class _Entry(TypedDict):
-    """A table's column types, and the paths of its data relative to each folder that holds some.
+    """A table's column types, and under each base the folders that hold its files, or the one attached file.
 
-    An attached folder is named by its URI, and the table's own relative to the root, which can thus be moved.
+    An attached base is named by its URI, and the table's own relative to the root, which can thus be moved.
     """
 
     columns: dict[str, str]
@@ -160,10 +163,10 @@ class View:
     def exists(self, table: Table) -> bool:
         return table.full_name in self._state
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it was never written."""
+    def read(self, table: Table, slices: Collection[int] | None = None) -> DataFrame:
+        """The table's rows; none if it was never written. With ``slices``, the others' folders are not even listed."""
         entry = self._entry(table)
-        return self._union(entry, [self._scan(entry, base, paths) for base, paths in entry["paths"].items()])
+        return self._union(entry, self._scans(entry, _within(entry["paths"], slices)))
 
     def _entry(self, table: Table) -> _Entry:
         return self._state.get(table.full_name, _Entry(columns=dict(table.columns), paths={}))
@@ -177,6 +180,9 @@ class View:
         rows = reader.parquet(*[f"{folder}/{path}" for path in paths])
         return rows.selectExpr(*[f"`{name}`" for name in entry["columns"]])
 
+    def _scans(self, entry: _Entry, folders: dict[str, list[str]]) -> list[DataFrame]:
+        return [self._scan(entry, base, paths) for base, paths in folders.items() if paths]
+
     def _union(self, entry: _Entry, parts: list[DataFrame]) -> DataFrame:
         if parts:
             return reduce(DataFrame.union, parts)
@@ -198,67 +204,70 @@ class Transaction(View):
 
     def attach(self, table: Table, source: str | View) -> None:
         """Start the table from a Parquet path or another warehouse's view, without copying or changing it."""
-        if self._entry(table)["paths"]:
+        if any(self._entry(table)["paths"].values()):
             raise ValueError(f"{table.full_name} already holds data")
         if isinstance(source, View):
             columns = source._entry(table)["columns"]
             paths = {source._absolute(base): list(names) for base, names in source._entry(table)["paths"].items()}
         else:
             columns, path = table.columns, Location(self.spark, source)
-            paths = {str(path.parent): [path.name]} if path.is_file() else {str(path): [""]}
+            paths = {str(path.parent): [path.name]} if path.is_file() else {str(path): _partition_folders(path)}
         self._state[table.full_name] = _Entry(columns=dict(columns), paths=paths)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, which must have the table's column types."""
-        folder, written = self._write(table, rows)
-        self._add(table, folder)
+        folders, written = self._write(table, rows)
+        self._add(table, folders)
         return written
 
     def replace(self, table: Table, rows: DataFrame, scope: Lookup | None = None) -> DataFrame:
         """Put rows in place of the whole table, types included, or of the part that lies in ``scope``."""
-        if scope is None or not self._entry(table)["paths"]:
+        if scope is None or not any(self._entry(table)["paths"].values()):
             self._state[table.full_name] = _Entry(columns=dict(rows.select(*table.columns).dtypes), paths={})
             return self.append(table, rows)
-        (folder, written), _ = concurrently(
-            self.spark, lambda: self._write(table, rows), lambda: self.delete(table, scope.table.select(*scope.key))
-        )
-        self._add(table, folder)
+
+        def clear() -> None:
+            keys = scope.table.select(*scope.key)
+            self.delete(table, keys, slices_of(keys, by_athlete()) if table.slice_by is by_athlete else None)
+
+        (folders, written), _ = concurrently(self.spark, lambda: self._write(table, rows), clear)
+        self._add(table, folders)
         return written
 
     def upsert(self, table: Table, rows: DataFrame) -> Upsert:
-        """Put each row in place of all stored rows with its key, or add it if there is none."""
-        folder, written = self._write(table, rows)
-        replaced = self.delete(table, written.select(*table.key))
-        self._add(table, folder)
+        """Put each row in place of all stored rows with its key, or add it. Only the rows' own slices are searched."""
+        folders, written = self._write(table, rows)
+        replaced = self.delete(table, written.select(*table.key), set(map(_slice_of, folders)))
+        self._add(table, folders)
         return Upsert(written, replaced)
 
-    def delete(self, table: Table, keys: DataFrame) -> DataFrame:
+    def delete(self, table: Table, keys: DataFrame, slices: Collection[int] | None = None) -> DataFrame:
         """Drop and return the rows that equal a row of ``keys`` in all of its columns, null equal to null.
 
-        A scan of just those columns finds the keys that are stored and the files that hold them.
-        Only these files are written anew, and only their names are collected. A batch mostly has
-        new keys, so the matched ones are usually few enough to spare the kept rows a shuffle.
+        A scan of just those columns, in the ``slices`` that can hold them, finds the keys that are
+        stored and their folders. Only these folders are written anew. A batch mostly has new keys,
+        so the matched ones are usually few enough to broadcast.
         """
         entry, key = self._entry(table), keys.columns
-        parts = {base: self._scan(entry, base, paths) for base, paths in entry["paths"].items()}
-        if not parts:
-            return self.read(table)
-        located = reduce(DataFrame.union, [part.select(*key, "_metadata.file_path") for part in parts.values()])
+        searched = _within(entry["paths"], slices)
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*+$", "").alias("folder")
+        located = [scan.select(*key, "_metadata") for scan in self._scans(entry, searched)]
+        if not located:
+            return self._union(entry, [])
         matches, size_bytes, uris = materialize_measured(
-            join_null_safe(located, keys, key, "left_semi").distinct(),
+            join_null_safe(reduce(DataFrame.union, located), keys, key, "left_semi").select(*key, folder).distinct(),
             F.sum(row_bytes(keys)),
-            F.collect_set("file_path"),
+            F.collect_set("folder"),
         )
         if not uris:
             return self._union(entry, [])
-        touched, stale = set(map(_plain, uris)), []
-        for base, part in parts.items():
-            files, prefix = set(map(_plain, part.inputFiles())), f"{self._absolute(base)}/"
-            if files & touched:
-                stale.append(self._scan(entry, base, [file.removeprefix(prefix) for file in sorted(files & touched)]))
-                entry["paths"][base] = [file.removeprefix(prefix) for file in sorted(files - touched)]
-        entry["paths"] = {base: paths for base, paths in entry["paths"].items() if paths}
-        matched, rows = Lookup(matches.select(*key), key, size_bytes, null_safe=True), self._union(entry, stale)
+        hit, stale = set(map(_plain, uris)), {}
+        for base, paths in searched.items():
+            under = self._absolute(base)
+            stale[base] = [path for path in paths if under in hit or f"{under}/{path}" in hit]
+            entry["paths"][base] = sorted(set(entry["paths"][base]) - set(stale[base]))
+        matched = Lookup(matches.select(*key), key, size_bytes, null_safe=True)
+        rows = self._union(entry, self._scans(entry, stale))
         self.append(table, matched.exclude(rows))
         return matched.keep(rows)
 
@@ -270,18 +279,42 @@ class Transaction(View):
         self._state[name] = batch_id
         return True
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
+    def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], DataFrame]:
         entry = self._entry(table)
         rows = rows.select(*entry["columns"])
         if dict(rows.dtypes) != entry["columns"]:
             raise TypeError(f"{table.full_name} holds {entry['columns']}, not {dict(rows.dtypes)}")
-        folder = _WRITE + uuid4().hex
-        rows.write.partitionBy(list(table.partition_by)).parquet(f"{self._absolute(table.folder)}/{folder}")
-        return folder, self._scan(entry, table.folder, [folder])
-
-    def _add(self, table: Table, folder: str) -> None:
+        name, partition_by = _WRITE + uuid4().hex, list(table.partition_by)
+        if table.slice_by:
+            # Rebalancing gives each slice few files, and still splits a large one over many tasks.
+            gathered = rows.withColumn(_SLICE, table.slice_by()).hint("rebalance", _SLICE)
+            rows, partition_by = gathered.sortWithinPartitions(_SLICE, *table.sort_by), [_SLICE]
+        target = self._root / f"{table.folder}/{name}"
+        rows.write.partitionBy(partition_by).parquet(str(target))
+        folders = [f"{name}/{inner}" for inner in _partition_folders(target) if inner] if partition_by else [name]
+        return folders, self._union(entry, self._scans(entry, {table.folder: folders}))
+
+    def _add(self, table: Table, folders: list[str]) -> None:
         entry = self._state.setdefault(table.full_name, self._entry(table))
-        entry["paths"].setdefault(table.folder, []).append(folder)
+        entry["paths"].setdefault(table.folder, []).extend(folders)
+
+
+def _partition_folders(folder: Location) -> list[str]:
+    """The innermost ``name=value`` folders, relative to this one; or just this one if it has none."""
+    found, pattern = [""], "*=*"
+    while inner := folder.glob(pattern):
+        found, pattern = inner, f"{pattern}/*=*"
+    return found
+
+
+def _slice_of(folder: str) -> int:
+    found = re.search(rf"{_WRITE}\w+/{_SLICE}=(-?[0-9]+)$", folder)
+    return int(found[1]) if found else UNPLACED
+
+
+def _within(folders: dict[str, list[str]], slices: Collection[int] | None) -> dict[str, list[str]]:
+    wanted = {UNPLACED, *(slices or ())}
+    return {base: [path for path in paths if slices is None or _slice_of(path) in wanted] for base, paths in folders.items()}
 
 
 def _plain(uri: str) -> str:

@@ -1,7 +1,8 @@
 """Streams from raw rows to typed sets.
 
 A copy of a set can come any number of weeks after the first, so what has been seen must be kept
-for ever. These streams keep it in the tables they write rather than a second time as state.
+for ever. These streams keep it in the tables they write rather than a second time as state,
+and each batch reads only the months in which its own sets start.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from liftlake.functions.slices import by_month, by_start_text
 from liftlake.jobs.bronze import Merge
 from liftlake.plans.bronze import best_version, current_sets, decimals_of, has_key, set_key
-from liftlake.schemas import KEY_FIELDS, SET_KEY
+from liftlake.schemas import KEY_FIELDS, SET_KEY, STREAMED_UPLOAD
 from liftlake.session import concurrently
-from liftlake.sources.scratch import materialize
+from liftlake.sources.scratch import materialize_measured
 from liftlake.sources.warehouse import Transaction, Upsert, Warehouse
 from liftlake.streaming.runner import start
 from liftlake.tables import BRONZE_SETS, KEYLESS_SETS, NEW_SETS
@@ -31,14 +33,15 @@ def upsert_batch(tx: Transaction, raw: DataFrame) -> Merge:
     Stored rows remember their load and defend their key by it, so the order of arrival does not
     matter. A stored row of unknown origin gives way to any row that arrives.
     """
-    before = tx.read(BRONZE_SETS)
+    if STREAMED_UPLOAD not in raw.columns:
+        raw = raw.withColumn(STREAMED_UPLOAD, F.lit(None).cast("bigint"))
 
     def upsert_winners() -> Upsert:
-        arrivals = current_sets(raw, decimals_of(before)).select(*before.columns)
-        defenders = before.where(F.col("_loaded_at").isNotNull())
-        if defenders.isEmpty():
-            return tx.upsert(BRONZE_SETS, arrivals)
-        arrivals = materialize(arrivals)
+        if not tx.exists(BRONZE_SETS):
+            return tx.upsert(BRONZE_SETS, current_sets(raw))
+        decimals = decimals_of(tx.read(BRONZE_SETS, slices=()))
+        arrivals, months = materialize_measured(current_sets(raw, decimals), F.collect_set(by_month()))
+        defenders = tx.read(BRONZE_SETS, months).where(F.col("_loaded_at").isNotNull())
         challenged = defenders.join(arrivals.select(*SET_KEY), SET_KEY, "left_semi")
         contest = arrivals.withColumn("stored", F.lit(False)).unionByName(challenged.withColumn("stored", F.lit(True)))
         return tx.upsert(BRONZE_SETS, best_version(contest, F.desc("stored")).where(~F.col("stored")))
@@ -50,13 +53,15 @@ def upsert_batch(tx: Transaction, raw: DataFrame) -> Merge:
 def announce_new_sets(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append to ``bronze.new_sets``, once, each set that bronze lacked when the query started."""
     identity = ["athlete_id", *KEY_FIELDS]
-    # Distinct, because a hot key on the right of an anti join cannot be split.
-    stored = warehouse.read(BRONZE_SETS).select(*SET_KEY).distinct()
+    at_start = warehouse.view()
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         # Written out first, or the anti joins would be pushed below the distinct and meet every copy.
-        sets = materialize(batch.distinct().select(*identity, set_key()))
-        announced = tx.read(NEW_SETS).select(*identity)
+        different = batch.distinct().select(*identity, set_key())
+        sets, months = materialize_measured(different, F.collect_set(by_start_text()))
+        # Distinct, because a hot key on the right of an anti join cannot be split.
+        stored = at_start.read(BRONZE_SETS, months).select(*SET_KEY).distinct()
+        announced = tx.read(NEW_SETS, months).select(*identity)
         tx.append(NEW_SETS, sets.join(stored, SET_KEY, "left_anti").join(announced, identity, "left_anti"))
 
     return start(warehouse, "announce_new_sets", raw.where(has_key()).select(*identity), apply, every)

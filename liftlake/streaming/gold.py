@@ -1,23 +1,27 @@
 """Streams that keep the gold tables current.
 
-Workouts are entered weeks late, so none of these has a watermark. Each batch rewrites only the
-rows that it changes.
+Workouts are entered weeks late, so none of these has a watermark. Nor do they keep state: each
+batch is folded into the written tables, exactly once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from liftlake.functions.times import EPOCH, time_literal
-from liftlake.jobs.gold import refresh_sessions, replace_weeks, touched_weeks
+from liftlake.functions.slices import by_athlete, slices_of
+from liftlake.functions.times import now
+from liftlake.jobs import bronze, load
+from liftlake.jobs.gold import build, refresh_sessions, replace_weeks, touched_weeks
+from liftlake.operators.joins import Lookup, join_null_safe
 from liftlake.plans import gold
-from liftlake.schemas import EXERCISE
+from liftlake.schemas import ATHLETE
+from liftlake.session import concurrently
+from liftlake.sources.scratch import materialize
 from liftlake.sources.warehouse import Transaction, Warehouse
 from liftlake.streaming.bronze import upsert_batch
 from liftlake.streaming.runner import start
-from liftlake.tables import PERSONAL_RECORDS, SESSION_VOLUME
+from liftlake.tables import BRONZE_RESULTS, GOLD_RESULTS, PERSONAL_RECORDS, SESSION_VOLUME, Table
 
 
 def total_sessions(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -34,28 +38,54 @@ def total_sessions(warehouse: Warehouse, raw: DataFrame, every: str | None = Non
 
 
 def total_weeks(warehouse: Warehouse, sets: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the session and weekly tables current from typed rows, each of which counts.
+    """Add typed rows, each of which counts, to what the session and weekly tables hold.
 
-    The state holds a running total per session. Weeks are rolled up from the written sessions,
-    so a session that is spread over batches counts once.
+    Weeks are rolled up from the written sessions, so a session that is spread over batches counts once.
     """
 
-    def apply(tx: Transaction, changed_sessions: DataFrame) -> None:
-        touched = touched_weeks(tx.upsert(SESSION_VOLUME, changed_sessions).written, "session_start_time")
-        replace_weeks(tx, touched.keep(gold.with_week(tx.read(SESSION_VOLUME), "session_start_time")), touched)
+    def apply(tx: Transaction, batch: DataFrame) -> None:
+        parts = _with_stored(tx, SESSION_VOLUME, gold.session_volume(batch))
+        touched = touched_weeks(tx.upsert(SESSION_VOLUME, gold.merged_sessions(parts)).written, "session_start_time")
+        sessions = tx.read(SESSION_VOLUME, slices_of(touched.table, by_athlete()))
+        replace_weeks(tx, touched.keep(gold.with_week(sessions, "session_start_time")), touched)
 
-    return start(warehouse, "total_weeks", gold.session_volume(sets), apply, every)
+    return start(warehouse, "total_weeks", sets, apply, every)
 
 
 def track_records(warehouse: Warehouse, sets: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the records table current from typed rows. The state is one set per athlete and exercise."""
-    # The greatest of these is the heaviest set, then the earliest, then that with the most repetitions.
-    rank = F.struct(
-        F.col("weight_lbs").alias("pr_weight_lbs"),
-        (time_literal(EPOCH) - F.col("end_time")).alias("earliness"),
-        F.col("reps").alias("pr_reps"),
-        F.col("end_time").alias("achieved_at"),
-    )
-    best = sets.where(F.col("weight_lbs").isNotNull()).groupBy(*EXERCISE).agg(F.max(rank).alias("best"))
-    records = best.select(*EXERCISE, "best.*")
-    return start(warehouse, "track_records", records, lambda tx, batch: tx.upsert(PERSONAL_RECORDS, batch), every)
+    """Keep the records table current from typed rows: each batch's best sets challenge the standing records."""
+
+    def apply(tx: Transaction, batch: DataFrame) -> None:
+        rivals = _with_stored(tx, PERSONAL_RECORDS, gold.personal_records(batch))
+        tx.upsert(PERSONAL_RECORDS, gold.best_records(rivals))
+
+    return start(warehouse, "track_records", sets, apply, every)
+
+
+def follow_uploads(warehouse: Warehouse, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Take each upload through raw and bronze to the gold tables, and run all data tests, which stop nothing.
+
+    All layers of a batch are published together, so a stop between two loses and doubles nothing.
+    Gold is rebuilt for the batch's athletes, after a first build for everyone if there was none.
+    """
+
+    def build_and_test(tx: Transaction, athletes: Lookup | None) -> None:
+        concurrently(tx.spark, lambda: bronze.check(tx, athletes), lambda: build(tx, athletes))
+
+    def apply(tx: Transaction, batch: DataFrame) -> None:
+        merge = upsert_batch(tx, load.load_streamed(tx, batch, now()).rows)
+        build_and_test(tx, Lookup.of(merge.written.select(*ATHLETE).distinct(), ATHLETE))
+
+    with warehouse.transaction() as tx:
+        if not (tx.exists(BRONZE_RESULTS) and tx.exists(GOLD_RESULTS)):
+            build_and_test(tx, None)
+    return start(warehouse, "follow_uploads", uploads, apply, every)
+
+
+def _with_stored(tx: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    """A batch's rows for a gold table, together with the table's own rows for the same keys."""
+    if not tx.exists(table):
+        return rows
+    rows = materialize(rows)
+    stored = tx.read(table, slices_of(rows, by_athlete()))
+    return rows.unionByName(join_null_safe(stored, rows.select(*table.key), table.key, "left_semi"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+
 from liftlake import schemas
+from liftlake.functions.slices import by_athlete, by_key_month, by_start_text
 from liftlake.operators.checks import NOT_NULL, UNIQUE, Check
 from liftlake.schemas import TIME, WHOLE, Columns
 
@@ -14,13 +17,19 @@ LAYERS = ("raw", "bronze", "gold")
 
 @dataclass(frozen=True)
 class Table:
-    """A table's place, its columns, the key that upserts match on and its partition folders."""
+    """A table's place, its columns, the key that upserts match on, and how it is laid out.
+
+    It has a folder per value of its ``partition_by`` columns, or per number that ``slice_by`` gives
+    its rows, which are then in ``sort_by`` order. Rows with one key must share their slice or be unplaced.
+    """
 
     layer: str
     name: str
     columns: Columns
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    slice_by: Callable[[], Column] | None = None
+    sort_by: Sequence[str] = ()
 
     @property
     def full_name(self) -> str:
@@ -38,6 +47,7 @@ class Table:
 
 
 _CARDIO_TOTALS = {"total_cardio_duration_seconds": WHOLE, "total_cardio_distance_miles": "double"}
+_OVERFLOWS = {"volume_overflow": "boolean", "duration_overflow": "boolean"}
 _CHECK_RESULTS = {
     "athlete_id": "bigint",
     "table_name": "string",
@@ -62,7 +72,10 @@ LANDED_FILES = Table(
 )
 # An export is mostly old history. Its few rows past the mark lie in a folder of their own, for merges to read.
 RAW_SETS = Table(
-    "raw", "sets", {**schemas.RAW_SETS, "upload_id": "bigint", "past_mark": "boolean"}, partition_by=["dt", "past_mark"]
+    "raw",
+    "sets",
+    {**schemas.RAW_SETS, "upload_id": "bigint", schemas.STREAMED_UPLOAD: "bigint", "past_mark": "boolean"},
+    partition_by=["dt", "past_mark"],
 )
 LOAD_HISTORY = Table("raw", "load_history", {**schemas.LOAD_HISTORY, "streamed": "boolean"})
 REJECTED_FILES = Table(
@@ -71,6 +84,9 @@ REJECTED_FILES = Table(
     {**schemas.FILE_VERSIONS, "upload_id": "bigint", "reason": "string"},
     key=[*schemas.FILE_VERSION, "upload_id"],
 )
+QUARANTINED_FILES = Table(
+    "raw", "quarantined_files", {**schemas.FILE_VERSIONS, "location": "string"}, key=schemas.FILE_VERSION
+)
 UNREAD_RECORDS = Table(
     "raw", "unread_records", {"athlete_id": "bigint", "path": "string", "record_number": "bigint", "left_out": "string"}
 )
@@ -102,17 +118,28 @@ COMPACTED_SETS = Table(
 )
 
 # Each row remembers its load, so that a stream can tell an older version of a set from a newer one.
-BRONZE_SETS = Table("bronze", "sets", {**schemas.TYPED_SETS, **schemas.LOAD_STAMP}, key=schemas.SET_KEY)
+BRONZE_SETS = Table(
+    "bronze",
+    "sets",
+    {**schemas.TYPED_SETS, **schemas.LOAD_STAMP, schemas.STREAMED_UPLOAD: "bigint"},
+    key=schemas.SET_KEY,
+    slice_by=by_key_month,
+    sort_by=["start_time"],
+)
 KEYLESS_SETS = Table("bronze", "keyless_sets", schemas.RAW_SETS)
 NEW_SETS = Table(
-    "bronze", "new_sets", {"athlete_id": "bigint", **dict.fromkeys(schemas.KEY_FIELDS, "string"), "set_pk": "string"}
+    "bronze",
+    "new_sets",
+    {"athlete_id": "bigint", **dict.fromkeys(schemas.KEY_FIELDS, "string"), "set_pk": "string"},
+    slice_by=by_start_text,
 )
 LOAD_CONTROL = Table("bronze", "load_control", schemas.LOAD_CONTROL, key=schemas.ATHLETE)
 FEED_CONTROL = Table("bronze", "feed_control", {"feed": "string", **schemas.MARK_STATE}, key=["feed"])
 RUN_OUTCOMES = Table(
     "bronze", "run_outcomes", {"athlete_id": "bigint", "run_time": TIME, "status": "string", "failed_stage": "string"}
 )
-BRONZE_RESULTS = Table("bronze", "test_results", _CHECK_RESULTS)
+TASK_RUNS = Table("bronze", "task_runs", schemas.TASK_RUNS)
+BRONZE_RESULTS = Table("bronze", "test_results", _CHECK_RESULTS, slice_by=by_athlete)
 PASSING_SETS = Table("bronze", "passing_sets", schemas.TYPED_SETS)
 QUARANTINED_SETS = Table(
     "bronze",
@@ -170,8 +197,11 @@ SESSION_VOLUME = Table(
         "total_volume_lbs": WHOLE,
         "total_reps": WHOLE,
         **_CARDIO_TOTALS,
+        **_OVERFLOWS,
+        "reps_overflow": "boolean",
     },
     key=schemas.SESSION,
+    slice_by=by_athlete,
 )
 PERSONAL_RECORDS = Table(
     "gold",
@@ -184,6 +214,7 @@ PERSONAL_RECORDS = Table(
         "achieved_at": TIME,
     },
     key=schemas.EXERCISE,
+    slice_by=by_athlete,
 )
 WEEKLY_TOTALS = Table(
     "gold",
@@ -195,10 +226,19 @@ WEEKLY_TOTALS = Table(
         "total_volume_lbs": WHOLE,
         "total_sets": "bigint",
         **_CARDIO_TOTALS,
+        **_OVERFLOWS,
     },
     key=schemas.WEEK,
+    slice_by=by_athlete,
+    sort_by=schemas.WEEK,
+)
+GOLD_RESULTS = Table("gold", "test_results", _CHECK_RESULTS, slice_by=by_athlete)
+MODEL_ERRORS = Table(
+    "gold",
+    "model_errors",
+    {"model": "string", "held_out_from": TIME, "measure": "string", "value": "double"},
+    key=["model", "held_out_from", "measure"],
 )
-GOLD_RESULTS = Table("gold", "test_results", _CHECK_RESULTS)
 
 BRONZE_CHECKS = (
     Check(BRONZE_SETS.label, "set_pk", UNIQUE),

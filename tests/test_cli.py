@@ -11,7 +11,7 @@ from liftlake.cli import SOME_ATHLETES_FAILED, main
 from tests.samples import export_text, logged_set, tuples
 
 SETS = [logged_set(date(2026, 7, 1), 0), logged_set(date(2026, 7, 1), 1, weight_lbs="92.5")]
-UPKEEP = ["restart", "rebuild", "replay", "sync", "repair-marks", "recluster", "unused-files"]
+UPKEEP = ["restart", "recover", "build", "rebuild", "replay", "sync", "repair-marks", "recluster", "unused-files"]
 
 
 def liftlake(*arguments) -> int:
@@ -50,6 +50,7 @@ def test_sql_sees_the_tables_by_layer_and_name(root, capsys):
     [
         ("mark_health", "state", ["current"]),
         ("landing_listing", "status", ["loaded"]),
+        ("run_status_report", "status", ["succeeded"]),
         ("weekly_run", "status", ["skipped"]),
         ("bronze_with_fractions", "weight_lbs", [92.5, 100]),
     ],
@@ -61,6 +62,17 @@ def test_queries_run_on_a_live_warehouse_without_changing_it(root, tmp_path, nam
     assert sorted(root.rglob("*")) == before
 
 
+def test_a_live_query_runs_at_the_real_time_unless_given_another(root, tmp_path):
+    def health(name: str, *settings: str) -> dict:
+        assert liftlake("query", "mark_health", root, *settings, "--output", tmp_path / name) == 0
+        return pq.read_table(tmp_path / name).to_pylist()[0]
+
+    assert health("now")["days_since_run"] in (0, 1)
+    assert health("earlier", "checked_at=2026-06-01T12:00")["state"] == "future"
+    with pytest.raises(SystemExit, match="it has: checked_at"):
+        health("never", "colour=red")
+
+
 def test_a_run_finds_files_delivered_by_others_and_shows_failures_in_its_exit_status(adopted, capsys):
     file = adopted / "landing/athlete_id=8/dt=2026-07-05/export.csv"
     file.parent.mkdir(parents=True)

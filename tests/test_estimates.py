@@ -3,12 +3,14 @@
 import math
 from collections import defaultdict
 from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from liftlake.cli import main
 from liftlake.functions.times import time_literal
 from liftlake.models import effort, forecast, segments
 from liftlake.queries import models, raw, training
@@ -147,6 +149,32 @@ def test_segments_explain_most_of_the_spread_and_are_repeatable(spark, data_root
     assert tuples(segments.segment_athletes(sets.repartition(5))) == athletes
 
 
+def test_segments_do_not_depend_on_the_number_of_shuffle_partitions(spark, data_root):
+    def segmented(partitions: int) -> list[tuple]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        return tuples(models.athlete_segments(session, str(data_root / "sf0.1")))
+
+    assert segmented(4) == segmented(16) == segmented(50)
+
+
+def test_absurd_weights_neither_stop_the_forecast_nor_vanish_from_it(spark):
+    days = [HELD_OUT_FROM.date() - timedelta(weeks=weeks) for weeks in (1, 6)]
+    rows = [typed_set(power, day, weight_lbs=Decimal(10**power), reps=30) for power in (2, 18, 30, 37) for day in days]
+    result = tuples(forecast.forecast_volume(frame(spark, TYPED_SETS, rows), HELD_OUT_FROM))
+    assert [row[1] for row in result] == [3000, 30 * 10**18, 30 * 10**30, None]
+    assert result[2][3] == pytest.approx(result[0][3] * 1e28) and all(0 <= row[3] < math.inf for row in result)
+
+
+def test_the_errors_of_both_models_can_be_read_from_a_table(spark, data_root):
+    warehouse = Snapshot(spark, str(data_root / "sf0.01")).warehouse("stored_sets")
+    assert main(["judge-models", str(warehouse.root), HELD_OUT_FROM.isoformat()]) == 0
+    errors = {row[:2]: row[2] for row in tuples(warehouse.find("gold", "model_errors"), "model", "measure", "value")}
+    assert 0 < errors["effort", "model_rmse"] < errors["effort", "baseline_rmse"]
+    assert min(errors["volume", name] for name in ("model_mae", "baseline_mae", "repeat_mae")) > 0
+
+
 def test_equal_mixes_share_a_segment(spark):
     day, run = date(2026, 7, 1), {"weight_lbs": None, "reps": None, "duration_seconds": 600}
     rows = [typed_set(1, day), *[typed_set(2, day)] * 2, typed_set(3, day, reps=10), typed_set(3, day, **run)]

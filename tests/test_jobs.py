@@ -122,6 +122,16 @@ def test_a_rebuild_makes_the_chosen_layers_and_leaves_the_marks(messy):
         rebuild.rebuild(messy, ["raw"])
 
 
+def test_an_incremental_build_leaves_the_marks_and_can_be_repeated(messy):
+    marks = messy.read(LOAD_CONTROL).inputFiles()
+    bronze_alone = rebuild.build(messy, with_gold=False)
+    assert not messy.view().exists(tables.SESSION_VOLUME)
+    results = rebuild.build(messy)
+    assert_same_rows(bronze_alone, results.where(results.table_name == BRONZE_SETS.label))
+    assert messy.read(tables.SESSION_VOLUME).join(results.where("outcome = 'skipped'"), "athlete_id").isEmpty()
+    assert messy.read(LOAD_CONTROL).inputFiles() == marks
+
+
 def test_committing_the_same_runs_again_advances_nobody(spark, messy_dir, messy):
     attempts = Snapshot(spark, messy_dir).read("task_runs")
     assert not do(messy, control.commit_passed_runs, attempts, RUN_TIME).where("advanced").isEmpty()

@@ -3,11 +3,11 @@
 from datetime import date, datetime
 from pathlib import Path
 
-import pytest
+from pyspark.sql import functions as F
 
 from liftlake import Warehouse
 from liftlake.functions.times import now
-from liftlake.jobs import land, load
+from liftlake.jobs import land, load, recovery, weekly
 from liftlake.schemas import FIELDS, RUN
 from liftlake.tables import LANDED_FILES, LOAD_CONTROL, LOAD_HISTORY, RAW_SETS, REJECTED_FILES, UNREAD_RECORDS
 from tests.samples import export_text, fill, logged_set, mark_at, raw_load, tuples, upload, uploads
@@ -36,6 +36,14 @@ def load_pending(warehouse: Warehouse) -> load.Load:
         return load.load_pending(tx, RUN_TIME)
 
 
+def discovering(warehouse: Warehouse, tmp_path: Path) -> Warehouse:
+    """A new warehouse that knows the other's landing area only from listing it."""
+    fresh = Warehouse(warehouse.spark, str(tmp_path / "fresh"), str(warehouse.landing.root))
+    with fresh.transaction() as tx:
+        land.register_placed_files(tx)
+    return fresh
+
+
 def test_files_land_byte_for_byte_and_a_newer_upload_replaces_its_date_only(warehouse):
     odd = '\N{BYTE ORDER MARK}a\r\n"\N{FIRE}'
     deliver(warehouse, upload(1, FIRST, odd), upload(1, SECOND, "early"), upload(2, SECOND, ""))
@@ -61,16 +69,32 @@ def test_the_run_date_is_today_unless_given(warehouse, tmp_path):
     assert given == "athlete_id=2/dt=2026-07-05/export.csv"
 
 
-def test_no_path_leads_out_of_its_athletes_folder(warehouse):
-    path = "../athlete_id=2/dt=2026-07-05/export.csv"
-    deliver(warehouse, upload(1, FIRST, "text") | {"path": path})
-    assert [name.split("/")[0] for name in landed(warehouse)] == ["athlete_id=1"]
-    assert tuples(warehouse.landing.list(), "athlete_id", "path") == [(1, path)]
+def test_every_path_stays_in_its_athletes_folder_and_is_listed_as_it_was_given(spark, warehouse):
+    paths = ["../athlete_id=2/dt=2026-07-05/export.csv", "a", "a/b", "a.b", "a.b/c", "/é +%41//", "", "..", ".path", "%"]
+    paths += ["x" * 300, "deep/" * 2000]
+    warehouse.landing.write(uploads(spark, *[upload(1, FIRST, "") | {"path": path} for path in paths])).collect()
+    assert {name.split("/")[0] for name in landed(warehouse)} == {"athlete_id=1"}
+    assert tuples(warehouse.landing.list(), "athlete_id", "path", "size_bytes") == [(1, path, 0) for path in sorted(paths)]
+
 
+def test_a_path_too_long_for_the_file_system_survives_discovery(spark, warehouse, tmp_path):
+    deliver(warehouse, upload(1, FIRST, [logged_set(JULY_1)]) | {"path": "x" * 300 + "/dt=2026-07-05/export.csv"})
+    assert tuples(load_pending(discovering(warehouse, tmp_path)).rows, *RUN) == [(1, FIRST)]
+
+
+def test_an_export_emptied_by_hand_is_skipped(warehouse):
+    deliver(warehouse, upload(1, FIRST, [logged_set(JULY_1)]))
+    (folder(warehouse) / "athlete_id=1/dt=2026-07-05/export.csv").write_text("")
+    with warehouse.transaction() as tx:
+        assert tuples(land.register_placed_files(tx, [1, 2]), "athlete_id", "size_bytes") == [(1, 0)]
+    assert tuples(weekly.check_new_rows(warehouse), "decision") == [("skipped",)]
 
-def test_a_path_too_long_for_the_file_system_still_loads(warehouse):
-    deliver(warehouse, upload(1, FIRST, [logged_set(JULY_1)]) | {"path": "deep/" * 200 + "dt=2026-07-05/export.csv"})
-    assert tuples(load_pending(warehouse).rows, *RUN) == [(1, FIRST)]
+
+def test_only_an_athletes_own_loads_move_their_stamp(warehouse):
+    fill(warehouse, RAW_SETS, raw_load(2, date(2027, 7, 5), [logged_set(JULY_1)]))
+    deliver(warehouse, upload(1, FIRST, [logged_set(JULY_1)]), upload(2, FIRST, [logged_set(JULY_1)]))
+    stamps = tuples(load_pending(warehouse).rows, "athlete_id", "_loaded_at")
+    assert stamps == [(1, RUN_TIME), (2, datetime(2027, 7, 5, 3, microsecond=1))]
 
 
 def test_each_file_loads_once_and_again_when_it_has_changed(warehouse):
@@ -121,15 +145,34 @@ def test_rows_past_the_mark_are_loaded_into_a_folder_of_their_own(warehouse):
     }
 
 
-def test_the_landing_area_reads_as_one_table_that_fails_on_a_bad_file(warehouse):
+def test_the_landing_area_reads_as_one_table_and_names_the_exports_it_leaves_out(spark, warehouse):
     record = logged_set(JULY_1, description="")
-    mixed_line_ends = export_text([record], line_end="\n\r\n")
-    deliver(warehouse, upload(1, FIRST, mixed_line_ends), upload(1, SECOND, export_text([record], FIELDS[::-1])))
-    first_week = warehouse.landing.scan().where("dt = DATE '2026-07-05'")
-    assert tuples(first_week) == [(1, FIRST, *record.values())]
-    with pytest.raises(Exception, match="dt=2026-07-12/export.csv"):
-        warehouse.landing.scan().collect()
-    assert warehouse.landing.scan(check_header=False).count() == 2
+    files = [
+        upload(1, FIRST, export_text([record], line_end="\n\r\n")),
+        upload(1, SECOND, export_text([record], FIELDS[::-1])),
+        upload(2, FIRST, export_text([record]) + '"cut off'),
+        upload(2, SECOND, ""),
+        upload(3, FIRST, [record]) | {"path": "old/dt=latest/export.csv"},
+        upload(3, SECOND, "stray") | {"path": "notes.txt"},
+    ]
+    warehouse.landing.write(uploads(spark, *files)).collect()
+    rows, left_out = warehouse.landing.scan()
+    assert tuples(rows) == [(1, FIRST, *record.values()), (3, None, *record.values())]
+    assert tuples(left_out) == [(1, files[1]["path"], "other_header"), (2, files[2]["path"], "bad_quoting")]
+    assert tuples(warehouse.landing.scan([1], [SECOND], check_header=False).rows, *RUN) == [(1, SECOND)]
+
+
+def test_recovery_quarantines_the_bad_file_and_loads_what_it_held_up_once(warehouse, tmp_path):
+    records, damaged = [logged_set(JULY_1)], b"\xff not even text"
+    deliver(warehouse, upload(1, FIRST, records), upload(1, SECOND, ""), upload(2, FIRST, records))
+    (folder(warehouse) / "athlete_id=1/dt=2026-07-12/export.csv").write_bytes(damaged)
+    for first in ("recovered", "loaded_before"):
+        report = tuples(recovery.recover_loads(warehouse, RUN_TIME).drop("size_bytes"))
+        assert [row[2:] for row in report] == [(first, 1), ("quarantined", None), ("waiting", 1)]
+        assert tuples(warehouse.read(RAW_SETS), *RUN) == [(1, FIRST)]
+    assert [file.read_bytes() for file in (tmp_path / "lake/quarantine").rglob("*.csv")] == [damaged]
+    assert tuples(weekly.check_new_rows(warehouse), "decision") == [("run",)] * 2
+    assert load_pending(warehouse).rejected.isEmpty()
 
 
 def test_salvaging_lists_what_it_could_not_read(spark, warehouse):
@@ -155,3 +198,20 @@ def test_restored_exports_load_back_as_the_same_rows(warehouse):
     with warehouse.transaction() as tx:
         assert land.restore_exports(tx, RUN_TIME, [FIRST]).count() == 5
     assert tuples(load_pending(warehouse).rows, *RUN, *FIELDS) == original
+
+
+def test_a_large_restored_load_is_one_export_until_an_upload_replaces_it(spark, warehouse, tmp_path):
+    fill(warehouse, RAW_SETS, raw_load(1, FIRST, [logged_set(JULY_1)]))
+    with warehouse.transaction() as tx:
+        numbered = tx.read(RAW_SETS).withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(25_000))))
+        tx.replace(RAW_SETS, numbered.withColumn("set_index", F.col("number").cast("string")))
+        land.restore_exports(tx, RUN_TIME)
+    assert [name.startswith("athlete_id=1/dt=2026-07-05/") for name in landed(warehouse)] == [True] * 3
+    fresh = discovering(warehouse, tmp_path)
+    for either in (warehouse, fresh):
+        assert tuples(weekly.check_new_rows(either), "path", "new_rows") == [("dt=2026-07-05/export.csv", 25_000)]
+    assert warehouse.landing.scan().rows.count() == 25_000
+    assert tuples(load_pending(fresh).rows.groupBy(*RUN, "_loaded_at").count()) == [(1, FIRST, RUN_TIME, 25_000)]
+
+    deliver(warehouse, upload(1, FIRST, [logged_set(JULY_8)]) | {"modified_at": datetime(2026, 8, 1)})
+    assert warehouse.landing.scan().rows.count() == weekly.check_new_rows(warehouse).first().new_rows == 1

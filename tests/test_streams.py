@@ -9,13 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from liftlake import tables
+from liftlake.functions.times import now
+from liftlake.jobs import load, rebuild
+from liftlake.plans.bronze import current_sets
 from liftlake.queries import expected, streams
 from liftlake.queries.snapshot import COLUMNS, Snapshot
 from liftlake.sources.location import Location
 from liftlake.streaming import bronze, gold, raw
 from liftlake.streaming.runner import parquet_stream
 from tests.compare import assert_same, connect
-from tests.samples import tuples, typed_set, write_snapshot
+from tests.samples import logged_set, tuples, typed_set, upload, uploads, write_snapshot
 
 # Each stream's job, its input, the tables it starts from and the table it keeps.
 STREAMS = {
@@ -26,6 +29,7 @@ STREAMS = {
     "stream_session_volume": (gold.total_sessions, "raw_sets", [], tables.SESSION_VOLUME),
     "stream_weekly_totals": (gold.total_weeks, "stored_sets", [], tables.WEEKLY_TOTALS),
     "stream_personal_records": (gold.track_records, "stored_sets", [], tables.PERSONAL_RECORDS),
+    "stream_all_layers": (gold.follow_uploads, "landing_files", ["load_history", "stored_sets"], tables.WEEKLY_TOTALS),
 }
 
 
@@ -69,8 +73,25 @@ def test_batches_and_stops_do_not_change_the_result(small_session, messy_dir, tm
     catch_up()
 
     with connect(messy_dir) as database:
-        wanted = database.sql(expected.sql(name))
-        assert_same(warehouse.read(kept).select(*wanted.columns), wanted)
+        wanted, result = database.sql(expected.sql(name)), warehouse.read(kept)
+        if "tests_passed" in wanted.columns:
+            result = result.join(rebuild.verdicts(warehouse), "athlete_id")
+        assert_same(result.select(*wanted.columns), wanted)
+
+
+@pytest.mark.parametrize("batches", [[[0, 1]], [[0], [1]], [[1], [0]]], ids=["together", "in order", "reversed"])
+def test_a_corrected_upload_wins_however_it_arrives(warehouse, batches):
+    day = date(2026, 7, 1)
+    wrong, right = ([logged_set(day, weight_lbs=weight)] for weight in ("10", "100"))
+    # Athlete 1 corrects later, and athlete 2 at the same moment, under a greater id.
+    versions = [[upload(1, day, wrong), upload(2, day, wrong) | {"upload_id": 0}]]
+    versions += [[upload(1, day, right, hour=9) | {"upload_id": 1}, upload(2, day, right)]]
+    for batch in batches:
+        with warehouse.transaction() as tx:
+            arrived = uploads(tx.spark, *[file for version in batch for file in versions[version]])
+            bronze.upsert_batch(tx, load.load_streamed(tx, arrived, now()).rows)
+    for sets in (warehouse.read(tables.BRONZE_SETS), current_sets(warehouse.read(tables.RAW_SETS))):
+        assert tuples(sets, "athlete_id", "weight_lbs") == [(1, 100), (2, 100)]
 
 
 def test_a_record_keeps_all_its_digits(small_session, tmp_path):

@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from liftlake import Warehouse, tables
-from liftlake.jobs import bronze, control, gold, load, weekly
+from liftlake.jobs import bronze, control, gold, land, load, weekly
 from liftlake.plans.marks import INITIAL_MARK
+from liftlake.plans.runs import run_status
 from liftlake.schemas import FIELDS
 from liftlake.sources.warehouse import View
-from tests.samples import end_of, export_text, logged_set, time_text, tuples, upload, uploads
+from tests.samples import end_of, export_text, fill, logged_set, mark_at, raw_load, time_text, tuples, upload, uploads
 
 JUNE_24, JULY_1, JULY_8, JULY_15 = (date(2026, 6, 24) + timedelta(weeks=n) for n in range(4))
 FIRST, SECOND, THIRD = (date(2026, 7, 5) + timedelta(weeks=n) for n in range(3))
@@ -132,8 +133,8 @@ def test_the_next_run_loads_the_whole_export_but_merges_only_what_is_new(weeks):
     assert (len(state["raw.sets"]), len(state["bronze.sets"])) == (2 + 3, 3)
     assert state["gold.personal_records"] == [(STEADY, "Squat", 120, 5, end_of(JULY_8))]
     assert state["gold.weekly_totals"] == [
-        (STEADY, datetime(2026, 6, 29), 1, 1050, 2, None, None),
-        (STEADY, datetime(2026, 7, 6), 1, 600, 1, None, None),
+        (STEADY, datetime(2026, 6, 29), 1, 1050, 2, None, None, False, False),
+        (STEADY, datetime(2026, 7, 6), 1, 600, 1, None, None, False, False),
     ]
     assert state["bronze.load_control"] == [(STEADY, end_of(JULY_8), run_time(SECOND), 1)]
 
@@ -189,6 +190,16 @@ def test_every_runs_outcomes_are_kept(weeks):
     ]
 
 
+def test_the_run_log_tells_each_runs_outcome_and_only_grows(weeks):
+    outcomes, second = weeks[SECOND]
+    reported = tuples(run_status(second.read(tables.TASK_RUNS)).where(F.col("dt") == SECOND).drop("dt"))
+    assert {row[0]: row[1:3] for row in reported} == {who: outcome[:2] for who, outcome in outcomes.items()}
+    attempts = weeks[THIRD].tables.read(tables.TASK_RUNS).collect()
+    assert set(second.read(tables.TASK_RUNS).collect()) < set(attempts)
+    assert len({row.attempt_id for row in attempts}) == len(attempts)
+    assert all(row.started_at <= row.ended_at for row in attempts if row.state in ("success", "failed"))
+
+
 def test_a_run_that_stops_anywhere_is_finished_by_running_it_again(weeks, lake):
     for step in [(load, "load_pending"), (bronze, "check"), (gold, "build"), (control, "commit_marks")]:
         with stopping_after(*step):
@@ -202,12 +213,31 @@ def test_a_run_that_stops_anywhere_is_finished_by_running_it_again(weeks, lake):
 def test_a_restart_needs_no_file_and_may_itself_be_stopped(weeks, lake, tmp_path):
     with stopping_after(bronze, "merge"):
         run(lake, SECOND, [STEADY])
+    assert tuples(run_status(lake.read(tables.TASK_RUNS)), "dt", "status", "resume_at") == [(SECOND, "unfinished", "bronze")]
     without_files = Warehouse(lake.spark, str(lake.root), landing_root=str(tmp_path / "nowhere"))
     with stopping_after(gold, "build"):
         weekly.restart(without_files, run_time(SECOND))
     restarted = weekly.restart(without_files, run_time(SECOND))
     assert tuples(restarted.outcomes.where("status != 'skipped'"), "athlete_id", "status") == [(STEADY, "succeeded")]
     assert state_of(STEADY, lake) == state_of(STEADY, weeks[SECOND].tables)
+    assert tuples(run_status(lake.read(tables.TASK_RUNS)), "dt", "status") == [(SECOND, "succeeded")]
+
+
+def test_a_restart_reports_athletes_who_never_had_a_row_past_the_mark(warehouse):
+    fill(warehouse, tables.RAW_SETS, raw_load(RESTING, FIRST, [logged_set(JULY_1, past_mark=False)]))
+    assert tuples(weekly.restart(warehouse).outcomes, "athlete_id", "status") == [(RESTING, "skipped")]
+
+
+def test_the_first_build_takes_and_tests_everyones_sets_but_commits_only_the_chosen(warehouse):
+    fill(warehouse, tables.LOAD_CONTROL, [mark_at(RESTING, JULY_1)])
+    fill(warehouse, tables.RAW_SETS, raw_load(RESTING, FIRST, WEEK_TWO))
+    with warehouse.transaction() as tx:
+        land.land_uploads(tx, uploads(tx.spark, upload(STEADY, FIRST, WEEK_ONE), upload(RESTING, SECOND, WEEK_TWO)))
+    before = state_of(RESTING, warehouse)
+    weekly.backfill(warehouse, [STEADY])
+    after = state_of(RESTING, warehouse)
+    assert [name for name in after if after[name] != before[name]] == ["bronze.sets"]
+    assert rows_of(RESTING, warehouse, tables.BRONZE_RESULTS, "row_count", "passed") == [(3, True)] * 4
 
 
 def test_a_workout_entered_late_gets_in_only_with_a_lookback(weeks, lake):
@@ -228,10 +258,15 @@ def test_a_backfill_takes_a_file_placed_by_hand_and_leaves_others_alone(weeks, l
     assert state_of(RESTING, lake) == state_of(RESTING, weeks[FIRST].tables)
 
 
-def test_repairing_a_future_mark_lets_the_hidden_workouts_in(weeks, tmp_path):
+def test_repairing_a_future_mark_lets_the_hidden_workouts_in_and_survives_a_restart(weeks, tmp_path):
     warehouse = continuing(weeks[THIRD], tmp_path)
     assert (end_of(JULY_15),) not in rows_of(MISDATED, warehouse, tables.BRONZE_SETS, "end_time")
     with warehouse.transaction() as tx:
         repairs = control.repair_future_marks(tx, run_time(THIRD))
     assert tuples(repairs) == [(MISDATED, datetime(2028, 7, 8, 19), end_of(JULY_1))]
-    assert (end_of(JULY_15),) in rows_of(MISDATED, warehouse, tables.BRONZE_SETS, "end_time")
+    sessions = rows_of(MISDATED, warehouse, tables.SESSION_VOLUME, "session_end_time")
+    assert sessions == [(end_of(JULY_1),), (end_of(JULY_15),)]
+    weekly.restart(warehouse, run_time(THIRD))
+    assert rows_of(MISDATED, warehouse, tables.LOAD_CONTROL, "last_watermark_ts") == [(end_of(JULY_15),)]
+    raw = tables.RAW_SETS
+    assert rows_of(MISDATED, warehouse, raw, *FIELDS) == rows_of(MISDATED, weeks[THIRD].tables, raw, *FIELDS)
