@@ -38,7 +38,8 @@ def land_uploads(tx: Transaction, uploads: DataFrame) -> DataFrame:
     any files that continued the earlier one are written empty.
     """
     rank, landed = F.struct("modified_at", "upload_id"), tx.read(LANDED_FILES)
-    candidates = files.present_exports(uploads.select(*UPLOADS)).join(landed.select(*FILE, rank.alias("old")), FILE, "left")
+    ranks = landed.select(*FILE, rank.alias("old"))
+    candidates = files.present_exports(uploads.select(*UPLOADS)).join(ranks, FILE, "left")
     newer = candidates.where(F.isnull("old") | (rank > F.col("old"))).drop("old")
     continuations = landed.where((part_number(F.col("path")) > 0) & (F.col("size_bytes") > 0)).select(
         "athlete_id", first_part(F.col("path")).alias("path"), F.col("path").alias("continuation")

@@ -28,5 +28,6 @@ def forecast_volume(tx: Transaction, held_out_from: datetime) -> DataFrame:
 
 
 def _record(tx: Transaction, model: str, held_out_from: datetime, errors: DataFrame) -> None:
-    figures = errors.select([F.col(name).cast("double") for name in errors.columns]).unpivot([], None, "measure", "value")
+    doubles = errors.select([F.col(name).cast("double") for name in errors.columns])
+    figures = doubles.unpivot([], None, "measure", "value")
     tx.upsert(MODEL_ERRORS, figures.withColumns({"model": F.lit(model), "held_out_from": time_literal(held_out_from)}))

@@ -48,5 +48,6 @@ def recover_loads(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 def _quarantine(tx: Transaction, blocking: DataFrame, area: LandingArea) -> DataFrame:
     """Each version of a file gets a folder of its own, so that none overwrites another."""
     versioned = {"landed_path": F.col("path"), "path": F.format_string("written=%d/%s", "written_ms", "path")}
-    copies = tx.landing.read_bytes(blocking).withColumns(versioned).select(*FILE, "landed_path", "modified_at", "content")
-    return tx.upsert(QUARANTINED_FILES, area.write(copies).withColumn("path", F.col("landed_path"))).written
+    contents = tx.landing.read_bytes(blocking).withColumns(versioned)
+    receipts = area.write(contents.select(*FILE, "landed_path", "modified_at", "content"))
+    return tx.upsert(QUARANTINED_FILES, receipts.withColumn("path", F.col("landed_path"))).written

@@ -25,8 +25,9 @@ def _task_states(attempts: DataFrame, tasks: Sequence[str], *totals: Column) ->
 
 
 def with_earlier_attempts(runs: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Add a column per task: the number of its last attempt in that run, as ``attempts``, and whether it is ``done``."""
-    last = [F.max(F.when(F.col("task") == task, F.struct("attempt", "attempt_id", "state"))).alias(task) for task in TASKS]
+    """Add a column per task, with its ``attempts`` in that run so far and whether it is ``done``."""
+    recency = F.struct("attempt", "attempt_id", "state")
+    last = [F.max(F.when(F.col("task") == task, recency)).alias(task) for task in TASKS]
 
     def summary(attempt: Column) -> Column:
         done = F.coalesce(attempt["state"].isin("success", "marked_success"), F.lit(False))

@@ -58,7 +58,9 @@ class Snapshot:
 
     def has(self, name: str) -> bool:
         """Whether one of the ``WAREHOUSE_TABLES`` is there."""
-        return self._live.exists(WAREHOUSE_TABLES[name]) if self._live else Location(self.spark, self._path(name)).exists()
+        if self._live:
+            return self._live.exists(WAREHOUSE_TABLES[name])
+        return Location(self.spark, self._path(name)).exists()
 
     def read(self, name: str) -> DataFrame:
         if self._live and name in WAREHOUSE_TABLES:

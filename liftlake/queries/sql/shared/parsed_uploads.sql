@@ -4,8 +4,8 @@ WITH stripped AS (
 split AS (
     SELECT * EXCLUDE (body),
         regexp_full_match(body || ',', '(("([^"]|"")*"|[^",\r\n]*)(,|\r?\n))*') AS sound,
-        regexp_matches(body, '^(\r?\n)*(("([^"]|"")*"|[^",\r\n]*),)*("([^"]|"")*"|[^",\r\n]+|("([^"]|"")*"|[^",\r\n]*),)(\r?\n|$)')
-            AS has_header,
+        regexp_matches(ltrim(body, e'\r\n'), '^("([^"]|"")*"|[^",\r\n]*)(,("([^"]|"")*"|[^",\r\n]*))*(\r?\n|$)')
+            AND regexp_matches(body, '^(\r?\n)*[^\r\n]') AS has_header,
         [regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
             FOR line IN regexp_extract_all(body, '(?:"[^"]*"|[^"\r\n])+')] AS lines
     FROM stripped)

@@ -69,7 +69,7 @@ def stream_personal_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take each upload through all layers as it arrives: the weekly totals, and whether the athlete passed every test."""
+    """Take each upload through all layers: the weekly totals, and whether the athlete passed every test."""
     snapshot = Snapshot(spark, data_dir)
     warehouse = snapshot.warehouse("load_history", "stored_sets")
     gold.follow_uploads(warehouse, snapshot.stream("landing_files")).awaitTermination()

@@ -79,7 +79,8 @@ def list_athletes(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """For each batch, the ``athlete_id`` of every athlete's folder under the root."""
     fs, root = FileSystem.from_uri(root_uri)
     for _ in batches:
-        names = [info.base_name for info in fs.get_file_info(FileSelector(root, allow_not_found=True)) if not info.is_file]
+        entries = fs.get_file_info(FileSelector(root, allow_not_found=True))
+        names = [info.base_name for info in entries if not info.is_file]
         ids = [int(found[1]) for name in names if (found := re.fullmatch("athlete_id=(0|-?[1-9][0-9]*)", name))]
         yield pa.record_batch({"athlete_id": pa.array(ids, pa.int64())})
 

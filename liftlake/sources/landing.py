@@ -78,7 +78,10 @@ class LandingArea:
         )
 
     def scan(
-        self, athlete_ids: Sequence[int] | None = None, run_dates: Sequence[date] | None = None, check_header: bool = True
+        self,
+        athlete_ids: Sequence[int] | None = None,
+        run_dates: Sequence[date] | None = None,
+        check_header: bool = True,
     ) -> Scan:
         """Every file that a load would take, as one external table, for looking at them without loading them.
 

@@ -313,8 +313,10 @@ def _slice_of(folder: str) -> int:
 
 
 def _within(folders: dict[str, list[str]], slices: Collection[int] | None) -> dict[str, list[str]]:
-    wanted = {UNPLACED, *(slices or ())}
-    return {base: [path for path in paths if slices is None or _slice_of(path) in wanted] for base, paths in folders.items()}
+    if slices is None:
+        return folders
+    wanted = {UNPLACED, *slices}
+    return {base: [path for path in paths if _slice_of(path) in wanted] for base, paths in folders.items()}
 
 
 def _plain(uri: str) -> str:

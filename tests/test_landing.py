@@ -70,11 +70,12 @@ def test_the_run_date_is_today_unless_given(warehouse, tmp_path):
 
 
 def test_every_path_stays_in_its_athletes_folder_and_is_listed_as_it_was_given(spark, warehouse):
-    paths = ["../athlete_id=2/dt=2026-07-05/export.csv", "a", "a/b", "a.b", "a.b/c", "/é +%41//", "", "..", ".path", "%"]
-    paths += ["x" * 300, "deep/" * 2000]
+    paths = ["../athlete_id=2/dt=2026-07-05/export.csv", "a", "a/b", "a.b", "a.b/c", "/é +%41//"]
+    paths += ["", "..", ".path", "%", "x" * 300, "deep/" * 2000]
     warehouse.landing.write(uploads(spark, *[upload(1, FIRST, "") | {"path": path} for path in paths])).collect()
     assert {name.split("/")[0] for name in landed(warehouse)} == {"athlete_id=1"}
-    assert tuples(warehouse.landing.list(), "athlete_id", "path", "size_bytes") == [(1, path, 0) for path in sorted(paths)]
+    listed = tuples(warehouse.landing.list(), "athlete_id", "path", "size_bytes")
+    assert listed == [(1, path, 0) for path in sorted(paths)]
 
 
 def test_a_path_too_long_for_the_file_system_survives_discovery(spark, warehouse, tmp_path):

@@ -57,7 +57,8 @@ def test_one_weeks_updates_neither_read_nor_rewrite_older_months(spark, warehous
 def test_a_key_is_replaced_even_where_its_stored_row_starts_in_another_month(spark, warehouse):
     start = time_text(datetime(2026, 7, 8, 18))
     records = [logged_set(JULY_8, 0), logged_set(JULY_8, 1), logged_set(JULY_8, 2, exercise_title="a|b")]
-    keys = [key for _, key in tuples(current_sets(frame(spark, RAW_SETS, raw_load(1, FIRST, records))), "set_index", "set_pk")]
+    typed = current_sets(frame(spark, RAW_SETS, raw_load(1, FIRST, records)))
+    keys = [key for _, key in tuples(typed, "set_index", "set_pk")]
     fill(warehouse, BRONZE_SETS, [typed_set(1, JULY_8, 0, set_pk=keys[0]), typed_set(1, MAY_6, 1, set_pk=keys[1])])
     assert tuples(warehouse.view().read(BRONZE_SETS, slices=()), "set_index") == [(1,)]
 
@@ -84,7 +85,8 @@ def test_rebuilding_one_athletes_gold_leaves_most_files_alone(spark, warehouse):
 
 def test_a_commit_reads_only_the_loads_of_passed_runs(spark, warehouse):
     fill(warehouse, tables.LOAD_CONTROL, [mark_at(1, MAY_6)])
-    fill(warehouse, tables.RAW_SETS, raw_load(1, FIRST, [logged_set(JUNE_3)]) + raw_load(1, SECOND, [logged_set(JULY_8)]))
+    for run_date, day in ((FIRST, JUNE_3), (SECOND, JULY_8)):
+        fill(warehouse, tables.RAW_SETS, raw_load(1, run_date, [logged_set(day)]))
     spoil(warehouse, tables.RAW_SETS, f"dt={FIRST}")
     passed = {"attempt_id": 1, "athlete_id": 1, "dt": FIRST, "attempt": 1, "state": "success"}
     attempts = frame(spark, TASK_RUNS, [passed | {"task": task} for task in ("load", "bronze", "gold")])

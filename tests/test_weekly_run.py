@@ -213,7 +213,8 @@ def test_a_run_that_stops_anywhere_is_finished_by_running_it_again(weeks, lake):
 def test_a_restart_needs_no_file_and_may_itself_be_stopped(weeks, lake, tmp_path):
     with stopping_after(bronze, "merge"):
         run(lake, SECOND, [STEADY])
-    assert tuples(run_status(lake.read(tables.TASK_RUNS)), "dt", "status", "resume_at") == [(SECOND, "unfinished", "bronze")]
+    stopped = run_status(lake.read(tables.TASK_RUNS))
+    assert tuples(stopped, "dt", "status", "resume_at") == [(SECOND, "unfinished", "bronze")]
     without_files = Warehouse(lake.spark, str(lake.root), landing_root=str(tmp_path / "nowhere"))
     with stopping_after(gold, "build"):
         weekly.restart(without_files, run_time(SECOND))
