@@ -105,7 +105,8 @@ class ClassBigramModel:
 
     def word_classes(self) -> DataFrame:
         """Every training ``token`` with its count ``n`` and its ``class``."""
-        return self.vocabulary.withColumn("class", per_text(partial(_classes, self.units, self.classes), "long", "token"))
+        classes = per_text(partial(_classes, self.units, self.classes), "long", "token")
+        return self.vocabulary.withColumn("class", classes)
 
     def score(
         self, docs: DataFrame, sent_words: int = 2**18, id_column: str = "doc_id", text_column: str = "text"

@@ -36,4 +36,5 @@ def blocks(text: Column) -> Column:
 def between(text_blocks: Column, start: Column, end: Column) -> Column:
     """The characters from ``start``, counted from 0, up to ``end``."""
     first, last = ((at / BLOCK_CHARS).cast("int") for at in (start, end))
-    return F.array_join(F.slice(text_blocks, first + 1, last - first + 1), "").substr(start % BLOCK_CHARS + 1, end - start)
+    around = F.array_join(F.slice(text_blocks, first + 1, last - first + 1), "")
+    return around.substr(start % BLOCK_CHARS + 1, end - start)

@@ -70,11 +70,14 @@ class BoostedTrees:
 
             return tree["leaves"][F.aggregate(tree["splits"], F.lit(0), descend)]
 
-        return let(features, lambda values: F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree, values)))
+        def summed(values: Column) -> Column:
+            return F.aggregate(trees, F.lit(0.0), lambda total, tree: total + leaf(tree, values))
+
+        return let(features, summed)
 
 
 def _best_split(
-    steps: list[tuple[np.ndarray, np.ndarray]], nodes: np.ndarray, count: int, slopes: np.ndarray, curvatures: np.ndarray
+    steps: list[tuple[np.ndarray, ...]], nodes: np.ndarray, count: int, slopes: np.ndarray, curvatures: np.ndarray
 ) -> Split:
     """The question that lowers the loss most when all ``count`` nodes ask it."""
     best, best_gain = None, -1.0

@@ -60,7 +60,9 @@ CUES = {
     "iban": ("iban", "account", "bank", "transfer to"),
     "secret": ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "key", "bearer"),
 }
-HARMLESS_CUES = ("order", "invoice", "isbn", "version", "build", "commit", "sha", "md5", "serial", "ref", "sku", "total")
+HARMLESS_CUES = (
+    "order", "invoice", "isbn", "version", "build", "commit", "sha", "md5", "serial", "ref", "sku", "total",
+)
 
 # What a proposal's features count: digits, letters of either case, runs of digits, then separators and signs.
 COUNTED = ("[0-9]", "[a-z]", "[A-Z]", "[0-9]++", " ", "-", r"\.", "/", ":", "[()]", r"[^\w ()./:-]")

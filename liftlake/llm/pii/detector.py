@@ -63,7 +63,8 @@ class PiiDetector:
 
         def scored(span: Column, strict: bool) -> Column:
             score = F.lit(1.0) if strict else self.calibration.probability(self.trees.margin(features(span)))
-            return F.struct(span["start"], span["kind"], span["end"], F.lit(strict).alias("strict"), score.alias("score"))
+            verdict = F.lit(strict).alias("strict"), score.alias("score")
+            return F.struct(span["start"], span["kind"], span["end"], *verdict)
 
         def chosen(text: Column) -> Column:
             thresholds = F.lit([self.thresholds[kind] for kind in KINDS])
@@ -72,10 +73,12 @@ class PiiDetector:
             return F.concat(strict, F.filter(loose, lambda span: span["score"] >= thresholds[span["kind"]]))
 
         def named(span: Column) -> Column:
-            return F.struct(_name(span["kind"]).alias("kind"), *[span[name] for name in ("start", "end", "strict", "score")])
+            others = [span[name] for name in ("start", "end", "strict", "score")]
+            return F.struct(_name(span["kind"]).alias("kind"), *others)
 
         found = docs.withColumn(spans_column, let(text_of(text_column), chosen))
-        outermost = F.filter(_with_reach(F.col(spans_column)), lambda span: span["strict"] | (span["end"] > span["reach"]))
+        ordered = _with_reach(F.col(spans_column))
+        outermost = F.filter(ordered, lambda span: span["strict"] | (span["end"] > span["reach"]))
         return found.withColumn(spans_column, F.transform(F.sort_array(outermost), named))
 
     def redact(self, docs: DataFrame, text_column: str = "text") -> DataFrame:

@@ -69,6 +69,7 @@ def _measure(lengths: list[int], texts: pa.Array) -> pa.Array:
     divisor = np.maximum(word_chars, 1)
     lines, line_chars = _repeated_lines(words, chars)
     repeats = dict(enumerate(_repeated_windows(words, max([REPEAT_WINDOW, *lengths])), start=1))
+    repeated_chars = {n: words.total(chars * covered(repeats[n][1], n, len(words))) for n in lengths}
     return struct(
         n_words=words.counts,
         word_chars=word_chars,
@@ -76,7 +77,7 @@ def _measure(lengths: list[int], texts: pa.Array) -> pa.Array:
         n_dup_lines=lines,
         n_repeat_words=words.total(covered(repeats[REPEAT_WINDOW][0], REPEAT_WINDOW, len(words))),
         line_coverage=line_chars / divisor,
-        **{f"ngram_coverage_{n}": words.total(chars * covered(repeats[n][1], n, len(words))) / divisor for n in lengths},
+        **{f"ngram_coverage_{n}": repeated_chars[n] / divisor for n in lengths},
     )
 
 

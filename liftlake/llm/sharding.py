@@ -55,7 +55,7 @@ def assign_shards(
     placed = Lookup.of(runs, [curve, run]).join(placed).withColumn(block, _div(F.col(first), block_rows).cast("int"))
 
     plain = [f"`{field.name.replace('`', '``')}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    in_order = Window.partitionBy(block).orderBy(curve, draw, F.xxhash64(*plain)).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy(block).orderBy(curve, draw, F.xxhash64(*plain))
     rank = F.first(first).over(in_order) + F.row_number().over(in_order) - 1
     ranked = placed.repartitionById(tasks, block).withColumn(first, rank)
     shard = _div(F.col(first) * shards, total)

@@ -148,7 +148,9 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     return described.select(*_HEADERS, F.coalesce("problem", problem).alias("problem"), blocks.alias("blocks"))
 
 
-def _write(uri: str, run: str, date: str, layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write(
+    uri: str, run: str, date: str, layout: Layout, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     pages = _rows(batches)
     if not (first := next(pages, None)):
         return
@@ -239,7 +241,8 @@ def _decoded(row: Row, blocks: list[bytes]) -> Row:
             payload = warc_format.http_payload(payload)
         except ValueError:
             return row | {"problem": "broken_http"}
-    digest, (algorithm, _, declared) = warc_format.payload_digest(payload), (row["declared_digest"] or "").partition(":")
+    digest = warc_format.payload_digest(payload)
+    algorithm, _, declared = (row["declared_digest"] or "").partition(":")
     if algorithm.lower() == "sha1" and len(declared) == len(digest) and declared.upper() != digest:
         return row | {"problem": "wrong_digest"}
     return row | {"payload": payload, "payload_digest": digest}

@@ -79,7 +79,8 @@ def test_held_out_accuracy_on_the_sample(spark, data_root, label):
     scored = query(spark, str(data_root / "sf0.1")).collect()
     assert all(row.predicted == (row.score >= threshold) for row in scored)
     for value in (0, 1):
-        assert np.mean([row.predicted == value for row in scored if row.held_out and truth.get(row.doc_id) == value]) > 0.8
+        verdicts = [row.predicted for row in scored if row.held_out and truth.get(row.doc_id) == value]
+        assert verdicts.count(value) > 0.8 * len(verdicts)
 
 
 @pytest.mark.parametrize("label", SCORED)

@@ -47,7 +47,8 @@ def test_tiling_equals_brute_force(item, text, min_match):
 def test_the_join_loses_no_pair_even_with_a_shared_instruction_and_a_full_filter(awkward_session, chance, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_FILTER_WORDS", 8)
     instruction = prose(chance, 9)
-    items = [*enumerate(f"{instruction} {prose(chance, chance.randrange(25))}" for _ in range(12)), (20, None), (21, "a")]
+    questions = [f"{instruction} {prose(chance, chance.randrange(25))}" for _ in range(12)]
+    items = [*enumerate(questions), (20, None), (21, "a")]
 
     def fragment() -> str:
         words = chance.choice(items[:4])[1].split()
@@ -55,7 +56,8 @@ def test_the_join_loses_no_pair_even_with_a_shared_instruction_and_a_full_filter
         return " ".join(words[start : start + chance.randrange(14)])
 
     rows = [*ODD_ROWS, *((100 + n, " ".join(fragment() for _ in range(7))) for n in range(80))]
-    tilings = [(doc, n, len(bare(item)), plain_tiles(bare(item), bare(text), 4)) for doc, text in rows for n, item in items]
+    pairs = [(doc, n, bare(item), bare(text)) for doc, text in rows for n, item in items]
+    tilings = [(doc, n, len(item), plain_tiles(item, text, 4)) for doc, n, item, text in pairs]
     covered = [(doc, n, sum(one[2] for one in tiles) / size, tiles) for doc, n, size, tiles in tilings if tiles]
     wanted = sorted(pair for pair in covered if pair[2] >= 0.5)
     found = Decontamination().overlaps(documents(awkward_session, rows), benchmark(awkward_session, items * 2))

@@ -45,7 +45,8 @@ def test_words_with_the_same_role_share_a_class_and_word_order_matters(spark, ch
     model = ClassBigramModel.fit(documents(spark, enumerate(texts)), classes=4)
     classes = dict(tuples(model.word_classes(), "token", "class"))
     assert sorted(sorted({classes[word] for word in role}) for role in roles) == [[1], [2], [3]]
-    fluent, jumbled = tuples(model.score(documents(spark, enumerate(["the owl naps", "naps the owl"]))), "doc_id", "perplexity")
+    scores = model.score(documents(spark, enumerate(["the owl naps", "naps the owl"])))
+    fluent, jumbled = tuples(scores, "doc_id", "perplexity")
     assert 10 * fluent[1] < jumbled[1]
 
 
@@ -85,5 +86,6 @@ def test_the_model_beats_unigrams_on_the_held_out_sample(spark, sample_dir):
     held_out = {doc for doc in texts if zlib.crc32(str(doc).encode()) % 5 == 1}
     counts = Counter(token for doc in texts.keys() - held_out for token in tokens_of(texts[doc]))
     scores, total = sorted(queries.language_model_scores(spark, sample_dir).collect()), counts.total()
-    assert [row[:6] for row in scores] == [(doc, doc in held_out, *unigram_figures(texts[doc], counts, total)) for doc in sorted(texts)]
+    wanted = [(doc, doc in held_out, *unigram_figures(texts[doc], counts, total)) for doc in sorted(texts)]
+    assert [row[:6] for row in scores] == wanted
     assert np.mean([row.score > row.base_score for row in scores if row.held_out]) > 0.9

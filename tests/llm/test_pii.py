@@ -20,7 +20,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-FRAGMENTS = [*" .-+(@a1é\N{FIRE}\n", "a@b.c", "_x@y.zz", "1.2.3.4", "256", "007", "4111 1111 1111 1111", "+1 555 010 9999"]
+NUMBERS = ["1.2.3.4", "256", "007", "4111 1111 1111 1111", "+1 555 010 9999"]
+FRAGMENTS = [*" .-+(@a1é\N{FIRE}\n", "a@b.c", "_x@y.zz", *NUMBERS]
 REDACTIONS = {
     "Write to jo [at] example [dot] org today": "Write to <EMAIL> today",
     "\N{FIRE} ring (415) 555-0199 or 415.555.0142": "\N{FIRE} ring <PHONE> or <PHONE>",
@@ -98,7 +99,8 @@ def test_trees_learn_an_interaction_and_score_alike_in_spark(spark):
     trees = BoostedTrees.fit(features, labels, count=20, depth=2)
     assert np.array_equal(trees.margins(features) > 0, labels)
     rows = spark.createDataFrame([(row,) for row in features.tolist()], "features array<int>")
-    assert [margin for (margin,) in rows.select(trees.margin(F.col("features"))).collect()] == list(trees.margins(features))
+    margins = rows.select(trees.margin(F.col("features"))).collect()
+    assert [margin for (margin,) in margins] == list(trees.margins(features))
 
 
 def test_no_documents_give_no_rows_and_no_examples_no_model(spark, detector):

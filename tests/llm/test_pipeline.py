@@ -16,7 +16,7 @@ GOOD = [n for n in range(300) if n % 3]
 
 @pytest.fixture
 def folder(spark, chance, tmp_path) -> str:
-    texts = {n: prose(chance, 150) if n in GOOD else prose(chance, 150).replace(" ", "### ") for n in [*range(300), JUNK]}
+    texts = {n: prose(chance, 150).replace(" ", " " if n in GOOD else "### ") for n in [*range(300), JUNK]}
     item = prose(chance, 30)
     texts |= {COPY: edited(chance, texts[1], 1), LEAK: f"{prose(chance, 150)} {item}", EMPTY: "", NULL: None}
     texts[PRIVATE] = f"{prose(chance, 150)} jo@example.org"

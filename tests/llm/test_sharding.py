@@ -51,7 +51,8 @@ def test_a_filter_on_either_dimension_skips_most_written_shards(spark, tmp_path)
     written = write_shards(assign_shards(grid, ["x", "y"]), str(tmp_path / "shards"))
     assert tuples(written, "doc_id", "x", "y") == tuples(grid)
     bounds = shard_bounds(written, ["x", "y"]).collect()
-    assert sum(row.min_x <= 27 <= row.max_x for row in bounds) == sum(row.min_y <= "40" <= row.max_y for row in bounds) == 4
+    assert sum(row.min_x <= 27 <= row.max_x for row in bounds) == 4
+    assert sum(row.min_y <= "40" <= row.max_y for row in bounds) == 4
 
 
 @pytest.mark.parametrize("count", [0, 3])

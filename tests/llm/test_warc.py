@@ -42,10 +42,8 @@ def test_pages_come_back_byte_for_byte_and_copies_revisit_the_largest_id(spark,
     originals = {1: 2, 3: 5, None: 5}
     responses = [(str(page), html.encode()) for page, html in htmls if page not in originals]
     assert tuples(records.where("record_type = 'response'"), "page", "payload") == responses
-    wanted = [
-        (page, len((html or "").encode()), digest(html), "revisit" if page in originals else "response", originals.get(page), None)
-        for page, html in htmls
-    ]
+    kinds = {page: ("revisit" if page in originals else "response", originals.get(page)) for page, _ in htmls}
+    wanted = [(page, len((html or "").encode()), digest(html), *kinds[page], None) for page, html in htmls]
     assert sorted(tuples(warc.page_index(records).drop("segments")), key=repr) == sorted(wanted, key=repr)
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "a folder").iterdir())
     assert stored.count(b"WARC-Segment-Total-Length") == 3 and b"\r\nX: y" not in stored

@@ -28,7 +28,8 @@ def test_words_have_equal_hashes_exactly_when_they_are_equal(texts):
 
 
 def test_long_words_differ_in_any_byte_and_in_the_order_of_their_parts():
-    variants = ["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8, *("x" * n + "y" + "x" * (99 - n) for n in range(100))]
+    variants = ["x" * n + "y" + "x" * (99 - n) for n in range(100)]
+    variants += ["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8]
     assert len(set(Words(pa.array(variants)).hashes())) == len(variants)
 
 
