@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from liftlake.llm import darts
 from liftlake.llm.columns import per_batch, per_text, spare_name, text_key, valid_text_of
-from liftlake.llm.words import SLICE_BYTES, slices
-from liftlake.operators.components import connected_components, star_edges
+from liftlake.llm.words import SLICE_BYTES, stretches
+from liftlake.operators.components import connected_components
 from liftlake.operators.joins import Lookup
 from liftlake.sources.scratch import materialize, materialize_measured
 
@@ -30,7 +30,7 @@ class NearDuplicates:
     1. Equal texts count as one from the start.
     2. Texts with an equal band of their signatures share a bucket, and each is compared with the
        bucket's most central text alone. That settles every bucket that holds one family of copies.
-    3. The texts of buckets that still hold several classes go through an exact prefix filter, which
+    3. Texts that could still join two classes within a bucket go through an exact prefix filter, which
        meets only texts of different classes that share enough rare shingles.
 
     So a link is missed only if its texts share no band: by default 5 in 100,000 at a similarity of
@@ -91,28 +91,45 @@ class NearDuplicates:
     def _linked_texts(self, docs: DataFrame, sketches: DataFrame) -> DataFrame:
         """The ``key`` of each text that is linked to another, and ``root``, one key of its class."""
         suspects = _suspects(sketches)
-        members = suspects.select("node", F.explode("buckets").alias("bucket"))
         keyed = docs.select(text_key(self.text_column).alias("key"), valid_text_of(self.text_column).alias("text"))
         texts = materialize(Lookup.stored(suspects.select("node.key"), ["key"]).keep(keyed).dropDuplicates(["key"]))
 
-        spokes = star_edges(members, ["bucket"], "node").where("a != b").distinct()
-        stars = connected_components(self._verified(spokes, texts, F.col("a.key"), F.col("b.key")))
-        roots = materialize(stars.select("node.key", F.col("component.key").alias("root")))
+        members = suspects.select(F.col("node").alias("b"), F.explode("buckets").alias("bucket"))
+        hubs = Lookup.of(members.groupBy("bucket").agg(F.min("b").alias("a")), ["bucket"])
+        spokes = hubs.join(members).where("a != b")
+        stars = materialize(self._compared(spokes.select("a", "b").distinct(), texts, F.col("a.key"), F.col("b.key")))
+        roots = materialize(self._components(stars).select("node.key", F.col("component.key").alias("root")))
 
-        pairs, count = materialize_measured(self._prefix_pairs(_unsettled(suspects, roots), texts), F.count("*"))
+        unsettled = self._unsettled(spokes.join(stars, ["a", "b"]), roots)
+        pairs, count = materialize_measured(self._prefix_pairs(unsettled, texts), F.count("*"))
         if not count:
             return roots
-        bridges = self._verified(pairs, texts, F.col("key_a"), F.col("key_b"))
-        merged = connected_components(bridges.select("a", "b")).toDF("root", "merged")
+        merged = self._components(self._compared(pairs, texts, F.col("key_a"), F.col("key_b"))).toDF("root", "merged")
         moved = roots.join(merged, "root", "left").select("key", F.coalesce("merged", "root").alias("root"))
         return moved.union(merged).distinct()
 
-    def _verified(self, pairs: DataFrame, texts: DataFrame, left: Column, right: Column) -> DataFrame:
-        """The pairs whose texts, named by the keys ``left`` and ``right``, reach the threshold."""
+    def _compared(self, pairs: DataFrame, texts: DataFrame, left: Column, right: Column) -> DataFrame:
+        """Each pair (``a``, ``b``) with the exact ``similarity`` of the texts under the keys ``left`` and ``right``."""
         similarity = per_batch(partial(_similarities, self.shingle_words), "double", "left", "right")
         pairs = pairs.join(texts.toDF("left_key", "left"), left == F.col("left_key"))
         pairs = pairs.join(texts.toDF("right_key", "right"), right == F.col("right_key"))
-        return pairs.where(similarity >= self.threshold)
+        return pairs.select("a", "b", similarity.alias("similarity"))
+
+    def _components(self, compared: DataFrame) -> DataFrame:
+        return connected_components(compared.where(F.col("similarity") >= self.threshold).select("a", "b"))
+
+    def _unsettled(self, spokes: DataFrame, roots: DataFrame) -> DataFrame:
+        """The ``key`` and ``root`` of the texts that may still be linked to another class in one of their buckets.
+
+        Jaccard distance is a metric, so two similar texts are about equally far from the hub. Each
+        text stands in two overlapping rings around it, and only rings with several classes are open.
+        """
+        ring = F.floor((1 - F.col("similarity")) / (1 - self.threshold + _SLACK))
+        rings = F.explode(F.array(F.xxhash64("bucket", ring), F.xxhash64("bucket", ring + 1))).alias("ring")
+        rooted = spokes.withColumn("key", F.col("b.key")).join(roots, "key", "left")
+        members = materialize(rooted.select("key", F.coalesce("root", "key").alias("root"), rings))
+        mixed = members.select("ring", "root").distinct().groupBy("ring").count().where("count > 1")
+        return Lookup.of(mixed.select("ring"), ["ring"]).keep(members).select("key", "root").distinct()
 
     def _prefix_pairs(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:
         """All pairs of texts (``key_a``, ``key_b``) from different classes (``a``, ``b``) that may be similar.
@@ -127,10 +144,11 @@ class NearDuplicates:
         entries = sets.select("key", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
         several_classes = F.min(F.xxhash64("root")) != F.max(F.xxhash64("root"))
         spread = entries.groupBy("shingle").agg(F.count("*").alias("texts"), several_classes.alias("shared"))
-        shared = Lookup.of(spread.where("shared").drop("shared"), ["shingle"]).join(entries)
+        shared = entries.join(materialize(spread.where("shared").drop("shared")), "shingle")
         rest = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("texts"), "shingle"))
         reach = rest * (1 + self.threshold) / self.threshold - F.col("size") + _SLACK
-        prefixes = materialize(shared.withColumn("reach", reach).where(F.col("reach") >= self.threshold * F.col("size")))
+        in_prefix = F.col("reach") >= self.threshold * F.col("size")
+        prefixes = materialize(shared.withColumn("reach", reach).where(in_prefix))
 
         def within_reach(one: str, other: str) -> Column:
             return F.expr(f"{one}.size <= {other}.reach AND {other}.size <= {one}.reach")
@@ -160,17 +178,6 @@ def _suspects(sketches: DataFrame) -> DataFrame:
     return materialize(texts.select(F.struct("order", "key").alias("node"), "buckets"))
 
 
-def _unsettled(suspects: DataFrame, roots: DataFrame) -> DataFrame:
-    """The ``key`` and ``root`` of the texts that share a bucket with another class."""
-    rooted = suspects.select("node.key", "buckets").join(roots, "key", "left")
-    members = rooted.select("key", F.coalesce("root", "key").alias("root"), F.explode("buckets").alias("bucket"))
-    mixed = members.select("bucket", "root").distinct().groupBy("bucket").count().where("count > 1")
-    return Lookup.of(mixed.select("bucket"), ["bucket"]).keep(members).select("key", "root").distinct()
-
-
 def _similarities(width: int, left: pa.Array, right: pa.Array) -> pa.Array:
-    found, done = [], 0
-    for some in slices(left, SLICE_BYTES // 2):
-        found.append(darts.similarities(width, some, right.slice(done, len(some))))
-        done += len(some)
-    return pa.concat_arrays(found)
+    runs = stretches(SLICE_BYTES, left, right)
+    return pa.concat_arrays([darts.similarities(width, left[run], right[run]) for run in runs])

@@ -19,12 +19,16 @@ _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, each no longer than ``size`` bytes plus one text."""
-    lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+def stretches(size: int, *columns: pa.Array) -> list[slice]:
+    """Consecutive runs of rows, each with no more than ``size`` bytes of text plus one row's."""
+    lengths = sum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1 for texts in columns)
     cuts = np.flatnonzero(np.diff(bounds(lengths)[:-1] // size)) + 1
-    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield texts.slice(start, end - start)
+    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(lengths)])]
+
+
+def slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The texts, whole, about ``size`` bytes at a time."""
+    return (texts[run] for run in stretches(size, texts))
 
 
 def bounds(counts: np.ndarray) -> np.ndarray:
