@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from liftlake.llm.words import bounds, expand, lists, pack, slices, unpack
 from liftlake.sources.scratch import materialize
 
 # The more text is encoded at once, the more of its words are repeats.
-ENCODED_BYTES = 32 * 2**20
+ENCODED_BYTES = 20 * 2**20
 
 
 def pack_documents(
@@ -92,14 +93,16 @@ def _tokenize(definition: str, separator_id: int, batches: Iterator[pa.RecordBat
     separator = np.array([separator_id], ID_TYPE).tobytes()
     for batch in batches:
         encoder = encoder or Encoder(definition)
-        encoded = pa.concat_arrays([encoder.encode(texts) for texts in slices(batch["text"], ENCODED_BYTES)])
-        ids = pc.binary_join_element_wise(encoded.cast(pa.binary()), separator, b"")
-        edges = so_far + unpack(ids)[1] // ID_TYPE.itemsize
-        so_far = edges[-1]
-        parts = np.full(len(ids), part, np.int32)
-        yield pa.record_batch(
-            {"doc": batch["doc"], "ids": ids, "tokens": np.diff(edges), "part": parts, "within": edges[:-1]}
-        )
+        docs = batch["doc"]
+        for encoded in chain.from_iterable(map(encoder.encode, slices(batch["text"], ENCODED_BYTES))):
+            ids = pc.binary_join_element_wise(encoded.cast(pa.binary()), separator, b"")
+            edges = so_far + unpack(ids)[1] // ID_TYPE.itemsize
+            parts = np.full(len(ids), part, np.int32)
+            yield pa.record_batch(
+                {"doc": docs[: len(ids)], "ids": ids, "tokens": np.diff(edges), "part": parts, "within": edges[:-1]}
+            )
+            so_far, docs = edges[-1], docs[len(ids) :]
+        pa.default_memory_pool().release_unused()
 
 
 def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

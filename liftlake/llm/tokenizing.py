@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -14,7 +16,7 @@ from liftlake.llm.words import bounds, is_ascii_letter, is_space, pack, slices,
 
 ID_TYPE = np.dtype("<u4")
 
-_BYTES_PER_CALL = 2**13
+_BYTES_PER_CALL, _BYTES_PER_RESULT = 2**13, 2**20
 # The last but one byte of every white space character beyond ASCII, in UTF-8.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
@@ -28,24 +30,29 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        if isinstance(self._tokenizer.model, BPE):
+            # The model's own word cache outlives it, so a reused worker would grow with every task.
+            self._tokenizer.model._resize_cache(0)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(self._tokenizer) if _is_plain_byte_level(self._tokenizer) else None
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's ids, without special tokens, as a binary of ``ID_TYPE`` values."""
+    def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Each text's ids, without special tokens, as a binary of ``ID_TYPE`` values; a few texts at a time."""
+        parts = list(slices(texts, _BYTES_PER_RESULT))
         if self._token_bytes is None:
-            ids, id_edges = self._ids(texts)
-            return pack(ids, id_edges * ID_TYPE.itemsize)
-        data, text_edges = unpack(texts)
-        cuts = _sure_splits(data)
-        cuts[text_edges] = True
-        word_edges = np.flatnonzero(cuts)
-        words = pack(data, word_edges).dictionary_encode()
-        different = [self._encode_words(some) for some in slices(words.dictionary, _BYTES_PER_CALL)]
-        ids, id_edges = unpack(pa.concat_arrays(different).take(words.indices))
-        return pack(ids, id_edges[np.searchsorted(word_edges, text_edges)])
+            yield from (pack(ids, edges * ID_TYPE.itemsize) for ids, edges in map(self._ids, parts))
+            return
+        words, text_edges = zip(*map(_split, parts))
+        words = pa.chunked_array(words).dictionary_encode().chunks
+        dictionary = slices(words[-1].dictionary, _BYTES_PER_CALL)
+        different = pa.concat_arrays([self._encode_words(some) for some in dictionary])
+        for some, edges in zip(words, text_edges, strict=True):
+            ids, id_edges = unpack(different.take(some.indices))
+            yield pack(ids, id_edges[edges])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Neighbours that are sure to be split again go in as one text, which is twice as fast."""
@@ -79,6 +86,15 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
     return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words and the bounds of each text's. An empty word follows, since Arrow drops empty chunks."""
+    data, text_edges = unpack(texts)
+    cuts = _sure_splits(data)
+    cuts[text_edges] = True
+    word_edges = np.flatnonzero(cuts)
+    return pack(data, np.append(word_edges, len(data))).cast(pa.binary()), np.searchsorted(word_edges, text_edges)
+
+
 def _sure_splits(data: np.ndarray) -> np.ndarray:
     """Mark white space that follows anything else, and a full stop or comma that follows an ASCII letter."""
     cuts = np.zeros(len(data) + 1, bool)
