@@ -17,6 +17,9 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from functools import reduce
+from itertools import groupby
+from operator import methodcaller
+from pathlib import PurePosixPath
 from typing import Any, NamedTuple, TypedDict
 from urllib.parse import unquote
 from uuid import uuid4
@@ -181,7 +184,13 @@ class View:
         return rows.selectExpr(*[f"`{name}`" for name in entry["columns"]])
 
     def _scans(self, entry: _Entry, folders: dict[str, list[str]]) -> list[DataFrame]:
-        return [self._scan(entry, base, paths) for base, paths in folders.items() if paths]
+        """A scan per base and depth, since Spark wants all folders of one scan to be partitioned alike."""
+        depth = methodcaller("count", "/")
+        return [
+            self._scan(entry, base, list(alike))
+            for base, paths in folders.items()
+            for _, alike in groupby(sorted(paths, key=depth), depth)
+        ]
 
     def _union(self, entry: _Entry, parts: list[DataFrame]) -> DataFrame:
         if parts:
@@ -250,21 +259,22 @@ class Transaction(View):
         """
         entry, key = self._entry(table), keys.columns
         searched = _within(entry["paths"], slices)
-        folder = F.regexp_replace("_metadata.file_path", "/[^/]*+$", "").alias("folder")
+        place = F.regexp_replace("_metadata.file_path", "/[^/]*+$", "").alias("folder")
         located = [scan.select(*key, "_metadata") for scan in self._scans(entry, searched)]
         if not located:
             return self._union(entry, [])
         matches, size_bytes, uris = materialize_measured(
-            join_null_safe(reduce(DataFrame.union, located), keys, key, "left_semi").select(*key, folder).distinct(),
+            join_null_safe(reduce(DataFrame.union, located), keys, key, "left_semi").select(*key, place).distinct(),
             F.sum(row_bytes(keys)),
             F.collect_set("folder"),
         )
         if not uris:
             return self._union(entry, [])
-        hit, stale = set(map(_plain, uris)), {}
+        hit = {PurePosixPath(_plain(uri)) for uri in uris}
+        holding, stale = hit.union(*[folder.parents for folder in hit]), {}
         for base, paths in searched.items():
-            under = self._absolute(base)
-            stale[base] = [path for path in paths if under in hit or f"{under}/{path}" in hit]
+            under = PurePosixPath(self._absolute(base))
+            stale[base] = [path for path in paths if under / path in holding or (under / path).parent in hit]
             entry["paths"][base] = sorted(set(entry["paths"][base]) - set(stale[base]))
         matched = Lookup(matches.select(*key), key, size_bytes, null_safe=True)
         rows = self._union(entry, self._scans(entry, stale))

@@ -1,18 +1,19 @@
 """The properties of the physical plans that large and skewed tables rely on."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from liftlake.jobs import load
 from liftlake.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from liftlake.plans import bronze, exports, gold, marks, runs
 from liftlake.queries.snapshot import Snapshot
 from liftlake.reports import audits, history, population, quality, records, trends
 from liftlake.session import apply_defaults
 from liftlake.tables import RAW_SETS
-from tests.samples import fill, logged_set, raw_load
+from tests.samples import fill, logged_set, raw_load, upload, uploads
 
 PLANS = {
     "raw_sets": [bronze.current_sets, audits.load_audit, history.change_feed, history.set_versions],
@@ -67,6 +68,17 @@ def test_a_merge_prunes_the_folders_of_old_history(explain, warehouse):
     assert re.search(r"PartitionFilters: \[.*past_mark", explain(marks.once_past_mark(warehouse.read(RAW_SETS))))
 
 
+def test_an_earlier_export_is_read_without_the_later_loads_in_one_shuffle(explain, spark, messy_dir):
+    plan = explain(history.exported_at(Snapshot(spark, messy_dir).read("raw_sets"), datetime(2026, 7, 20)), "formatted")
+    assert "LessThanOrEqual(_loaded_at" in plan and plan.count("hashpartitioning") == 1
+
+
+def test_salvaged_records_are_not_parsed_a_second_time(explain, spark, warehouse):
+    with warehouse.transaction() as tx:
+        salvaged = load.salvage(tx, uploads(spark, upload(1, date(2026, 7, 5), [])))
+    assert not re.search("regexp|Exchange", explain(salvaged))
+
+
 def test_a_lookup_is_broadcast_up_to_its_limit_and_splits_a_hot_key_beyond(spark, explain):
     session = apply_defaults(spark.newSession())
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
