@@ -22,8 +22,8 @@ from liftlake.sources.scratch import materialize_measured
 
 # Besides each word, its beginnings of these lengths in bytes are features, so that inflected forms share evidence.
 STEM_BYTES = (4, 5, 6)
-# A feature's count in toxic texts is lowered by this many standard errors before it is believed.
-DOUBT = 1.5
+# A feature is considered if this share of the texts with it are toxic, after so many standard errors are taken off.
+LEAST_TOXIC_SHARE, DOUBT = 1 / 3, 1.5
 TOXIC, UNLABELLED = 1, 0
 # A text scores as its worst passage of this many words. Passages overlap by half.
 PASSAGE_WORDS = 1024
@@ -91,23 +91,27 @@ def minimise_risk(
     steps: int = 400,
     rate: float = 0.1,
     sparsity: float = 1e-5,
+    dropout: float = 0.3,
 ) -> tuple[np.ndarray, float]:
     """Weights and bias for a 0/1 matrix, given by the places of its ones, whose rows are positive or unlabelled.
 
     The sigmoid loss on negatives is estimated as that on the unlabelled rows less ``prior`` times
     that on the positives. A true risk is never negative, so where the estimate is, the model has
     begun to memorise the positives, and the step raises the estimate instead. The steps are Adam's.
-    Weights stay non-negative: no word makes an insult harmless.
+    Weights stay non-negative: no word makes an insult harmless. Each step hides a ``dropout`` share
+    of the ones, so that an insult learns to count without the others that usually come with it.
     """
     of_positives = positive * prior / positive.sum()
     of_negatives = ~positive / max((~positive).sum(), 1) - of_positives
     values, mean, square = np.zeros((3, width + 1))
     values[-1] = np.log((prior + 1e-6) / (1 - prior + 1e-6))
+    draws = np.random.default_rng(0)
     for step in range(1, steps + 1):
-        fitted = sigmoid(values[-1] + np.bincount(rows, values[columns], len(positive)))
+        shown = draws.random(len(rows)) >= dropout
+        fitted = sigmoid(values[-1] + np.bincount(rows, values[columns] * shown, len(positive)))
         pull = of_negatives - of_positives if of_negatives @ fitted >= 0 else -of_negatives
         slopes = pull * fitted * (1 - fitted)
-        gradient = np.append(np.bincount(columns, slopes[rows], width) + sparsity, slopes.sum())
+        gradient = np.append(np.bincount(columns, slopes[rows] * shown, width) + sparsity, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-4)
         values[:-1] = np.maximum(values[:-1], 0)
@@ -115,11 +119,11 @@ def minimise_risk(
 
 
 def _telling_features(sample: DataFrame, scale: float, limit: int) -> np.ndarray:
-    """The commonest features that put the odds of toxicity above even. ``scale`` makes the two counts comparable."""
+    """The commonest features that are toxic often enough. ``scale`` makes the two samples' counts comparable."""
     features = sample.select("label", F.explode(per_text(_hash_lists, "array<long>", "text")).alias("feature"))
     counts = features.groupBy("feature").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
     believed = F.col("toxic") - DOUBT * F.sqrt("toxic")
-    surplus = (2 * scale * believed - (F.col("texts") - F.col("toxic"))).alias("surplus")
+    surplus = (scale * believed - LEAST_TOXIC_SHARE * (F.col("texts") - F.col("toxic"))).alias("surplus")
     best = counts.select("feature", surplus).where("surplus > 0").orderBy(F.desc("surplus"), "feature").limit(limit)
     return np.sort(np.array([row.feature for row in best.collect()], np.int64).view(np.uint64))
 

@@ -58,10 +58,11 @@ def test_toxic_texts_are_found_among_the_unlabelled_and_in_new_forms(spark, chan
     assert sorted(row.doc_id for row in scored if row.predicted) == [*range(100, 1100, 5), 2000]
 
 
-def test_the_risk_on_negatives_is_kept_from_going_negative_when_positives_can_be_memorised():
+@pytest.mark.parametrize("dropout", [0, 0.3])
+def test_the_risk_on_negatives_is_kept_from_going_negative_when_positives_can_be_memorised(dropout):
     own_feature, positive = np.arange(200), np.arange(200) < 50
-    weights, bias = minimise_risk(own_feature, own_feature, positive, 200, prior=0.3)
-    fitted = sigmoid(weights + bias)
+    weights, bias = minimise_risk(own_feature, own_feature, positive, 200, prior=0.3, dropout=dropout)
+    fitted = (1 - dropout) * sigmoid(weights + bias) + dropout * sigmoid(bias)
     assert fitted[~positive].mean() - 0.3 * fitted[positive].mean() > -0.05
 
 
