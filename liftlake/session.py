@@ -30,6 +30,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run compiles several hundred classes, and a stream needs the same ones in every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Every sort, aggregation and broadcast clears a whole page first, and most of a run's are tiny.
+    "spark.buffer.pageSize": "4m",
+    # Spark describes a plan anew after each of its stages, and the usual long form is slow to make.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

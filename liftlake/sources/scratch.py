@@ -17,6 +17,8 @@ from liftlake.sources.location import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A reader unpacks thousands of a row group's rows at once, and a scratch row may hold a whole file.
 ROW_GROUP_BYTES = 16 * 2**20
+# For folders that nobody reads before their write has returned.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
@@ -47,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

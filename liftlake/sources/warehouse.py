@@ -16,7 +16,7 @@ import threading
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
-from functools import reduce
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 from operator import methodcaller
 from pathlib import PurePosixPath
@@ -33,13 +33,14 @@ from liftlake.schemas import ddl
 from liftlake.session import concurrently
 from liftlake.sources.landing import LandingArea
 from liftlake.sources.location import Location
-from liftlake.sources.scratch import materialize_measured
+from liftlake.sources.scratch import NO_SUCCESS_FILE, materialize_measured
 from liftlake.tables import LAYERS, Table
 
 _PUBLISHING = threading.Lock()
 _STREAM_PREFIX = "stream:"
 _WRITE = "write=w"
 _SLICE = "slice"
+_REMEMBERED_SCANS = 32
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -74,6 +75,9 @@ class Warehouse:
         self.root = Location(spark, root)
         self.landing = LandingArea(spark, landing_root or f"{self.root}/landing")
         self._known_version = 0
+        # No published file or folder ever changes, so what was read or listed once stays true.
+        self._state_text = lru_cache(1)(lambda version: self._version_file(version).read_text())
+        self._scan = lru_cache(_REMEMBERED_SCANS)(partial(_scan, spark))
 
     def read(self, table: Table) -> DataFrame:
         """The table as last published; empty if it was never written."""
@@ -146,7 +150,7 @@ class Warehouse:
         while self._version_file(version + 1).exists():
             version += 1
         self._known_version = version
-        return version, json.loads(self._version_file(version).read_text()) if version else {}
+        return version, json.loads(self._state_text(version)) if version else {}
 
 
 class View:
@@ -156,6 +160,7 @@ class View:
         self.spark = warehouse.spark
         self.landing = warehouse.landing
         self._root = warehouse.root
+        self._scan = warehouse._scan
         self._state = state
 
     def tables(self) -> list[Table]:
@@ -177,17 +182,11 @@ class View:
     def _absolute(self, base: str) -> str:
         return base if ":/" in base else str(self._root / base)
 
-    def _scan(self, entry: _Entry, base: str, paths: list[str]) -> DataFrame:
-        folder = self._absolute(base)
-        reader = self.spark.read.schema(ddl(entry["columns"])).option("basePath", folder)
-        rows = reader.parquet(*[f"{folder}/{path}" for path in paths])
-        return rows.selectExpr(*[f"`{name}`" for name in entry["columns"]])
-
     def _scans(self, entry: _Entry, folders: dict[str, list[str]]) -> list[DataFrame]:
         """A scan per base and depth, since Spark wants all folders of one scan to be partitioned alike."""
         depth = methodcaller("count", "/")
         return [
-            self._scan(entry, base, list(alike))
+            self._scan(tuple(entry["columns"].items()), self._absolute(base), *sorted(alike))
             for base, paths in folders.items()
             for _, alike in groupby(sorted(paths, key=depth), depth)
         ]
@@ -300,7 +299,7 @@ class Transaction(View):
             gathered = rows.withColumn(_SLICE, table.slice_by()).hint("rebalance", _SLICE)
             rows, partition_by = gathered.sortWithinPartitions(_SLICE, *table.sort_by), [_SLICE]
         target = self._root / f"{table.folder}/{name}"
-        rows.write.partitionBy(partition_by).parquet(str(target))
+        rows.write.options(**NO_SUCCESS_FILE).partitionBy(partition_by).parquet(str(target))
         folders = [f"{name}/{inner}" for inner in _partition_folders(target) if inner] if partition_by else [name]
         return folders, self._union(entry, self._scans(entry, {table.folder: folders}))
 
@@ -309,6 +308,11 @@ class Transaction(View):
         entry["paths"].setdefault(table.folder, []).extend(folders)
 
 
+def _scan(spark: SparkSession, columns: tuple[tuple[str, str], ...], base: str, *paths: str) -> DataFrame:
+    reader = spark.read.schema(ddl(dict(columns))).option("basePath", base)
+    return reader.parquet(*[f"{base}/{path}" for path in paths]).selectExpr(*[f"`{name}`" for name, _ in columns])
+
+
 def _partition_folders(folder: Location) -> list[str]:
     """The innermost ``name=value`` folders, relative to this one; or just this one if it has none."""
     found, pattern = [""], "*=*"

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from liftlake import Warehouse, tables
+from liftlake.functions.slices import ATHLETE_SLICES
 from liftlake.jobs import bronze, control, gold
 from liftlake.operators.joins import Lookup
 from liftlake.plans.bronze import current_sets
@@ -79,7 +80,8 @@ def test_rebuilding_one_athletes_gold_leaves_most_files_alone(spark, warehouse):
         views.append(warehouse.view())
     for table in (tables.SESSION_VOLUME, tables.PERSONAL_RECORDS, tables.WEEKLY_TOTALS, tables.GOLD_RESULTS):
         before, after = (view.read(table) for view in views)
-        assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1 and len(before.inputFiles()) > 10
+        assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1
+        assert len(before.inputFiles()) == ATHLETE_SLICES
         assert tuples(before) == tuples(after)
 
 
