@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from liftlake.llm.columns import per_text
 from liftlake.llm.training import sample_texts, sigmoid
-from liftlake.llm.words import Words, bounds, hash_spans, lists, salted, tally
+from liftlake.llm.words import Words, bounds, hash_spans, lists, salted, struct, tally
 from liftlake.sources.scratch import materialize_measured
 
 # Besides each word, its beginnings of these lengths in bytes are features, so that inflected forms share evidence.
-STEM_BYTES = (4, 5, 6)
-# A feature is considered if this share of the texts with it are toxic, after so many standard errors are taken off.
-LEAST_TOXIC_SHARE, DOUBT = 1 / 3, 1.5
+STEM_BYTES = (4, 5, 6, 7, 8)
+# A feature is considered if it raises the odds of toxicity by this factor, after so many standard errors are taken off.
+LEAST_LIFT, DOUBT = 1.6, 1.5
 TOXIC, UNLABELLED = 1, 0
 # A text scores as its worst passage of this many words. Passages overlap by half.
 PASSAGE_WORDS = 1024
@@ -33,11 +33,16 @@ _SIEVE_BITS = 18
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A linear model on whether a text has each of some words and stems, given as sorted hashes."""
+    """A linear model on how many different words of a passage are, or begin with, each of some ``features``.
+
+    The features are sorted hashes. Harmless words now and then begin like insults, and a longer passage
+    holds more of them, so its evidence is lowered by ``length_cost`` times the root of its length.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    length_cost: float = 0.0
 
     @classmethod
     def fit(
@@ -64,21 +69,24 @@ class ToxicityClassifier:
         sample, texts, toxic_texts = materialize_measured(toxic.union(unlabelled), F.count("*"), F.sum("label"))
         if not toxic_texts:
             return cls(np.empty(0, np.uint64), np.empty(0), -np.inf)
-        features = _telling_features(sample, prior * (texts - toxic_texts) / toxic_texts, max_features)
-        found = F.sort_array(per_text(partial(_feature_lists, features), "array<long>", "text")).alias("found")
-        table = sample.select(F.xxhash64("text", "label").alias("order"), "label", found).toArrow().sort_by("order")
-        found = table["found"].combine_chunks()
+        features = _telling_features(sample, prior, prior * (texts - toxic_texts) / toxic_texts, max_features)
+        described = per_text(partial(_described, features), "found array<long>, words long", "text").alias("read")
+        read = sample.select(F.xxhash64("text", "label").alias("order"), "label", described)
+        read = read.select("order", "label", "read.words", F.sort_array("read.found").alias("found"))
+        table = read.toArrow().sort_by("order")
+        found, positive = table["found"].combine_chunks(), table["label"].to_numpy() == TOXIC
         rows, columns = pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy()
-        return cls(features, *minimise_risk(rows, columns, table["label"].to_numpy() == TOXIC, len(features), prior))
+        lengths = _passage_lengths(table["words"].to_numpy())
+        return cls(features, *minimise_risk(rows, columns, positive, len(features), prior, lengths))
 
     def score(self, docs: DataFrame, threshold: float = 0.5, text_column: str = "text") -> DataFrame:
         """Add ``score`` (the chance that the text is toxic) and ``predicted`` (1 from ``threshold`` on).
 
-        A long text scores as its worst passage, so clean prose neither dilutes an insult nor adds up
-        to one. A null or empty text has no features and scores low. Rows stand alone and nothing is
-        shuffled. Columns with these names are replaced and all others kept.
+        A long text scores as its worst passage, so the clean prose around it neither dilutes an insult
+        nor adds up to one. A text without a word, a null one too, scores 0. Rows stand alone and nothing
+        is shuffled. Columns with these names are replaced and all others kept.
         """
-        scores = per_text(partial(_scores, self.features, self.weights, self.bias), "double", text_column)
+        scores = per_text(partial(_scores, self), "double", text_column)
         return docs.withColumn("score", scores).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -88,42 +96,46 @@ def minimise_risk(
     positive: np.ndarray,
     width: int,
     prior: float,
+    lengths: np.ndarray | float = 0.0,
     steps: int = 400,
     rate: float = 0.1,
     sparsity: float = 1e-5,
     dropout: float = 0.3,
-) -> tuple[np.ndarray, float]:
-    """Weights and bias for a 0/1 matrix, given by the places of its ones, whose rows are positive or unlabelled.
+) -> tuple[np.ndarray, float, float]:
+    """Weights, bias and cost of ``lengths`` for positive and unlabelled rows, from the places of their features.
 
     The sigmoid loss on negatives is estimated as that on the unlabelled rows less ``prior`` times
     that on the positives. A true risk is never negative, so where the estimate is, the model has
     begun to memorise the positives, and the step raises the estimate instead. The steps are Adam's.
     Weights stay non-negative: no word makes an insult harmless. Each step hides a ``dropout`` share
-    of the ones, so that an insult learns to count without the others that usually come with it.
+    of the places, so that an insult learns to count without the others that usually come with it.
     """
     of_positives = positive * prior / positive.sum()
     of_negatives = ~positive / max((~positive).sum(), 1) - of_positives
-    values, mean, square = np.zeros((3, width + 1))
+    values, mean, square = np.zeros((3, width + 2))
+    brevity = np.mean(lengths) - lengths
     values[-1] = np.log((prior + 1e-6) / (1 - prior + 1e-6))
     draws = np.random.default_rng(0)
     for step in range(1, steps + 1):
         shown = draws.random(len(rows)) >= dropout
-        fitted = sigmoid(values[-1] + np.bincount(rows, values[columns] * shown, len(positive)))
+        fitted = sigmoid(values[-1] + values[-2] * brevity + np.bincount(rows, values[columns] * shown, len(positive)))
         pull = of_negatives - of_positives if of_negatives @ fitted >= 0 else -of_negatives
         slopes = pull * fitted * (1 - fitted)
-        gradient = np.append(np.bincount(columns, slopes[rows] * shown, width) + sparsity, slopes.sum())
+        gradient = np.append(np.bincount(columns, slopes[rows] * shown, width), np.sum(slopes * brevity))
+        gradient = np.append(gradient + sparsity, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-4)
         values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(values[-1])
+    return values[:-2], float(values[-1] + values[-2] * np.mean(lengths)), float(values[-2])
 
 
-def _telling_features(sample: DataFrame, scale: float, limit: int) -> np.ndarray:
+def _telling_features(sample: DataFrame, prior: float, scale: float, limit: int) -> np.ndarray:
     """The commonest features that are toxic often enough. ``scale`` makes the two samples' counts comparable."""
     features = sample.select("label", F.explode(per_text(_hash_lists, "array<long>", "text")).alias("feature"))
     counts = features.groupBy("feature").agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
     believed = F.col("toxic") - DOUBT * F.sqrt("toxic")
-    surplus = (scale * believed - LEAST_TOXIC_SHARE * (F.col("texts") - F.col("toxic"))).alias("surplus")
+    least_share = LEAST_LIFT * prior / (LEAST_LIFT * prior + 1 - prior)
+    surplus = (scale * believed - least_share * (F.col("texts") - F.col("toxic"))).alias("surplus")
     best = counts.select("feature", surplus).where("surplus > 0").orderBy(F.desc("surplus"), "feature").limit(limit)
     return np.sort(np.array([row.feature for row in best.collect()], np.int64).view(np.uint64))
 
@@ -139,39 +151,49 @@ def _hashes(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, np.concatenate(places), np.concatenate(hashes)
 
 
-def _found(features: np.ndarray, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """As ``_hashes``, for the model's features alone and with their numbers. A sieve spares most searches."""
+def _found(features: np.ndarray, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' words, and for each feature in a word: the word's place, the feature's number and a hash of both."""
     words, places, hashes = _hashes(texts)
+    # A sieve spares most searches.
     sieve = np.zeros(2**_SIEVE_BITS, bool)
     sieve[features >> (64 - _SIEVE_BITS)] = True
     maybe = np.flatnonzero(sieve[hashes >> (64 - _SIEVE_BITS)])
     numbers = np.searchsorted(features, hashes[maybe], "right") - 1
     same = features[numbers] == hashes[maybe]
-    return words, places[maybe[same]], numbers[same].view(np.uint64)
+    places, numbers = places[maybe[same]], numbers[same]
+    return words, places, numbers, salted(hashes[: len(words)][places], numbers)
 
 
-def _per_text(words: Words, places: np.ndarray, values: np.ndarray) -> pa.Array:
-    """Each text's different values."""
+def _per_text(words: Words, places: np.ndarray, values: np.ndarray, keys: np.ndarray) -> pa.Array:
+    """Each text's values, one for each of its different keys."""
     owners = words.text[places]
-    once, _ = tally(salted(values, owners))
+    once, _ = tally(salted(keys, owners))
     once = once[np.argsort(owners[once])]
     return lists(np.bincount(owners[once], minlength=len(words.counts)), values[once].view(np.int64))
 
 
 def _hash_lists(texts: pa.Array) -> pa.Array:
-    return _per_text(*_hashes(texts))
+    words, places, hashes = _hashes(texts)
+    return _per_text(words, places, hashes, hashes)
+
+
+def _described(features: np.ndarray, texts: pa.Array) -> pa.Array:
+    words, *found = _found(features, texts)
+    return struct(found=_per_text(words, *found), words=words.counts)
 
 
-def _feature_lists(features: np.ndarray, texts: pa.Array) -> pa.Array:
-    return _per_text(*_found(features, texts))
+def _passage_lengths(word_counts: np.ndarray) -> np.ndarray:
+    """The root of the share of a full passage that each text fills."""
+    return np.sqrt(np.minimum(word_counts / PASSAGE_WORDS, 1))
 
 
-def _scores(features: np.ndarray, weights: np.ndarray, bias: float, texts: pa.Array) -> pa.Array:
-    words, places, numbers = _found(features, texts)
+def _scores(model: ToxicityClassifier, texts: pa.Array) -> pa.Array:
+    words, places, numbers, keys = _found(model.features, texts)
     stride, owners = PASSAGE_WORDS // 2, words.text[places]
     edges = bounds(words.counts // stride + 2)
     earlier = edges[owners] + (places - words.edges[owners]) // stride
-    passages, numbers = np.concatenate([earlier, earlier + 1]), np.tile(numbers, 2)
-    once, _ = tally(salted(numbers, passages))
-    evidence = np.bincount(passages[once], weights[numbers[once]], edges[-1])
-    return pa.array(sigmoid(bias + np.maximum.reduceat(evidence, edges[:-1])))
+    passages = np.concatenate([earlier, earlier + 1])
+    once, _ = tally(salted(np.tile(keys, 2), passages))
+    evidence = np.bincount(passages[once], model.weights[np.tile(numbers, 2)[once]], edges[-1])
+    worst = np.maximum.reduceat(evidence, edges[:-1]) - model.length_cost * _passage_lengths(words.counts)
+    return pa.array(sigmoid(model.bias + worst) * (words.counts > 0))

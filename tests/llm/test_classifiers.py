@@ -58,10 +58,23 @@ def test_toxic_texts_are_found_among_the_unlabelled_and_in_new_forms(spark, chan
     assert sorted(row.doc_id for row in scored if row.predicted) == [*range(100, 1100, 5), 2000]
 
 
+def test_a_word_that_begins_like_an_insult_counts_for_less_in_a_long_text(spark, chance):
+    def text(words: int, suspects: int) -> str:
+        return " ".join([prose(chance, words), *(f"grubnikov{chance.randrange(10**6)}" for _ in range(suspects))])
+
+    toxic, clean = [(20, 1), (900, 8)], [(900, 1), (900, 0), (20, 0)] * 2
+    rows = [(n, text(*(toxic + clean)[n % 8])) for n in range(800)]
+    confirmed = documents(spark, [row for row in rows if row[0] % 16 < 2])
+    model = ToxicityClassifier.fit(documents(spark, rows), confirmed, prior=0.25)
+    repeated = f"{prose(chance, 900)} {'grubnikov7 ' * 8}"
+    fresh = documents(spark, list(enumerate([*(text(*kind) for kind in toxic + clean), repeated, None])))
+    assert tuples(model.score(fresh).where("predicted = 1"), "doc_id") == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("dropout", [0, 0.3])
 def test_the_risk_on_negatives_is_kept_from_going_negative_when_positives_can_be_memorised(dropout):
     own_feature, positive = np.arange(200), np.arange(200) < 50
-    weights, bias = minimise_risk(own_feature, own_feature, positive, 200, prior=0.3, dropout=dropout)
+    weights, bias, _ = minimise_risk(own_feature, own_feature, positive, 200, prior=0.3, dropout=dropout)
     fitted = (1 - dropout) * sigmoid(weights + bias) + dropout * sigmoid(bias)
     assert fitted[~positive].mean() - 0.3 * fitted[positive].mean() > -0.05
 
