@@ -97,7 +97,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     A continuation that was stored twice counts once. Chunked HTTP bodies are decoded.
 
     A record that cannot be trusted has no payload, and one of these as its ``problem``: cut_off,
-    missing_segment, wrong_total_length, broken_http, wrong_digest. A file that is no WARC fails the job.
+    missing_segment, wrong_total_length, broken_http, wrong_digest. An archive that breaks off, plain
+    or gzipped, gives every record before the break. A file that is no WARC fails the job.
     """
     uri = Location(archives.sparkSession, folder).uri
     files = archives.select("name").repartition(max(archives.count(), 1))
@@ -160,7 +161,7 @@ def _write(
     with fs.open_output_stream(draft, compression=None, buffer_size=BATCH_BYTES) as stream:
         for page in chain([first], pages):
             for record in _records(page, date, layout):
-                stream.write(zlib.compress(record, layout.gzip_level, wbits=16 + zlib.MAX_WBITS))
+                stream.write(zlib.compress(record, layout.gzip_level, warc_format.GZIP))
     fs.move(draft, f"{folder}/{name}")
     yield pa.record_batch({"name": [name]})
 
@@ -202,12 +203,12 @@ def _stored(uri: str, files: Iterator[pa.RecordBatch], segmented: bool) -> Itera
     """The files' records that are segments, or else those that are not: as a row, their headers and their block."""
     fs, folder = FileSystem.from_uri(uri)
     for file in _rows(files):
-        with io.BufferedReader(fs.open_input_stream(f"{folder}/{file['name']}"), BATCH_BYTES) as stream:
-            for headers, block in warc_format.read_records(stream):
+        with fs.open_input_stream(f"{folder}/{file['name']}", compression=None, buffer_size=BATCH_BYTES) as stored:
+            content = warc_format.Gunzipped(stored) if file["name"].endswith(".gz") else stored
+            for headers, block, cut_off in warc_format.read_records(io.BufferedReader(content, BATCH_BYTES)):
                 if ("warc-segment-number" in headers) == segmented:
                     row = {column: headers.get(name) for column, name in _HEADERS.items()}
-                    row["problem"] = "cut_off" if len(block) < int(headers["content-length"]) else None
-                    yield row, headers, block
+                    yield row | {"problem": "cut_off" if cut_off else None}, headers, block
 
 
 def _read_whole(uri: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,10 +4,37 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 CRLF = b"\r\n"
+GZIP = 16 + zlib.MAX_WBITS
+
+# What is left of a piece is copied after every gzip member, so pieces are small.
+_PIECE_BYTES = 2**14
+
+
+class Gunzipped(io.RawIOBase):
+    """The content of consecutive gzip members. Where the file was cut off, it ends with all that can be recovered."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._member = stream, zlib.decompressobj(GZIP)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while True:
+            piece = self._member.unconsumed_tail
+            if self._member.eof:
+                piece, self._member = self._member.unused_data, zlib.decompressobj(GZIP)
+            piece = piece or self._stream.read(_PIECE_BYTES)
+            content = self._member.decompress(piece, len(buffer))
+            if content or not piece:
+                buffer[: len(content)] = content
+                return len(content)
 
 
 def payload_digest(payload: bytes) -> str:
@@ -21,23 +48,35 @@ def record(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (lines.encode(), len(block), block)
 
 
-def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Each record's headers, by lower-case name, and its block, which is short if the file was cut off in it."""
+def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, bool]]:
+    """Each record's headers, by lower-case name, its block, and whether the file was cut off within it."""
     while version := stream.readline():
         if not version.strip():
             continue
-        if not version.startswith(b"WARC/"):
+        if not b"WARC/".startswith(version[:5]):
             raise ValueError(f"a record begins with {version[:40]!r}")
-        headers, name = {}, ""
-        while line := stream.readline().rstrip(CRLF).decode(errors="replace"):
-            if line[0] in " \t" and name:
-                headers[name] += f" {line.strip()}"
-            else:
-                name, _, value = line.partition(":")
-                headers[name := name.lower()] = value.strip()
-        if not headers.get("content-length", "").isdecimal():
+        headers, ended = _read_headers(stream)
+        if not ended:
+            yield headers, b"", True
+            return
+        if not (length := headers.get("content-length", "")).isdecimal():
             raise ValueError("a record has no Content-Length")
-        yield headers, stream.read(int(headers["content-length"]))
+        block = stream.read(int(length))
+        yield headers, block, len(block) < int(length)
+
+
+def _read_headers(stream: BinaryIO) -> tuple[dict[str, str], bool]:
+    """The headers on whole lines, and whether the blank line that ends them was reached."""
+    headers, name = {}, ""
+    while (read := stream.readline()).endswith(b"\n"):
+        if not (line := read.rstrip(CRLF).decode(errors="replace")):
+            return headers, True
+        if line[0] in " \t" and name:
+            headers[name] += f" {line.strip()}"
+        else:
+            name, _, value = line.partition(":")
+            headers[name := name.lower()] = value.strip()
+    return headers, False
 
 
 def chunked(payload: bytes, size: int) -> bytes:

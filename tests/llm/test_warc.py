@@ -3,6 +3,9 @@
 import base64
 import gzip
 import hashlib
+import io
+
+import pytest
 
 from liftlake.llm import queries, warc, warc_format
 from tests.llm.corpus import prose, stored_rows, with_clashes
@@ -74,6 +77,30 @@ def test_segments_are_gathered_across_files_and_damage_is_named(spark, tmp_path)
     ]
 
 
+@pytest.mark.parametrize("gzipped", [False, True])
+def test_a_break_at_any_byte_spares_every_record_before_it(gzipped):
+    blocks = [MESSAGE, b"", b"x" * 500]
+    parts = [response(str(number), block) for number, block in enumerate(blocks)]
+    parts = list(map(gzip.compress, parts)) if gzipped else parts
+    archive = b"".join(parts)
+    for size in range(len(archive) + 1):
+        stored = io.BytesIO(archive[:size])
+        content = io.BufferedReader(warc_format.Gunzipped(stored), 7) if gzipped else stored
+        read = list(warc_format.read_records(content))
+        sound = [block for _, block, cut_off in read if not cut_off]
+        assert sound == blocks[: len(sound)] and len(read) <= len(sound) + 1
+        assert len(sound) >= sum(len(b"".join(parts[:count])) <= size for count in (1, 2, 3))
+
+
+def test_archives_that_break_off_fail_no_other_record(spark, tmp_path, chance):
+    long = gzip.compress(response("in block", chance.randbytes(50_000)))
+    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(response("first", MESSAGE)) + long[:40_000])
+    (tmp_path / "b.warc").write_bytes(response("second", MESSAGE) + response("in head", MESSAGE)[:70])
+    records = warc.read_archives(warc.list_archives(spark, str(tmp_path)), str(tmp_path))
+    problems = {"first": None, "in block": "cut_off", "second": None, "in head": "cut_off"}
+    assert tuples(records, "record_id", "problem") == sorted(problems.items())
+
+
 def test_a_body_that_is_not_chunked_is_left_alone():
     assert warc_format.http_payload(b"HTTP/1.1 200 OK\r\nX-Note: chunked\r\n\r\n3\r\nabc") == b"3\r\nabc"
 
