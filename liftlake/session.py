@@ -46,6 +46,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         defaults |= {"spark.sql.shuffle.partitions": str(cores), "spark.sql.files.minPartitionNum": str(4 * cores)}
         # Listing a table's local folders takes less time than starting a job to list them.
         defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
+        # Writing a small table's slices is mostly opening their files, which the cores can do side by side.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "2k"
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
