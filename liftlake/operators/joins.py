@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from liftlake.functions.keys import all_of
 from liftlake.sources.scratch import materialize, materialize_measured
@@ -83,10 +83,16 @@ class Lookup:
 def row_bytes(rows: DataFrame) -> Column:
     """An upper bound on the memory that each row takes in a broadcast."""
 
-    def value_bytes(value: Column, data_type: object) -> Column:
+    def value_bytes(value: Column, data_type: DataType) -> Column:
         if isinstance(data_type, StructType):
             return sum((value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(_ROW_BYTES))
-        if isinstance(data_type, StringType):
+        if isinstance(data_type, MapType):
+            entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+            return value_bytes(F.map_entries(value), ArrayType(entry))
+        if isinstance(data_type, ArrayType):
+            sizes = F.transform(value, lambda element: value_bytes(element, data_type.elementType))
+            return _VALUE_BYTES + F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b))
+        if isinstance(data_type, (StringType, BinaryType)):
             return _VALUE_BYTES + F.zeroifnull(F.octet_length(value))
         return F.lit(_VALUE_BYTES)
 

@@ -51,6 +51,12 @@ def test_a_lookup_is_measured_with_its_text(spark):
     assert Lookup.of(rows.limit(0), ["k"]).is_empty
 
 
+@pytest.mark.parametrize("value", ["binary(k)", "array(k)", "map(1, k)", "array(struct(array(k)))"])
+def test_a_lookup_is_measured_with_its_binary_and_nested_values(spark, value):
+    rows = frame(spark, {"k": "string"}, [{"k": "x" * 100_000}, {"k": None}])
+    assert 100_000 < Lookup.of(rows.selectExpr(f"if(k IS NULL, NULL, {value}) AS k"), ["k"]).size_bytes < 101_000
+
+
 def test_top_rows_of_each_group(spark):
     rows = pairs(spark, [(1, 5), (1, 9), (1, 7), (None, 2), (None, 3), (2, None)])
     assert tuples(top_per_group(rows, ["k"], [F.desc("v")], 2), "k", "place", "v") == [
