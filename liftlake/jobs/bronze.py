@@ -16,7 +16,7 @@ from liftlake.operators.checks import run_checks
 from liftlake.operators.joins import Lookup, summary_within
 from liftlake.plans.bronze import current_sets, decimals_of, has_key
 from liftlake.plans.loads import newest_loads
-from liftlake.plans.marks import Marks, ends_after, once_past_mark
+from liftlake.plans.marks import Marks, ends_after, not_withdrawn, once_past_mark
 from liftlake.schemas import ATHLETE, FIELDS, LOAD, SET_KEY
 from liftlake.session import concurrently
 from liftlake.sources.scratch import materialize, materialize_measured
@@ -46,8 +46,8 @@ class Merge:
 
 
 def refresh(tx: Transaction, decimals: int = 0) -> Merge:
-    """Replace the table with one row per key from all raw loads. No mark applies."""
-    before, raw = tx.read(BRONZE_SETS), tx.read(RAW_SETS)
+    """Replace the table with one row per key from all raw rows that were not withdrawn. No mark applies."""
+    before, raw = tx.read(BRONZE_SETS), not_withdrawn(tx.read(RAW_SETS))
     written, keyless = concurrently(
         tx.spark,
         lambda: tx.replace(BRONZE_SETS, current_sets(raw, decimals)),
@@ -68,7 +68,7 @@ def merge(tx: Transaction, athletes: Lookup | None = None, lookback: timedelta =
     if not tx.exists(BRONZE_SETS):
         return refresh(tx)
     raw, decimals = tx.read(RAW_SETS), decimals_of(tx.read(BRONZE_SETS))
-    candidates = raw if lookback else once_past_mark(raw)
+    candidates = not_withdrawn(raw) if lookback else once_past_mark(raw)
     admitted = Marks(tx.read(LOAD_CONTROL), athletes).admit(candidates, lookback)
     (written, replaced), keyless = concurrently(
         tx.spark,
@@ -86,7 +86,7 @@ def merge_changes(tx: Transaction, lookback: timedelta) -> DataFrame:
     """
     stored, marks = tx.read(BRONZE_SETS), Marks(tx.read(LOAD_CONTROL))
     if tx.exists(BRONZE_SETS):
-        admitted = current_sets(marks.admit(tx.read(RAW_SETS), lookback), decimals_of(stored))
+        admitted = current_sets(marks.admit(not_withdrawn(tx.read(RAW_SETS)), lookback), decimals_of(stored))
         batch, months = materialize_measured(admitted, F.collect_set(by_month()))
         changes = _changes(batch, tx.read(BRONZE_SETS, months))
         _apply(tx, changes, months)
@@ -113,31 +113,33 @@ def roll_back(tx: Transaction, athletes: Lookup) -> None:
     """Undo what the athletes' older loads left uncommitted, so that only their newest load counts.
 
     A set that failed a run stays past the mark, so it would fail every later run too, even once the
-    export has been corrected. Raw keeps the older loads' rows, in the folders that merges skip. In
-    bronze, each set past the mark is dropped, or put back as the newest load has it.
+    export has been corrected. Raw keeps the older loads' rows in the folders that merges skip, the
+    uncommitted ones as withdrawn. In bronze, each set past the mark is dropped, or put back as the
+    newest load has it.
     """
     raw, stored = athletes.keep(tx.read(RAW_SETS)), tx.read(BRONZE_SETS)
-    newest = newest_loads(raw)
+    newest, marks = newest_loads(raw), Marks(tx.read(LOAD_CONTROL), athletes)
     older = materialize(newest.exclude(once_past_mark(raw)).select(*LOAD, "past_mark").distinct())
-    tx.append(RAW_SETS, tx.delete(RAW_SETS, older).withColumn("past_mark", F.lit(False)))
+    filing = {"past_mark": F.lit(False), "withdrawn": ends_after(F.col("mark"))}
+    tx.append(RAW_SETS, marks.attach(tx.delete(RAW_SETS, older)).withColumns(filing))
     if tx.exists(BRONZE_SETS):
-        marked = Marks(tx.read(LOAD_CONTROL), athletes).attach(stored)
+        marked = marks.attach(stored)
         uncommitted = Lookup.of(marked.where(F.col("end_time") > F.col("mark")).select(*SET_KEY).distinct(), SET_KEY)
-        exported = current_sets(newest.keep(raw), decimals_of(stored), repeats=False)
+        exported = current_sets(newest.keep(not_withdrawn(raw)), decimals_of(stored), repeats=False)
         tx.replace(BRONZE_SETS, uncommitted.keep(exported), uncommitted)
 
 
 def withdraw_misdated(tx: Transaction, athletes: Lookup, limit: datetime) -> None:
     """Take back the athletes' sets that end after ``limit``, and uncover those that their lowered marks admit.
 
-    Raw keeps every row, but the misdated ones move to the folders that merges skip, and the hidden
-    ones out of them. In bronze a misdated set is dropped, or put back as an earlier load had it.
+    Raw keeps every row, but the misdated ones are withdrawn, and the hidden ones leave the folders
+    that merges skip. In bronze a misdated set is dropped, or put back as an earlier load had it.
     """
-    raw, stored = Marks(tx.read(LOAD_CONTROL), athletes).attach(tx.read(RAW_SETS)), tx.read(BRONZE_SETS)
-    plausible = ~ends_after(time_literal(limit))
-    misfiled = raw.where(ends_after(F.col("mark")) & (F.coalesce("past_mark", F.lit(True)) != plausible))
+    raw = Marks(tx.read(LOAD_CONTROL), athletes).attach(not_withdrawn(tx.read(RAW_SETS)))
+    stored, plausible = tx.read(BRONZE_SETS), ~ends_after(time_literal(limit))
+    misfiled = raw.where(ends_after(F.col("mark")) & (~plausible | ~F.col("past_mark")))
     workouts = materialize(misfiled.select(*LOAD, "end_time").distinct())
-    tx.append(RAW_SETS, tx.delete(RAW_SETS, workouts).withColumn("past_mark", plausible))
+    tx.append(RAW_SETS, tx.delete(RAW_SETS, workouts).withColumns({"past_mark": plausible, "withdrawn": ~plausible}))
     future = athletes.keep(stored.where(F.col("end_time") > time_literal(limit)))
     misdated = Lookup.of(future.select(*SET_KEY).dropna().distinct(), SET_KEY)
     tx.replace(BRONZE_SETS, misdated.keep(current_sets(raw.where(plausible), decimals_of(stored))), misdated)

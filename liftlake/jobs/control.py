@@ -57,7 +57,7 @@ def commit_passed_runs(tx: Transaction, attempts: DataFrame, run_time: datetime)
     (passed, run_dates), current = concurrently(
         tx.spark, lambda: materialize_measured(registered, F.collect_set("dt")), lambda: marks.Marks(before)
     )
-    raw = tx.read(RAW_SETS).where(F.col("dt").isin(run_dates))
+    raw = marks.not_withdrawn(tx.read(RAW_SETS)).where(F.col("dt").isin(run_dates))
     after = commit_marks(tx, marks.runs_to_commit(raw, current, passed), run_time)
     compared = after.join(before.select("athlete_id", F.col("last_watermark_ts").alias("old_mark")), ATHLETE)
     return compared.withColumn("advanced", F.col("last_watermark_ts") > F.col("old_mark")).drop("old_mark")

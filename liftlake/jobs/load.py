@@ -85,9 +85,10 @@ def _append(tx: Transaction, contents: DataFrame, accepted: DataFrame, rejected:
     """Append the records of the accepted files' stamped ``contents`` and their history, and list the rejected."""
     carried = ["athlete_id", "upload_id", "dt", "_loaded_at", STREAMED_UPLOAD, "mark", "content"]
     records = exports.read_by_position(files.with_run_date(contents).select(carried))
+    filed = records.withColumns({"past_mark": ends_after(F.col("mark")), "withdrawn": F.lit(False)})
     rows, _, listed = concurrently(
         tx.spark,
-        lambda: tx.append(RAW_SETS, records.withColumn("past_mark", ends_after(F.col("mark")))),
+        lambda: tx.append(RAW_SETS, filed),
         lambda: tx.append(LOAD_HISTORY, accepted),
         lambda: tx.upsert(REJECTED_FILES, rejected),
     )

@@ -12,7 +12,7 @@ from liftlake.functions.times import time_literal
 from liftlake.plans import replay as plan
 from liftlake.plans.bronze import best_version, decimals_of, type_sets
 from liftlake.plans.loads import load_lookup
-from liftlake.plans.marks import ends_after
+from liftlake.plans.marks import ends_after, not_withdrawn
 from liftlake.session import concurrently
 from liftlake.sources.scratch import materialize
 from liftlake.sources.warehouse import Transaction, Warehouse
@@ -36,7 +36,7 @@ def replay_until(tx: Transaction, until: datetime | None) -> None:
 
     An athlete who is new to the log starts afresh, without bronze rows and with the initial mark.
     """
-    raw = tx.read(RAW_SETS)
+    raw = not_withdrawn(tx.read(RAW_SETS))
     if until:
         raw = raw.where(F.col("_loaded_at") <= time_literal(until))
     loads = load_lookup(plan.remaining_loads(raw, tx.read(REPLAY_LOG)))

@@ -36,10 +36,15 @@ def ends_after(mark: Column) -> Column:
     return F.coalesce(safe_timestamp(F.col("end_time")) > mark, F.lit(False))
 
 
+def not_withdrawn(raw: DataFrame) -> DataFrame:
+    """The raw table without the rows that were rolled back or found misdated. Adopted rows have no such flag."""
+    return raw.where(~F.col("withdrawn").eqNullSafe(True))
+
+
 def once_past_mark(raw: DataFrame) -> DataFrame:
     """The raw table without the folders of rows that were not past the mark even when loaded.
 
-    A run only raises marks, so those rows never will be. Rows that were rolled back lie there too.
+    A run only raises marks, so those rows never will be. Withdrawn rows lie there too.
     Of adopted rows nothing is known, and they stay.
     """
     return raw.where(F.isnull("past_mark") | F.col("past_mark"))

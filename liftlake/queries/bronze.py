@@ -50,7 +50,7 @@ def snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per athlete, how many raw rows a merge filters, sets aside, supersedes, inserts or updates."""
     snapshot = Snapshot(spark, data_dir)
-    return audits.merge_counts(snapshot.read("raw_sets"), snapshot.read("stored_sets"), snapshot.marks())
+    return audits.merge_counts(snapshot.mergeable_raw(), snapshot.read("stored_sets"), snapshot.marks())
 
 
 def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def late_rows_missed(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_coverage(spark: SparkSession, data_dir: str, days: Sequence[int] = (1, 7, 14, 28, 91, 364)) -> DataFrame:
     """How many missed sets each length of lookback would recover, and how many it would merge again."""
     snapshot = Snapshot(spark, data_dir)
-    return audits.lookback_coverage(snapshot.read("raw_sets"), snapshot.read("stored_sets"), snapshot.marks(), days)
+    return audits.lookback_coverage(snapshot.mergeable_raw(), snapshot.read("stored_sets"), snapshot.marks(), days)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from liftlake import schemas, tables
 from liftlake.functions.times import now
-from liftlake.plans.marks import Marks
+from liftlake.plans.marks import Marks, not_withdrawn
 from liftlake.session import apply_defaults
 from liftlake.sources.location import Location
 from liftlake.sources.scratch import scratch_folder
@@ -70,6 +70,12 @@ class Snapshot:
             return landed.where(F.col("content").isNotNull()).select(*COLUMNS[name])
         return self.spark.read.schema(schemas.ddl(COLUMNS[name])).parquet(self._path(name))
 
+    def mergeable_raw(self) -> DataFrame:
+        """The raw rows that a merge may take: all but those that a live warehouse has withdrawn."""
+        if self._live:
+            return not_withdrawn(self._live.read(tables.RAW_SETS)).select(*schemas.RAW_SETS)
+        return self.read("raw_sets")
+
     def stream(self, name: str) -> DataFrame:
         return parquet_stream(self.spark, self._path(name), COLUMNS[name])
 

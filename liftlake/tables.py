@@ -71,10 +71,17 @@ LANDED_FILES = Table(
     key=schemas.FILE,
 )
 # An export is mostly old history. Its few rows past the mark lie in a folder of their own, for merges to read.
+# A ``withdrawn`` row was rolled back or found misdated. It stays on record, but bronze and the mark pass it over.
 RAW_SETS = Table(
     "raw",
     "sets",
-    {**schemas.RAW_SETS, "upload_id": "bigint", schemas.STREAMED_UPLOAD: "bigint", "past_mark": "boolean"},
+    {
+        **schemas.RAW_SETS,
+        "upload_id": "bigint",
+        schemas.STREAMED_UPLOAD: "bigint",
+        "past_mark": "boolean",
+        "withdrawn": "boolean",
+    },
     partition_by=["dt", "past_mark"],
 )
 LOAD_HISTORY = Table("raw", "load_history", {**schemas.LOAD_HISTORY, "streamed": "boolean"})
