@@ -1,14 +1,56 @@
-"""Exchange clustering of a table of bigram counts (Martin, Liermann and Ney 1998)."""
+"""Exchange clustering of bigram counts (Martin, Liermann and Ney 1998), spread over tasks.
+
+The units are dealt into blocks. A block's bigrams stay where they are; between sweeps the blocks
+tell each other the classes of their units. Only the table of class bigrams is ever collected.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from liftlake.llm.words import bounds
+from liftlake.session import task_count
+from liftlake.sources.scratch import materialize, materialize_measured
+
+LINKS = "block long, links binary, counts binary"
+# One row has the block's links. Each of the others has the places of those of its units that a peer links to.
+_GRAPH = f"{LINKS}, peer long, places binary"
+_MESSAGES = "block long, sender long, classes binary, moves long"
+
+# Units are moved a few at once, as long as together they are a small part of a class.
+_BATCH_UNITS, _BATCHES_PER_CLASS = 256, 8
+
 
+@dataclass(frozen=True)
+class Blocks:
+    """Units are numbered ``block * span + place``, best with each block's most frequent first."""
 
-def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
-    """How often each class follows each class."""
-    members = np.eye(classes)[assigned]
-    return members.T @ bigrams @ members
+    count: int
+    span: int
+
+    @property
+    def units(self) -> int:
+        return self.count * self.span
+
+    def links(self, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
+        """Count these bigrams into rows of ``LINKS``. Each is a link of its first unit, and one of its second."""
+        both = np.concatenate([2 * first * self.units + second, (2 * second + 1) * self.units + first])
+        links, counts = np.unique(both, return_counts=True)
+        edges = np.searchsorted(links, 2 * self.span * self.units * np.arange(self.count + 1))
+        filled = np.flatnonzero(np.diff(edges))
+        runs = [slice(edges[block], edges[block + 1]) for block in filled]
+        steps = _packed(np.diff(links[run], prepend=0) for run in runs)
+        return pa.record_batch({"block": filled, "links": steps, "counts": _packed(counts[run] for run in runs)})
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -16,48 +58,211 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return _x_log_x(transitions).sum() - _x_log_x(transitions.sum(0)).sum() - _x_log_x(transitions.sum(1)).sum()
 
 
-def exchange(bigrams: np.ndarray, classes: int, sweeps: int) -> np.ndarray:
-    """Each unit's class, after moving one unit at a time to where it raises the likelihood most.
+def exchange(links: DataFrame, blocks: Blocks, classes: int, sweeps: int) -> tuple[DataFrame, np.ndarray]:
+    """A table of each ``unit`` and its ``class``, and how often each class follows each class.
+
+    Unit 0 keeps class 0 to itself. The others start dealt out in turn, and each sweep moves every one
+    to where it raises the likelihood most, until none moves. Blocks move side by side, so the classes
+    are counted anew after a sweep; if the moves undid each other, those of fewer blocks are kept.
+    """
+    tasks = min(blocks.count, task_count(links.sparkSession))
+    graph = links.repartition(blocks.count, "block").groupBy("block")
+    graph = graph.applyInArrow(lambda rows: _connect(blocks, rows), _GRAPH)
+    graph = graph.repartition(tasks, "block").sortWithinPartitions("block").persist(StorageLevel.DISK_ONLY)
+
+    def per_block(messages: DataFrame, step: Callable[[_Block], pa.Table], returns: str) -> DataFrame:
+        both = graph.groupBy("block").cogroup(messages.repartition(tasks, "block").groupBy("block"))
+        return both.applyInArrow(lambda rows, told: step(_Block(rows, told, classes)), returns)
+
+    def count(messages: DataFrame) -> np.ndarray:
+        pairs = per_block(messages, _Block.count, "pair long, n long").groupBy("pair").sum("n").coalesce(1).toArrow()
+        return np.bincount(pairs[0].to_numpy(), pairs[1].to_numpy(), classes**2).reshape(classes, classes)
+
+    try:
+        routes = graph.select("block", "peer", "places").dropna()
+        current = materialize(routes.mapInArrow(partial(_deal, blocks, classes), _MESSAGES))
+        transitions = count(current)
+        for _ in range(sweeps):
+            swept = per_block(current, partial(_Block.sweep, transitions=transitions), _MESSAGES)
+            swept, busiest = materialize_measured(swept, F.max(F.struct("moves", "sender")))
+            if not (busiest and busiest.moves):
+                break
+            # The last share is one block alone, whose moves are sure to be a gain.
+            for halvings in range(blocks.count.bit_length() + 1):
+                share = (F.col("sender") - busiest.sender) % 2**halvings == 0
+                kept = swept.where(share).union(current.where(~share)) if halvings else swept
+                counted = count(kept)
+                if log_likelihood(counted) > log_likelihood(transitions):
+                    break
+            current, transitions = kept, counted
+    finally:
+        graph.unpersist()
+    own = current.where(F.col("block") == F.col("sender"))
+    return own.mapInArrow(partial(_unit_classes, blocks), "unit long, class long"), transitions
+
+
+def _connect(blocks: Blocks, rows: pa.Table) -> pa.Table:
+    """Add up a block's links, and number its own units and their neighbours in the order they will be told of."""
+    block = rows["block"][0].as_py()
+    links, counts = _added(rows)
+    sides, neighbours = np.divmod(links - 2 * block * blocks.span * blocks.units, blocks.units)
+    own = block * blocks.span + np.arange(sides[-1] // 2 + 1)
+    coded = pa.array(neighbours).dictionary_encode()
+    known = np.union1d(own, coded.dictionary.to_numpy())
+    links = sides * len(known) + np.searchsorted(known, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
+    homes, starts = np.unique(known // blocks.span, return_index=True)
+    linked = {"block": [block], "links": _packed([np.diff(links, prepend=0)]), "counts": _packed([counts])}
+    places = _packed(np.split(known % blocks.span, starts[1:]))
+    routes = {"block": homes, "peer": np.full(len(homes), block), "places": places}
+    return pa.concat_tables([pa.table(linked), pa.table(routes)], promote_options="default")
+
+
+def _added(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' different links in order, with their counts. Halves are added first, so that few repeats are held."""
+    if len(rows) == 1:
+        return _unpacked(rows["links"][0]).cumsum(), _unpacked(rows["counts"][0])
+    links, counts = map(np.concatenate, zip(_added(rows[: len(rows) // 2]), _added(rows[len(rows) // 2 :])))
+    order = np.argsort(links, kind="stable")
+    links = links[order]
+    firsts = np.flatnonzero(np.diff(links, prepend=-1))
+    return links[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _deal(blocks: Blocks, classes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for routes in batches:
+        homes = routes["block"].to_numpy()
+        ranks = (_unpacked(places) * blocks.count + home for home, places in zip(homes, routes["places"]))
+        dealt = (np.where(rank > 0, 1 + (rank - 1) % (classes - 1), 0) for rank in ranks)
+        yield from _messages(routes, dealt, 0).to_batches()
+
+
+def _messages(routes: pa.Table | pa.RecordBatch, classes: Iterable[np.ndarray], moves: int) -> pa.Table:
+    ends = {"block": routes["peer"], "sender": routes["block"]}
+    return pa.table({**ends, "classes": _packed(classes), "moves": np.full(len(routes), moves)})
 
-    Unit 0 keeps class 0 to itself. The others start dealt out in turn, the most frequent first, and
-    are swept in that order until none moves.
+
+def _unit_classes(blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, classes in zip(batch["block"].to_numpy(), map(_unpacked, batch["classes"])):
+            yield pa.record_batch({"unit": block * blocks.span + np.arange(len(classes)), "class": classes})
+
+
+class _Block:
+    """A block inside a task. Side ``2 * place`` has the links to what follows a unit, the next to what precedes it.
+
+    ``assigned`` has the classes of all units that the block knows. Its own begin at ``offset``.
     """
-    order = 1 + np.argsort(-bigrams[1:].sum(1), kind="stable")
-    assigned = np.zeros(len(bigrams), np.int64)
-    assigned[order] = 1 + np.arange(len(order)) % (classes - 1)
-    transitions = class_bigrams(bigrams, assigned, classes)
-    for _ in range(sweeps):
-        moves = sum(_move(unit, bigrams, assigned, transitions) for unit in order)
-        if not moves:
-            break
-    return assigned
-
-
-def _move(unit: int, bigrams: np.ndarray, assigned: np.ndarray, transitions: np.ndarray) -> bool:
-    """Take the unit out of its class and put it into the best, updating both tables. Return whether it moved."""
-    old, itself, classes = assigned[unit], bigrams[unit, unit], len(transitions)
-    after, before = np.bincount(assigned, bigrams[unit], classes), np.bincount(assigned, bigrams[:, unit], classes)
-    after[old] -= itself
-    before[old] -= itself
-
-    def put(into: int, sign: int) -> None:
-        transitions[into] += sign * after
-        transitions[:, into] += sign * before
-        transitions[into, into] += sign * itself
-
-    def rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-        return _x_log_x(counts + added) - _x_log_x(counts)
-
-    put(old, -1)
-    within = transitions.diagonal()
-    gains = rise(transitions, after).sum(1) + rise(transitions.T, before).sum(1)
-    gains += rise(within, after + before + itself) - rise(within, after) - rise(within, before)
-    gains -= rise(transitions.sum(1), after.sum() + itself) + rise(transitions.sum(0), before.sum() + itself)
-    best = 1 + gains[1:].argmax()
-    assigned[unit] = best if gains[best] > gains[old] + 1e-6 else old
-    put(assigned[unit], 1)
-    return assigned[unit] != old
+
+    def __init__(self, rows: pa.Table, told: pa.Table, classes: int):
+        self.number, self.classes = rows["block"][0].as_py(), classes
+        self.routes, linked = rows.filter(rows["peer"].is_valid()), rows.filter(rows["peer"].is_null())
+        told = told.sort_by("sender")
+        parts = [_unpacked(part) for part in told["classes"]]
+        own = told["sender"].to_pylist().index(self.number)
+        self.assigned, self.offset = np.concatenate(parts), sum(map(len, parts[:own]))
+        self.own = self.assigned[self.offset : self.offset + len(parts[own])]
+        self.sides, self.neighbours = np.divmod(_unpacked(linked["links"][0]).cumsum(), len(self.assigned))
+        self.counts = _unpacked(linked["counts"][0]).astype(float)
+
+    def count(self) -> pa.Table:
+        """The class bigrams that begin with one of the block's units."""
+        counts = self._class_bigrams(np.flatnonzero(self.sides & 1 == 0)).ravel()
+        return pa.table({"pair": np.flatnonzero(counts), "n": counts[counts > 0].astype(np.int64)})
+
+    def sweep(self, transitions: np.ndarray) -> pa.Table:
+        """Move each unit to its best class while the other blocks stand still, and tell the peers."""
+        old, transitions = self.own.copy(), transitions.copy()
+        first = int(self.number == 0)
+        shares = bounds(np.bincount(self.sides >> 1, self.counts))[first:-1] / (2 * transitions.sum())
+        batches = (shares * self.classes * _BATCHES_PER_CLASS + np.arange(len(shares)) / _BATCH_UNITS).astype(int)
+        for start, end in pairwise([*(first + np.flatnonzero(np.diff(batches, prepend=-1))), len(old)]):
+            self._move(start, end, transitions)
+        told = (self.own[_unpacked(places)] for places in self.routes["places"])
+        return _messages(self.routes, told, np.count_nonzero(self.own != old))
+
+    def _move(self, start: int, end: int, transitions: np.ndarray) -> None:
+        """Move these units at once and update the table or, if that is no gain, move each half by itself."""
+        run = slice(*np.searchsorted(self.sides, [2 * start, 2 * end]))
+        sides, neighbours, counts = self.sides[run] - 2 * start, self.neighbours[run], self.counts[run]
+        size, old, others = end - start, self.own[start:end].copy(), neighbours - self.offset - start
+        loops = others == sides >> 1
+        near = np.bincount(sides * self.classes + self.assigned[neighbours], counts * ~loops, 2 * size * self.classes)
+        after, before = near.reshape(size, 2, self.classes).swapaxes(0, 1)
+        gains = _gains(transitions, old, after, before, np.bincount(others[loops], counts[loops], size)[:, None] / 2)
+        best, each = 1 + gains[:, 1:].argmax(1), np.arange(size)
+        moving = gains[each, best] > gains[each, old] + 1e-6
+        if not moving.any():
+            return
+        touched = np.flatnonzero(moving[sides >> 1])
+        # A bigram of two moving units is a link of both, and must count once.
+        twice = (sides[touched] & 1 == 1) & np.append(moving, False)[others[touched].clip(-1, size)]
+        touched = run.start + touched[~twice]
+        moved = transitions - self._class_bigrams(touched)
+        self.own[start:end] = np.where(moving, best, old)
+        moved += self._class_bigrams(touched)
+        if moving.sum() == 1 or log_likelihood(moved) > log_likelihood(transitions) + 1e-6:
+            transitions[:] = moved
+        else:
+            self.own[start:end] = old
+            self._move(start, start + size // 2, transitions)
+            self._move(start + size // 2, end, transitions)
+
+    def _class_bigrams(self, links: np.ndarray) -> np.ndarray:
+        sides = self.sides[links]
+        own, other = self.own[sides >> 1], self.assigned[self.neighbours[links]]
+        pairs = np.where(sides & 1, other * self.classes + own, own * self.classes + other)
+        return np.bincount(pairs, self.counts[links], self.classes**2).reshape(self.classes, self.classes)
+
+
+def _gains(
+    transitions: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray
+) -> np.ndarray:
+    """For each unit alone, taken out of its ``old`` class: what the likelihood gains if it is put into each class.
+
+    ``after`` and ``before`` count its neighbours by class, apart from the times that it follows ``itself``.
+    """
+    home, within = old[:, None] == np.arange(len(transitions)), transitions.diagonal()
+    added = after + before + itself
+    gains = _rise(within - home * added, added)
+    for table, out, back in ((transitions, after, before), (transitions.T, before, after)):
+        # Most counts are small, so many units share each pair of a count and a class.
+        units, kinds = np.nonzero(out)
+        pairs, which = np.unique(out[units, kinds].astype(np.int64) * len(table) + kinds, return_inverse=True)
+        has = np.zeros((len(old), len(pairs)))
+        has[units, which] = 1
+        away = has @ _rise(table.T[pairs % len(table)], (pairs // len(table))[:, None]) - _rise(within, out)
+        into_old, to_old = table.T[old], out[home][:, None]
+        away += _rise(into_old - back, to_old) - _rise(into_old, to_old)
+        stay = _rise(table[old] - out, out).sum(1, where=~home, keepdims=True)
+        total = out.sum(1, keepdims=True) + itself
+        gains += np.where(home, stay, away) - _rise(table.sum(1) - home * total, total)
+    return gains
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
+
+
+def _packed(arrays: Iterable[np.ndarray]) -> pa.Array:
+    """A binary for each array of natural numbers: their width, then all first bytes, all second ones and so on."""
+
+    def pack(values: np.ndarray) -> bytes:
+        width = int(values.max()).bit_length() // 8 + 1
+        planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T[:width]
+        return bytes([width]) + zstandard.compress(b"".join(plane.copy() for plane in planes), 1)
+
+    return pa.array([pack(values) for values in arrays], pa.binary())
+
+
+def _unpacked(binary: pa.Scalar) -> np.ndarray:
+    data = binary.as_py()
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    values = planes[-1].astype(np.int64)
+    for plane in planes[-2::-1]:
+        values <<= 8
+        values |= plane
+    return values

@@ -4,50 +4,36 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlake.llm.columns import per_text, valid_text_of
-from liftlake.llm.exchange import class_bigrams, exchange
+from liftlake.llm.columns import per_batch, per_text, valid_text_of
+from liftlake.llm.exchange import LINKS, Blocks, exchange
 from liftlake.llm.words import SLICE_BYTES, Words, bounds, lists, slices, struct
-from liftlake.sources.scratch import materialize, materialize_measured
+from liftlake.operators.joins import Lookup
+from liftlake.sources.scratch import materialize, materialize_measured, scratch_scope
 
 # What is added to every count of a word or a transition.
 SMOOTHING = 0.5
 ENDING_LETTERS = 3
 # No word is empty, so the empty text can stand for the end of a document.
 END = ""
-END_UNIT, OTHER_UNIT = 0, 1
+# No word holds a space, so a space marks the name of an ending's unit, and alone names that of all rare endings.
+OTHER = " "
 
 # The more text is read at once, the fewer times a word is looked up or sent to be counted.
 _READ_BYTES = 8 * 2**20
+_LINKED_BATCHES = 32
 _LONGEST_SENT_WORD = 64
-
-
-@dataclass(frozen=True)
-class Units:
-    """What the clustering moves between classes: a frequent word alone, a rarer one with all that end alike.
-
-    A rare word has too few neighbours to be placed by itself, and an unseen one has none.
-    """
-
-    words: pa.Array
-    endings: pa.Array
-
-    def __len__(self) -> int:
-        return 2 + len(self.words) + len(self.endings)
-
-    def of(self, tokens: pa.Array) -> np.ndarray:
-        alone = _places(tokens, self.words)
-        ending = _places(pc.utf8_slice_codeunits(tokens, -ENDING_LETTERS), self.endings)
-        cases = [pc.binary_length(tokens).to_numpy() == 0, alone >= 0, ending >= 0]
-        return np.select(cases, [END_UNIT, 2 + alone, 2 + len(self.words) + ending], OTHER_UNIT)
+_NOT_SENT = -1
 
 
 @dataclass(frozen=True)
@@ -56,15 +42,16 @@ class ClassBigramModel:
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end, which
     also precedes the first word. Both factors are smoothed by ``SMOOTHING``, and every class but the
-    end's keeps a share for one unseen word. ``vocabulary`` is a table of every training token and its
-    count. It grows with the corpus and is never collected; the rest is bounded by the number of units.
+    end's keeps a share for one unseen word. ``vocabulary`` is a table of every training token, its count
+    and its class, and ``endings`` one of the classes that unseen words get; with any other ending they get
+    ``other_class``. Both grow with the corpus and stay tables; the rest is bounded by the number of classes.
     """
 
     vocabulary: DataFrame
     train_tokens: int
     train_types: int
-    units: Units
-    classes: np.ndarray
+    endings: Lookup
+    other_class: int
     log_transitions: np.ndarray
     log_class_totals: np.ndarray
 
@@ -73,40 +60,53 @@ class ClassBigramModel:
         cls,
         docs: DataFrame,
         classes: int = 64,
-        own_words: int = 1_200,
-        endings: int = 800,
+        min_count: int = 10,
         sweeps: int = 10,
+        sent_words: int = 2**18,
+        block_tokens: int = 2**21,
         text_column: str = "text",
     ) -> ClassBigramModel:
-        """Count every token and every bigram of all the texts, in two scans, and cluster the units by exchange.
+        """Count every token and every bigram of all the texts, in three scans, and cluster the units by exchange.
 
-        The units are the ``own_words`` most frequent words, the ``endings`` most frequent endings of
-        the others, and one for all remaining words. A null text is empty, a repeated row counts
-        again, and no rows give a model that knows no word.
+        Every word that occurs ``min_count`` times is a unit, however many there are. A rarer one has too
+        few neighbours to be placed by itself and moves with all that end alike; endings that are as rare
+        share one unit. A task clusters the units of about ``block_tokens`` tokens at a time, and
+        ``sent_words`` is as in ``score``. A null text is empty, a repeated row counts again, and no rows
+        give a model that knows no word.
         """
         if classes < 2:
             raise ValueError("the end needs a class of its own, and the words another")
         texts = docs.select(valid_text_of(text_column).alias("text"))
-        counts = texts.mapInArrow(_count_tokens, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
-        vocabulary, tokens, types = materialize_measured(counts, F.sum("n"), F.count("*"))
-        units, unit_types = _units(vocabulary, types, own_words, endings)
-
-        pairs = texts.mapInArrow(partial(_count_bigrams, units), "pair long, n long")
-        pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-        bigrams = np.zeros((len(units), len(units)))
-        bigrams.flat[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
-
-        _, assigned = np.unique(exchange(bigrams, classes, sweeps), return_inverse=True)
-        transitions = class_bigrams(bigrams, assigned, assigned.max() + 1)
-        class_totals = transitions.sum(0) + SMOOTHING * (np.bincount(assigned, unit_types) + 1)
+        lasting = partial(copy_context().run, materialize)
+        with scratch_scope(docs.sparkSession):
+            counts = texts.mapInArrow(_count_tokens, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
+            counts, tokens, types = materialize_measured(counts, F.zeroifnull(F.sum("n")), F.count("*"))
+            words, units, blocks = _units(counts, min_count, 1 + tokens // block_tokens)
+            assigned, transitions = exchange(_links(texts, words, blocks, sent_words), blocks, classes, sweeps)
+            vocabulary = lasting(Lookup.of(assigned, ["unit"]).join(words).select("token", "n", "class"))
+            endings = lasting(units.where(F.col("name").startswith(OTHER)).join(assigned, "unit").drop("unit"))
+
+        sizes = vocabulary.groupBy("class").count().toArrow()
+        class_types = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), classes)
+        other = endings.where(F.col("name") == OTHER).first()
+        other_class = other["class"] if other else 1 + int(class_types[1:].argmax())
+        used = (class_types > 0) | np.isin(np.arange(classes), [0, other_class])
+        class_totals = transitions.sum(0) + SMOOTHING * np.append(1, class_types[1:] + 1)
         smoothed = transitions + SMOOTHING
-        log_transitions = np.log10(smoothed / smoothed.sum(1, keepdims=True))
-        return cls(vocabulary, tokens or 0, types, units, assigned, log_transitions, np.log10(class_totals))
+        log_transitions = np.log10(smoothed / smoothed[:, used].sum(1, keepdims=True))
+        by_ending = Lookup.stored(endings.withColumnRenamed("class", "ending_class"), ["name"])
+        return cls(vocabulary, tokens, types, by_ending, other_class, log_transitions, np.log10(class_totals))
 
     def word_classes(self) -> DataFrame:
         """Every training ``token`` with its count ``n`` and its ``class``."""
-        classes = per_text(partial(_classes, self.units, self.classes), "long", "token")
-        return self.vocabulary.withColumn("class", classes)
+        return self.vocabulary
+
+    def classify(self, tokens: DataFrame) -> DataFrame:
+        """Add to each ``token`` its count ``n``, which is null if it is unseen, and its ``class``."""
+        found = tokens.join(self.vocabulary, "token", "left").withColumn("name", _ending())
+        end = F.when(F.col("token") == END, 0)
+        kind = F.coalesce("class", end, "ending_class", F.lit(self.other_class))
+        return self.endings.join(found, "left").select(*tokens.columns, "n", kind.alias("class"))
 
     def score(
         self, docs: DataFrame, sent_words: int = 2**18, id_column: str = "doc_id", text_column: str = "text"
@@ -114,7 +114,7 @@ class ClassBigramModel:
         """Per row: the id, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``, ``perplexity``.
 
         ``score`` is the text's log10 probability, and ``base_score`` that under a smoothed unigram
-        model, for comparison. The counts of at most ``sent_words`` frequent tokens go to every task.
+        model, for comparison. At most ``sent_words`` frequent tokens go to every task, with count and class.
         All other tokens are joined to the vocabulary, where none of them is hot; the result is the same.
 
         A null or empty text is one token, the end. Rows stand alone, also with null or repeated ids.
@@ -122,18 +122,24 @@ class ClassBigramModel:
         """
         common = _commonest(self.vocabulary, sent_words)
         steps = self.log_transitions - self.log_class_totals
-        returns = "n_tokens long, known long, log_counts double, log_steps double, rare array<string>"
-        sums = per_text(partial(_score, self.units, self.classes, steps, common), returns, text_column, _READ_BYTES)
+        returns = "n_tokens long, known long, log_counts double, log_steps double, "
+        returns += "rare array<string>, before array<int>, after array<int>"
+        sums = per_text(partial(_score, steps, common), returns, text_column, _READ_BYTES)
         partly = docs.select(F.col(id_column).alias("doc"), sums.alias("sums")).select("doc", "sums.*")
         partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
-        seen = partly.select("row", F.explode("rare").alias("token")).join(self.vocabulary, "token")
-        gain = F.sum(F.log10(1 + F.col("n") / SMOOTHING))
-        found = seen.groupBy("row").agg(F.count("*").alias("rare_known"), gain.alias("rare_gain"))
+        rare = self.classify(partly.select("row", F.posexplode("rare").alias("place", "token")))
+        found = rare.groupBy("row").agg(
+            F.count("n").alias("rare_known"),
+            F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("rare_gain"),
+            F.sort_array(F.collect_list(F.col("place").cast("long") * len(steps) + F.col("class"))).alias("placed"),
+        )
 
         log_counts = F.col("log_counts") + F.zeroifnull("rare_gain")
         log_total = math.log10(self.train_tokens + SMOOTHING * (self.train_types + 1))
-        score = log_counts + F.col("log_steps")
-        return partly.join(found, "row", "left").select(
+        rare_steps = per_batch(partial(_rare_steps, steps), "double", "placed", "before", "after")
+        score = log_counts + F.col("log_steps") + F.col("rare_steps")
+        whole = partly.drop("rare").join(found, "row", "left").withColumn("rare_steps", rare_steps)
+        return whole.select(
             F.col("doc").alias(id_column),
             "n_tokens",
             (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
@@ -144,18 +150,38 @@ class ClassBigramModel:
         )
 
 
-def _units(vocabulary: DataFrame, types: int, own_words: int, endings: int) -> tuple[Units, list[int]]:
-    """The units, and how many different training words each one has."""
-    words = vocabulary.where(F.col("token") != END)
-    short = words.where(F.length("token") <= _LONGEST_SENT_WORD)
-    own = short.orderBy(F.desc("n"), "token").limit(own_words).select("token")
-    others = words.join(F.broadcast(own), "token", "left_anti")
-    by_ending = others.groupBy(F.right("token", F.lit(ENDING_LETTERS)).alias("ending"))
-    ranked = by_ending.agg(F.sum("n").alias("n"), F.count("*").alias("types")).orderBy(F.desc("n"), "ending")
-    alone, alike = [row.token for row in own.collect()], ranked.limit(endings).collect()
-    unit_types = [1] * len(alone) + [row.types for row in alike]
-    units = Units(pa.array(alone, pa.large_string()), pa.array([row.ending for row in alike], pa.large_string()))
-    return units, [0, max(types - 1, 0) - sum(unit_types), *unit_types]
+def _ending() -> Column:
+    return F.concat(F.lit(OTHER), F.right("token", F.lit(ENDING_LETTERS)))
+
+
+def _units(counts: DataFrame, min_count: int, block_count: int) -> tuple[DataFrame, DataFrame, Blocks]:
+    """The counts with each token's ``unit``, each unit's ``name``, and how they are numbered. The end is unit 0."""
+    alone = (F.col("n") >= min_count) | (F.col("token") == END)
+    named = counts.withColumn("name", F.when(alone, F.col("token")).otherwise(_ending()))
+    frequent = (F.col("n") >= min_count) | (F.col("name") == END)
+    names = named.groupBy("name").agg(F.sum("n").alias("n"))
+    names = names.groupBy(F.when(frequent, F.col("name")).otherwise(OTHER).alias("name")).agg(F.sum("n").alias("n"))
+    block = F.when(F.col("name") == END, 0).otherwise(F.pmod(F.xxhash64("name"), F.lit(block_count)))
+    place = F.row_number().over(Window.partitionBy("block").orderBy(F.col("name") != END, F.desc("n"), "name")) - 1
+    placed = names.withColumn("block", block).select("name", "block", place.alias("place"))
+    of_other = [F.max(F.when(F.col("name") == OTHER, F.col(part))) for part in ("block", "place")]
+    placed, last, other_block, other_place = materialize_measured(placed, F.max("place"), *of_other)
+    blocks = Blocks(block_count, (last or 0) + 1)
+    units = placed.select("name", (F.col("block") * blocks.span + F.col("place")).alias("unit"))
+    unit = F.coalesce("unit", F.lit(other_block).cast("long") * blocks.span + F.lit(other_place))
+    words = Lookup.stored(units, ["name"]).join(named, "left").select("token", "n", unit.alias("unit"))
+    return materialize(words), units, blocks
+
+
+def _links(texts: DataFrame, words: DataFrame, blocks: Blocks, sent_words: int) -> DataFrame:
+    """Every bigram of units. Tasks look up the commonest tokens themselves, and all others are joined."""
+    common, units = _commonest(words, sent_words).drop_columns("n"), words.select("token", "unit")
+    rare = texts.mapInArrow(partial(_rare_tokens, common), "token string, before long, after long, next string")
+    rare = materialize(rare.join(units, "token").drop("token"))
+    both_rare = rare.select(F.col("unit").alias("before"), F.col("next").alias("token")).dropna().join(units, "token")
+    around = rare.drop("next").unionByName(both_rare.select("before", "unit", F.lit(_NOT_SENT).alias("after")))
+    links = texts.mapInArrow(partial(_common_links, common, blocks), LINKS)
+    return links.union(around.mapInArrow(partial(_rare_links, blocks), LINKS))
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
@@ -186,33 +212,73 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"token": tokens.cast(pa.string()), "n": np.bincount(stream)})
 
 
-def _count_bigrams(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every text closes with the end, so rolling the stream puts an end before each first word."""
-    counts = np.zeros(len(units) ** 2, np.int64)
+def _looked_up(values: pa.ChunkedArray, places: np.ndarray, default: int = _NOT_SENT) -> np.ndarray:
+    return np.append(values.to_numpy(), default)[places]
+
+
+def _unit_streams(
+    common: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """As ``_tokens``, with the stream's units. Texts close with the end, so rolling puts one before each first word."""
     for batch in batches:
         for texts in slices(batch["text"], _READ_BYTES):
             tokens, stream, _ = _tokens(texts)
-            each = units.of(tokens)[stream]
-            np.add.at(counts, np.roll(each, 1) * len(units) + each, 1)
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"pair": seen, "n": counts[seen]})
+            yield tokens, stream, _looked_up(common["unit"], _places(tokens, common["token"]))[stream]
+
+
+def _common_links(common: pa.Table, blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, each in _unit_streams(common, batches):
+        before = np.roll(each, 1)
+        sent = (before != _NOT_SENT) & (each != _NOT_SENT)
+        yield blocks.links(before[sent], each[sent])
+
 
+def _rare_tokens(common: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token that is not in ``common``, the units around it, and the ``next`` token if that is not either."""
+    for tokens, stream, each in _unit_streams(common, batches):
+        tokens, rare = tokens.cast(pa.string()), np.flatnonzero(each == _NOT_SENT)
+        following = (rare + 1) % len(each)
+        around = {"before": each[rare - 1], "after": each[following]}
+        also_rare = pa.array(stream[following], mask=each[following] != _NOT_SENT)
+        yield pa.record_batch({"token": tokens.take(stream[rare]), **around, "next": tokens.take(also_rare)})
 
-def _classes(units: Units, classes: np.ndarray, tokens: pa.Array) -> pa.Array:
-    return pa.array(classes[units.of(tokens)])
 
+def _rare_links(blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, _LINKED_BATCHES)):
+        rows = pa.Table.from_batches(some)
+        before, unit, after = (rows[name].to_numpy() for name in ("before", "unit", "after"))
+        first, second = np.concatenate([before, unit]), np.concatenate([unit, after])
+        found = (first != _NOT_SENT) & (second != _NOT_SENT)
+        yield blocks.links(first[found], second[found])
 
-def _score(units: Units, classes: np.ndarray, steps: np.ndarray, common: pa.Table, texts: pa.Array) -> pa.Array:
-    """Sum up each text as if its ``rare`` tokens, those that are not in ``common``, were unseen."""
+
+def _score(steps: np.ndarray, common: pa.Table, texts: pa.Array) -> pa.Array:
+    """Sum up each text as if its ``rare`` tokens, those that are not in ``common``, were unseen.
+
+    The steps to and from them are left to ``_rare_steps``, with the classes ``before`` and ``after`` each.
+    """
     tokens, stream, edges = _tokens(texts)
-    each = classes[units.of(tokens)][stream]
-    counts = np.append(common["n"].to_numpy(), 0)[_places(tokens, common["token"])]
-    rare = (counts == 0)[stream]
+    places = _places(tokens, common["token"])
+    counts, each = _looked_up(common["n"], places, 0), _looked_up(common["class"], places).astype(np.int32)[stream]
+    before, after = np.roll(each, 1), np.roll(each, -1)
+    before[edges[:-1]], after[edges[1:] - 1] = 0, _NOT_SENT
+    rare = each == _NOT_SENT
     rare_counts = np.add.reduceat(rare, edges[:-1], dtype=np.int64)
     return struct(
         n_tokens=np.diff(edges),
         known=np.diff(edges) - rare_counts,
         log_counts=np.add.reduceat(np.log10(counts + SMOOTHING)[stream], edges[:-1]),
-        log_steps=np.add.reduceat(steps[np.roll(each, 1), each], edges[:-1]),
+        log_steps=np.add.reduceat(np.where(rare | (before == _NOT_SENT), 0, steps[before, each]), edges[:-1]),
         rare=lists(rare_counts, tokens.take(stream[rare]).cast(pa.string())),
+        before=lists(rare_counts, before[rare]),
+        after=lists(rare_counts, after[rare]),
     )
+
+
+def _rare_steps(steps: np.ndarray, placed: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+    """Each text's sum of the steps to its rare tokens, and from them to the others."""
+    rows = np.repeat(np.arange(len(before)), before.value_lengths().to_numpy())
+    each, before, after = placed.flatten().to_numpy() % len(steps), *(x.flatten().to_numpy() for x in (before, after))
+    arriving = steps[np.where(before == _NOT_SENT, np.roll(each, 1), before), each]
+    leaving = np.where(after == _NOT_SENT, 0, steps[each, after])
+    return pa.array(np.bincount(rows, arriving + leaving, len(placed)), pa.float64())

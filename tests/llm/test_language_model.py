@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from liftlake.llm import queries
-from liftlake.llm.exchange import class_bigrams, exchange, log_likelihood
+from liftlake.llm.exchange import LINKS, Blocks, exchange, log_likelihood
 from liftlake.llm.language_model import END, ClassBigramModel
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, with_clashes, words_of
 from tests.samples import tuples
@@ -29,9 +29,18 @@ def unigram_figures(text: str | None, counts: Counter, total: int) -> list:
     return [len(tokens), sum(token in counts for token in tokens), total, pytest.approx(score)]
 
 
-def test_no_single_exchange_improves_the_clustering():
+def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np.ndarray:
+    members = np.eye(classes)[assigned]
+    return members.T @ bigrams @ members
+
+
+@pytest.mark.parametrize("blocks", [Blocks(1, 14), Blocks(5, 3)])
+def test_no_single_exchange_improves_the_clustering(spark, blocks):
     bigrams = np.random.default_rng(0).poisson(np.random.default_rng(1).exponential(2, (14, 14))).astype(float)
-    assigned = exchange(bigrams, classes=4, sweeps=50)
+    links = blocks.links(*np.divmod(np.repeat(np.arange(14 * 14), bigrams.ravel().astype(int)), 14))
+    units, transitions = exchange(spark.createDataFrame(pa.table(links), LINKS), blocks, classes=4, sweeps=50)
+    assigned = np.array([kind for _, kind in sorted(units.collect())])
+    assert np.array_equal(transitions, class_bigrams(bigrams, assigned, 4))
     best = log_likelihood(class_bigrams(bigrams, assigned, 4))
     for unit in range(1, 14):
         for other in range(1, 4):
@@ -50,13 +59,36 @@ def test_words_with_the_same_role_share_a_class_and_word_order_matters(spark, ch
     assert 10 * fluent[1] < jumbled[1]
 
 
-def test_scores_equal_brute_force_however_few_words_go_to_the_tasks(spark, chance):
+def test_thousands_of_words_that_end_alike_are_each_placed_by_their_own_neighbours(spark):
+    # Made-up words: only the words around them tell the two roles apart.
+    nouns, verbs = ([f"{stem}{n}ing" for n in range(1_500)] for stem in "nv")
+    texts = [*(f"the {noun}" for noun in nouns), *(f"{verb} away" for verb in verbs)] * 30
+    model = ClassBigramModel.fit(documents(spark, enumerate(texts)))
+    classes = dict(tuples(model.word_classes(), "token", "class"))
+    assert {classes[noun] for noun in nouns}.isdisjoint(classes[verb] for verb in verbs)
+
+
+def test_rare_words_are_placed_by_their_ending_however_many_endings_there_are(spark):
+    # Made-up words that occur once each, with 1,000 endings that tell their role.
+    frames = ["the {}", "{} away"]
+    roles = [[f"w{stem}-{ending:03}" for stem in range(30) for ending in range(odd, 1_000, 2)] for odd in (0, 1)]
+    texts = [frame.format(word) for frame, role in zip(frames, roles) for word in role]
+    model = ClassBigramModel.fit(documents(spark, enumerate(texts)))
+    classes = dict(tuples(model.word_classes(), "token", "class"))
+    assert {classes[word] for word in roles[0]}.isdisjoint(classes[word] for word in roles[1])
+    unseen = model.classify(spark.createDataFrame([(f"new{ending:03}",) for ending in range(1_000)], "token string"))
+    assert dict(tuples(unseen, "token", "class")) == {f"new{n:03}": classes[f"w0-{n:03}"] for n in range(1_000)}
+
+
+@pytest.mark.parametrize("spread", [{}, {"sent_words": 0}, {"sent_words": 20, "block_tokens": 1_000}])
+def test_scores_equal_brute_force_however_few_words_go_to_the_tasks(spark, awkward_session, chance, spread):
+    spark = awkward_session if "block_tokens" in spread else spark
     training = [*ODD_ROWS, *((100 + n, prose(chance, 60)) for n in range(50))]
     rows = [*training, (900, "UNSEEN words"), (901, prose(chance, 100_000))]
-    model = ClassBigramModel.fit(documents(spark, training), classes=6, own_words=15, endings=10)
+    model = ClassBigramModel.fit(documents(spark, training), classes=6, **spread)
     counts = Counter(token for _, text in training for token in tokens_of(text))
     every = sorted({token for _, text in rows for token in tokens_of(text)})
-    kind = dict(zip(every, model.classes[model.units.of(pa.array(every, pa.large_string()))]))
+    kind = dict(tuples(model.classify(spark.createDataFrame(pa.table({"token": every}))), "token", "class"))
     steps = Counter((kind[a], kind[b]) for _, text in training for a, b in pairwise([END, *tokens_of(text)]))
     sizes, types = Counter(map(kind.get, counts.elements())), Counter(map(kind.get, counts))
 
