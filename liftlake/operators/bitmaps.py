@@ -23,6 +23,11 @@ def word_of(number: Column) -> Column:
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), number % PAGE_SIZE)).alias("word")
 
 
+def has_number(word: Column, number: Column) -> Column:
+    """Whether the word of the number's page holds it. A null word holds nothing."""
+    return F.getbit(word, (number % PAGE_SIZE).cast("int")).eqNullSafe(1)
+
+
 def unbroken_runs(rows: DataFrame) -> DataFrame:
     """One row per run of consecutive numbers in ``page`` and ``word``, from ``first`` to ``last``."""
     word, bit = F.col("word"), F.col("_bit")

@@ -11,6 +11,7 @@ from liftlake.functions.casts import blank_to_null, safe_decimal, safe_double, s
 from liftlake.functions.keys import none_null, surrogate_key
 from liftlake.operators.ranking import first_per_group
 from liftlake.plans.loads import newest_load_first
+from liftlake.plans.workouts import by_workout, workout_of
 from liftlake.schemas import FIELD_TYPES, FIELDS, KEY_FIELDS, LOAD, STREAMED_UPLOAD, TIME, WHOLE
 
 # Free text that the export leaves empty when there is none.
@@ -68,8 +69,8 @@ def best_version(typed: DataFrame, *last_resort: Column) -> DataFrame:
     """
     latest, latest_date = newest_load_first()
     order = [latest, *map(F.desc_nulls_last, _upload(typed)), latest_date, *tie_order(), *last_resort]
-    # The hash leads because Spark sorts on a prefix of the first column, and ids would all tie.
-    return first_per_group(typed, ["set_pk", "athlete_id"], order)
+    # A hash leads because Spark sorts on a prefix of the first column, and ids would all tie.
+    return first_per_group(typed, [*workout_of(typed), "set_pk", "athlete_id"], order)
 
 
 def current_sets(raw: DataFrame, decimals: int = 0, repeats: bool = True) -> DataFrame:
@@ -79,10 +80,16 @@ def current_sets(raw: DataFrame, decimals: int = 0, repeats: bool = True) -> Dat
     are parsed is worth a shuffle. The result is the same either way.
     """
     keyed = raw.where(has_key())
-    different = _newest_copies(keyed) if repeats else keyed.select(*LOAD, *_upload(raw), *FIELDS)
+    different = _newest_copies(keyed) if repeats else keyed.select(*workout_of(raw), *LOAD, *_upload(raw), *FIELDS)
     return best_version(type_sets(different, decimals))
 
 
+def current_sets_of_exports(raw: DataFrame, decimals: int = 0) -> DataFrame:
+    """``current_sets`` for whole exports, which unlike the few rows past a mark are worth gathering by workout."""
+    keyed = raw.where(has_key()).select(*LOAD, *_upload(raw), *FIELDS)
+    return by_workout(keyed, lambda rows: current_sets(rows, decimals))
+
+
 def _upload(rows: DataFrame) -> list[str]:
     """The column that ranks streamed loads of one time. Rows from outside a warehouse have none."""
     return [name for name in rows.columns if name == STREAMED_UPLOAD]
@@ -94,5 +101,6 @@ def _newest_copies(raw: DataFrame) -> DataFrame:
     Among copies loaded equally many days after their run date, the latest load time and the latest
     run date are the same row's. Two plain maxima then do, and the grouping needs no sort.
     """
-    copies = raw.groupBy("athlete_id", *FIELDS, *_upload(raw), F.datediff("_loaded_at", "dt").alias("delay"))
+    delay = F.datediff("_loaded_at", "dt").alias("delay")
+    copies = raw.groupBy(*workout_of(raw), "athlete_id", *FIELDS, *_upload(raw), delay)
     return copies.agg(F.max("dt").alias("dt"), F.max("_loaded_at").alias("_loaded_at")).drop("delay")

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Raw text compresses about thirtyfold, so even a small split or partition is worth a core.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason, a task could not sort or group a split of the usual 128 MB without spilling it.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # The JVM interprets longer methods, and typing a row in a single one comes close.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlake.functions.slices import UNPLACED, by_athlete, slices_of
+from liftlake.operators.bitmaps import PAGE_SIZE, has_number, page_of, word_of
 from liftlake.operators.joins import Lookup, join_null_safe, row_bytes
 from liftlake.schemas import ddl
 from liftlake.session import concurrently
@@ -41,6 +42,8 @@ _STREAM_PREFIX = "stream:"
 _WRITE = "write=w"
 _SLICE = "slice"
 _REMEMBERED_SCANS = 32
+# The rows of a file whose deletions are noted together, so that its path is not repeated for every word.
+_STRETCH_ROWS = 64 * PAGE_SIZE
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -252,20 +255,25 @@ class Transaction(View):
     def delete(self, table: Table, keys: DataFrame, slices: Collection[int] | None = None) -> DataFrame:
         """Drop and return the rows that equal a row of ``keys`` in all of its columns, null equal to null.
 
-        A scan of just those columns, in the ``slices`` that can hold them, finds the keys that are
-        stored and their folders. Only these folders are written anew. A batch mostly has new keys,
-        so the matched ones are usually few enough to broadcast.
+        A scan of just those columns, in the ``slices`` that can hold them, finds the file and position
+        of each such row. Only these files' folders are written anew. The positions are kept as bitmaps,
+        which can be broadcast even if most of a table is replaced, so that its rows are not shuffled.
         """
         entry, key = self._entry(table), keys.columns
         searched = _within(entry["paths"], slices)
-        place = F.regexp_replace("_metadata.file_path", "/[^/]*+$", "").alias("folder")
-        located = [scan.select(*key, "_metadata") for scan in self._scans(entry, searched)]
-        if not located:
+        if not any(searched.values()):
             return self._union(entry, [])
+        position, stretch = F.col("_position"), ["_file", "_stretch"]
+        found = (
+            _with_stretch(join_null_safe(self._located(entry, searched), keys, key, "left_semi"))
+            .repartition(*stretch)
+            .groupBy(*stretch, page_of(position))
+            .agg(word_of(position))
+            .groupBy(*stretch)
+            .agg(F.map_from_entries(F.collect_list(F.struct("page", "word"))).alias("_words"))
+        )
         matches, size_bytes, uris = materialize_measured(
-            join_null_safe(reduce(DataFrame.union, located), keys, key, "left_semi").select(*key, place).distinct(),
-            F.sum(row_bytes(keys)),
-            F.collect_set("folder"),
+            found, F.sum(row_bytes(found)), F.collect_set(F.regexp_replace("_file", "/[^/]*+$", ""))
         )
         if not uris:
             return self._union(entry, [])
@@ -275,10 +283,10 @@ class Transaction(View):
             under = PurePosixPath(self._absolute(base))
             stale[base] = [path for path in paths if under / path in holding or (under / path).parent in hit]
             entry["paths"][base] = sorted(set(entry["paths"][base]) - set(stale[base]))
-        matched = Lookup(matches.select(*key), key, size_bytes, null_safe=True)
-        rows = self._union(entry, self._scans(entry, stale))
-        self.append(table, matched.exclude(rows))
-        return matched.keep(rows)
+        rows = Lookup(matches, stretch, size_bytes).join(_with_stretch(self._located(entry, stale)), "left")
+        matched = has_number(F.try_element_at("_words", page_of(position)), position)
+        self.append(table, rows.where(~matched))
+        return rows.where(matched).select(*entry["columns"])
 
     def claim_batch(self, stream_id: str, batch_id: int) -> bool:
         """Record that this transaction applies a stream's batch; False if one already has."""
@@ -288,6 +296,11 @@ class Transaction(View):
         self._state[name] = batch_id
         return True
 
+    def _located(self, entry: _Entry, folders: dict[str, list[str]]) -> DataFrame:
+        """The folders' rows, each with its ``_file`` and its ``_position`` there."""
+        place = {"_file": F.col("_metadata.file_path"), "_position": F.col("_metadata.row_index")}
+        return reduce(DataFrame.union, [scan.withColumns(place) for scan in self._scans(entry, folders)])
+
     def _write(self, table: Table, rows: DataFrame) -> tuple[list[str], DataFrame]:
         entry = self._entry(table)
         rows = rows.select(*entry["columns"])
@@ -313,6 +326,10 @@ def _scan(spark: SparkSession, columns: tuple[tuple[str, str], ...], base: str,
     return reader.parquet(*[f"{base}/{path}" for path in paths]).selectExpr(*[f"`{name}`" for name, _ in columns])
 
 
+def _with_stretch(located: DataFrame) -> DataFrame:
+    return located.withColumn("_stretch", F.floor(F.col("_position") / _STRETCH_ROWS))
+
+
 def _partition_folders(folder: Location) -> list[str]:
     """The innermost ``name=value`` folders, relative to this one; or just this one if it has none."""
     found, pattern = [""], "*=*"

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from liftlake.functions.slices import by_month, by_start_text
+from liftlake.functions.slices import by_start_text, slices_of
 from liftlake.jobs.bronze import Merge
-from liftlake.plans.bronze import best_version, current_sets, decimals_of, has_key, set_key
+from liftlake.plans.bronze import best_version, current_sets, current_sets_of_exports, decimals_of, has_key, set_key
 from liftlake.schemas import KEY_FIELDS, SET_KEY, STREAMED_UPLOAD
 from liftlake.session import concurrently
-from liftlake.sources.scratch import materialize_measured
+from liftlake.sources.scratch import materialize, materialize_measured
 from liftlake.sources.warehouse import Transaction, Upsert, Warehouse
 from liftlake.streaming.runner import start
 from liftlake.tables import BRONZE_SETS, KEYLESS_SETS, NEW_SETS
@@ -40,8 +40,14 @@ def upsert_batch(tx: Transaction, raw: DataFrame) -> Merge:
         if not tx.exists(BRONZE_SETS):
             return tx.upsert(BRONZE_SETS, current_sets(raw))
         decimals = decimals_of(tx.read(BRONZE_SETS, slices=()))
-        arrivals, months = materialize_measured(current_sets(raw, decimals), F.collect_set(by_month()))
+        starts = raw.where(has_key()).select("start_time").distinct()
+        arrivals, months = concurrently(
+            tx.spark, lambda: current_sets_of_exports(raw, decimals), lambda: slices_of(starts, by_start_text())
+        )
         defenders = tx.read(BRONZE_SETS, months).where(F.col("_loaded_at").isNotNull())
+        if defenders.isEmpty():
+            return tx.upsert(BRONZE_SETS, arrivals)
+        arrivals = materialize(arrivals)
         challenged = defenders.join(arrivals.select(*SET_KEY), SET_KEY, "left_semi")
         contest = arrivals.withColumn("stored", F.lit(False)).unionByName(challenged.withColumn("stored", F.lit(True)))
         return tx.upsert(BRONZE_SETS, best_version(contest, F.desc("stored")).where(~F.col("stored")))
