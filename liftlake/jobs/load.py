@@ -12,8 +12,8 @@ from liftlake.functions.times import time_literal
 from liftlake.jobs import land
 from liftlake.operators.joins import Lookup, row_bytes, within
 from liftlake.plans import exports, files
-from liftlake.plans.marks import ends_after, with_mark
-from liftlake.schemas import ATHLETE, STREAMED_UPLOAD
+from liftlake.plans.marks import Marks, ends_after, with_mark
+from liftlake.schemas import ATHLETE, FILE_VERSION, STREAMED_UPLOAD
 from liftlake.session import concurrently
 from liftlake.sources.scratch import materialize, materialize_measured
 from liftlake.sources.warehouse import Transaction
@@ -55,10 +55,16 @@ def load_streamed(tx: Transaction, uploads: DataFrame, run_time: datetime) -> Lo
     # Its checkpoint keeps a stream from repeating itself. Its own history must not count too, or
     # one of two uploads with the same path, size and time could hide the other.
     history = tx.read(LOAD_HISTORY).where(~F.col("streamed").eqNullSafe(True))
-    pending = files.not_yet_loaded(files.with_size(files.only_exports(uploads)), history)
+    # These rows hold whole files, so what is joined onto them is broadcast if it can be.
+    loaded, marks = concurrently(
+        tx.spark,
+        lambda: Lookup.of(history.select(*FILE_VERSION).distinct(), FILE_VERSION),
+        lambda: Marks(tx.read(LOAD_CONTROL)),
+    )
+    pending = loaded.exclude(files.with_size(files.only_exports(uploads)))
     verdicts = materialize(_verdicts(pending))
     stamps = {"_loaded_at": F.col("modified_at"), STREAMED_UPLOAD: F.col("upload_id")}
-    contents = with_mark(pending.where(exports.is_loadable()), tx.read(LOAD_CONTROL)).withColumns(stamps)
+    contents = marks.attach(pending.where(exports.is_loadable())).withColumns(stamps)
     accepted = verdicts.where(~_refused()).withColumns({"loaded_at": time_literal(run_time), "streamed": F.lit(True)})
     return _append(tx, contents, accepted, verdicts.where(_refused()))
 

@@ -1,18 +1,19 @@
 """Whole histories and whole files are moved no more often, and in no larger pieces, than the work needs."""
 
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from liftlake import Warehouse, schemas, tables
+from liftlake.jobs import load
 from liftlake.plans import workouts
 from liftlake.plans.bronze import current_sets, current_sets_of_exports
 from liftlake.queries.snapshot import Snapshot
 from liftlake.streaming.bronze import upsert_batch
-from tests.samples import fill, frame, logged_set, raw_load, tuples, typed_set
+from tests.samples import fill, frame, logged_set, mark_at, raw_load, tuples, typed_set, upload, uploads
 
 DAY, RUN_DATE = date(2026, 7, 8), date(2026, 7, 12)
 RAW = raw_load(1, RUN_DATE, [logged_set(DAY, index) for index in (0, 1, 1)])
@@ -98,3 +99,12 @@ def test_deleting_more_keys_than_fit_a_broadcast_shuffles_no_stored_row(session,
     assert tuples(warehouse.read(table)) == [(number,) for number in range(0, 20_000, 3)]
     assert tuples(deleted) == [(number,) for number in range(20_000) if number % 3]
     assert shuffles(plans_written("/bronze/numbers/")) == []
+
+
+def test_streamed_uploads_are_loaded_without_shuffling_their_content(session, warehouse, plans_written):
+    fill(warehouse, tables.LOAD_CONTROL, [mark_at(1, DAY)])
+    fill(warehouse, tables.LOAD_HISTORY, [{"athlete_id": 1, "path": "other.csv"}])
+    files = uploads(session, upload(1, RUN_DATE, [logged_set(DAY), logged_set(DAY + timedelta(1))]))
+    with warehouse.transaction() as tx:
+        assert tuples(load.load_streamed(tx, files, datetime(2026, 7, 12)).rows, "past_mark") == [(False,), (True,)]
+    assert shuffles(plans_written("/raw/sets/")) == []
