@@ -14,7 +14,7 @@ from liftlake.functions.times import time_literal
 from liftlake.operators.changes import DELETE, INSERT, UNCHANGED, label_changes, label_upserts
 from liftlake.operators.checks import run_checks
 from liftlake.operators.joins import Lookup, summary_within
-from liftlake.plans.bronze import current_sets, decimals_of, has_key
+from liftlake.plans.bronze import current_sets, current_sets_of_exports, decimals_of, has_key
 from liftlake.plans.loads import newest_loads
 from liftlake.plans.marks import Marks, ends_after, not_withdrawn, once_past_mark
 from liftlake.schemas import ATHLETE, FIELDS, LOAD, SET_KEY
@@ -50,7 +50,7 @@ def refresh(tx: Transaction, decimals: int = 0) -> Merge:
     before, raw = tx.read(BRONZE_SETS), not_withdrawn(tx.read(RAW_SETS))
     written, keyless = concurrently(
         tx.spark,
-        lambda: tx.replace(BRONZE_SETS, current_sets(raw, decimals)),
+        lambda: tx.replace(BRONZE_SETS, current_sets_of_exports(raw, decimals)),
         lambda: tx.replace(KEYLESS_SETS, raw.where(~has_key())),
     )
     return Merge(written, before, keyless)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from liftlake import Warehouse, schemas, tables
-from liftlake.jobs import load
+from liftlake.jobs import bronze, load
 from liftlake.plans import workouts
 from liftlake.plans.bronze import current_sets, current_sets_of_exports
 from liftlake.queries.snapshot import Snapshot
@@ -108,3 +108,9 @@ def test_streamed_uploads_are_loaded_without_shuffling_their_content(session, wa
     with warehouse.transaction() as tx:
         assert tuples(load.load_streamed(tx, files, datetime(2026, 7, 12)).rows, "past_mark") == [(False,), (True,)]
     assert shuffles(plans_written("/raw/sets/")) == []
+
+
+def test_a_full_refresh_shuffles_only_by_workout_and_month(warehouse, plans_written):
+    with warehouse.transaction() as tx:
+        assert tuples(bronze.refresh(tx).written, "set_index") == [(0,), (1,)]
+    assert shuffles(plans_written("/bronze/sets/")) == ["slice", workouts.WORKOUT]
