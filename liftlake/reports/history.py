@@ -18,6 +18,7 @@ from liftlake.operators.joins import Lookup
 from liftlake.operators.ranking import first_per_group
 from liftlake.plans.bronze import current_sets, has_key, set_key, tie_order, type_sets
 from liftlake.plans.loads import newest_loads, numbered_loads
+from liftlake.plans.workouts import by_workout, workout_of
 from liftlake.schemas import FIELDS, LOAD, SET_KEY
 
 FIGURES = ["weight_lbs", "reps", "distance_miles", "duration_seconds", "rpe"]
@@ -26,8 +27,7 @@ FIGURES = ["weight_lbs", "reps", "distance_miles", "duration_seconds", "rpe"]
 def compacted(raw: DataFrame) -> DataFrame:
     """One row per different raw row of an athlete, with how often and when it was loaded."""
     pages = _different_rows(
-        raw,
-        numbered_loads(raw),
+        numbered_loads(raw).join(raw),
         F.count("*").alias("copies"),
         F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"),
@@ -47,8 +47,8 @@ def change_feed(raw: DataFrame) -> DataFrame:
     loads, first = numbered_loads(raw), F.col("first")
     differing = [F.when(~F.col(name).eqNullSafe(F.col(f"earlier.{name}")), name) for name in FIELDS]
     stays = (
-        _stays(raw, loads)
-        .withColumn("earlier", F.lag(F.struct(*FIELDS)).over(_through_loads()))
+        _stays(_numbered(raw.where(has_key()), loads))
+        .withColumn("earlier", F.lag(F.struct(*FIELDS)).over(_through_loads(raw)))
         .withColumn("edits", F.when(F.col("held_before"), F.concat_ws(",", *differing)))
     )
     on_arrival = F.struct(
@@ -69,9 +69,21 @@ def change_feed(raw: DataFrame) -> DataFrame:
 
 def set_versions(raw: DataFrame) -> DataFrame:
     """One row per run of consecutive loads that hold a set with the same figures."""
-    loads, figures, order = numbered_loads(raw), F.struct(*FIGURES), _through_loads()
+    loads = numbered_loads(raw)
+    versions = by_workout(_numbered(raw.where(has_key()), loads), _versions)
+    load_times = loads.by(["athlete_id", "load_number"], "_loaded_at")
+    for name, number in {"valid_from": F.col("first"), "valid_to": F.col("last") + 1}.items():
+        timed = load_times.join(versions.withColumn("load_number", number), "left")
+        versions = timed.withColumnRenamed("_loaded_at", name)
+    ended_by = F.when(F.col("held_after"), "edit").when(F.col("valid_to").isNotNull(), "removal")
+    return versions.select(*SET_KEY, "version", *FIGURES, "valid_from", "valid_to", ended_by.alias("ended_by"))
+
+
+def _versions(numbered: DataFrame) -> DataFrame:
+    """Each set's versions, from the load numbered ``first`` to ``last``."""
+    figures, order = F.struct(*FIGURES), _through_loads(numbered)
     edges = (
-        _stays(raw, loads)
+        _stays(numbered)
         .withColumns(
             {
                 "opens": ~(F.col("held_before") & figures.eqNullSafe(F.lag(figures).over(order))),
@@ -82,17 +94,11 @@ def set_versions(raw: DataFrame) -> DataFrame:
     )
     # With the middle of each version gone, it closes on its opening row or on the next.
     ending = F.struct("last", "held_after")
-    versions = (
+    return (
         edges.withColumn("ending", F.when(F.col("closes"), ending).otherwise(F.lead(ending).over(order)))
         .where(F.col("opens"))
         .select(*SET_KEY, F.row_number().over(order).alias("version"), *FIGURES, "first", "ending.*")
     )
-    load_times = loads.by(["athlete_id", "load_number"], "_loaded_at")
-    for name, number in {"valid_from": F.col("first"), "valid_to": F.col("last") + 1}.items():
-        timed = load_times.join(versions.withColumn("load_number", number), "left")
-        versions = timed.withColumnRenamed("_loaded_at", name)
-    ended_by = F.when(F.col("held_after"), "edit").when(F.col("valid_to").isNotNull(), "removal")
-    return versions.select(*SET_KEY, "version", *FIGURES, "valid_from", "valid_to", ended_by.alias("ended_by"))
 
 
 def as_of(versions: DataFrame, moment: datetime) -> DataFrame:
@@ -127,21 +133,26 @@ def expirable_loads(raw: DataFrame) -> DataFrame:
     )
 
 
-def _different_rows(raw: DataFrame, loads: Lookup, *totals: Column) -> DataFrame:
+def _numbered(raw: DataFrame, loads: Lookup) -> DataFrame:
+    """The raw rows with the ``load_number`` in place of their load."""
+    return loads.join(raw).select("athlete_id", *FIELDS, "load_number")
+
+
+def _different_rows(numbered: DataFrame, *totals: Column) -> DataFrame:
     """An athlete's different raw rows, each with the ``page`` and ``word`` of the loads that hold it."""
     number = F.col("load_number")
-    return loads.join(raw).groupBy("athlete_id", *FIELDS, page_of(number)).agg(word_of(number), *totals)
+    return numbered.groupBy(*workout_of(numbered), "athlete_id", *FIELDS, page_of(number)).agg(word_of(number), *totals)
 
 
-def _stays(raw: DataFrame, loads: Lookup) -> DataFrame:
+def _stays(numbered: DataFrame) -> DataFrame:
     """Each typed row with a run of loads, numbered ``first`` to ``last``, in which it stands for its key.
 
     ``held_before`` and ``held_after`` say whether the loads on either side hold the key too.
     """
-    key, order = ["set_pk", "athlete_id"], _through_loads()
-    typed = type_sets(_different_rows(raw.where(has_key()), loads))
+    key, order = [*workout_of(numbered), "set_pk", "athlete_id"], _through_loads(numbered)
+    typed = type_sets(_different_rows(numbered))
     # Of the rows that occur in the very same loads only the best can stand, which keeps a key's rows few.
-    rivals = first_per_group(typed, [*key, "page", "word"], tie_order()).repartition(*key)
+    rivals = first_per_group(typed, [*key, "page", "word"], tie_order())
     better = Window.partitionBy(*key, "page").orderBy(*tie_order()).rowsBetween(Window.unboundedPreceding, -1)
     won = F.col("word").bitwiseAND(F.bitwise_not(F.zeroifnull("taken")))
     standing = rivals.withColumn("taken", F.bit_or("word").over(better)).withColumn("word", won).drop("taken")
@@ -153,5 +164,5 @@ def _stays(raw: DataFrame, loads: Lookup) -> DataFrame:
     )
 
 
-def _through_loads() -> WindowSpec:
-    return Window.partitionBy("set_pk", "athlete_id").orderBy("first")
+def _through_loads(rows: DataFrame) -> WindowSpec:
+    return Window.partitionBy(*workout_of(rows), "set_pk", "athlete_id").orderBy("first")

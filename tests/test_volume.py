@@ -12,6 +12,7 @@ from liftlake.jobs import bronze, load
 from liftlake.plans import workouts
 from liftlake.plans.bronze import current_sets, current_sets_of_exports
 from liftlake.queries.snapshot import Snapshot
+from liftlake.reports import history
 from liftlake.streaming.bronze import upsert_batch
 from tests.samples import fill, frame, logged_set, mark_at, raw_load, tuples, typed_set, upload, uploads
 
@@ -114,3 +115,7 @@ def test_a_full_refresh_shuffles_only_by_workout_and_month(warehouse, plans_writ
     with warehouse.transaction() as tx:
         assert tuples(bronze.refresh(tx).written, "set_index") == [(0,), (1,)]
     assert shuffles(plans_written("/bronze/sets/")) == ["slice", workouts.WORKOUT]
+
+
+def test_set_versions_take_one_shuffle(warehouse, plan_of):
+    assert shuffles(plan_of(history.set_versions(warehouse.read(tables.RAW_SETS)))) == [workouts.WORKOUT]
