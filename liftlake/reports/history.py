@@ -44,11 +44,20 @@ def compacted(raw: DataFrame) -> DataFrame:
 
 def change_feed(raw: DataFrame) -> DataFrame:
     """The sets that each load added, removed or edited against the athlete's load before it."""
-    loads, first = numbered_loads(raw), F.col("first")
+    loads = numbered_loads(raw)
+    changes = by_workout(_numbered(raw.where(has_key()), loads), _changes)
+    # The join drops the removals after an athlete's newest load, since no load has that number.
+    dated = loads.by(["athlete_id", "load_number"], "dt", "_loaded_at").join(changes)
+    return dated.select(*LOAD, "set_pk", "change", "changed_fields")
+
+
+def _changes(numbered: DataFrame) -> DataFrame:
+    """Each set's changes, under the ``load_number`` that shows them."""
+    first = F.col("first")
     differing = [F.when(~F.col(name).eqNullSafe(F.col(f"earlier.{name}")), name) for name in FIELDS]
     stays = (
-        _stays(_numbered(raw.where(has_key()), loads))
-        .withColumn("earlier", F.lag(F.struct(*FIELDS)).over(_through_loads(raw)))
+        _stays(numbered)
+        .withColumn("earlier", F.lag(F.struct(*FIELDS)).over(_through_loads(numbered)))
         .withColumn("edits", F.when(F.col("held_before"), F.concat_ws(",", *differing)))
     )
     on_arrival = F.struct(
@@ -61,10 +70,7 @@ def change_feed(raw: DataFrame) -> DataFrame:
         F.when(~F.col("held_after"), "removed").alias("change"),
         F.lit(None).cast("string").alias("changed_fields"),
     )
-    changes = stays.select(*SET_KEY, F.inline(F.array(on_arrival, on_leaving))).where(F.col("change").isNotNull())
-    # The join drops the removals after an athlete's newest load, since no load has that number.
-    dated = loads.by(["athlete_id", "load_number"], "dt", "_loaded_at").join(changes)
-    return dated.select(*LOAD, "set_pk", "change", "changed_fields")
+    return stays.select(*SET_KEY, F.inline(F.array(on_arrival, on_leaving))).where(F.col("change").isNotNull())
 
 
 def set_versions(raw: DataFrame) -> DataFrame:

@@ -119,3 +119,7 @@ def test_a_full_refresh_shuffles_only_by_workout_and_month(warehouse, plans_writ
 
 def test_set_versions_take_one_shuffle(warehouse, plan_of):
     assert shuffles(plan_of(history.set_versions(warehouse.read(tables.RAW_SETS)))) == [workouts.WORKOUT]
+
+
+def test_the_change_feed_takes_one_shuffle(warehouse, plan_of):
+    assert shuffles(plan_of(history.change_feed(warehouse.read(tables.RAW_SETS)))) == [workouts.WORKOUT]
