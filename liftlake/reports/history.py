@@ -26,14 +26,18 @@ FIGURES = ["weight_lbs", "reps", "distance_miles", "duration_seconds", "rpe"]
 
 def compacted(raw: DataFrame) -> DataFrame:
     """One row per different raw row of an athlete, with how often and when it was loaded."""
+    return by_workout(numbered_loads(raw).join(raw), _sightings)
+
+
+def _sightings(numbered: DataFrame) -> DataFrame:
     pages = _different_rows(
-        numbered_loads(raw).join(raw),
+        numbered,
         F.count("*").alias("copies"),
         F.min("dt").alias("first_dt"),
         F.max("dt").alias("last_dt"),
         F.max("_loaded_at").alias("last_loaded_at"),
     )
-    return pages.groupBy("athlete_id", *FIELDS).agg(
+    return pages.groupBy(*workout_of(pages), "athlete_id", *FIELDS).agg(
         F.sum("copies").alias("copies"),
         F.sum(F.bit_count("word")).alias("loads"),
         F.min("first_dt").alias("first_dt"),

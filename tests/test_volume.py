@@ -123,3 +123,7 @@ def test_set_versions_take_one_shuffle(warehouse, plan_of):
 
 def test_the_change_feed_takes_one_shuffle(warehouse, plan_of):
     assert shuffles(plan_of(history.change_feed(warehouse.read(tables.RAW_SETS)))) == [workouts.WORKOUT]
+
+
+def test_compaction_takes_one_shuffle(warehouse, plan_of):
+    assert shuffles(plan_of(history.compacted(warehouse.read(tables.RAW_SETS)))) == [workouts.WORKOUT]
