@@ -50,7 +50,12 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
         # Writing a small table's slices is mostly opening their files, which the cores can do side by side.
         defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "2k"
-    for name, value in defaults.items():
+    return set_if_unset(spark, defaults)
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Apply those of the settings that the session's owner has not chosen."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -19,11 +19,13 @@ from liftlake.functions.times import EPOCH, time_literal
 from liftlake.plans import exports
 from liftlake.plans.files import only_exports, with_run_date
 from liftlake.schemas import FIELDS, FILE, RUN
-from liftlake.session import task_count
+from liftlake.session import set_if_unset, task_count
 from liftlake.sources import file_tasks
 from liftlake.sources.location import Location
 
 _LISTED = "athlete_id bigint, path string, location string, size_bytes bigint, written_ms bigint"
+# A row to be written holds a whole file, and Spark would hand thousands of them to Python at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 class Scan(NamedTuple):
@@ -45,7 +47,9 @@ class LandingArea:
 
         The files are written when the result is computed. It has the rows without their content,
         but with ``location`` (under the root), ``size_bytes``, ``content_md5`` and ``written_ms``.
+        A session that sets no limit on the bytes of an Arrow batch is given one.
         """
+        set_if_unset(files.sparkSession, _SMALL_BATCHES)
         receipt = StructType([field for field in files.schema if field.name != "content"]).add("location", "string")
         receipt.add("size_bytes", "long").add("content_md5", "string").add("written_ms", "long")
         return files.mapInArrow(partial(file_tasks.write_files, self.root.uri), receipt)

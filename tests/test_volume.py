@@ -3,6 +3,7 @@
 import re
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from liftlake.plans import workouts
 from liftlake.plans.bronze import current_sets, current_sets_of_exports
 from liftlake.queries.snapshot import Snapshot
 from liftlake.reports import history
+from liftlake.sources.landing import LandingArea
 from liftlake.streaming.bronze import upsert_batch
 from tests.samples import fill, frame, logged_set, mark_at, raw_load, tuples, typed_set, upload, uploads
 
@@ -127,3 +129,15 @@ def test_the_change_feed_takes_one_shuffle(warehouse, plan_of):
 
 def test_compaction_takes_one_shuffle(warehouse, plan_of):
     assert shuffles(plan_of(history.compacted(warehouse.read(tables.RAW_SETS)))) == [workouts.WORKOUT]
+
+
+def test_files_to_be_landed_reach_python_a_few_megabytes_at_a_time(session, tmp_path, monkeypatch):
+    def weigh_batches(root_uri, batches):
+        for batch in batches:
+            receipt = {"location": [""], "size_bytes": [batch.nbytes], "content_md5": [""], "written_ms": [0]}
+            yield pa.record_batch(receipt)
+
+    monkeypatch.setattr(file_tasks, "write_files", weigh_batches)
+    files = session.range(0, 400, 1, 1).selectExpr("rpad(string(id), 100000, 'x') AS content")
+    sizes = [size for (size,) in tuples(LandingArea(session, str(tmp_path)).write(files), "size_bytes")]
+    assert sum(sizes) >= 400 * 100_000 and max(sizes) < 10 * 2**20
