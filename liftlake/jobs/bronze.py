@@ -135,14 +135,21 @@ def withdraw_misdated(tx: Transaction, athletes: Lookup, limit: datetime) -> Non
     Raw keeps every row, but the misdated ones are withdrawn, and the hidden ones leave the folders
     that merges skip. In bronze a misdated set is dropped, or put back as an earlier load had it.
     """
-    raw = Marks(tx.read(LOAD_CONTROL), athletes).attach(not_withdrawn(tx.read(RAW_SETS)))
+    # Written out first, or the tests of the end would be pushed below the join and parse everyone's rows.
+    raw = materialize(Marks(tx.read(LOAD_CONTROL), athletes).attach(not_withdrawn(tx.read(RAW_SETS))))
     stored, plausible = tx.read(BRONZE_SETS), ~ends_after(time_literal(limit))
-    misfiled = raw.where(ends_after(F.col("mark")) & (~plausible | ~F.col("past_mark")))
-    workouts = materialize(misfiled.select(*LOAD, "end_time").distinct())
-    tx.append(RAW_SETS, tx.delete(RAW_SETS, workouts).withColumns({"past_mark": plausible, "withdrawn": ~plausible}))
-    future = athletes.keep(stored.where(F.col("end_time") > time_literal(limit)))
-    misdated = Lookup.of(future.select(*SET_KEY).dropna().distinct(), SET_KEY)
-    tx.replace(BRONZE_SETS, misdated.keep(current_sets(raw.where(plausible), decimals_of(stored))), misdated)
+
+    def refile_raw() -> None:
+        misfiled = raw.where(ends_after(F.col("mark")) & (~plausible | ~F.col("past_mark")))
+        taken = tx.delete(RAW_SETS, materialize(misfiled.select(*LOAD, "end_time").distinct()))
+        tx.append(RAW_SETS, taken.withColumns({"past_mark": plausible, "withdrawn": ~plausible}))
+
+    def restore_bronze() -> None:
+        future = athletes.keep(stored.where(F.col("end_time") > time_literal(limit)))
+        misdated = Lookup.of(future.select(*SET_KEY).dropna().distinct(), SET_KEY)
+        tx.replace(BRONZE_SETS, misdated.keep(current_sets(raw.where(plausible), decimals_of(stored))), misdated)
+
+    concurrently(tx.spark, refile_raw, restore_bronze)
 
 
 def check(tx: Transaction, athletes: Lookup | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from liftlake import Warehouse, schemas, tables
 from liftlake.jobs import bronze, load
+from liftlake.operators.joins import Lookup
 from liftlake.plans import workouts
 from liftlake.plans.bronze import current_sets, current_sets_of_exports
 from liftlake.queries.snapshot import Snapshot
@@ -141,3 +142,14 @@ def test_files_to_be_landed_reach_python_a_few_megabytes_at_a_time(session, tmp_
     files = session.range(0, 400, 1, 1).selectExpr("rpad(string(id), 100000, 'x') AS content")
     sizes = [size for (size,) in tuples(LandingArea(session, str(tmp_path)).write(files), "size_bytes")]
     assert sum(sizes) >= 400 * 100_000 and max(sizes) < 10 * 2**20
+
+
+def test_withdrawing_misdated_sets_parses_only_the_chosen_athletes_rows(session, warehouse, plans_written):
+    fill(warehouse, tables.RAW_SETS, raw_load(2, RUN_DATE, [logged_set(date(2027, 7, 8))]))
+    fill(warehouse, tables.BRONZE_SETS, [typed_set(1, DAY), typed_set(2, date(2027, 7, 8))])
+    with warehouse.transaction() as tx:
+        chosen = Lookup.of(session.range(2, 3).toDF("athlete_id"), schemas.ATHLETE)
+        bronze.withdraw_misdated(tx, chosen, datetime(2026, 7, 20))
+    assert tuples(warehouse.read(tables.RAW_SETS).where("withdrawn"), "athlete_id") == [(2,)]
+    assert tuples(warehouse.read(tables.BRONZE_SETS), "athlete_id") == [(1,)]
+    assert "/raw/sets/" not in plans_written("/bronze/sets/")
