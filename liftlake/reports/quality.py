@@ -10,6 +10,7 @@ from liftlake.operators.intervals import merge_overlaps
 from liftlake.operators.joins import Lookup
 from liftlake.plans import gold
 from liftlake.plans.bronze import has_key, set_key
+from liftlake.plans.workouts import by_workout, workout_of
 from liftlake.schemas import ATHLETE, EXERCISE, FIELDS, KEY_FIELDS, LOAD, SET_KEY
 
 # Fewer sets than this say too little about an athlete's usual weight.
@@ -48,14 +49,14 @@ def session_conflicts(sets: DataFrame) -> DataFrame:
 
 
 def key_collisions(raw: DataFrame) -> DataFrame:
-    """The keys that occur more than once within a load, as mere repeats or as different sets.
+    """The keys that occur more than once within a load, as mere repeats or as different sets."""
+    return by_workout(raw.where(has_key()), _repeated_keys)
 
-    The keys alone are counted first, so that only the few repeated ones bring their texts along.
-    """
-    rows, key = raw.where(has_key()).select(*LOAD, set_key(), *FIELDS), [*LOAD, "set_pk"]
-    repeated = Lookup.of(rows.groupBy(*key).count().where(F.col("count") > 1), key, null_safe=True)
+
+def _repeated_keys(raw: DataFrame) -> DataFrame:
+    key = [*workout_of(raw), *LOAD, "set_pk"]
     return (
-        repeated.keep(rows)
+        raw.withColumn("set_pk", set_key())
         .groupBy(*key, *FIELDS)
         .count()
         .groupBy(*key)
@@ -64,6 +65,7 @@ def key_collisions(raw: DataFrame) -> DataFrame:
             F.sum("count").alias("copies"),
             F.count("*").alias("variants"),
         )
+        .where(F.col("copies") > 1)
         .withColumn("kind", F.when(F.col("variants") == 1, "repeat").otherwise("collision"))
     )
 

@@ -14,7 +14,7 @@ from liftlake.operators.joins import Lookup
 from liftlake.plans import workouts
 from liftlake.plans.bronze import current_sets, current_sets_of_exports
 from liftlake.queries.snapshot import Snapshot
-from liftlake.reports import history
+from liftlake.reports import history, quality
 from liftlake.sources.landing import LandingArea
 from liftlake.streaming.bronze import upsert_batch
 from tests.samples import fill, frame, logged_set, mark_at, raw_load, tuples, typed_set, upload, uploads
@@ -132,6 +132,13 @@ def test_compaction_takes_one_shuffle(warehouse, plan_of):
     assert shuffles(plan_of(history.compacted(warehouse.read(tables.RAW_SETS)))) == [workouts.WORKOUT]
 
 
+def test_no_task_holds_the_keys_of_a_whole_split_to_find_collisions(warehouse, plan_of):
+    collisions = quality.key_collisions(warehouse.read(tables.RAW_SETS))
+    plan = plan_of(collisions)
+    assert shuffles(plan) == [workouts.WORKOUT] and "Aggregate" not in plan.partition("Exchange")[2]
+    assert tuples(collisions, "copies", "variants", "kind") == [(2, 1, "repeat")]
+
+
 def test_files_to_be_landed_reach_python_a_few_megabytes_at_a_time(session, tmp_path, monkeypatch):
     def weigh_batches(root_uri, batches):
         for batch in batches:
