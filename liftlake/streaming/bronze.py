@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftlake.functions.slices import by_start_text, slices_of
 from liftlake.jobs.bronze import Merge
-from liftlake.plans.bronze import best_version, current_sets, current_sets_of_exports, decimals_of, has_key, set_key
+from liftlake.plans.bronze import best_version, current_sets_of_exports, decimals_of, has_key, set_key
 from liftlake.schemas import KEY_FIELDS, SET_KEY, STREAMED_UPLOAD
 from liftlake.session import concurrently
 from liftlake.sources.scratch import materialize, materialize_measured
@@ -38,7 +38,7 @@ def upsert_batch(tx: Transaction, raw: DataFrame) -> Merge:
 
     def upsert_winners() -> Upsert:
         if not tx.exists(BRONZE_SETS):
-            return tx.upsert(BRONZE_SETS, current_sets(raw))
+            return tx.upsert(BRONZE_SETS, current_sets_of_exports(raw))
         decimals = decimals_of(tx.read(BRONZE_SETS, slices=()))
         starts = raw.where(has_key()).select("start_time").distinct()
         arrivals, months = concurrently(

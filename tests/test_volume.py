@@ -120,6 +120,12 @@ def test_a_full_refresh_shuffles_only_by_workout_and_month(warehouse, plans_writ
     assert shuffles(plans_written("/bronze/sets/")) == ["slice", workouts.WORKOUT]
 
 
+def test_the_batch_that_starts_bronze_is_shuffled_only_by_workout_and_month(warehouse, plans_written):
+    with warehouse.transaction() as tx:
+        assert tuples(upsert_batch(tx, tx.read(tables.RAW_SETS)).written, "set_index") == [(0,), (1,)]
+    assert shuffles(plans_written("/bronze/sets/")) == ["slice", workouts.WORKOUT]
+
+
 def test_set_versions_take_one_shuffle(warehouse, plan_of):
     assert shuffles(plan_of(history.set_versions(warehouse.read(tables.RAW_SETS)))) == [workouts.WORKOUT]
 
