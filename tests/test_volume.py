@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from liftlake import Warehouse, schemas, tables
-from liftlake.jobs import bronze, load
+from liftlake.jobs import bronze, load, rebuild
 from liftlake.operators.joins import Lookup
 from liftlake.plans import workouts
 from liftlake.plans.bronze import current_sets, current_sets_of_exports
@@ -120,6 +120,11 @@ def test_a_full_refresh_shuffles_only_by_workout_and_month(warehouse, plans_writ
     assert shuffles(plans_written("/bronze/sets/")) == ["slice", workouts.WORKOUT]
 
 
+def test_a_rebuild_of_all_layers_shuffles_sets_only_by_workout_and_month(warehouse, plans_written):
+    assert tuples(rebuild.rebuild(warehouse), "passed") == [(True,)] * 10
+    assert shuffles(plans_written("/bronze/sets/")) == ["slice", workouts.WORKOUT]
+
+
 def test_the_batch_that_starts_bronze_is_shuffled_only_by_workout_and_month(warehouse, plans_written):
     with warehouse.transaction() as tx:
         assert tuples(upsert_batch(tx, tx.read(tables.RAW_SETS)).written, "set_index") == [(0,), (1,)]
