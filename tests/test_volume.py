@@ -125,6 +125,13 @@ def test_a_rebuild_of_all_layers_shuffles_sets_only_by_workout_and_month(warehou
     assert shuffles(plans_written("/bronze/sets/")) == ["slice", workouts.WORKOUT]
 
 
+def test_a_refresh_with_decimals_shuffles_only_by_workout_and_month(warehouse, plans_written):
+    fill(warehouse, tables.RAW_SETS, raw_load(1, RUN_DATE, [logged_set(DAY, weight_lbs=w) for w in ("92.75", "92.5")]))
+    with warehouse.transaction() as tx:
+        assert tuples(bronze.refresh(tx, decimals=2).written, "weight_lbs") == [(92.5,), (100,)]
+    assert shuffles(plans_written("/bronze/sets/")) == ["slice", workouts.WORKOUT]
+
+
 def test_the_batch_that_starts_bronze_is_shuffled_only_by_workout_and_month(warehouse, plans_written):
     with warehouse.transaction() as tx:
         assert tuples(upsert_batch(tx, tx.read(tables.RAW_SETS)).written, "set_index") == [(0,), (1,)]
