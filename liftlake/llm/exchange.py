@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ _MESSAGES = "block long, sender long, classes binary, moves long"
 
 # Units are moved a few at once, as long as together they are a small part of a class.
 _BATCH_UNITS, _BATCHES_PER_CLASS = 256, 8
+_MERGED_PARTS = 12
 
 
 @dataclass(frozen=True)
@@ -49,8 +51,8 @@ class Blocks:
         edges = np.searchsorted(links, 2 * self.span * self.units * np.arange(self.count + 1))
         filled = np.flatnonzero(np.diff(edges))
         runs = [slice(edges[block], edges[block + 1]) for block in filled]
-        steps = _packed(np.diff(links[run], prepend=0) for run in runs)
-        return pa.record_batch({"block": filled, "links": steps, "counts": _packed(counts[run] for run in runs)})
+        steps = packed(np.diff(links[run], prepend=0) for run in runs)
+        return pa.record_batch({"block": filled, "links": steps, "counts": packed(counts[run] for run in runs)})
 
 
 def log_likelihood(transitions: np.ndarray) -> float:
@@ -105,45 +107,58 @@ def _connect(blocks: Blocks, rows: pa.Table) -> pa.Table:
     """Add up a block's links, and number its own units and their neighbours in the order they will be told of."""
     block = rows["block"][0].as_py()
     links, counts = _added(rows)
-    sides, neighbours = np.divmod(links - 2 * block * blocks.span * blocks.units, blocks.units)
+    sides, neighbours = _divided(links - 2 * block * blocks.span * blocks.units, blocks.units)
     own = block * blocks.span + np.arange(sides[-1] // 2 + 1)
     coded = pa.array(neighbours).dictionary_encode()
-    known = np.union1d(own, coded.dictionary.to_numpy())
+    known = np.sort(np.concatenate([own, coded.dictionary.to_numpy()]))
+    known = known[_lasts(known)]
     links = sides * len(known) + np.searchsorted(known, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
     homes, starts = np.unique(known // blocks.span, return_index=True)
-    linked = {"block": [block], "links": _packed([np.diff(links, prepend=0)]), "counts": _packed([counts])}
-    places = _packed(np.split(known % blocks.span, starts[1:]))
+    linked = {"block": [block], "links": packed([np.diff(links, prepend=0)]), "counts": packed([counts])}
+    places = packed(np.split(known % blocks.span, starts[1:]))
     routes = {"block": homes, "peer": np.full(len(homes), block), "places": places}
     return pa.concat_tables([pa.table(linked), pa.table(routes)], promote_options="default")
 
 
 def _added(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows' different links in order, with their counts. Halves are added first, so that few repeats are held."""
+    """The rows' different links in order, with their counts. Parts are added first, so that few repeats are held."""
     if len(rows) == 1:
-        return _unpacked(rows["links"][0]).cumsum(), _unpacked(rows["counts"][0])
-    links, counts = map(np.concatenate, zip(_added(rows[: len(rows) // 2]), _added(rows[len(rows) // 2 :])))
+        return unpacked(rows["links"][0]).cumsum(), unpacked(rows["counts"][0])
+    step = ceil(len(rows) / _MERGED_PARTS)
+    links, counts = map(np.concatenate, zip(*[_added(rows[at : at + step]) for at in range(0, len(rows), step)]))
     order = np.argsort(links, kind="stable")
     links = links[order]
-    firsts = np.flatnonzero(np.diff(links, prepend=-1))
-    return links[firsts], np.add.reduceat(counts[order], firsts)
+    lasts = _lasts(links)
+    return links[lasts], np.diff(counts[order].cumsum()[lasts], prepend=0)
+
+
+def _lasts(ordered: np.ndarray) -> np.ndarray:
+    """The last place of each different value."""
+    return np.flatnonzero(np.append(ordered[1:] != ordered[:-1], True))
+
+
+def _divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``np.divmod``, which lacks the fast way that ``//`` has for a single divisor."""
+    quotients = values // divisor
+    return quotients, values - quotients * divisor
 
 
 def _deal(blocks: Blocks, classes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for routes in batches:
         homes = routes["block"].to_numpy()
-        ranks = (_unpacked(places) * blocks.count + home for home, places in zip(homes, routes["places"]))
+        ranks = (unpacked(places) * blocks.count + home for home, places in zip(homes, routes["places"]))
         dealt = (np.where(rank > 0, 1 + (rank - 1) % (classes - 1), 0) for rank in ranks)
         yield from _messages(routes, dealt, 0).to_batches()
 
 
 def _messages(routes: pa.Table | pa.RecordBatch, classes: Iterable[np.ndarray], moves: int) -> pa.Table:
     ends = {"block": routes["peer"], "sender": routes["block"]}
-    return pa.table({**ends, "classes": _packed(classes), "moves": np.full(len(routes), moves)})
+    return pa.table({**ends, "classes": packed(classes), "moves": np.full(len(routes), moves)})
 
 
 def _unit_classes(blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block, classes in zip(batch["block"].to_numpy(), map(_unpacked, batch["classes"])):
+        for block, classes in zip(batch["block"].to_numpy(), map(unpacked, batch["classes"])):
             yield pa.record_batch({"unit": block * blocks.span + np.arange(len(classes)), "class": classes})
 
 
@@ -157,16 +172,19 @@ class _Block:
         self.number, self.classes = rows["block"][0].as_py(), classes
         self.routes, linked = rows.filter(rows["peer"].is_valid()), rows.filter(rows["peer"].is_null())
         told = told.sort_by("sender")
-        parts = [_unpacked(part) for part in told["classes"]]
+        parts = [unpacked(part) for part in told["classes"]]
         own = told["sender"].to_pylist().index(self.number)
         self.assigned, self.offset = np.concatenate(parts), sum(map(len, parts[:own]))
         self.own = self.assigned[self.offset : self.offset + len(parts[own])]
-        self.sides, self.neighbours = np.divmod(_unpacked(linked["links"][0]).cumsum(), len(self.assigned))
-        self.counts = _unpacked(linked["counts"][0]).astype(float)
+        self.sides, self.neighbours = _divided(unpacked(linked["links"][0]).cumsum(), len(self.assigned))
+        self.counts = unpacked(linked["counts"][0]).astype(float)
 
     def count(self) -> pa.Table:
         """The class bigrams that begin with one of the block's units."""
-        counts = self._class_bigrams(np.flatnonzero(self.sides & 1 == 0)).ravel()
+        cells = self.classes**2
+        # Links to what precedes a unit fall past the table's end.
+        rows = (self.own[:, None] * self.classes + [0, cells]).ravel()
+        counts = np.bincount(rows[self.sides] + self.assigned[self.neighbours], self.counts)[:cells]
         return pa.table({"pair": np.flatnonzero(counts), "n": counts[counts > 0].astype(np.int64)})
 
     def sweep(self, transitions: np.ndarray) -> pa.Table:
@@ -177,42 +195,36 @@ class _Block:
         batches = (shares * self.classes * _BATCHES_PER_CLASS + np.arange(len(shares)) / _BATCH_UNITS).astype(int)
         for start, end in pairwise([*(first + np.flatnonzero(np.diff(batches, prepend=-1))), len(old)]):
             self._move(start, end, transitions)
-        told = (self.own[_unpacked(places)] for places in self.routes["places"])
+        told = (self.own[unpacked(places)] for places in self.routes["places"])
         return _messages(self.routes, told, np.count_nonzero(self.own != old))
 
     def _move(self, start: int, end: int, transitions: np.ndarray) -> None:
         """Move these units at once and update the table or, if that is no gain, move each half by itself."""
         run = slice(*np.searchsorted(self.sides, [2 * start, 2 * end]))
         sides, neighbours, counts = self.sides[run] - 2 * start, self.neighbours[run], self.counts[run]
-        size, old, others = end - start, self.own[start:end].copy(), neighbours - self.offset - start
-        loops = others == sides >> 1
-        near = np.bincount(sides * self.classes + self.assigned[neighbours], counts * ~loops, 2 * size * self.classes)
+        size, old, others = end - start, self.own[start:end], neighbours - (self.offset + start)
+        near = np.bincount(sides * self.classes + self.assigned[neighbours], counts, 2 * size * self.classes)
         after, before = near.reshape(size, 2, self.classes).swapaxes(0, 1)
-        gains = _gains(transitions, old, after, before, np.bincount(others[loops], counts[loops], size)[:, None] / 2)
+        inner = np.flatnonzero((others >= 0) & (others < size))
+        inner = inner[sides[inner] & 1 == 0]
+        among = np.bincount((sides[inner] >> 1) * size + others[inner], counts[inner], size**2).reshape(size, size)
+        members, itself = np.eye(self.classes), among.diagonal()[:, None]
+        loops = members[old] * itself
+        gains = _gains(transitions, old, after - loops, before - loops, itself)
         best, each = 1 + gains[:, 1:].argmax(1), np.arange(size)
-        moving = gains[each, best] > gains[each, old] + 1e-6
-        if not moving.any():
+        moving = np.flatnonzero(gains[each, best] > gains[each, old] + 1e-6)
+        if not len(moving):
             return
-        touched = np.flatnonzero(moving[sides >> 1])
-        # A bigram of two moving units is a link of both, and must count once.
-        twice = (sides[touched] & 1 == 1) & np.append(moving, False)[others[touched].clip(-1, size)]
-        touched = run.start + touched[~twice]
-        moved = transitions - self._class_bigrams(touched)
-        self.own[start:end] = np.where(moving, best, old)
-        moved += self._class_bigrams(touched)
-        if moving.sum() == 1 or log_likelihood(moved) > log_likelihood(transitions) + 1e-6:
-            transitions[:] = moved
+        shift = members[best[moving]] - members[old[moving]]
+        # Bigrams move by their second unit, then by their first, whose moving followers have new classes by then.
+        followers = after[moving] + among[np.ix_(moving, moving)] @ shift
+        moved = transitions + before[moving].T @ shift + shift.T @ followers
+        if len(moving) == 1 or log_likelihood(moved) > log_likelihood(transitions) + 1e-6:
+            transitions[:], self.own[start + moving] = moved, best[moving]
         else:
-            self.own[start:end] = old
             self._move(start, start + size // 2, transitions)
             self._move(start + size // 2, end, transitions)
 
-    def _class_bigrams(self, links: np.ndarray) -> np.ndarray:
-        sides = self.sides[links]
-        own, other = self.own[sides >> 1], self.assigned[self.neighbours[links]]
-        pairs = np.where(sides & 1, other * self.classes + own, own * self.classes + other)
-        return np.bincount(pairs, self.counts[links], self.classes**2).reshape(self.classes, self.classes)
-
 
 def _gains(
     transitions: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray
@@ -221,33 +233,58 @@ def _gains(
 
     ``after`` and ``before`` count its neighbours by class, apart from the times that it follows ``itself``.
     """
-    home, within = old[:, None] == np.arange(len(transitions)), transitions.diagonal()
-    added = after + before + itself
-    gains = _rise(within - home * added, added)
-    for table, out, back in ((transitions, after, before), (transitions.T, before, after)):
-        # Most counts are small, so many units share each pair of a count and a class.
-        units, kinds = np.nonzero(out)
-        pairs, which = np.unique(out[units, kinds].astype(np.int64) * len(table) + kinds, return_inverse=True)
-        has = np.zeros((len(old), len(pairs)))
-        has[units, which] = 1
-        away = has @ _rise(table.T[pairs % len(table)], (pairs // len(table))[:, None]) - _rise(within, out)
-        into_old, to_old = table.T[old], out[home][:, None]
-        away += _rise(into_old - back, to_old) - _rise(into_old, to_old)
-        stay = _rise(table[old] - out, out).sum(1, where=~home, keepdims=True)
-        total = out.sum(1, keepdims=True) + itself
-        gains += np.where(home, stay, away) - _rise(table.sum(1) - home * total, total)
+    home, within, terms = (np.arange(len(old)), old), transitions.diagonal(), _x_log_x(transitions)
+    gains = _rise_of_totals(within, old, after + before + itself)
+    # Logarithms are most of the work, so those of the table, and of what a unit leaves of it, are taken once.
+    row_left, column_left = _x_log_x(transitions[old] - after), _x_log_x(transitions.T[old] - before)
+    for table, table_terms, out, back, out_left, back_left in (
+        (transitions, terms, after, before, row_left, column_left),
+        (transitions.T, terms.T, before, after, column_left, row_left),
+    ):
+        into, into_terms = table.T.copy(), table_terms.T.copy()
+        away, raised = _rise_of_rows(into, into_terms, out), into[old] + out[home][:, None]
+        away += (_x_log_x(raised - back) - back_left) - (_x_log_x(raised) - into_terms[old])
+        stay = table_terms[old] - out_left
+        stay[home] = 0
+        away[home] = stay.sum(1)
+        gains += away - _rise_of_totals(table.sum(1), old, out.sum(1, keepdims=True) + itself)
     return gains
 
 
-def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-    return _x_log_x(counts + added) - _x_log_x(counts)
+def _rise_of_rows(columns: np.ndarray, terms: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """What the ``terms`` of each row of a table gain off the diagonal, if a unit's counts are ``added`` to that row."""
+    classes, cells = len(columns), np.flatnonzero(added > 0)
+    units, kinds = _divided(cells, classes)
+    # Most counts are small, so many units share each pair of a count and a class.
+    coded = pa.array(added.ravel()[cells].astype(np.int64) * classes + kinds).dictionary_encode()
+    (counts, column), which = _divided(coded.dictionary.to_numpy(), classes), coded.indices.to_numpy()
+    raised = columns[column]
+    raised += counts.astype(float)[:, None]
+    rises = np.log(raised)
+    rises *= raised
+    rises -= terms[column]
+    rises[np.arange(len(column)), column] = 0
+    has = np.zeros((len(added), len(column)))
+    has[units, which] = 1
+    return has @ rises
+
+
+def _rise_of_totals(totals: np.ndarray, old: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """What the term of each class's total gains by a unit's ``added`` counts, which its ``old`` class holds already."""
+    home, terms = (np.arange(len(old)), old), _x_log_x(totals)
+    rises = _x_log_x(totals + added) - terms
+    rises[home] = terms[old] - _x_log_x(totals[old] - np.broadcast_to(added, rises.shape)[home])
+    return rises
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    terms = np.maximum(counts, 1.0)
+    np.log(terms, out=terms)
+    terms *= counts
+    return terms
 
 
-def _packed(arrays: Iterable[np.ndarray]) -> pa.Array:
+def packed(arrays: Iterable[np.ndarray]) -> pa.Array:
     """A binary for each array of natural numbers: their width, then all first bytes, all second ones and so on."""
 
     def pack(values: np.ndarray) -> bytes:
@@ -258,7 +295,7 @@ def _packed(arrays: Iterable[np.ndarray]) -> pa.Array:
     return pa.array([pack(values) for values in arrays], pa.binary())
 
 
-def _unpacked(binary: pa.Scalar) -> np.ndarray:
+def unpacked(binary: pa.Scalar) -> np.ndarray:
     data = binary.as_py()
     planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
     values = planes[-1].astype(np.int64)

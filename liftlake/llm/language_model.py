@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlake.llm.columns import per_batch, per_text, valid_text_of
-from liftlake.llm.exchange import LINKS, Blocks, exchange
+from liftlake.llm.exchange import LINKS, Blocks, exchange, packed, unpacked
 from liftlake.llm.words import SLICE_BYTES, Words, bounds, lists, slices, struct
 from liftlake.operators.joins import Lookup
 from liftlake.sources.scratch import materialize, materialize_measured, scratch_scope
@@ -34,6 +34,8 @@ _READ_BYTES = 8 * 2**20
 _LINKED_BATCHES = 32
 _LONGEST_SENT_WORD = 64
 _NOT_SENT = -1
+# Texts that were read at once: their different tokens with spaces between, and all their tokens as places among those.
+_CODED = "tokens string, stream binary"
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ class ClassBigramModel:
         block_tokens: int = 2**21,
         text_column: str = "text",
     ) -> ClassBigramModel:
-        """Count every token and every bigram of all the texts, in three scans, and cluster the units by exchange.
+        """Count every token and every bigram of all the texts, in one scan, and cluster the units by exchange.
 
         Every word that occurs ``min_count`` times is a unit, however many there are. A rarer one has too
         few neighbours to be placed by itself and moves with all that end alike; endings that are as rare
@@ -79,10 +81,11 @@ class ClassBigramModel:
         texts = docs.select(valid_text_of(text_column).alias("text"))
         lasting = partial(copy_context().run, materialize)
         with scratch_scope(docs.sparkSession):
-            counts = texts.mapInArrow(_count_tokens, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
+            coded = materialize(texts.mapInArrow(_encode, _CODED))
+            counts = coded.mapInArrow(_count_tokens, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
             counts, tokens, types = materialize_measured(counts, F.zeroifnull(F.sum("n")), F.count("*"))
             words, units, blocks = _units(counts, min_count, 1 + tokens // block_tokens)
-            assigned, transitions = exchange(_links(texts, words, blocks, sent_words), blocks, classes, sweeps)
+            assigned, transitions = exchange(_links(coded, words, blocks, sent_words), blocks, classes, sweeps)
             vocabulary = lasting(Lookup.of(assigned, ["unit"]).join(words).select("token", "n", "class"))
             endings = lasting(units.where(F.col("name").startswith(OTHER)).join(assigned, "unit").drop("unit"))
 
@@ -173,14 +176,14 @@ def _units(counts: DataFrame, min_count: int, block_count: int) -> tuple[DataFra
     return materialize(words), units, blocks
 
 
-def _links(texts: DataFrame, words: DataFrame, blocks: Blocks, sent_words: int) -> DataFrame:
+def _links(coded: DataFrame, words: DataFrame, blocks: Blocks, sent_words: int) -> DataFrame:
     """Every bigram of units. Tasks look up the commonest tokens themselves, and all others are joined."""
     common, units = _commonest(words, sent_words).drop_columns("n"), words.select("token", "unit")
-    rare = texts.mapInArrow(partial(_rare_tokens, common), "token string, before long, after long, next string")
+    rare = coded.mapInArrow(partial(_rare_tokens, common), "token string, before long, after long, next string")
     rare = materialize(rare.join(units, "token").drop("token"))
     both_rare = rare.select(F.col("unit").alias("before"), F.col("next").alias("token")).dropna().join(units, "token")
     around = rare.drop("next").unionByName(both_rare.select("before", "unit", F.lit(_NOT_SENT).alias("after")))
-    links = texts.mapInArrow(partial(_common_links, common, blocks), LINKS)
+    links = coded.mapInArrow(partial(_common_links, common, blocks), LINKS)
     return links.union(around.mapInArrow(partial(_rare_links, blocks), LINKS))
 
 
@@ -205,11 +208,24 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.concat_arrays([coded.dictionary, pa.array([END], pa.large_string())]), stream, bounds(counts + 1)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts as rows of ``_CODED``, which are much cheaper to read again than the texts are to split."""
     for batch in batches:
         for texts in slices(batch["text"], _READ_BYTES):
             tokens, stream, _ = _tokens(texts)
-            yield pa.record_batch({"token": tokens.cast(pa.string()), "n": np.bincount(stream)})
+            joined = pc.binary_join(lists([len(tokens)], tokens.cast(pa.string())), " ")
+            yield pa.record_batch({"tokens": joined, "stream": packed([stream])})
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    for batch in batches:
+        for joined, stream in zip(batch["tokens"], batch["stream"]):
+            yield pc.split_pattern(joined, " ").values, unpacked(stream)
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tokens, stream in _decode(batches):
+        yield pa.record_batch({"token": tokens, "n": np.bincount(stream)})
 
 
 def _looked_up(values: pa.ChunkedArray, places: np.ndarray, default: int = _NOT_SENT) -> np.ndarray:
@@ -219,11 +235,9 @@ def _looked_up(values: pa.ChunkedArray, places: np.ndarray, default: int = _NOT_
 def _unit_streams(
     common: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """As ``_tokens``, with the stream's units. Texts close with the end, so rolling puts one before each first word."""
-    for batch in batches:
-        for texts in slices(batch["text"], _READ_BYTES):
-            tokens, stream, _ = _tokens(texts)
-            yield tokens, stream, _looked_up(common["unit"], _places(tokens, common["token"]))[stream]
+    """As ``_decode``, with the stream's units. Texts close with the end, so rolling puts one before each first word."""
+    for tokens, stream in _decode(batches):
+        yield tokens, stream, _looked_up(common["unit"], _places(tokens, common["token"]))[stream]
 
 
 def _common_links(common: pa.Table, blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

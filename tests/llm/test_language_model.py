@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from liftlake.llm import queries
-from liftlake.llm.exchange import LINKS, Blocks, exchange, log_likelihood
+from liftlake.llm.exchange import LINKS, Blocks, _gains, exchange, log_likelihood
 from liftlake.llm.language_model import END, ClassBigramModel
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, with_clashes, words_of
 from tests.samples import tuples
@@ -106,6 +106,35 @@ def test_scores_equal_brute_force_however_few_words_go_to_the_tasks(spark, awkwa
         assert tuples(model.score(docs, sent_words).drop("perplexity")) == wanted
 
 
+def test_fitting_reads_each_text_once(spark, chance):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(n, prose(chance, 30)) for n in range(20)])
+    ClassBigramModel.fit(docs.mapInArrow(counting, docs.schema), classes=4, sweeps=1, sent_words=5)
+    assert read.value == 20
+
+
+def test_gains_equal_recounting_and_take_few_logarithms(monkeypatch):
+    units, classes = 96, 8
+    bigrams = np.random.default_rng(0).poisson(0.1, (units, units)).astype(float)
+    old, itself = np.arange(units) % classes, bigrams.diagonal()
+    others, members, taken, log = bigrams - np.diag(itself), np.eye(classes)[old], [], np.log
+    table = class_bigrams(bigrams, old, classes)
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "log", lambda values, **options: taken.append(values.size) or log(values, **options))
+        gains = _gains(table, old, others @ members, others.T @ members, itself[:, None])
+    for unit, kind in np.ndindex(units, classes):
+        moved = class_bigrams(bigrams, np.where(np.arange(units) == unit, kind, old), classes)
+        gain = gains[unit, kind] - gains[unit, old[unit]]
+        assert gain == pytest.approx(log_likelihood(moved) - log_likelihood(table), abs=1e-8)
+    assert sum(taken) < 12 * units * classes
+
+
 def test_empty_tables(spark):
     model = ClassBigramModel.fit(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
