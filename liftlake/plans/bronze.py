@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from liftlake.functions.bundles import BUNDLE, bundle, unbundle
 from liftlake.functions.casts import blank_to_null, safe_decimal, safe_double, safe_timestamp
 from liftlake.functions.keys import none_null, surrogate_key
 from liftlake.operators.ranking import first_per_group
@@ -87,7 +89,14 @@ def current_sets(raw: DataFrame, decimals: int = 0, repeats: bool = True) -> Dat
 def current_sets_of_exports(raw: DataFrame, decimals: int = 0) -> DataFrame:
     """``current_sets`` for whole exports, which unlike the few rows past a mark are worth gathering by workout."""
     keyed = raw.where(has_key()).select(*LOAD, *_upload(raw), *FIELDS)
-    return by_workout(keyed, lambda rows: current_sets(rows, decimals))
+    # The start tells a row's workout. No other field is looked into until the copies are gone.
+    carried = [name for name in FIELDS if name != "start_time"]
+
+    def current(rows: DataFrame) -> DataFrame:
+        different = unbundle(_newest_copies(rows, ["start_time", *BUNDLE]), carried)
+        return best_version(type_sets(different, decimals))
+
+    return by_workout(bundle(keyed, carried), current)
 
 
 def _upload(rows: DataFrame) -> list[str]:
@@ -95,12 +104,12 @@ def _upload(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name == STREAMED_UPLOAD]
 
 
-def _newest_copies(raw: DataFrame) -> DataFrame:
+def _newest_copies(raw: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Each different raw row under its newest load, so that a set is not parsed once per export.
 
     Among copies loaded equally many days after their run date, the latest load time and the latest
     run date are the same row's. Two plain maxima then do, and the grouping needs no sort.
     """
     delay = F.datediff("_loaded_at", "dt").alias("delay")
-    copies = raw.groupBy(*workout_of(raw), "athlete_id", *FIELDS, *_upload(raw), delay)
+    copies = raw.groupBy(*workout_of(raw), "athlete_id", *fields, *_upload(raw), delay)
     return copies.agg(F.max("dt").alias("dt"), F.max("_loaded_at").alias("_loaded_at")).drop("delay")

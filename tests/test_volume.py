@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from liftlake import Warehouse, schemas, tables
+from liftlake.functions.bundles import bundle, unbundle
 from liftlake.jobs import bronze, load, rebuild
 from liftlake.operators.joins import Lookup
 from liftlake.plans import workouts
@@ -133,6 +134,22 @@ def test_a_refresh_with_decimals_shuffles_only_by_workout_and_month(warehouse, p
     assert shuffles(plans_written("/bronze/sets/")) == ["slice", workouts.WORKOUT]
 
 
+def test_bundled_texts_come_back_byte_for_byte(spark):
+    # Made-up texts with the bundle's own marks, and with the halves of a character, which are no UTF-8.
+    values = [None, b"", b" ", b"a|b", "é💪".encode(), b"\x1e", b"\x1f", b"a\x1fb\x1e", b"\xc3", b"\xa9"]
+    pairs = spark.createDataFrame([(a, b) for a in values for b in values], "a binary, b binary")
+    bundled = bundle(pairs.selectExpr("string(a) AS a", "string(b) AS b"), ["a", "b"]).distinct()
+    back = unbundle(bundled, ["a", "b"])
+    assert tuples(back.selectExpr("hex(a)", "hex(b)")) == tuples(pairs.selectExpr("hex(a)", "hex(b)"))
+
+
+def test_a_rebuild_gathers_raw_fields_as_one_text(warehouse, plans_written):
+    rebuild.rebuild(warehouse)
+    above_shuffle = plans_written("/bronze/sets/").partition(f"Exchange hashpartitioning({workouts.WORKOUT}")[0]
+    carried = re.findall(r"(\w+)#", above_shuffle.rpartition("HashAggregate")[2])
+    assert set(carried) & set(schemas.FIELDS) == {"start_time"}
+
+
 def test_the_batch_that_starts_bronze_is_shuffled_only_by_workout_and_month(warehouse, plans_written):
     with warehouse.transaction() as tx:
         assert tuples(upsert_batch(tx, tx.read(tables.RAW_SETS)).written, "set_index") == [(0,), (1,)]
