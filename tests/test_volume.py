@@ -143,11 +143,25 @@ def test_bundled_texts_come_back_byte_for_byte(spark):
     assert tuples(back.selectExpr("hex(a)", "hex(b)")) == tuples(pairs.selectExpr("hex(a)", "hex(b)"))
 
 
+def fields_gathered_singly(plan: str) -> set[str]:
+    """The export fields that leave the shuffle by workout as columns of their own."""
+    reader = plan.partition(f"Exchange hashpartitioning({workouts.WORKOUT}")[0].rpartition("HashAggregate")[2]
+    return set(re.findall(r"(\w+)#", reader)) & set(schemas.FIELDS)
+
+
 def test_a_rebuild_gathers_raw_fields_as_one_text(warehouse, plans_written):
     rebuild.rebuild(warehouse)
-    above_shuffle = plans_written("/bronze/sets/").partition(f"Exchange hashpartitioning({workouts.WORKOUT}")[0]
-    carried = re.findall(r"(\w+)#", above_shuffle.rpartition("HashAggregate")[2])
-    assert set(carried) & set(schemas.FIELDS) == {"start_time"}
+    assert fields_gathered_singly(plans_written("/bronze/sets/")) == {"start_time"}
+
+
+def test_a_refresh_with_decimals_gathers_fields_as_one_text_and_ranks_them_as_numbers(warehouse, plans_written):
+    # The control character in the notes is made up for the test.
+    rivals = [logged_set(DAY, weight_lbs="1e2"), logged_set(DAY, weight_lbs="92.5", exercise_notes="a\x1fb")]
+    fill(warehouse, tables.RAW_SETS, raw_load(2, RUN_DATE, rivals))
+    with warehouse.transaction() as tx:
+        written = bronze.refresh(tx, decimals=2).written.where("athlete_id = 2")
+    assert tuples(written, "weight_lbs", "exercise_notes") == [(92.5, "a\x1fb")]
+    assert fields_gathered_singly(plans_written("/bronze/sets/")) == {"start_time"}
 
 
 def test_the_batch_that_starts_bronze_is_shuffled_only_by_workout_and_month(warehouse, plans_written):
