@@ -20,17 +20,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlake.llm.words import bounds
-from liftlake.session import task_count
 from liftlake.sources.scratch import materialize, materialize_measured
 
 LINKS = "block long, links binary, counts binary"
-# One row has the block's links. Each of the others has the places of those of its units that a peer links to.
-_GRAPH = f"{LINKS}, peer long, places binary"
+# Two rows have the block's links, a side each. The others have the places of those of its units that a peer links to.
+_GRAPH = f"{LINKS}, side long, degrees binary, peer long, places binary"
+_AFTER, _BEFORE = 0, 1
 _MESSAGES = "block long, sender long, classes binary, moves long"
 
 # Units are moved a few at once, as long as together they are a small part of a class.
 _BATCH_UNITS, _BATCHES_PER_CLASS = 256, 8
 _MERGED_PARTS = 12
+# A smaller gain may be a rounding error.
+_LEAST_GAIN = 1e-6
+# More moves than this are cheaper to work out together with all other moves of their units.
+_SINGLE_MOVES = 512
+# Starting a task costs about as much as a pass over one block.
+_BLOCKS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -67,17 +73,19 @@ def exchange(links: DataFrame, blocks: Blocks, classes: int, sweeps: int) -> tup
     to where it raises the likelihood most, until none moves. Blocks move side by side, so the classes
     are counted anew after a sweep; if the moves undid each other, those of fewer blocks are kept.
     """
-    tasks = min(blocks.count, task_count(links.sparkSession))
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = min(blocks.count, max(cores, blocks.count // _BLOCKS_PER_TASK))
     graph = links.repartition(blocks.count, "block").groupBy("block")
     graph = graph.applyInArrow(lambda rows: _connect(blocks, rows), _GRAPH)
     graph = graph.repartition(tasks, "block").sortWithinPartitions("block").persist(StorageLevel.DISK_ONLY)
 
-    def per_block(messages: DataFrame, step: Callable[[_Block], pa.Table], returns: str) -> DataFrame:
-        both = graph.groupBy("block").cogroup(messages.repartition(tasks, "block").groupBy("block"))
+    def per_block(part: DataFrame, messages: DataFrame, step: Callable[[_Block], pa.Table], returns: str) -> DataFrame:
+        both = part.groupBy("block").cogroup(messages.repartition(tasks, "block").groupBy("block"))
         return both.applyInArrow(lambda rows, told: step(_Block(rows, told, classes)), returns)
 
     def count(messages: DataFrame) -> np.ndarray:
-        pairs = per_block(messages, _Block.count, "pair long, n long").groupBy("pair").sum("n").coalesce(1).toArrow()
+        pairs = per_block(graph.where(F.col("side") == _AFTER), messages, _Block.count, "pair long, n long")
+        pairs = pairs.groupBy("pair").sum("n").coalesce(1).toArrow()
         return np.bincount(pairs[0].to_numpy(), pairs[1].to_numpy(), classes**2).reshape(classes, classes)
 
     try:
@@ -85,7 +93,7 @@ def exchange(links: DataFrame, blocks: Blocks, classes: int, sweeps: int) -> tup
         current = materialize(routes.mapInArrow(partial(_deal, blocks, classes), _MESSAGES))
         transitions = count(current)
         for _ in range(sweeps):
-            swept = per_block(current, partial(_Block.sweep, transitions=transitions), _MESSAGES)
+            swept = per_block(graph, current, partial(_Block.sweep, transitions=transitions), _MESSAGES)
             swept, busiest = materialize_measured(swept, F.max(F.struct("moves", "sender")))
             if not (busiest and busiest.moves):
                 break
@@ -106,30 +114,61 @@ def exchange(links: DataFrame, blocks: Blocks, classes: int, sweeps: int) -> tup
 def _connect(blocks: Blocks, rows: pa.Table) -> pa.Table:
     """Add up a block's links, and number its own units and their neighbours in the order they will be told of."""
     block = rows["block"][0].as_py()
-    links, counts = _added(rows)
-    sides, neighbours = _divided(links - 2 * block * blocks.span * blocks.units, blocks.units)
+    links, counts = _added(rows, 2 * block * blocks.span * blocks.units)
+    sides, neighbours = _divided(links, blocks.units)
     own = block * blocks.span + np.arange(sides[-1] // 2 + 1)
-    coded = pa.array(neighbours).dictionary_encode()
-    known = np.sort(np.concatenate([own, coded.dictionary.to_numpy()]))
-    known = known[_lasts(known)]
-    links = sides * len(known) + np.searchsorted(known, coded.dictionary.to_numpy())[coded.indices.to_numpy()]
-    homes, starts = np.unique(known // blocks.span, return_index=True)
-    linked = {"block": [block], "links": packed([np.diff(links, prepend=0)]), "counts": packed([counts])}
-    places = packed(np.split(known % blocks.span, starts[1:]))
-    routes = {"block": homes, "peer": np.full(len(homes), block), "places": places}
+    known, numbers = _numbered(np.concatenate([neighbours, own]))
+    degrees = np.diff(np.searchsorted(sides, np.arange(2 * len(own) + 1)))
+    halves = [np.flatnonzero(sides & 1 == side) for side in (_AFTER, _BEFORE)]
+    linked = {
+        "block": [block, block],
+        "links": packed(np.diff(numbers[half], prepend=0) & _mask(len(known)) for half in halves),
+        "counts": packed(counts[half] for half in halves),
+        "side": [_AFTER, _BEFORE],
+        "degrees": packed(degrees.reshape(-1, 2).T),
+    }
+    homes, places = _divided(known, blocks.span)
+    lasts = _lasts(homes)
+    places = packed(np.split(places, lasts[:-1] + 1))
+    routes = {"block": homes[lasts], "peer": np.full(len(lasts), block), "places": places}
     return pa.concat_tables([pa.table(linked), pa.table(routes)], promote_options="default")
 
 
-def _added(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows' different links in order, with their counts. Parts are added first, so that few repeats are held."""
+def _added(rows: pa.Table, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different links less ``base``, in order, with counts. Parts are added first, so that few repeats are held."""
     if len(rows) == 1:
-        return unpacked(rows["links"][0]).cumsum(), unpacked(rows["counts"][0])
+        return unpacked(rows["links"][0]).cumsum() - base, unpacked(rows["counts"][0])
     step = ceil(len(rows) / _MERGED_PARTS)
-    links, counts = map(np.concatenate, zip(*[_added(rows[at : at + step]) for at in range(0, len(rows), step)]))
-    order = np.argsort(links, kind="stable")
-    links = links[order]
+    parts = (_added(rows[at : at + step], base) for at in range(0, len(rows), step))
+    links, counts = _sorted_pairs(*map(np.concatenate, zip(*parts)))
     lasts = _lasts(links)
-    return links[lasts], np.diff(counts[order].cumsum()[lasts], prepend=0)
+    return links[lasts], np.diff(np.cumsum(counts, out=counts)[lasts], prepend=0)
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and each value's place among them."""
+    if values.max() >= 4 * len(values):
+        return np.unique(values, return_inverse=True)
+    present = np.zeros(values.max() + 1, bool)
+    present[values] = True
+    return np.flatnonzero(present), (present.cumsum() - 1)[values]
+
+
+def _sorted_pairs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Natural numbers in the order of their keys. Pairs that fit one word are sorted as such, which is much faster."""
+    bits = int(values.max()).bit_length()
+    if int(keys.max()).bit_length() + bits > 63:
+        order = np.argsort(keys)
+        return keys[order], values[order]
+    pairs = keys << bits
+    pairs |= values
+    pairs.sort()
+    return pairs >> bits, np.bitwise_and(pairs, 2**bits - 1, out=pairs)
+
+
+def _mask(size: int) -> int:
+    """The bits that numbers below ``size`` need. Steps between such numbers wrap around within them."""
+    return 2 ** size.bit_length() - 1
 
 
 def _lasts(ordered: np.ndarray) -> np.ndarray:
@@ -162,70 +201,169 @@ def _unit_classes(blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch({"unit": block * blocks.span + np.arange(len(classes)), "class": classes})
 
 
+class _Side:
+    """For each unit of a block in turn: its neighbours on one side, by their numbers among the ``known`` units."""
+
+    def __init__(self, row: pa.Table, known: int):
+        self.degrees, self.counts = unpacked(row["degrees"][0]), _narrow(row["counts"][0])
+        self.edges, self.neighbours = bounds(self.degrees), _narrow(row["links"][0], _mask(known))
+        np.cumsum(self.neighbours, dtype=self.neighbours.dtype, out=self.neighbours)
+        self.neighbours &= _mask(known)
+
+    def totals(self) -> np.ndarray:
+        sums, linked = np.zeros(len(self.degrees), np.int64), self.degrees > 0
+        sums[linked] = np.add.reduceat(self.counts, self.edges[:-1][linked], dtype=np.int64)
+        return sums
+
+    def by_class(self, start: int, end: int, assigned: np.ndarray, classes: int) -> np.ndarray:
+        """How often each of these units has a neighbour of each class."""
+        run, size = slice(self.edges[start], self.edges[end]), (end - start) * classes
+        cells = np.repeat(np.arange(0, size, classes), self.degrees[start:end])
+        cells += assigned.take(self.neighbours[run])
+        return np.bincount(cells, self.counts[run], size).reshape(-1, classes).astype(float, copy=False)
+
+    def among(self, start: int, end: int, offset: int) -> np.ndarray:
+        """How often each of these units has each of them as its neighbour."""
+        run, size = slice(self.edges[start], self.edges[end]), end - start
+        neighbours = self.neighbours[run]
+        inner = run.start + np.flatnonzero((neighbours >= offset + start) & (neighbours < offset + end))
+        units = np.searchsorted(self.edges[start:end], inner, "right") - 1
+        counts = np.zeros((size, size), self.counts.dtype)
+        counts[units, self.neighbours[inner].astype(np.int64) - (offset + start)] = self.counts[inner]
+        return counts
+
+
 class _Block:
-    """A block inside a task. Side ``2 * place`` has the links to what follows a unit, the next to what precedes it.
+    """A block inside a task, with those of its ``sides`` that the rows have.
 
     ``assigned`` has the classes of all units that the block knows. Its own begin at ``offset``.
     """
 
     def __init__(self, rows: pa.Table, told: pa.Table, classes: int):
         self.number, self.classes = rows["block"][0].as_py(), classes
-        self.routes, linked = rows.filter(rows["peer"].is_valid()), rows.filter(rows["peer"].is_null())
+        self.routes = rows.select(["block", "peer", "places"]).drop_null()
         told = told.sort_by("sender")
-        parts = [unpacked(part) for part in told["classes"]]
+        parts = [_narrow(part, classes) for part in told["classes"]]
         own = told["sender"].to_pylist().index(self.number)
         self.assigned, self.offset = np.concatenate(parts), sum(map(len, parts[:own]))
         self.own = self.assigned[self.offset : self.offset + len(parts[own])]
-        self.sides, self.neighbours = _divided(unpacked(linked["links"][0]).cumsum(), len(self.assigned))
-        self.counts = unpacked(linked["counts"][0]).astype(float)
+        sides = enumerate(rows["side"].to_pylist())
+        self.sides = {side: _Side(rows[at : at + 1], len(self.assigned)) for at, side in sides if side is not None}
 
     def count(self) -> pa.Table:
         """The class bigrams that begin with one of the block's units."""
-        cells = self.classes**2
-        # Links to what precedes a unit fall past the table's end.
-        rows = (self.own[:, None] * self.classes + [0, cells]).ravel()
-        counts = np.bincount(rows[self.sides] + self.assigned[self.neighbours], self.counts)[:cells]
+        counts, members = np.zeros(self.classes**2), np.eye(self.classes)
+        for start, end in pairwise([*range(0, len(self.own), _BATCH_UNITS), len(self.own)]):
+            after = self.sides[_AFTER].by_class(start, end, self.assigned, self.classes)
+            counts += (members[self.own[start:end]].T @ after).ravel()
         return pa.table({"pair": np.flatnonzero(counts), "n": counts[counts > 0].astype(np.int64)})
 
     def sweep(self, transitions: np.ndarray) -> pa.Table:
         """Move each unit to its best class while the other blocks stand still, and tell the peers."""
         old, transitions = self.own.copy(), transitions.copy()
         first = int(self.number == 0)
-        shares = bounds(np.bincount(self.sides >> 1, self.counts))[first:-1] / (2 * transitions.sum())
+        shares = bounds(sum(side.totals() for side in self.sides.values()))[first:-1] / (2 * transitions.sum())
         batches = (shares * self.classes * _BATCHES_PER_CLASS + np.arange(len(shares)) / _BATCH_UNITS).astype(int)
-        for start, end in pairwise([*(first + np.flatnonzero(np.diff(batches, prepend=-1))), len(old)]):
+        for start, end in pairwise([*(first + np.flatnonzero(np.diff(batches, prepend=-1))).tolist(), len(old)]):
             self._move(start, end, transitions)
-        told = (self.own[unpacked(places)] for places in self.routes["places"])
+        told = (self.own.take(_narrow(places)) for places in self.routes["places"])
         return _messages(self.routes, told, np.count_nonzero(self.own != old))
 
     def _move(self, start: int, end: int, transitions: np.ndarray) -> None:
         """Move these units at once and update the table or, if that is no gain, move each half by itself."""
-        run = slice(*np.searchsorted(self.sides, [2 * start, 2 * end]))
-        sides, neighbours, counts = self.sides[run] - 2 * start, self.neighbours[run], self.counts[run]
-        size, old, others = end - start, self.own[start:end], neighbours - (self.offset + start)
-        near = np.bincount(sides * self.classes + self.assigned[neighbours], counts, 2 * size * self.classes)
-        after, before = near.reshape(size, 2, self.classes).swapaxes(0, 1)
-        inner = np.flatnonzero((others >= 0) & (others < size))
-        inner = inner[sides[inner] & 1 == 0]
-        among = np.bincount((sides[inner] >> 1) * size + others[inner], counts[inner], size**2).reshape(size, size)
-        members, itself = np.eye(self.classes), among.diagonal()[:, None]
+        size, old = end - start, self.own[start:end].astype(np.int64)
+        after = self.sides[_AFTER].by_class(start, end, self.assigned, self.classes)
+        before = self.sides[_BEFORE].by_class(start, end, self.assigned, self.classes)
+        among = self.sides[_AFTER].among(start, end, self.offset)
+        members, itself = np.eye(self.classes), among.diagonal()[:, None].astype(float)
         loops = members[old] * itself
-        gains = _gains(transitions, old, after - loops, before - loops, itself)
-        best, each = 1 + gains[:, 1:].argmax(1), np.arange(size)
-        moving = np.flatnonzero(gains[each, best] > gains[each, old] + 1e-6)
+        best = _choices(transitions, old, after - loops, before - loops, itself)
+        moving = np.flatnonzero(best != old)
         if not len(moving):
             return
         shift = members[best[moving]] - members[old[moving]]
         # Bigrams move by their second unit, then by their first, whose moving followers have new classes by then.
-        followers = after[moving] + among[np.ix_(moving, moving)] @ shift
+        followers = after[moving] + among[moving][:, moving].astype(float) @ shift
         moved = transitions + before[moving].T @ shift + shift.T @ followers
-        if len(moving) == 1 or log_likelihood(moved) > log_likelihood(transitions) + 1e-6:
+        if len(moving) == 1 or log_likelihood(moved) > log_likelihood(transitions) + _LEAST_GAIN:
             transitions[:], self.own[start + moving] = moved, best[moving]
         else:
             self._move(start, start + size // 2, transitions)
             self._move(start + size // 2, end, transitions)
 
 
+def _choices(
+    transitions: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray
+) -> np.ndarray:
+    """Each unit's best class by ``_gains``, or its ``old`` one if no other is better.
+
+    Bounds settle most units, and the exact gains of the few moves that they leave open settle all but ties.
+    """
+    possible = _possible(transitions, old, after, before, itself)
+    units, new = np.nonzero(possible & (possible.sum(1, keepdims=True) > 1))
+    if 0 < len(units) <= _SINGLE_MOVES:
+        gains = _gains_of_moves(transitions, old[units], new, after[units], before[units], itself[units])
+        most = np.zeros(len(old))
+        np.maximum.at(most, units, gains)
+        possible[units, new] = gains >= most[units] - 2 * _LEAST_GAIN
+    best, unsure = possible.argmax(1), np.flatnonzero(possible.sum(1) != 1)
+    if len(unsure):
+        gains = _gains(transitions, old[unsure], after[unsure], before[unsure], itself[unsure])
+        better = gains[:, 1:].max(1) > gains[np.arange(len(unsure)), old[unsure]] + _LEAST_GAIN
+        best[unsure] = np.where(better, 1 + gains[:, 1:].argmax(1), old[unsure])
+    return best
+
+
+def _possible(
+    transitions: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray
+) -> np.ndarray:
+    """For each unit, which classes may be its best.
+
+    The likelihood's tangent gives all gains by matrix products, and its curvature bounds their error. As a count x
+    changes by d, x log x lies above its tangent by at most d * d / x or, if it grows, d * log(1 + d / 2x).
+    """
+    each, rows, columns = np.arange(len(old)), transitions.sum(1), transitions.sum(0)
+    slopes = _slope(transitions) - _slope(rows)[:, None] - _slope(columns)
+    tangent = after @ slopes.T + before @ slopes + itself * slopes.diagonal()
+    tangent -= tangent[each, old][:, None]
+    tangent[:, 0] = -np.inf
+    best, leaving, arriving = tangent.argmax(1), after.sum(1) + itself[:, 0], before.sum(1) + itself[:, 0]
+    lowest = tangent[each, best]
+    for totals, counts in ((np.maximum(rows, 1), leaving), (np.maximum(columns, 1), arriving)):
+        lowest -= counts**2 * (0.5 / totals[best] + 1 / totals[old])
+    bends = 1 / np.maximum(transitions, 0.5)
+    over = (after + before + itself) ** 2 * bends.diagonal()
+    np.fill_diagonal(bends, 0)
+    over += after**2 @ bends.T + before**2 @ bends
+    # By Jensen's inequality, one logarithm bounds those of all counts that grow.
+    added = np.maximum(leaving + arriving, 1)[:, None]
+    highest = tangent + added * np.log(1 + over * (0.5 / added)) + over[each, old][:, None]
+    highest[each, old] = 0
+    return highest >= np.maximum(lowest, 0)[:, None] - 2 * _LEAST_GAIN
+
+
+def _slope(counts: np.ndarray) -> np.ndarray:
+    """That of x log x. At 0 it is taken as 0, which keeps the bounds of ``_possible`` true for whole counts."""
+    return np.log(np.maximum(counts, 1.0)) + (counts > 0)
+
+
+def _gains_of_moves(
+    transitions: np.ndarray, old: np.ndarray, new: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray
+) -> np.ndarray:
+    """What the likelihood gains by each move alone, from the two rows and two columns that it changes."""
+    gains, real = np.zeros(len(old)), old != new
+    old, new, after, before, itself = (values[real] for values in (old, new, after, before, itself))
+    each, members, terms = np.arange(len(old)), np.eye(len(transitions)), _x_log_x(transitions)
+    shift, kinds, signs = members[new] - members[old], np.stack([new, old]), np.array([1, -1])[:, None, None]
+    rows = transitions[kinds] + signs * (after + itself * members[kinds]) + before[each, kinds][..., None] * shift
+    columns = transitions.T[kinds] + signs * (before * (shift == 0))
+    rises = (_x_log_x(rows) - terms[kinds] + (_x_log_x(columns) - terms.T[kinds])).sum(2)
+    for totals, counts in ((transitions.sum(1)[kinds], after), (transitions.sum(0)[kinds], before)):
+        rises -= _x_log_x(totals + signs[:, 0] * (counts.sum(1) + itself[:, 0])) - _x_log_x(totals)
+    gains[real] = rises.sum(0)
+    return gains
+
+
 def _gains(
     transitions: np.ndarray, old: np.ndarray, after: np.ndarray, before: np.ndarray, itself: np.ndarray
 ) -> np.ndarray:
@@ -286,19 +424,26 @@ def _x_log_x(counts: np.ndarray) -> np.ndarray:
 
 def packed(arrays: Iterable[np.ndarray]) -> pa.Array:
     """A binary for each array of natural numbers: their width, then all first bytes, all second ones and so on."""
+    compressor = zstandard.ZstdCompressor(1)
 
     def pack(values: np.ndarray) -> bytes:
-        width = int(values.max()).bit_length() // 8 + 1
+        width = int(values.max(initial=0)).bit_length() // 8 + 1
         planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T[:width]
-        return bytes([width]) + zstandard.compress(b"".join(plane.copy() for plane in planes), 1)
+        return bytes([width]) + compressor.compress(b"".join(plane.copy() for plane in planes))
 
     return pa.array([pack(values) for values in arrays], pa.binary())
 
 
 def unpacked(binary: pa.Scalar) -> np.ndarray:
-    data = binary.as_py()
+    return _narrow(binary).astype(np.int64, copy=False)
+
+
+def _narrow(binary: pa.Scalar, largest: int = 0) -> np.ndarray:
+    """The packed numbers in the smallest type that holds both them and ``largest``."""
+    data = memoryview(binary.as_buffer())
     planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    values = planes[-1].astype(np.int64)
+    width = max(len(planes), ceil(largest.bit_length() / 8))
+    values = planes[-1].astype(np.min_scalar_type(256**width - 1) if width <= 4 else np.int64)
     for plane in planes[-2::-1]:
         values <<= 8
         values |= plane

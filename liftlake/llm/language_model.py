@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from liftlake.llm.columns import per_batch, per_text, valid_text_of
 from liftlake.llm.exchange import LINKS, Blocks, exchange, packed, unpacked
-from liftlake.llm.words import SLICE_BYTES, Words, bounds, lists, slices, struct
+from liftlake.llm.words import SLICE_BYTES, Words, bounds, hash_spans, lists, pack, slices, struct, unpack
 from liftlake.operators.joins import Lookup
 from liftlake.sources.scratch import materialize, materialize_measured, scratch_scope
 
@@ -36,6 +36,10 @@ _LONGEST_SENT_WORD = 64
 _NOT_SENT = -1
 # Texts that were read at once: their different tokens with spaces between, and all their tokens as places among those.
 _CODED = "tokens string, stream binary"
+# Those of a coded row's tokens that hash to one bucket, and their counts.
+_BUCKETED = "bucket long, tokens string, counts binary"
+# So many tokens of the vocabulary fit a task's hash table with ease.
+_HASHED_TOKENS = 2**19
 
 
 @dataclass(frozen=True)
@@ -81,17 +85,19 @@ class ClassBigramModel:
         texts = docs.select(valid_text_of(text_column).alias("text"))
         lasting = partial(copy_context().run, materialize)
         with scratch_scope(docs.sparkSession):
-            coded = materialize(texts.mapInArrow(_encode, _CODED))
-            counts = coded.mapInArrow(_count_tokens, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
+            coded, parts = materialize_measured(texts.mapInArrow(_encode, _CODED), F.count("*"))
+            counts = _token_counts(coded, max(parts, 1))
             counts, tokens, types = materialize_measured(counts, F.zeroifnull(F.sum("n")), F.count("*"))
-            words, units, blocks = _units(counts, min_count, 1 + tokens // block_tokens)
-            assigned, transitions = exchange(_links(coded, words, blocks, sent_words), blocks, classes, sweeps)
-            vocabulary = lasting(Lookup.of(assigned, ["unit"]).join(words).select("token", "n", "class"))
-            endings = lasting(units.where(F.col("name").startswith(OTHER)).join(assigned, "unit").drop("unit"))
+            units = _Units.of(counts, min_count, 1 + tokens // block_tokens)
+            assigned, transitions = exchange(_links(coded, units, sent_words), units.blocks, classes, sweeps)
+            named = Lookup.of(units.table.join(assigned, "unit").select("name", "class"), ["name"])
+            endings = lasting(named.table.where(F.col("name").startswith(OTHER)))
+            other = endings.where(F.col("name") == OTHER).first()
+            kind = F.coalesce("class", F.lit(other and other["class"])).alias("class")
+            vocabulary = lasting(named.join(_named(counts, min_count), "left").select("token", "n", kind))
 
         sizes = vocabulary.groupBy("class").count().toArrow()
         class_types = np.bincount(sizes["class"].to_numpy(), sizes["count"].to_numpy(), classes)
-        other = endings.where(F.col("name") == OTHER).first()
         other_class = other["class"] if other else 1 + int(class_types[1:].argmax())
         used = (class_types > 0) | np.isin(np.arange(classes), [0, other_class])
         class_totals = transitions.sum(0) + SMOOTHING * np.append(1, class_types[1:] + 1)
@@ -106,7 +112,9 @@ class ClassBigramModel:
 
     def classify(self, tokens: DataFrame) -> DataFrame:
         """Add to each ``token`` its count ``n``, which is null if it is unseen, and its ``class``."""
-        found = tokens.join(self.vocabulary, "token", "left").withColumn("name", _ending())
+        fits = self.train_types <= _HASHED_TOKENS * int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        vocabulary = self.vocabulary.hint("shuffle_hash") if fits else self.vocabulary
+        found = tokens.join(vocabulary, "token", "left").withColumn("name", _ending())
         end = F.when(F.col("token") == END, 0)
         kind = F.coalesce("class", end, "ending_class", F.lit(self.other_class))
         return self.endings.join(found, "left").select(*tokens.columns, "n", kind.alias("class"))
@@ -123,15 +131,17 @@ class ClassBigramModel:
         A null or empty text is one token, the end. Rows stand alone, also with null or repeated ids.
         Other columns are ignored, and no rows give no rows.
         """
-        common = _commonest(self.vocabulary, sent_words)
+        common = _by_hash(self.vocabulary.where(_among_commonest(self.vocabulary, sent_words)).toArrow())
         steps = self.log_transitions - self.log_class_totals
         returns = "n_tokens long, known long, log_counts double, log_steps double, "
-        returns += "rare array<string>, before array<int>, after array<int>"
+        returns += "rare array<string>, around binary"
         sums = per_text(partial(_score, steps, common), returns, text_column, _READ_BYTES)
         partly = docs.select(F.col(id_column).alias("doc"), sums.alias("sums")).select("doc", "sums.*")
         partly = materialize(partly.withColumn("row", F.monotonically_increasing_id()))
         rare = self.classify(partly.select("row", F.posexplode("rare").alias("place", "token")))
-        found = rare.groupBy("row").agg(
+        # The join scatters a row's tokens, so there is nothing to aggregate until they have met again.
+        found = rare.select("row", "place", "n", "class").repartition("row").groupBy("row")
+        found = found.agg(
             F.count("n").alias("rare_known"),
             F.sum(F.log10(1 + F.col("n") / SMOOTHING)).alias("rare_gain"),
             F.sort_array(F.collect_list(F.col("place").cast("long") * len(steps) + F.col("class"))).alias("placed"),
@@ -139,7 +149,7 @@ class ClassBigramModel:
 
         log_counts = F.col("log_counts") + F.zeroifnull("rare_gain")
         log_total = math.log10(self.train_tokens + SMOOTHING * (self.train_types + 1))
-        rare_steps = per_batch(partial(_rare_steps, steps), "double", "placed", "before", "after")
+        rare_steps = per_batch(partial(_rare_steps, steps), "double", "placed", "around")
         score = log_counts + F.col("log_steps") + F.col("rare_steps")
         whole = partly.drop("rare").join(found, "row", "left").withColumn("rare_steps", rare_steps)
         return whole.select(
@@ -157,46 +167,90 @@ def _ending() -> Column:
     return F.concat(F.lit(OTHER), F.right("token", F.lit(ENDING_LETTERS)))
 
 
-def _units(counts: DataFrame, min_count: int, block_count: int) -> tuple[DataFrame, DataFrame, Blocks]:
-    """The counts with each token's ``unit``, each unit's ``name``, and how they are numbered. The end is unit 0."""
+def _named(counts: DataFrame, min_count: int) -> DataFrame:
+    """Add each token's ``name``: itself if it is a unit alone, or else its ending."""
     alone = (F.col("n") >= min_count) | (F.col("token") == END)
-    named = counts.withColumn("name", F.when(alone, F.col("token")).otherwise(_ending()))
-    frequent = (F.col("n") >= min_count) | (F.col("name") == END)
-    names = named.groupBy("name").agg(F.sum("n").alias("n"))
-    names = names.groupBy(F.when(frequent, F.col("name")).otherwise(OTHER).alias("name")).agg(F.sum("n").alias("n"))
-    block = F.when(F.col("name") == END, 0).otherwise(F.pmod(F.xxhash64("name"), F.lit(block_count)))
-    place = F.row_number().over(Window.partitionBy("block").orderBy(F.col("name") != END, F.desc("n"), "name")) - 1
-    placed = names.withColumn("block", block).select("name", "block", place.alias("place"))
-    of_other = [F.max(F.when(F.col("name") == OTHER, F.col(part))) for part in ("block", "place")]
-    placed, last, other_block, other_place = materialize_measured(placed, F.max("place"), *of_other)
-    blocks = Blocks(block_count, (last or 0) + 1)
-    units = placed.select("name", (F.col("block") * blocks.span + F.col("place")).alias("unit"))
-    unit = F.coalesce("unit", F.lit(other_block).cast("long") * blocks.span + F.lit(other_place))
-    words = Lookup.stored(units, ["name"]).join(named, "left").select("token", "n", unit.alias("unit"))
-    return materialize(words), units, blocks
-
-
-def _links(coded: DataFrame, words: DataFrame, blocks: Blocks, sent_words: int) -> DataFrame:
-    """Every bigram of units. Tasks look up the commonest tokens themselves, and all others are joined."""
-    common, units = _commonest(words, sent_words).drop_columns("n"), words.select("token", "unit")
+    return counts.withColumn("name", F.when(alone, F.col("token")).otherwise(_ending()))
+
+
+@dataclass(frozen=True)
+class _Units:
+    """A table of each unit's ``name``, count ``n`` and number. The end is ``unit`` 0, all rare endings ``other``."""
+
+    table: DataFrame
+    blocks: Blocks
+    other: int | None
+
+    @classmethod
+    def of(cls, counts: DataFrame, min_count: int, block_count: int) -> _Units:
+        frequent, total = (F.col("n") >= min_count) | (F.col("name") == END), F.sum("n").alias("n")
+        names = _named(counts, min_count).groupBy("name").agg(total)
+        names = names.groupBy(F.when(frequent, F.col("name")).otherwise(OTHER).alias("name")).agg(total)
+        block = F.when(F.col("name") == END, 0).otherwise(F.pmod(F.xxhash64("name"), F.lit(block_count)))
+        place = F.row_number().over(Window.partitionBy("block").orderBy(F.col("name") != END, F.desc("n"), "name")) - 1
+        placed = names.withColumn("block", block).withColumn("place", place)
+        of_other = F.max(F.when(F.col("name") == OTHER, F.struct("block", "place")))
+        placed, last, other = materialize_measured(placed, F.max("place"), of_other)
+        blocks = Blocks(block_count, (last or 0) + 1)
+        table = placed.select("name", "n", (F.col("block") * blocks.span + F.col("place")).alias("unit"))
+        return cls(table, blocks, other and other.block * blocks.span + other.place)
+
+
+def _links(coded: DataFrame, units: _Units, sent_words: int) -> DataFrame:
+    """Every bigram of units. Tasks look up the commonest tokens themselves.
+
+    All others are joined to the units, first as words and then by their ending. Those are far fewer than the tokens.
+    """
+    is_ending, blocks = F.col("name").startswith(OTHER), units.blocks
+    words = units.table.where(~is_ending).withColumnRenamed("name", "token")
+    sent = _among_commonest(words, sent_words)
+    common = _by_hash(words.where(sent).drop("n").toArrow())
+    alone = Lookup.stored(words.where(~sent).select("token", F.col("unit").alias("own_unit")), ["token"])
+    endings = Lookup.stored(units.table.where(is_ending).drop("n"), ["name"])
+
+    def as_units(tokens: DataFrame) -> DataFrame:
+        found = endings.join(alone.join(tokens, "left").withColumn("name", _ending()), "left")
+        unit = F.coalesce("own_unit", "unit", F.lit(units.other))
+        return found.withColumn("unit", unit).drop("token", "name", "own_unit")
+
     rare = coded.mapInArrow(partial(_rare_tokens, common), "token string, before long, after long, next string")
-    rare = materialize(rare.join(units, "token").drop("token"))
-    both_rare = rare.select(F.col("unit").alias("before"), F.col("next").alias("token")).dropna().join(units, "token")
+    rare = materialize(as_units(rare))
+    both_rare = as_units(rare.select(F.col("unit").alias("before"), F.col("next").alias("token")).dropna())
     around = rare.drop("next").unionByName(both_rare.select("before", "unit", F.lit(_NOT_SENT).alias("after")))
     links = coded.mapInArrow(partial(_common_links, common, blocks), LINKS)
     return links.union(around.mapInArrow(partial(_rare_links, blocks), LINKS))
 
 
-def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short tokens with their counts. N tokens have under sqrt(2N) different counts to rank."""
-    short = vocabulary.where(F.length("token") <= _LONGEST_SENT_WORD)
-    ranked = short.groupBy("n").count().withColumn("rank", F.sum("count").over(Window.orderBy(F.desc("n"))))
+def _among_commonest(vocabulary: DataFrame, limit: int) -> Column:
+    """True for at most ``limit`` short tokens. N tokens have under sqrt(2N) different counts to rank."""
+    short = F.length("token") <= _LONGEST_SENT_WORD
+    sizes = vocabulary.where(short).groupBy("n").count()
+    ranked = sizes.withColumn("rank", F.sum("count").over(Window.orderBy(F.desc("n"))))
     least = ranked.where(F.col("rank") <= limit).agg(F.min("n")).first()[0]
-    return short.where(F.col("n") >= F.lit(least)).toArrow().combine_chunks()
+    return F.lit(False) if least is None else short & (F.col("n") >= least)
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    data, edges = unpack(tokens)
+    return hash_spans(data, edges[:-1], edges[1:])
+
 
+def _by_hash(words: pa.Table) -> pa.Table:
+    """The rows in the order of their token's ``hash``, so that tasks can search them without building an index."""
+    return words.append_column("hash", [_hashes(words["token"].combine_chunks())]).sort_by("hash").combine_chunks()
 
-def _places(tokens: pa.Array, among: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.index_in(tokens, among.cast(tokens.type)).fill_null(-1).to_numpy().astype(np.int64)
+
+def _places(tokens: pa.Array, common: pa.Table) -> np.ndarray:
+    """Each token's row in a table from ``_by_hash``, or -1. Where hashes clash, the texts themselves are looked up."""
+    hashes, known, places = _hashes(tokens), common["hash"].to_numpy(), np.full(len(tokens), -1)
+    if not len(known):
+        return places
+    order = np.argsort(hashes)
+    places[order] = np.searchsorted(known[:-1], hashes[order])
+    found, among = known[places] == hashes, common["token"].chunk(0).cast(tokens.type)
+    if among.take(places[found]).equals(tokens.filter(found)):
+        return np.where(found, places, -1)
+    return pc.index_in(tokens, among).fill_null(-1).to_numpy().astype(np.int64)
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -223,9 +277,41 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
             yield pc.split_pattern(joined, " ").values, unpacked(stream)
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _token_counts(coded: DataFrame, buckets: int) -> DataFrame:
+    """Each ``token`` with its count ``n``.
+
+    Tokens are shuffled in bundles, since a row for each costs several times as much. With a bucket
+    per coded row, a bucket gets about as many tokens as such a row has different ones.
+    """
+    bucketed = coded.mapInArrow(partial(_count_by_bucket, buckets), _BUCKETED)
+    return bucketed.groupBy("bucket").applyInArrow(lambda rows: _add_counts(rows), "token string, n long")
+
+
+def _count_by_bucket(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens, stream in _decode(batches):
-        yield pa.record_batch({"token": tokens, "n": np.bincount(stream)})
+        bucket = (_hashes(tokens) % buckets).astype(np.min_scalar_type(buckets))
+        order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket)
+        joined = pc.binary_join(lists(sizes, tokens.take(order)), " ")
+        counts = _as_binaries(sizes, np.bincount(stream)[order])
+        yield pa.record_batch({"bucket": np.arange(len(sizes)), "tokens": joined, "counts": counts}).filter(sizes > 0)
+
+
+def _add_counts(rows: pa.Table) -> pa.Table:
+    coded = pc.split_pattern(rows["tokens"].combine_chunks(), " ").flatten().dictionary_encode()
+    totals = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(totals, coded.indices.to_numpy(), _as_numbers(rows["counts"].combine_chunks())[1].astype(np.int64))
+    return pa.table({"token": coded.dictionary, "n": totals})
+
+
+def _as_binaries(sizes: np.ndarray, numbers: np.ndarray) -> pa.Array:
+    """Runs of 32-bit numbers as binaries, which Spark copies whole where it would convert an array item by item."""
+    return pack(numbers.astype("<i4"), 4 * bounds(sizes)).cast(pa.binary())
+
+
+def _as_numbers(binaries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Undo ``_as_binaries``."""
+    data, edges = unpack(binaries)
+    return np.diff(edges) // 4, data.view("<i4")
 
 
 def _looked_up(values: pa.ChunkedArray, places: np.ndarray, default: int = _NOT_SENT) -> np.ndarray:
@@ -237,7 +323,7 @@ def _unit_streams(
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """As ``_decode``, with the stream's units. Texts close with the end, so rolling puts one before each first word."""
     for tokens, stream in _decode(batches):
-        yield tokens, stream, _looked_up(common["unit"], _places(tokens, common["token"]))[stream]
+        yield tokens, stream, _looked_up(common["unit"], _places(tokens, common))[stream]
 
 
 def _common_links(common: pa.Table, blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,30 +355,32 @@ def _rare_links(blocks: Blocks, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _score(steps: np.ndarray, common: pa.Table, texts: pa.Array) -> pa.Array:
     """Sum up each text as if its ``rare`` tokens, those that are not in ``common``, were unseen.
 
-    The steps to and from them are left to ``_rare_steps``, with the classes ``before`` and ``after`` each.
+    The steps to and from them are left to ``_rare_steps``, with the two classes ``around`` each.
     """
     tokens, stream, edges = _tokens(texts)
-    places = _places(tokens, common["token"])
+    places = _places(tokens, common)
     counts, each = _looked_up(common["n"], places, 0), _looked_up(common["class"], places).astype(np.int32)[stream]
     before, after = np.roll(each, 1), np.roll(each, -1)
     before[edges[:-1]], after[edges[1:] - 1] = 0, _NOT_SENT
-    rare = each == _NOT_SENT
-    rare_counts = np.add.reduceat(rare, edges[:-1], dtype=np.int64)
+    rare = np.flatnonzero(each == _NOT_SENT)
+    rare_counts = np.diff(np.searchsorted(rare, edges))
+    # A first row and column of zeros stand for the rare tokens.
+    taken = np.pad(steps, (1, 0)).take((before + 1) * (len(steps) + 1) + each + 1)
     return struct(
         n_tokens=np.diff(edges),
         known=np.diff(edges) - rare_counts,
         log_counts=np.add.reduceat(np.log10(counts + SMOOTHING)[stream], edges[:-1]),
-        log_steps=np.add.reduceat(np.where(rare | (before == _NOT_SENT), 0, steps[before, each]), edges[:-1]),
+        log_steps=np.add.reduceat(taken, edges[:-1]),
         rare=lists(rare_counts, tokens.take(stream[rare]).cast(pa.string())),
-        before=lists(rare_counts, before[rare]),
-        after=lists(rare_counts, after[rare]),
+        around=_as_binaries(2 * rare_counts, np.column_stack([before[rare], after[rare]]).ravel()),
     )
 
 
-def _rare_steps(steps: np.ndarray, placed: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+def _rare_steps(steps: np.ndarray, placed: pa.Array, around: pa.Array) -> pa.Array:
     """Each text's sum of the steps to its rare tokens, and from them to the others."""
-    rows = np.repeat(np.arange(len(before)), before.value_lengths().to_numpy())
-    each, before, after = placed.flatten().to_numpy() % len(steps), *(x.flatten().to_numpy() for x in (before, after))
+    sizes, classes = _as_numbers(around)
+    rows = np.repeat(np.arange(len(around)), sizes // 2)
+    each, before, after = placed.flatten().to_numpy() % len(steps), classes[::2], classes[1::2]
     arriving = steps[np.where(before == _NOT_SENT, np.roll(each, 1), before), each]
     leaving = np.where(after == _NOT_SENT, 0, steps[each, after])
     return pa.array(np.bincount(rows, arriving + leaving, len(placed)), pa.float64())

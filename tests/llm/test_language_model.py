@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from liftlake.llm import queries
+from liftlake.llm import exchange as clustering
+from liftlake.llm import language_model, queries
 from liftlake.llm.exchange import LINKS, Blocks, _gains, exchange, log_likelihood
 from liftlake.llm.language_model import END, ClassBigramModel
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, with_clashes, words_of
@@ -135,6 +136,40 @@ def test_gains_equal_recounting_and_take_few_logarithms(monkeypatch):
     assert sum(taken) < 12 * units * classes
 
 
+@pytest.mark.parametrize(("density", "filled"), [(0.01, 8), (0.1, 5), (0.5, 8), (20, 8)])
+def test_units_choose_as_by_their_exact_gains_also_among_empty_classes(density, filled):
+    for seed in range(20):
+        units, classes, random = 90, 8, np.random.default_rng(seed)
+        sizes = random.pareto(1.5, units)
+        bigrams = random.poisson(density * np.outer(sizes, sizes)).astype(float)
+        old, itself = random.integers(1, filled, units), bigrams.diagonal()
+        others, members = bigrams - np.diag(itself), np.eye(classes)[old]
+        state = class_bigrams(bigrams, old, classes), old, others @ members, others.T @ members, itself[:, None]
+        gains, chosen, each = _gains(*state), clustering._choices(*state), np.arange(units)
+        assert chosen.min() > 0 and gains[each, chosen] == pytest.approx(gains[:, 1:].max(1), abs=1e-6, rel=0)
+        assert np.array_equal(chosen != old, gains[:, 1:].max(1) > gains[each, old] + 1e-6)
+
+
+def test_a_sweep_works_out_every_gain_of_only_a_few_units(monkeypatch):
+    blocks, classes, random, asked = Blocks(1, 2_000), 8, np.random.default_rng(0), []
+    graph = clustering._connect(blocks, pa.table(blocks.links(*random.integers(0, blocks.units, (2, 50_000)))))
+    routes = graph.select(["block", "peer", "places"]).drop_null().to_batches()
+    block = clustering._Block(graph, pa.Table.from_batches(clustering._deal(blocks, classes, routes)), classes)
+    pairs, counts = (column.to_numpy() for column in block.count().columns)
+    monkeypatch.setattr(clustering, "_gains", lambda *state: asked.append(len(state[1])) or _gains(*state))
+    told = block.sweep(np.bincount(pairs, counts, classes**2).reshape(classes, classes))
+    assert told["moves"][0].as_py() > blocks.units / 2 and sum(asked) < blocks.units / 10
+
+
+@pytest.mark.parametrize("clashing", [False, True])
+def test_sent_words_are_found_by_their_text_even_if_hashes_clash(monkeypatch, clashing):
+    if clashing:
+        monkeypatch.setattr(language_model, "_hashes", lambda tokens: np.zeros(len(tokens), np.uint64))
+    common = language_model._by_hash(pa.table({"token": ["the", END, "owl"]}))
+    places = language_model._places(pa.array(["owl", "fox", END, "the"]), common)
+    assert [[*common["token"].to_pylist(), None][place] for place in places] == ["owl", None, END, "the"]
+
+
 def test_empty_tables(spark):
     model = ClassBigramModel.fit(documents(spark, []))
     assert model.score(documents(spark, [])).collect() == []
